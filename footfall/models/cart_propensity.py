@@ -45,8 +45,11 @@ def session_entries(raw: DataFrame) -> DataFrame:
     )
 
 
-def train(entries: DataFrame) -> PipelineModel:
-    """Fit a logistic regression. Sessions that look alike are one example with a weight."""
+def train(entries: DataFrame, model_path: str) -> PipelineModel:
+    """Fit a logistic regression, store it, and return it as ``PipelineModel.load`` restores it.
+
+    Sessions that look alike are one example with a weight.
+    """
     examples = checkpointed(
         with_context(entries)
         .groupBy(*CONTEXT_FEATURES, F.col("added").cast("double").alias("label"))
@@ -57,7 +60,9 @@ def train(entries: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         weightCol="weight", regParam=SHRINKAGE / sessions, standardization=False, tol=1e-5
     )
-    return Pipeline(stages=[context_hasher(), regression]).fit(examples)
+    Pipeline(stages=[context_hasher(), regression]).fit(examples).write().overwrite().save(model_path)
+    # The fitted model's training summary holds the session, which cannot be sent to executors.
+    return PipelineModel.load(model_path)
 
 
 def score(model: PipelineModel, entries: DataFrame) -> DataFrame:
@@ -79,13 +84,9 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
 
 
 def run_cart_propensity(raw: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
-    """Train on the sessions entered before ``cutoff``, store the model and score the others.
-
-    ``PipelineModel.load(model_path)`` restores the model for :func:`score`.
-    """
+    """Train on the sessions entered before ``cutoff``, store the model and score the others."""
     entries = checkpointed(session_entries(raw))
-    model = train(entries.where(F.col("timestamp") < cutoff))
-    model.write().overwrite().save(model_path)
+    model = train(entries.where(F.col("timestamp") < cutoff), model_path)
     held_out = score(model, entries.where(F.col("timestamp") >= cutoff))
     log.info("Cart propensity on held-out sessions: %s", quality(held_out))
     return held_out.select("session_id", "added", "score")

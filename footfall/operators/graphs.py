@@ -5,21 +5,26 @@ An edge table has the columns ``source``, ``node`` and ``weight``: values flow f
 the node.
 """
 
-from itertools import count
+import math
+from itertools import count, pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
 from footfall.session import checkpointed, stored
 
-SOLVER_STEPS_PER_PASS = 8
+SOLVER_STEPS_PER_PASS = 12
 SEARCH_STEPS_PER_PASS = 6
 
-# Well-connected graphs converge within this many passes. If one does not, it has long chains,
-# and every further pass halves their length.
-PASSES_BEFORE_SHORTCUTS = 3
+# Slow progress points to long chains of nodes, which every further pass then halves: in the
+# solver when a pass leaves this share of the error, and in the search after this many passes.
+SLOW_SOLVER_RATIO = 0.1
+SLOW_SEARCH_PASSES = 3
+
+# The solver's columns for the residual after 0, 1, 2, ... steps along the edges.
+_STEPS = ("residual", *(f"step_{number + 1}" for number in range(SOLVER_STEPS_PER_PASS)))
 
 
 def solve_linear(constants: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
@@ -27,56 +32,60 @@ def solve_linear(constants: DataFrame, edges: DataFrame, tolerance: float) -> Da
 
     ``constants`` has a ``value`` for every node, and plain iteration must converge. Each pass
     spreads the residual along the edges a few times, and then moves by the mix of those steps
-    that leaves the least residual (restarted GMRES; Saad and Schultz, 1986). It ends when the
+    that leaves the least residual (restarted GMRES; Saad and Schultz, 1986). That also settles
+    nearly closed loops, where plain iteration would take millions of steps. It ends when the
     residual's Euclidean length is at most ``tolerance``.
     """
     state = constants.select("node", F.lit(0.0).alias("value"), F.col("value").alias("residual"))
-    best_error = float("inf")
-    for passes in count(1):
-        spread, steps = _spread_residual(state, edges)
-        mix, error = _best_mix(spread, steps, best_error)
-        best_error = min(best_error, error)
-
-        value, residual = F.col("value"), steps[0]
-        for share, step, following in zip(mix, steps, steps[1:]):
-            value += share * step
-            residual -= share * (step - following)
-        state = spread.select("node", value.alias("value"), residual.alias("residual"))
-
+    best_error = math.inf
+    while True:
+        spread = _spread_residual(state, edges)
+        mix, error = _best_mix(_inner_products(spread), best_error)
+        moves = [(f"{share!r}D", *steps) for share, steps in zip(mix, pairwise(_STEPS))]
+        gained = " + ".join(f"{share} * {step}" for share, step, _ in moves)
+        settled = " + ".join(f"{share} * ({step} - {after})" for share, step, after in moves)
+        state = spread.selectExpr(
+            "node", f"value + ({gained}) AS value", f"residual - ({settled}) AS residual"
+        )
         if error <= tolerance:
-            return state.select("node", "value")
-        if passes >= PASSES_BEFORE_SHORTCUTS:
+            return state.drop("residual")
+        if error > SLOW_SOLVER_RATIO * best_error:
             state, edges = _substitute_chains(state, edges)
+        best_error = min(best_error, error)
 
 
-def _spread_residual(state: DataFrame, edges: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """Add one column per step that holds the residual after so many steps along the edges."""
+def _spread_residual(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add a column per step. Every step reads the one before it once, so the plan stays linear."""
     links = _with_own_edges(edges, state)
-    steps = ["residual"]
-    for number in range(1, SOLVER_STEPS_PER_PASS + 1):
-        kept = [F.max(F.when(F.col("is_own"), F.col(c))).alias(c) for c in ("value", *steps)]
-        inflow = F.sum(F.col("weight") * F.col(steps[-1]))
-        steps.append(f"step_{number}")
-        state = _gather(state, links).agg(*kept, inflow.alias(steps[-1]))
-    return stored(state, "solver"), [F.col(step) for step in steps]
+    kept = [F.expr("max(if(is_own, value, null)) AS value")]
+    for step, after in pairwise(_STEPS):
+        kept.append(F.expr(f"max(if(is_own, {step}, null)) AS {step}"))
+        inflow = F.expr(f"sum(weight * {step}) AS {after}")
+        state = _send(state, links).groupBy("node").agg(*kept, inflow)
+    return stored(state, "solver")
 
 
-def _best_mix(spread: DataFrame, steps: list[Column], to_beat: float) -> tuple[list[float], float]:
+def _inner_products(spread: DataFrame) -> np.ndarray:
+    """Collect the small matrix of inner products of the residual and its change in each step."""
+    vectors = ["residual", *(f"({after} - {step})" for step, after in pairwise(_STEPS))]
+    upper = np.triu_indices(len(vectors))
+    sums = (f"coalesce(sum({vectors[i]} * {vectors[j]}), 0D)" for i, j in zip(*upper))
+    products = np.zeros((len(vectors), len(vectors)))
+    products[upper] = products.T[upper] = spread.selectExpr(*sums).first()
+    return products
+
+
+def _best_mix(products: np.ndarray, to_beat: float) -> tuple[list[float], float]:
     """Return the share to take of each step, and a bound on the residual that remains.
 
-    Only the inner products of the steps are collected. A mix that does not clearly improve on
-    earlier passes could stall for good, so plain iteration is taken in its place.
+    A mix that does not clearly improve on earlier passes could stall for good, so plain iteration
+    is taken in its place.
     """
-    vectors = [steps[0], *(following - step for step, following in zip(steps, steps[1:]))]
-    upper = np.triu_indices(len(vectors))
-    sums = spread.agg(*(F.sum(vectors[i] * vectors[j]) for i, j in zip(*upper))).first()
-    products = np.zeros((len(vectors), len(vectors)))
-    products[upper] = products.T[upper] = [total or 0.0 for total in sums]
 
     def remaining(mix: np.ndarray) -> float:
         shares = np.append(1.0, mix)
         rounding = np.finfo(float).eps * (np.abs(shares) @ np.abs(products) @ np.abs(shares))
-        return float(np.sqrt(abs(shares @ products @ shares) + rounding))
+        return math.sqrt(abs(shares @ products @ shares) + rounding)
 
     lengths = np.sqrt(products.diagonal()[1:])
     lengths[lengths == 0] = 1.0
@@ -111,17 +120,16 @@ def shortest_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """
     state = starts.withColumn("improved", F.col("distance").isNotNull())
     offered = F.min(F.col("distance") + F.col("weight"))
-    known = F.min(F.when(F.col("is_own"), F.col("distance")))
+    improved = ~offered.eqNullSafe(F.min(F.when(F.col("is_own"), F.col("distance"))))
     for passes in count(1):
         links = _with_own_edges(edges, starts)
         for _ in range(SEARCH_STEPS_PER_PASS):
-            state = _gather(state, links, F.col("is_own") | F.col("improved")).agg(
-                offered.alias("distance"), (~offered.eqNullSafe(known)).alias("improved")
-            )
+            news = _send(state, links).where("is_own OR improved")
+            state = news.groupBy("node").agg(offered.alias("distance"), improved.alias("improved"))
         state = checkpointed(state)
         if state.where("improved").isEmpty():
             return state.drop("improved")
-        if passes >= PASSES_BEFORE_SHORTCUTS:
+        if passes >= SLOW_SEARCH_PASSES:
             edges = _bypass_chains(edges, starts.where(F.col("distance").isNull()))
             state = state.withColumn("improved", F.col("distance").isNotNull())
 
@@ -157,10 +165,9 @@ def _with_own_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _gather(state: DataFrame, links: DataFrame, only: Column | None = None):
-    """Send every node's state along its links, and group what arrives by node."""
-    sent = lookup(links, state.withColumnRenamed("node", "source"), ["source"])
-    return (sent if only is None else sent.where(only)).groupBy("node")
+def _send(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Attach to every link the state of its source."""
+    return lookup(links, state.withColumnRenamed("node", "source"), ["source"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -44,7 +44,11 @@ def append_rows(rows: DataFrame, target: StreamTarget) -> StreamingQuery:
 
 def upsert_rows(rows: DataFrame, table: KeyedTable, target: StreamTarget) -> StreamingQuery:
     """Upsert the rows that each batch changes in a streaming aggregate."""
-    return commit_batches(rows, table.changes, target)
+
+    def commit(store: BatchStore, batch: int, changed: DataFrame) -> None:
+        store.commit(batch, table.changes(store, batch, changed))
+
+    return _once_per_batch(rows, commit, target)
 
 
 def commit_batches(
@@ -52,15 +56,26 @@ def commit_batches(
     plan: Callable[[BatchStore, int, DataFrame], Mapping[str, DataFrame]],
     target: StreamTarget,
 ) -> StreamingQuery:
-    """Commit the tables that ``plan`` derives from each batch to a :class:`BatchStore`."""
+    """Commit the tables that ``plan`` derives from each batch, which is computed once for all."""
 
-    def process(batch_rows: DataFrame, batch: int) -> None:
-        store = BatchStore(batch_rows.sparkSession, target.output_path)
+    def commit(store: BatchStore, batch: int, batch_rows: DataFrame) -> None:
         with persisted(batch_rows):
-            # Counting evaluates the whole batch, which saves its state even when it is a replay.
             log.info("Batch %d for %s has %d rows", batch, store.path, batch_rows.count())
-            if not store.has(batch):
-                store.commit(batch, plan(store, batch, batch_rows))
+            store.commit(batch, plan(store, batch, batch_rows))
+
+    return _once_per_batch(rows, commit, target)
+
+
+def _once_per_batch(
+    rows: DataFrame, commit: Callable[[BatchStore, int, DataFrame], None], target: StreamTarget
+) -> StreamingQuery:
+    def process(batch_rows: DataFrame, batch: int) -> None:
+        store = BatchStore(batch_rows.sparkSession, target.output_path)
+        if store.has(batch):
+            # A replayed batch must not be written again, but it must run to save the state.
+            batch_rows.write.format("noop").mode("append").save()
+        else:
+            commit(store, batch, batch_rows)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(process)
     return _start(rows.sparkSession, writer, target)
