@@ -94,7 +94,7 @@ def _page_graph(views: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def page_rank(views: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(views: DataFrame, damping: float = 0.85, tolerance: float = 5e-7) -> DataFrame:
     """Return each page's PageRank ``score``, with links weighted by how often they are taken.
 
     Pages without links send their visitors anywhere, just as a jump does. That only scales all
@@ -112,7 +112,7 @@ def page_rank(views: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     return weights.select(F.col("node").alias("page_url"), score.alias("score"))
 
 
-def checkout_reach_probability(views: DataFrame, tolerance: float = 1e-11) -> DataFrame:
+def checkout_reach_probability(views: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Return the chance of getting from each page to checkout, moving and leaving like the crowd.
 
     Reloading a page changes nothing about where one ends up, so reloads are not counted as moves.

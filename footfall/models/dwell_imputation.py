@@ -47,7 +47,10 @@ def train(views: DataFrame) -> PipelineModel:
         .agg(F.avg(F.log1p("observed")).alias("label"), F.count("*").alias("weight"))
         .transform(with_prior, labels=[0.0], weight=1e-6)
     )
-    regression = LinearRegression(weightCol="weight", regParam=0.001, solver="l-bfgs")
+    # An equal penalty on all values leaves the average in the intercept, where unseen values land.
+    regression = LinearRegression(
+        weightCol="weight", regParam=0.001, standardization=False, solver="l-bfgs"
+    )
     return Pipeline(stages=[context_hasher(), regression]).fit(examples)
 
 

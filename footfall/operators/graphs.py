@@ -9,7 +9,7 @@ import math
 from itertools import count, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
@@ -36,7 +36,9 @@ def solve_linear(constants: DataFrame, edges: DataFrame, tolerance: float) -> Da
     nearly closed loops, where plain iteration would take millions of steps. It ends when the
     residual's Euclidean length is at most ``tolerance``.
     """
-    state = constants.select("node", F.lit(0.0).alias("value"), F.col("value").alias("residual"))
+    # Starting from the constants keeps them exact at the nodes that no edge leads to.
+    first_step = _send(constants, _with_own_edges(edges, constants)).groupBy("node")
+    state = first_step.agg(_own("value"), _inflow("value", "residual"))
     best_error = math.inf
     while True:
         spread = _spread_residual(state, edges)
@@ -57,14 +59,21 @@ def solve_linear(constants: DataFrame, edges: DataFrame, tolerance: float) -> Da
 def _spread_residual(state: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a column per step. Every step reads the one before it once, so the plan stays linear."""
     links = _with_own_edges(edges, state)
-    kept = [F.expr("max(if(is_own, value, null)) AS value")]
+    kept = [_own("value")]
     for step, after in pairwise(_STEPS):
-        kept.append(F.expr(f"max(if(is_own, {step}, null)) AS {step}"))
-        inflow = F.expr(f"sum(weight * {step}) AS {after}")
-        state = _send(state, links).groupBy("node").agg(*kept, inflow)
+        kept.append(_own(step))
+        state = _send(state, links).groupBy("node").agg(*kept, _inflow(step, after))
     return stored(state, "solver")
 
 
+def _own(column: str) -> Column:
+    return F.expr(f"max(if(is_own, {column}, null)) AS {column}")
+
+
+def _inflow(column: str, name: str) -> Column:
+    return F.expr(f"sum(weight * {column}) AS {name}")
+
+
 def _inner_products(spread: DataFrame) -> np.ndarray:
     """Collect the small matrix of inner products of the residual and its change in each step."""
     vectors = ["residual", *(f"({after} - {step})" for step, after in pairwise(_STEPS))]

@@ -17,7 +17,7 @@ def _placed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.placed_views(event_log(spark, data_dir))
 
 
-_PLACED_VIEWS = f"""(
+PLACED_VIEWS = f"""(
     SELECT session_id, page_url, {label("page_type")} AS page_type,
         row_number() OVER in_session AS step, lead(page_url) OVER in_session AS next_url
     FROM {DISTINCT_VIEWS}
@@ -68,7 +68,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGE_TRANSITIONS_SQL = f"""
     SELECT page_url AS from_url, next_url AS to_url, count(*) AS transitions,
         count(*) / sum(count(*)) OVER (PARTITION BY page_url) AS share
-    FROM {_PLACED_VIEWS} WHERE next_url IS NOT NULL GROUP BY page_url, next_url"""
+    FROM {PLACED_VIEWS} WHERE next_url IS NOT NULL GROUP BY page_url, next_url"""
 
 
 def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ ENTRY_EXIT_PAGES_SQL = f"""
     SELECT page_url, count(*) AS views, count(*) FILTER (step = 1) AS entries,
         count(*) FILTER (next_url IS NULL) AS exits,
         count(*) FILTER (step = 1 AND next_url IS NULL) AS bounces, exits / views AS exit_rate
-    FROM {_PLACED_VIEWS} GROUP BY page_url"""
+    FROM {PLACED_VIEWS} GROUP BY page_url"""
 
 
 def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FREQUENT_PAGE_SEQUENCES_SQL = f"""
-    WITH RECURSIVE views AS MATERIALIZED {_PLACED_VIEWS},
+    WITH RECURSIVE views AS MATERIALIZED {PLACED_VIEWS},
     needed AS (SELECT greatest(count(DISTINCT session_id) / 100, 5) AS sessions FROM views),
     found AS (
         SELECT DISTINCT session_id, []::VARCHAR[] AS pages, 0::BIGINT AS step FROM views
@@ -120,7 +120,7 @@ def page_depth_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGE_DEPTH_FROM_HOME_SQL = f"""
-    WITH RECURSIVE views AS MATERIALIZED {_PLACED_VIEWS},
+    WITH RECURSIVE views AS MATERIALIZED {PLACED_VIEWS},
     reached (page_url, depth) USING KEY (page_url) AS (
         SELECT DISTINCT page_url, 0 FROM views WHERE page_type = 'home'
         UNION ALL

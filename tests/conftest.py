@@ -15,6 +15,7 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "2g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,6 +38,12 @@ def sample_dir(sample_root) -> str:
     return str(sample_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir(sample_root) -> str:
+    """Tables that are large enough to judge the accuracy of estimates and models."""
+    return str(sample_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
