@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import shift, time_bucket, utc_date, week_start
+from footfall.functions.times import micros, shift, time_bucket, utc_date, week_start
 from footfall.operators.cleaning import dedup_events, timed
 from footfall.operators.visits import VISIT_TIMEOUT, activity_spans, merge_spans
 
+SPANS_PER_SLICE = 10
+
 
 def event_type_counts(raw: DataFrame) -> DataFrame:
     """Count the events of each type as they were received, repeats and unknown types included."""
@@ -85,35 +87,28 @@ def burst_users(
 ) -> DataFrame:
     """Return the likely crawlers: users with at least ``min_events`` events within one ``span``.
 
-    An event raises its user's rate when it happens and lowers it again ``span`` later, so the rate
-    is a running sum. It is summed up per slice of time; an event that is still counting when its
-    slice ends enters the next slice too.
+    The rate at an event is the difference of two running totals, up to it and up to ``span``
+    before it. They run per slice of time, and the events near the end of a slice are copied
+    into the next one, whose first rates they belong to.
     """
-    events = timed(dedup_events(raw), "user_id").groupBy("user_id", "timestamp").count()
-    begins, expires, count = F.col("timestamp"), shift("timestamp", span), F.col("count")
-    own_slice, last_slice = time_bucket(begins, 10 * span), time_bucket(expires, 10 * span)
-    entries = F.array(
-        F.struct(own_slice, begins, count, count).cast(_RATE_CHANGE),
-        F.struct(last_slice, expires, -count, F.lit(0)).cast(_RATE_CHANGE),
-        F.when(last_slice != own_slice, F.struct(last_slice, begins, count, F.lit(0))).cast(
-            _RATE_CHANGE
-        ),
-    )
-    changes = events.select("user_id", F.inline(F.array_compact(entries)))
+    instants = timed(dedup_events(raw), "user_id").groupBy("user_id", "timestamp").count()
+    width = SPANS_PER_SLICE * span
+    own_slice = time_bucket("timestamp", width)
+    slices = F.sequence(own_slice, time_bucket(shift("timestamp", span), width))
+
+    def total_until(offset: int) -> Column:
+        in_order = Window.partitionBy("user_id", "slice").orderBy("micros")
+        return F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
 
-    rate = F.sum("change").over(Window.partitionBy("user_id", "slice").orderBy("at"))
-    peak = F.min(F.struct((-F.col("rate")).alias("negated_rate"), "at"))
     return (
-        changes.withColumn("rate", rate)
-        .where(F.col("events") > 0)
+        instants.withColumns({"micros": F.unix_micros("timestamp"), "slice": F.explode(slices)})
+        .withColumn("rate", total_until(0) - F.zeroifnull(total_until(-micros(span))))
+        .where(F.col("slice") == own_slice)
         .groupBy("user_id")
         .agg(
             F.max("rate").alias("peak_events"),
-            peak["at"].alias("peak_at"),
-            F.sum("events").alias("events"),
+            F.min(F.struct(-F.col("rate"), "timestamp"))["timestamp"].alias("peak_at"),
+            F.sum("count").alias("events"),
         )
         .where(F.col("peak_events") >= min_events)
     )
-
-
-_RATE_CHANGE = "struct<slice: bigint, at: timestamp, change: bigint, events: bigint>"

@@ -51,11 +51,10 @@ def entry_exit_pages(views: DataFrame) -> DataFrame:
         F.when(F.count("*") == 1, F.min(view)["page_url"]).alias("bounces"),
     )
     roles = ("entries", "exits", "bounces")
-    occurrences = sessions.unpivot([], list(roles), "role", "page_url").unionByName(
-        views.select(F.lit("views").alias("role"), "page_url")
-    )
     return (
-        occurrences.dropna()
+        sessions.unpivot([], list(roles), "role", "page_url")
+        .dropna()
+        .unionByName(views.select(F.lit("views").alias("role"), "page_url"))
         .groupBy("page_url")
         .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("views", *roles)))
         .withColumn("exit_rate", F.col("exits") / F.col("views"))

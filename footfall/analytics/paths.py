@@ -68,13 +68,14 @@ def top_paths(
 
     lengths = views.groupBy("session_id").agg(F.count("page_url").alias("pages"), *_smallest(by))
     fair_share = lengths.agg(F.sum("pages") / MAX_LONG_SESSIONS).scalar()
-    long_sessions = lengths.where(F.col("pages") > F.greatest(F.lit(long_session_pages), fair_share))
+    longest_short = F.greatest(F.lit(long_session_pages), fair_share)
+    long_sessions = lengths.where(F.col("pages") > longest_short)
 
-    short_views = _views_of(views, long_sessions, "left_anti")
+    short_views = _mark(views, long_sessions).where(F.col("marked").isNull())
     short_paths = short_views.groupBy("session_id").agg(_path(), *_smallest(by))
     leaders = top_rows(short_paths.groupBy(*by, "path").count(), k, order, by)
 
-    long_views = _views_of(views, _contenders(long_sessions, leaders, k, by), "left_semi")
+    long_views = _mark(views, _contenders(long_sessions, leaders, k, by)).where("marked")
     challengers = session_paths(long_views, by).groupBy(*by, "path").count()
     finalists = leaders.drop("place").unionByName(challengers)
     return top_rows(finalists, k, order, by).select(*by, "place", "path", "count")
@@ -92,8 +93,10 @@ def _contenders(long_sessions: DataFrame, leaders: DataFrame, k: int, by: Sequen
     return lookup(long_sessions, common, [*by, "pages"], "left_semi")
 
 
-def _views_of(views: DataFrame, long_sessions: DataFrame, how: str) -> DataFrame:
-    return lookup(views, F.broadcast(long_sessions.select("session_id")), ["session_id"], how)
+def _mark(views: DataFrame, long_sessions: DataFrame) -> DataFrame:
+    """Mark the views of some long sessions in place, without sending them to one task."""
+    marks = long_sessions.select("session_id", F.lit(True).alias("marked"))
+    return lookup(views, F.broadcast(marks), ["session_id"], "left")
 
 
 def _path() -> Column:

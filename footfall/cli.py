@@ -52,7 +52,7 @@ ARGUMENTS = {
     "--share": {"type": float, "default": 0.1, "help": "share of sessions to keep"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "default": 1000},
-    "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
+    "--output": {"help": "write the result below this folder instead of showing its first rows"},
 }
 
 COMMANDS: dict[Command, Sequence[str]] = {}
@@ -195,7 +195,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on the stored tables."""
     result = queries.catalog()[args.name](spark, args.tables)
     if args.output:
-        write_table(result, args.output)
+        write_table(result, f"{args.output}/{args.name}")
     else:
         result.show(truncate=80)
 

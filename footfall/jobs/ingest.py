@@ -68,11 +68,11 @@ def run_arrival_validation(
 
 
 def run_compaction(spark: SparkSession, landing: LandingArea, output_path: str) -> WrittenTable:
-    """Rewrite the events of all valid files as one typed table, by event date and type."""
+    """Rewrite the events of all valid files as the typed table ``compacted``, by date and type."""
     judged = validate_files(skip_quarantined(landing.read(spark)))
     events = cast_events(ingest.accepted_events(judged))
     ordered = events.select("object_key", "line_no", "event_date", *EVENT_FIELDS)
-    return write_table(ordered, output_path, ["event_date", "event_type"])
+    return write_table(ordered, f"{output_path}/compacted", ["event_date", "event_type"])
 
 
 def run_salvage(spark: SparkSession, landing: LandingArea, output_path: str) -> dict[str, WrittenTable]:

@@ -11,11 +11,11 @@ def run_user_sketches(raw: DataFrame, output_path: str) -> WrittenTable:
 
     Merging sketches counts no user twice, so late events and repeated loads are simply appended.
     """
-    return write_table(daily_user_sketches(raw), output_path, mode="append")
+    return write_table(daily_user_sketches(raw), f"{output_path}/user_sketches", mode="append")
 
 
 def run_session_sample(
     raw: DataFrame, output_path: str, share: float = 0.1, seed: int = 0
 ) -> WrittenTable:
-    """Write all raw events of about ``share`` of the sessions."""
-    return write_table(sample_sessions(raw, share, seed), output_path)
+    """Write all raw events of about ``share`` of the sessions to the table ``sample``."""
+    return write_table(sample_sessions(raw, share, seed), f"{output_path}/sample")

@@ -3,30 +3,20 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import lower_label
-from footfall.models.features import (
-    CONTEXT_FEATURES,
-    CONTEXT_FIELDS,
-    context_hasher,
-    with_context,
-    with_prior,
-)
+from footfall.models.features import CONTEXT_FIELDS, fit_on_context, with_context
 from footfall.operators.cleaning import drop_incomplete, of_type, parse_timestamps
 from footfall.schema import CART_EVENT, PAGE_VIEW
 from footfall.session import checkpointed
 
 log = logging.getLogger(__name__)
 
-# The penalty on the coefficients, in sessions: rare values stay near the average.
-SHRINKAGE = 5.0
-
 
 def session_entries(raw: DataFrame) -> DataFrame:
     """Return each session's first timed page view, and whether the session ever ``added``."""
@@ -45,30 +35,16 @@ def session_entries(raw: DataFrame) -> DataFrame:
     )
 
 
-def train(entries: DataFrame, model_path: str) -> PipelineModel:
-    """Fit a logistic regression, store it, and return it as ``PipelineModel.load`` restores it.
-
-    Sessions that look alike are one example with a weight.
-    """
-    examples = checkpointed(
-        with_context(entries)
-        .groupBy(*CONTEXT_FEATURES, F.col("added").cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-        .transform(with_prior, labels=[0.0, 1.0], weight=0.5)
-    )
-    sessions = examples.agg(F.sum("weight")).first()[0]
-    regression = LogisticRegression(
-        weightCol="weight", regParam=SHRINKAGE / sessions, standardization=False, tol=1e-5
-    )
-    Pipeline(stages=[context_hasher(), regression]).fit(examples).write().overwrite().save(model_path)
-    # The fitted model's training summary holds the session, which cannot be sent to executors.
-    return PipelineModel.load(model_path)
+def train(entries: DataFrame) -> PipelineModel:
+    """Fit a logistic regression, with a penalty that keeps rare values near the average."""
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=1e-4)
+    return fit_on_context(entries, F.col("added").cast("double"), regression)
 
 
 def score(model: PipelineModel, entries: DataFrame) -> DataFrame:
     """Add the estimated chance of a cart add as ``score``."""
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(with_context(entries)).select(*entries.columns, chance.alias("score"))
+    predictions = model.transform(with_context(entries))
+    return predictions.select(*entries.columns, F.col("prediction").alias("score"))
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
@@ -83,10 +59,16 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     return report.asDict() | {"auc": evaluator.evaluate(labelled) if report.sessions else None}
 
 
-def run_cart_propensity(raw: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
+def run_cart_propensity(raw: DataFrame, cutoff: datetime, output_path: str) -> DataFrame:
     """Train on the sessions entered before ``cutoff``, store the model and score the others."""
     entries = checkpointed(session_entries(raw))
-    model = train(entries.where(F.col("timestamp") < cutoff), model_path)
+    model = train(entries.where(F.col("timestamp") < cutoff))
+    model.write().overwrite().save(f"{output_path}/model")
     held_out = score(model, entries.where(F.col("timestamp") >= cutoff))
     log.info("Cart propensity on held-out sessions: %s", quality(held_out))
     return held_out.select("session_id", "added", "score")
+
+
+def load_model(output_path: str) -> PipelineModel:
+    """Restore the model that :func:`run_cart_propensity` stored, for :func:`score`."""
+    return PipelineModel.load(f"{output_path}/model")

@@ -7,19 +7,13 @@ which keeps the absolute error low, and lets page type and device act as factors
 import logging
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.parsing import parse_number
-from footfall.models.features import (
-    CONTEXT_FEATURES,
-    CONTEXT_FIELDS,
-    context_hasher,
-    with_context,
-    with_prior,
-)
+from footfall.models.features import CONTEXT_FIELDS, fit_on_context, with_context
 from footfall.operators.cleaning import dedup_events, of_type, timed
 from footfall.schema import DWELL, PAGE_VIEW
 from footfall.session import checkpointed
@@ -40,18 +34,10 @@ def observed_views(raw: DataFrame) -> DataFrame:
 
 
 def train(views: DataFrame) -> PipelineModel:
-    """Fit on the observed views. Views that look alike are one example with a weight."""
-    examples = checkpointed(
-        with_context(views.dropna(subset="observed"))
-        .groupBy(*CONTEXT_FEATURES)
-        .agg(F.avg(F.log1p("observed")).alias("label"), F.count("*").alias("weight"))
-        .transform(with_prior, labels=[0.0], weight=1e-6)
-    )
+    """Fit on the views whose dwell was observed."""
     # An equal penalty on all values leaves the average in the intercept, where unseen values land.
-    regression = LinearRegression(
-        weightCol="weight", regParam=0.001, standardization=False, solver="l-bfgs"
-    )
-    return Pipeline(stages=[context_hasher(), regression]).fit(examples)
+    regression = LinearRegression(regParam=0.001, standardization=False, solver="normal")
+    return fit_on_context(views.dropna(subset="observed"), F.log1p("observed"), regression)
 
 
 def predict(model: PipelineModel, views: DataFrame) -> DataFrame:

@@ -1,36 +1,44 @@
-"""What is known about a page view as it begins, in the form that the linear models learn from."""
+"""Linear models of what is known about a page view as it begins."""
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import lower_label
 from footfall.functions.times import utc_hour_of_day
+from footfall.session import checkpointed
 
 CONTEXT_FIELDS = ("page_type", "referrer", "device_type", "country")
-CONTEXT_FEATURES = (*(f"{field}_label" for field in CONTEXT_FIELDS), "part_of_day")
-
 HOURS_PER_PART_OF_DAY = 6
-HASHED_FEATURES = 2**14
-
 
-def with_context(views: DataFrame) -> DataFrame:
-    """Add the :data:`CONTEXT_FEATURES` to page views whose ``timestamp`` is parsed."""
-    part_of_day = F.floor(utc_hour_of_day("timestamp") / HOURS_PER_PART_OF_DAY).cast("string")
-    values = [*map(lower_label, CONTEXT_FIELDS), part_of_day]
-    return views.withColumns(dict(zip(CONTEXT_FEATURES, values)))
+# Only so many of the commonest values get a coefficient; any other counts as average.
+VOCABULARY_SIZE = 512
 
 
-def context_hasher() -> FeatureHasher:
-    """Encode the context by hashing: no vocabulary is collected, and unseen values need no care."""
-    return FeatureHasher(
-        inputCols=list(CONTEXT_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
+def with_context(views: DataFrame) -> DataFrame:
+    """Describe timed page views by a ``context`` of terms such as ``device_type=mobile``."""
+    values = {field: lower_label(field) for field in CONTEXT_FIELDS}
+    values["part_of_day"] = F.floor(utc_hour_of_day("timestamp") / HOURS_PER_PART_OF_DAY)
+    terms = (F.concat_ws("=", F.lit(name), value) for name, value in values.items())
+    return views.withColumn("context", F.array(*terms))
+
+
+def fit_on_context(views: DataFrame, label: Column, regression: Estimator) -> PipelineModel:
+    """Fit ``regression`` to predict ``label`` from the context.
+
+    Views with the same context become one example with their mean label and their number as its
+    ``weight``, so the iterations of the fit do not read the events again. One nearly weightless
+    example is added, so that a model exists even without any history.
+    """
+    placeholder = views.sparkSession.range(0, 1, numPartitions=1).select(
+        F.lit(["placeholder"]), F.lit(0.5), F.lit(1e-6)
     )
-
-
-def with_prior(examples: DataFrame, labels: list[float], weight: float) -> DataFrame:
-    """Add one featureless example per label, so that a model exists even without history."""
-    prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(labels)).alias("label"), F.lit(weight).alias("weight")
+    examples = checkpointed(
+        with_context(views)
+        .groupBy("context")
+        .agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+        .union(placeholder)
     )
-    return examples.unionByName(prior, allowMissingColumns=True)
+    encoder = CountVectorizer(inputCol="context", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    return Pipeline(stages=[encoder, regression.setWeightCol("weight")]).fit(examples)

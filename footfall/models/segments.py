@@ -66,7 +66,7 @@ def describe(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("segment").agg(F.count("*").alias("users"), *centre)
 
 
-def run_user_segments(raw: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
+def run_user_segments(raw: DataFrame, segments: int = 5, starts: int = 1) -> DataFrame:
     """Return each user's activity counts and segment."""
     activity = checkpointed(user_activity(raw))
     assigned = assign(train(activity, segments, starts), activity)

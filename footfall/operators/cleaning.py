@@ -1,10 +1,13 @@
 """Single cleaning steps, which :mod:`footfall.operators.cleaners` chains into profiles."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.binding import once
 from footfall.functions.parsing import FIELD_PARSERS, parse_time
 from footfall.functions.text import lower_label, upper_label
 from footfall.functions.times import utc_date
@@ -32,7 +35,8 @@ def split_by_type(events: DataFrame) -> dict[str, DataFrame]:
 
 def drop_incomplete(events: DataFrame, required: Sequence[str]) -> DataFrame:
     """Drop the rows that have a null in any ``required`` column."""
-    return events.dropna(subset=list(required))
+    # Unlike ``dropna``, plain null checks are pushed into the scan.
+    return events.where(reduce(and_, (F.col(column).isNotNull() for column in required)))
 
 
 def parse_timestamps(events: DataFrame) -> DataFrame:
@@ -42,7 +46,9 @@ def parse_timestamps(events: DataFrame) -> DataFrame:
 
 def timed(events: DataFrame, *required: str) -> DataFrame:
     """Parse ``timestamp`` and keep the rows that have it and all ``required`` columns."""
-    return drop_incomplete(parse_timestamps(events), [*required, "timestamp"])
+    complete = drop_incomplete(events, [*required, "timestamp"])
+    parsed = complete.withColumn("timestamp", once(parse_time(F.col("timestamp"))))
+    return drop_incomplete(parsed, ["timestamp"])
 
 
 def add_event_date(events: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def top_rows(
 
     Every task discards all but its own best ``k`` rows per group before the shuffle.
     """
-    if not by:
-        rows = rows.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    if by:
+        return rows.withColumn("place", place).where(F.col("place") <= k)
+    return rows.orderBy(*order).limit(k).withColumn("place", place)

@@ -4,11 +4,11 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+import pandas as pd
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.binding import let
 from footfall.operators.joins import lookup
 from footfall.operators.ordered import time_slice
 from footfall.session import checkpointed
@@ -31,24 +31,22 @@ def condense(items: Column, max_length: int) -> Column:
     list may be condensed separately before they are joined.
     """
 
-    def state(kept: Column, costs: Column) -> Column:
-        return F.struct(kept.alias("kept"), costs.alias("costs"))
+    def essential(sequence: Sequence[str]) -> list[str]:
+        kept, costs = [], {}
+        for item in sequence:
+            cost = costs.get(item, 1)
+            if cost <= max_length:
+                kept.append(item)
+                costs = {other: min(old, cost + 1) for other, old in costs.items()}
+                costs[item] = cost + 1
+        return kept
 
-    def keep(before: Column, item: Column, cost: Column) -> Column:
-        others = F.map_filter(before["costs"], lambda other, _: other != item)
-        lowered = F.transform_values(others, lambda _, old: F.least(old, cost + 1))
-        costs = F.map_concat(lowered, F.create_map(item, cost + 1))
-        return state(F.array_append(before["kept"], item), costs)
+    @F.pandas_udf("array<string>")
+    def condense_all(lists: pd.Series) -> pd.Series:
+        return lists.map(essential, na_action="ignore")
 
-    def step(before: Column, item: Column) -> Column:
-        return let(
-            F.coalesce(before["costs"][item], F.lit(1)),
-            lambda cost: F.when(cost <= max_length, keep(before, item, cost)).otherwise(before),
-        )
-
-    empty = state(F.array().cast("array<string>"), F.create_map().cast("map<string, int>"))
-    condensed = F.aggregate(items, empty, step)["kept"]
-    return F.when(F.size(items) > WORTH_CONDENSING, condensed).otherwise(items)
+    # Only the rare long lists are handed to Python.
+    return F.coalesce(condense_all(F.when(F.size(items) > WORTH_CONDENSING, items)), items)
 
 
 def frequent_sequences(
@@ -85,11 +83,20 @@ def frequent_sequences(
 
 def _condensed_sessions(steps: DataFrame, max_length: int) -> DataFrame:
     """List each session's items: first by slice, then by stretch of slices, then as a whole."""
-    joined = condense(F.flatten(in_order("items", ["part"])), max_length).alias("items")
-    slices = steps.groupBy("session_id", time_slice("timestamp").alias("part")).agg(
-        condense(in_order("item", ["timestamp"]), max_length).alias("items")
+
+    def condensed(lists: DataFrame) -> DataFrame:
+        return lists.withColumn("items", condense(F.col("items"), max_length))
+
+    joined = F.flatten(in_order("items", ["part"])).alias("items")
+    stretch = F.floor(F.col("part") / SLICES_PER_STRETCH)
+    return (
+        steps.groupBy("session_id", time_slice("timestamp").alias("part"))
+        .agg(in_order("item", ["timestamp"]).alias("items"))
+        .transform(condensed)
+        .groupBy("session_id", stretch)
+        .agg(F.min("part").alias("part"), joined)
+        .transform(condensed)
+        .groupBy("session_id")
+        .agg(joined)
+        .transform(condensed)
     )
-    stretches = slices.groupBy(
-        "session_id", F.floor(F.col("part") / SLICES_PER_STRETCH).alias("stretch")
-    ).agg(joined)
-    return stretches.withColumnRenamed("stretch", "part").groupBy("session_id").agg(joined)

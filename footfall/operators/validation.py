@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.binding import let, once
-from footfall.functions.strict_json import JSON_OBJECT, json_type, parse_strict
+from footfall.functions.strict_json import JSON_OBJECT, json_type, parse_strict, quote_numbers
 from footfall.functions.text import is_utf8, split_lines, strip_line
 from footfall.schema import CART_EVENT, CLICK, DWELL, PAGE_VIEW, PRODUCT_VIEW, SEARCH
 
@@ -54,13 +54,14 @@ class Record:
 
     def complaint(self, opening: str, field: str) -> Column:
         """Return an error message that ends with the value of ``field``."""
-        value = self.members[field]
+        value, path = self.members[field], f"$.{field}"
         shown = let(
             json_type(value),
             lambda kind: F.when(kind == "null", "None")
             .when(kind == "boolean", F.when(value.cast("boolean"), "True").otherwise("False"))
             .when(kind == "string", value.cast("string"))
-            .otherwise(F.get_json_object(self.line, f"$.{field}")),
+            .when(kind == "number", F.get_json_object(quote_numbers(self.line), path))
+            .otherwise(F.get_json_object(self.line, path)),
         )
         return F.concat(F.lit(f"{opening}: "), shown)
 

@@ -1,4 +1,4 @@
-"""The event model: one flat record of 21 fields, tagged by ``event_type``."""
+"""The data model. An event is one flat record of 21 fields, tagged by ``event_type``."""
 
 PAGE_VIEW = "page_view"
 CLICK = "click"
@@ -43,4 +43,19 @@ LANDED_FILE_SCHEMA = (
     "object_key string, bucket string, size bigint, arrived_at timestamp, content binary"
 )
 
+TABLE_SCHEMAS = {
+    "event_log": RAW_EVENT_SCHEMA,
+    "landing_files": LANDED_FILE_SCHEMA,
+    "arrival_notices": (
+        "delivery_id bigint, received_at timestamp, records array<struct<s3: struct<"
+        "bucket: struct<name: string>, object: struct<key: string, size: bigint>>>>"
+    ),
+    "shoppers": "user_id string, country string",
+    "product_catalog": "product_id string, product_name string, category string, price double",
+    "purchases": (
+        "transaction_id string, user_id string, product_id string, "
+        "timestamp timestamp, status string"
+    ),
+}
+
 QUARANTINE_PREFIX = "quarantine/"

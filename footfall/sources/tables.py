@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.schema import TABLE_SCHEMAS
 from footfall.sources.landing import LandingArea, skip_quarantined
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table, such as ``shoppers``, ``product_catalog`` or ``purchases``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def event_log(spark: SparkSession, data_dir: str) -> DataFrame:

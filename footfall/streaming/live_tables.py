@@ -5,8 +5,10 @@ whatever the arrival order. The price is state that grows with the history, whic
 kept on disk. :mod:`footfall.streaming.timeouts` makes the opposite choice.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,13 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.analytics.products import count_product_gap
 from footfall.functions.text import lower_label
 from footfall.functions.times import shift, time_bucket, utc_hour_start
-from footfall.operators.cleaning import (
-    cast_numerics,
-    dedup_events,
-    drop_incomplete,
-    of_type,
-    timed,
-)
+from footfall.operators.cleaning import cast_numerics, drop_incomplete, of_type, timed
 from footfall.operators.ordered import top_rows
 from footfall.schema import CART_EVENT, DWELL, PAGE_VIEW, PRODUCT_VIEW
 from footfall.sinks.batches import BatchStore, KeyedTable
@@ -47,9 +43,24 @@ TRENDING_PRODUCTS = KeyedTable(
 )
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Keep each distinct row of a stream the first time it comes.
+
+    Unlike in a batch, Spark shuffles a stream's rows without dropping any copies first. Each task
+    therefore thins out its own, so that a flood of copies of one event does not meet in one task.
+    """
+
+    def distinct_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            groups = pa.table(chunk).group_by(chunk.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_chunk, rows.schema).distinct()
+
+
 def start_dedup(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each distinct event once, however often and however late it is resent."""
-    return append_rows(dedup_events(raw), target)
+    return append_rows(first_arrivals(raw), target)
 
 
 def start_hourly_traffic(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -67,7 +78,7 @@ def start_session_state(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
     views = drop_incomplete(of_type(raw, PAGE_VIEW), ["session_id", "page_url"])
     view = F.struct("timestamp", "page_url")
     sessions = (
-        timed(dedup_events(views))
+        timed(first_arrivals(views))
         .groupBy("session_id")
         .agg(
             F.min(view)["timestamp"].alias("start_time"),
@@ -84,7 +95,7 @@ def start_session_state(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
 def start_product_gap(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep :data:`PRODUCT_GAP`: each product's distinct views against its cart events."""
     mentions = drop_incomplete(of_type(raw, PRODUCT_VIEW, CART_EVENT), ["product_id"])
-    gaps = count_product_gap(dedup_events(mentions), ["product_id"])
+    gaps = count_product_gap(first_arrivals(mentions), ["product_id"])
     return upsert_rows(gaps, PRODUCT_GAP, target)
 
 
@@ -97,26 +108,19 @@ def start_view_to_cart(
     and the one before, so a long session is neither compared with all of itself nor kept in one task.
     """
     ids = ["session_id", "product_id"]
-    events = timed(of_type(raw, PRODUCT_VIEW, CART_EVENT), *ids)
-    viewed_at, added_at = F.col("viewed_at"), F.col("added_at")
-    views = (
-        of_type(events, PRODUCT_VIEW)
-        .select(*ids, F.col("timestamp").alias("viewed_at"))
-        .distinct()
-        .withColumn("bucket", time_bucket(viewed_at, within))
-    )
-    own_bucket = time_bucket(added_at, within)
-    adds = (
-        of_type(events, CART_EVENT)
-        .where(lower_label("action") == "add")
-        .select(*ids, F.col("timestamp").alias("added_at"))
-        .distinct()
-        .withColumn("bucket", F.explode(F.array(own_bucket - 1, own_bucket)))
-    )
-    matches = views.join(adds, [*ids, "bucket"]).where(
-        added_at.between(viewed_at, shift(viewed_at, within))
+
+    def moments(events: DataFrame, name: str) -> DataFrame:
+        return first_arrivals(timed(events, *ids).select(*ids, F.col("timestamp").alias(name)))
+
+    views = moments(of_type(raw, PRODUCT_VIEW), "viewed_at")
+    adds = moments(of_type(raw, CART_EVENT).where(lower_label("action") == "add"), "added_at")
+    own_bucket = time_bucket("added_at", within)
+    matches = (
+        adds.withColumn("bucket", F.explode(F.array(own_bucket - 1, own_bucket)))
+        .join(views.withColumn("bucket", time_bucket("viewed_at", within)), [*ids, "bucket"])
+        .where(F.col("added_at").between(F.col("viewed_at"), shift("viewed_at", within)))
     )
-    return append_rows(matches.drop("bucket"), target)
+    return append_rows(matches.select(*ids, "viewed_at", "added_at"), target)
 
 
 def start_trending_products(

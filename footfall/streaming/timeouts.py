@@ -38,7 +38,8 @@ def start_session_timeouts(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Close sessions after ``timeout`` without events, waiting ``lateness`` for stragglers."""
-    return commit_batches(raw, partial(_advance, timeout=timeout, lateness=lateness), target)
+    events = raw.withColumn("event_time", parse_time(F.col("timestamp")))
+    return commit_batches(events, partial(_advance, timeout=timeout, lateness=lateness), target)
 
 
 def closed_sessions(store: BatchStore) -> DataFrame:
@@ -76,11 +77,13 @@ def session_ledger(store: BatchStore) -> DataFrame:
 
 
 def _advance(
-    store: BatchStore, batch: int, raw: DataFrame, timeout: timedelta, lateness: timedelta
+    store: BatchStore, batch: int, events: DataFrame, timeout: timedelta, lateness: timedelta
 ) -> dict[str, DataFrame]:
     old_clock = store.read("clock", "watermark timestamp", store.batches()[-1:]).drop("batch")
-    sorted_out = raw.withColumn("reason", _reason_to_set_aside(old_clock.scalar(), lateness))
-    on_time = parse_timestamps(sorted_out.where(F.col("reason").isNull()))
+    sorted_out = events.withColumn("reason", _reason_to_set_aside(old_clock.scalar(), lateness))
+    on_time = sorted_out.where(F.col("reason").isNull()).select(
+        "session_id", F.col("event_time").alias("timestamp")
+    )
 
     proposals = old_clock.union(on_time.select(shift("timestamp", -lateness)))
     clock = proposals.agg(F.max("watermark").alias("watermark"))
@@ -92,12 +95,12 @@ def _advance(
         "clock": clock,
         "closed": sessions.where(has_ended),
         "open": sessions.where(~has_ended),
-        "set_aside": sorted_out.dropna(subset="reason"),
+        "set_aside": sorted_out.dropna(subset="reason").drop("event_time"),
     }
 
 
 def _reason_to_set_aside(watermark: Column, lateness: timedelta) -> Column:
-    time = parse_time(F.col("timestamp"))
+    time = F.col("event_time")
     # One event from a clock that is years ahead would otherwise make all later ones late.
     latest_credible = shift(F.current_timestamp(), lateness)
     return (

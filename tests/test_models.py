@@ -6,7 +6,6 @@ from datetime import UTC
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from footfall.models import cart_propensity, recommendations
 from footfall.models.dwell_imputation import run_dwell_imputation
@@ -45,7 +44,7 @@ def test_cart_scores_ignore_held_out_labels_and_come_from_the_stored_model(spark
     assert_same_rows(rescored, [(key, key == "b", score) for key, score in scores.items()], 1e-6)
 
     entries = cart_propensity.session_entries(raw).where("session_id = 'a'")
-    restored = cart_propensity.score(PipelineModel.load(str(tmp_path)), entries)
+    restored = cart_propensity.score(cart_propensity.load_model(str(tmp_path)), entries)
     assert restored.first().score == pytest.approx(scores["a"])
 
 
