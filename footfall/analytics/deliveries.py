@@ -44,7 +44,10 @@ def validation_error_summary(files: DataFrame) -> DataFrame:
         .groupBy("object_key", "arrival_date", rule.alias("rule"))
         .agg(F.count("*").alias("bad_lines"), F.min("line_no").alias("first_line"))
         .select(
-            "arrival_date", "rule", "bad_lines", (F.col("first_line") == first_in_file).alias("rejects")
+            "arrival_date",
+            "rule",
+            "bad_lines",
+            (F.col("first_line") == first_in_file).alias("rejects"),
         )
     )
     undecodable = files.where(~is_utf8(F.col("content"))).select(
@@ -75,7 +78,7 @@ def lake_placement_audit(files: DataFrame, late_after: timedelta = DAY) -> DataF
 
 
 def arrival_reconciliation(notices: DataFrame, files: DataFrame) -> DataFrame:
-    """Compare notices with stored files, to find unannounced files and notices that point nowhere."""
+    """Compare notices with stored files, to find unannounced files and notices without a file."""
     announced = (
         announcements(notices)
         .groupBy(*FILE_ID)

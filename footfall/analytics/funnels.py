@@ -95,11 +95,12 @@ def _furthest_steps(events: DataFrame, conditions: Sequence[Column]) -> DataFram
         )
 
     def leaves_with(start: int) -> Column:
-        taken = (F.col(f"at_{start}_{step}").isNotNull().cast("int") for step in range(start, total))
-        return sum(taken, F.lit(start))
+        times = (F.col(f"at_{start}_{step}") for step in range(start, total))
+        return sum((time.isNotNull().cast("int") for time in times), F.lit(start))
 
     progress = F.array(*(leaves_with(start) for start in range(total + 1)))
-    chained = F.aggregate(in_order("progress", ["slice"]), F.lit(0), lambda done, table: table[done])
+    tables = in_order("progress", ["slice"])
+    chained = F.aggregate(tables, F.lit(0), lambda done, table: table[done])
     return (
         marks.select("session_id", "slice", progress.alias("progress"))
         .distinct()

@@ -81,7 +81,9 @@ def top_paths(
     return top_rows(finalists, k, order, by).select(*by, "place", "path", "count")
 
 
-def _contenders(long_sessions: DataFrame, leaders: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+def _contenders(
+    long_sessions: DataFrame, leaders: DataFrame, k: int, by: Sequence[str]
+) -> DataFrame:
     """Keep the sessions whose length is at least as common as the ``k``-th leading path."""
     last_places = leaders.where(F.col("place") == k).select(*by, F.col("count").alias("needed"))
     lengths = long_sessions.groupBy(*by, "pages").count()

@@ -16,19 +16,21 @@ def field_quality_profile(raw: DataFrame) -> DataFrame:
     Equal values are counted first, so that each is inspected once however often it occurs.
     """
     fields = [field for field in EVENT_FIELDS if field != "event_type"]
-    values = raw.unpivot("event_type", fields, "field", "value").groupBy("event_type", "field", "value")
     value = F.col("value")
-    is_unreadable = value.isNotNull() & F.coalesce(
-        *(F.when(F.col("field") == field, parse(value).isNull()) for field, parse in FIELD_PARSERS.items())
+    failures = (
+        F.when(F.col("field") == field, parse(value).isNull())
+        for field, parse in FIELD_PARSERS.items()
     )
     conditions = {
         "row_count": F.lit(True),
         "null_count": value.isNull(),
         "blank_count": F.trim(value) == "",
-        "unreadable_count": is_unreadable,
+        "unreadable_count": value.isNotNull() & F.coalesce(*failures),
     }
     return (
-        values.count()
+        raw.unpivot("event_type", fields, "field", "value")
+        .groupBy("event_type", "field", "value")
+        .count()
         .groupBy("event_type", "field")
         .agg(
             *(
@@ -58,4 +60,5 @@ def foreign_key_audit(
             F.col("count").alias("row_count"),
         )
 
-    return reduce(DataFrame.union, (orphans(source, field) for source in sources for field in masters))
+    audits = (orphans(source, field) for source in sources for field in masters)
+    return reduce(DataFrame.union, audits)

@@ -54,7 +54,7 @@ def cart_abandonment(
 def purchase_attribution(
     purchases: DataFrame, raw: DataFrame, lookback: timedelta = 7 * DAY
 ) -> DataFrame:
-    """Credit each completed purchase to the buyer's last non-direct referrer within ``lookback``."""
+    """Credit each completed purchase to the buyer's last non-direct referrer in ``lookback``."""
     touches = (
         normalize_text(timed(of_type(raw, PAGE_VIEW), "user_id"), lower=["referrer"])
         .where(~F.col("referrer").isin("", DIRECT))
@@ -75,7 +75,8 @@ def category_revenue(purchases: DataFrame, raw: DataFrame, catalog: DataFrame) -
 
     The catalogue price stands in where none was shown; failing that, the unit is ``unpriced``.
     """
-    sales = completed(purchases).dropna(subset="timestamp").groupBy("product_id", "timestamp").count()
+    timed_purchases = completed(purchases).dropna(subset="timestamp")
+    sales = timed_purchases.groupBy("product_id", "timestamp").count()
     with_shown = as_of_join(sales, shown_prices(raw), ["product_id"], "shown")
     listed = lookup(with_shown, catalog.dropna(subset="product_id"), ["product_id"], "left")
     price, units = F.coalesce("shown.price", "price"), F.col("count")

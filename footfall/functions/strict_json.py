@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.binding import let
 
 JSON_OBJECT = "map<string, variant>"
+_TEXT_MEMBERS = "map<string, string>"
 
 # A member whose number a parser would respell, such as 1.50, 1e2 or -0. A quote that follows
 # a word character always closes a string, so the pattern never matches inside one.
@@ -54,9 +55,9 @@ def member_texts(json: Column, quoted: Column | None = None) -> Column:
     ``quoted`` is the same object after :func:`quote_numbers`, if the caller has it already.
     Nested values are taken from the original, where their numbers are still numbers.
     """
-    as_written = F.from_json(quote_numbers(json) if quoted is None else quoted, "map<string,string>")
+    as_written = F.from_json(quote_numbers(json) if quoted is None else quoted, _TEXT_MEMBERS)
     with_nested_values = F.map_zip_with(
-        F.from_json(json, "map<string,string>"),
+        F.from_json(json, _TEXT_MEMBERS),
         as_written,
         lambda _, value, text: F.when(value.substr(1, 1).isin("{", "["), value).otherwise(text),
     )

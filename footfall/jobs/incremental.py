@@ -130,7 +130,8 @@ def refresh_daily_traffic(raw: DataFrame, output_path: str) -> WrittenTable:
         fresh = _not_among(load, _events_so_far(spark, events_path), dates)
         events = write_table(fresh, events_path, ["event_date"], mode="append").read(spark)
     traffic = daily_traffic(on_dates(events, dates))
-    return write_table(traffic, f"{output_path}/traffic", ["event_date"], keep_other_partitions=True)
+    traffic_path = f"{output_path}/traffic"
+    return write_table(traffic, traffic_path, ["event_date"], keep_other_partitions=True)
 
 
 def _events_so_far(spark: SparkSession, path: str) -> DataFrame:
@@ -147,5 +148,5 @@ def _not_among(events: DataFrame, known: DataFrame, dates: list[date]) -> DataFr
     """Drop the ``known`` events. A copy has its original's date, so only ``dates`` are read."""
     candidates = known.where(F.col("event_date").isin(dates) | F.col("event_date").isNull())
     content = F.array(*EVENT_FIELDS).alias("_content")
-    fresh = lookup(events.select("*", content), candidates.select(content), ["_content"], "left_anti")
-    return fresh.drop("_content")
+    keyed = events.select("*", content)
+    return lookup(keyed, candidates.select(content), ["_content"], "left_anti").drop("_content")

@@ -22,7 +22,9 @@ from footfall.sources.notices import parse_arrivals
 log = logging.getLogger(__name__)
 
 
-def run_ingest(spark: SparkSession, landing: LandingArea, output_path: str) -> dict[str, WrittenTable]:
+def run_ingest(
+    spark: SparkSession, landing: LandingArea, output_path: str
+) -> dict[str, WrittenTable]:
     """Validate every file; write ``events``, ``quarantine``, ``verdicts`` and ``counters``."""
     with persisted(validate_files(skip_quarantined(landing.read(spark)))) as judged:
         log.info("Validated %d files", judged.count())
@@ -75,7 +77,9 @@ def run_compaction(spark: SparkSession, landing: LandingArea, output_path: str)
     return write_table(ordered, f"{output_path}/compacted", ["event_date", "event_type"])
 
 
-def run_salvage(spark: SparkSession, landing: LandingArea, output_path: str) -> dict[str, WrittenTable]:
+def run_salvage(
+    spark: SparkSession, landing: LandingArea, output_path: str
+) -> dict[str, WrittenTable]:
     """Recover the good events that were rejected along with a bad line of their file.
 
     ``recovered`` holds them as JSON-lines files that would pass validation, and ``provenance``

@@ -50,7 +50,8 @@ def forecast_week(hours: DataFrame) -> DataFrame:
         {"day": day, "weekday": F.pmod(day, F.lit(7)), "clock": F.pmod("hour", F.lit(24))}
     )
     known_views = F.when(F.col("hour") < 0, F.col("views"))
-    hours = hours.withColumn("volume", F.nullifzero(F.sum(known_views).over(Window.partitionBy("day"))))
+    volume = F.sum(known_views).over(Window.partitionBy("day"))
+    hours = hours.withColumn("volume", F.nullifzero(volume))
 
     usual = hours.withColumns(
         {
@@ -83,7 +84,7 @@ def quality(week: DataFrame, hours: DataFrame) -> dict[str, float]:
 
 
 def run_traffic_forecast(raw: DataFrame, start: datetime, history_weeks: int = 8) -> DataFrame:
-    """Return the ``actual`` and the ``forecast`` page views of each hour in the week from ``start``."""
+    """Return the ``actual`` and ``forecast`` page views of each hour in the week from ``start``."""
     hours = checkpointed(hourly_views(raw, start, history_weeks))
     week = checkpointed(forecast_week(hours))
     log.info("Traffic forecast: %s", quality(week, hours))

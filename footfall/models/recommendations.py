@@ -48,7 +48,13 @@ def rank_products(views: DataFrame) -> DataFrame:
     totals = shelved.groupBy("shelf").agg(F.sum("viewers").alias("total"))
     overall = totals.where(F.col("shelf").isNull()).select("total").scalar()
     ranked = with_running(
-        shelved, "rank", F.sum, F.lit(1), keys=["shelf"], slices=[-F.col("viewers")], order=["product_id"]
+        shelved,
+        "rank",
+        F.sum,
+        F.lit(1),
+        keys=["shelf"],
+        slices=[-F.col("viewers")],
+        order=["product_id"],
     )
     return lookup(ranked, totals, ["shelf"]).select(
         "shelf",
@@ -93,7 +99,8 @@ def hits(suggestions: DataFrame, later_views: DataFrame) -> int:
 def run_recommendations(raw: DataFrame, cutoff: datetime, k: int = 10) -> DataFrame:
     """Suggest ``k`` products per user from the views before ``cutoff``; check on the later ones."""
     views = checkpointed(first_views(raw))
-    early, later = views.where(F.col("timestamp") < cutoff), views.where(F.col("timestamp") >= cutoff)
+    is_early = F.col("timestamp") < cutoff
+    early, later = views.where(is_early), views.where(~is_early)
     scored = checkpointed(candidates(early, checkpointed(rank_products(early)), k))
     suggestions = checkpointed(best(scored, k))
     log.info(

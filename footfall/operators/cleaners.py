@@ -41,6 +41,7 @@ CRITICAL_FIELDS = {
 }
 
 _WHO_AND_WHEN = ("user_id", "session_id", "timestamp", "event_date")
+_PAGE = ("page_url", "page_type", DWELL, "referrer", "device_type", "country")
 _PRODUCT = ("product_id", "product_name", "category", "price")
 
 
@@ -80,7 +81,7 @@ def clean_page_views(raw: DataFrame) -> DataFrame:
         .transform(normalize_text, lower=["page_type", "device_type"])
         .transform(dedup_events)
         .transform(normalize_text, lower=["referrer"], upper=["country"])
-        .select(*_WHO_AND_WHEN, "page_url", "page_type", DWELL, "referrer", "device_type", "country")
+        .select(*_WHO_AND_WHEN, *_PAGE)
         .transform(zscore, DWELL, "time_zscore")
     )
 

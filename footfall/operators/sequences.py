@@ -73,7 +73,7 @@ def frequent_sequences(
     if not listed:
         return steps.sparkSession.createDataFrame([], "sequence array<string>, sessions bigint")
 
-    # PrefixSpan takes a share and rounds the count up, so aim half a session lower.
+    # PrefixSpan takes a share and then the ceiling of the count, so aim half a session lower.
     miner = PrefixSpan(minSupport=(needed - 0.5) / listed, maxPatternLength=max_length)
     found = miner.findFrequentSequentialPatterns(
         lists.select(F.transform("items", lambda item: F.array(item)).alias("sequence"))

@@ -37,7 +37,8 @@ FUNNEL_BY_EVENT_TYPE_SQL = """
 def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the different users of the cleaned page views, product views and cart events."""
     raw = event_log(spark, data_dir)
-    return funnels.funnel_stages({stage: TYPED_CLEANERS[stage](raw) for stage in funnels.FUNNEL_STAGES})
+    stages = {stage: TYPED_CLEANERS[stage](raw) for stage in funnels.FUNNEL_STAGES}
+    return funnels.funnel_stages(stages)
 
 
 FUNNEL_STAGES_SQL = f"""

@@ -118,7 +118,15 @@ IMPUTE_MEAN_SQL = f"""
         coalesce(time_on_page_seconds, avg(time_on_page_seconds) OVER ()) AS time_on_page_seconds)
     FROM ({CAST_NUMERICS_SQL}) WHERE event_type = 'product_view'"""
 
-_LOWER_CASE = ("page_type", "device_type", "referrer", "category", "element_type", "action", "query")
+_LOWER_CASE = (
+    "page_type",
+    "device_type",
+    "referrer",
+    "category",
+    "element_type",
+    "action",
+    "query",
+)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def product_gap_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 PRODUCT_GAP_BY_ID_SQL = """
     WITH events AS (SELECT DISTINCT * FROM event_log),
     viewed AS (
-        SELECT product_id, count(*) AS n FROM events WHERE event_type = 'product_view' GROUP BY ALL),
+        SELECT product_id, count(*) AS n FROM events WHERE event_type = 'product_view'
+        GROUP BY ALL),
     carted AS (
         SELECT product_id, count(*) AS n FROM events WHERE event_type = 'cart_event' GROUP BY ALL)
     SELECT product_id, coalesce(viewed.n, 0) AS views, coalesce(carted.n, 0) AS carts,
@@ -99,7 +100,8 @@ CART_ABANDONMENT_SQL = f"""
     WHERE action = 'add' AND NOT EXISTS (
         SELECT 1 FROM {_COMPLETED} AS bought
         WHERE bought.user_id = latest.user_id AND bought.product_id = latest.product_id
-            AND bought.timestamp BETWEEN latest.timestamp AND latest.timestamp + INTERVAL 24 HOURS)"""
+            AND bought.timestamp
+                BETWEEN latest.timestamp AND latest.timestamp + INTERVAL 24 HOURS)"""
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def bounce_rate_by_page_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOUNCE_RATE_BY_PAGE_TYPE_SQL = f"""
     SELECT page_type, avg((views = 1)::INTEGER) AS bounce_rate
-    FROM (SELECT session_id, page_type, count(*) AS views FROM ({CLEAN_PAGE_VIEWS_SQL}) GROUP BY ALL)
+    FROM (
+        SELECT session_id, page_type, count(*) AS views FROM ({CLEAN_PAGE_VIEWS_SQL}) GROUP BY ALL)
     GROUP BY ALL"""
 
 

@@ -18,7 +18,8 @@ def users_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USERS_TABLE_SQL = f"""
-    SELECT user_id, {_latest_known("country")} FROM {EVENTS} WHERE user_id IS NOT NULL GROUP BY ALL"""
+    SELECT user_id, {_latest_known("country")}
+    FROM {EVENTS} WHERE user_id IS NOT NULL GROUP BY ALL"""
 
 
 def products_table(spark: SparkSession, data_dir: str) -> DataFrame:

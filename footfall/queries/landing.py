@@ -27,7 +27,7 @@ def _is_strict(text: str) -> str:
 
 
 def _fields_of(json: str) -> str:
-    """Numbers come out in their shortest spelling, which DuckDB cannot tell from the written one."""
+    """DuckDB respells numbers, so this holds for those that are written in their shortest form."""
     return ", ".join(f"{json} ->> '{field}' AS {field}" for field in EVENT_FIELDS)
 
 
@@ -81,7 +81,8 @@ def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCAN_JSON_DOCUMENTS_SQL = f"""
     WITH documents AS (
-        SELECT object_key, try_cast(text AS JSON) AS document FROM {FILES} WHERE {_is_strict("text")}),
+        SELECT object_key, try_cast(text AS JSON) AS document
+        FROM {FILES} WHERE {_is_strict("text")}),
     listed AS (
         SELECT object_key,
             if(json_type(document) = 'ARRAY', document -> '$[*]', [document]) AS elements
@@ -138,7 +139,7 @@ INFER_EVENT_SCHEMA_SQL = f"""
 
 
 def raw_lake_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the event log to a new lake and count the lines per folder; unroutable ones get nulls."""
+    """Write the event log to a new lake and count the lines per folder; null means set aside."""
     written = sink_raw_lake(event_log(spark, data_dir), scratch_folder(spark, "lake"))
     tables = read_back(spark, written)
     lines = tables["raw"].unionByName(tables["unroutable"], allowMissingColumns=True)

@@ -126,4 +126,5 @@ PAGE_DEPTH_FROM_HOME_SQL = f"""
         UNION ALL
         SELECT DISTINCT next_url, depth + 1 FROM reached JOIN views USING (page_url)
         WHERE next_url NOT IN (SELECT page_url FROM recurring.reached))
-    SELECT page_url, depth FROM (SELECT DISTINCT page_url FROM views) LEFT JOIN reached USING (page_url)"""
+    SELECT page_url, depth
+    FROM (SELECT DISTINCT page_url FROM views) LEFT JOIN reached USING (page_url)"""

@@ -152,7 +152,8 @@ ACCEPTED_EVENTS = f"""(
 
 def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep the landing area and list what was put in quarantine."""
-    written = jobs.run_quarantine_sweep(spark, landing_area(data_dir), scratch_folder(spark, "sweep"))
+    output_path = scratch_folder(spark, "sweep")
+    written = jobs.run_quarantine_sweep(spark, landing_area(data_dir), output_path)
     quarantine = written["quarantine"].read(spark)
     return quarantine.selectExpr("* except (content)", "bigint(length(content)) as stored_bytes")
 
@@ -291,7 +292,8 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_METRICS_SQL = f"""
     WITH manifest AS {_MANIFEST}
-    SELECT 'InvalidFiles' AS metric, count(*) AS value, 'Count' AS unit FROM manifest WHERE NOT valid
+    SELECT 'InvalidFiles' AS metric, count(*) AS value, 'Count' AS unit
+    FROM manifest WHERE NOT valid
     UNION ALL SELECT 'FilesProcessed', count(*), 'Count' FROM manifest WHERE valid
     UNION ALL
     SELECT 'BytesProcessed', coalesce(sum(size), 0)::BIGINT, 'Bytes' FROM manifest WHERE valid"""

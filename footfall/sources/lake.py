@@ -50,7 +50,8 @@ def scan_raw_lake(
     The folder alone decides, before any content is parsed. Corrupt lines are left out.
     """
     # The plain key range reaches the scan, which skips the row groups of other years.
-    in_years = F.col("object_key").between(f"raw/year={first.year:04d}", f"raw/year={last.year:04d}0")
+    key = F.col("object_key")
+    in_years = (key >= f"raw/year={first.year:04d}") & (key < f"raw/year={last.year:04d}~")
     chosen = lake_files(files.where(in_years)).where(
         F.col("folder_date").between(first, last) & F.col("folder_type").isin(*event_types)
     )

@@ -64,7 +64,7 @@ def start_dedup(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
 
 
 def start_hourly_traffic(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep :data:`HOURLY_TRAFFIC`: events and mean dwell per UTC hour and type, repeats included."""
+    """Keep :data:`HOURLY_TRAFFIC`: events, with repeats, and mean dwell per UTC hour and type."""
     traffic = (
         cast_numerics(timed(raw), [DWELL])
         .groupBy(utc_hour_start("timestamp").alias("hour_start"), "event_type")
@@ -105,7 +105,7 @@ def start_view_to_cart(
     """Append every pair of a view and a cart add of one product, in one session, ``within`` it.
 
     The join key includes a time bucket as long as ``within``. An add looks only in its own bucket
-    and the one before, so a long session is neither compared with all of itself nor kept in one task.
+    and the one before, so a long session is neither compared with all of itself nor in one task.
     """
     ids = ["session_id", "product_id"]
 
@@ -124,7 +124,11 @@ def start_view_to_cart(
 
 
 def start_trending_products(
-    raw: DataFrame, target: StreamTarget, k: int = 5, length: str = "24 hours", slide: str = "6 hours"
+    raw: DataFrame,
+    target: StreamTarget,
+    k: int = 5,
+    length: str = "24 hours",
+    slide: str = "6 hours",
 ) -> StreamingQuery:
     """Keep :data:`TRENDING_PRODUCTS`: the ``k`` most viewed products of each sliding window.
 

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -84,7 +84,9 @@ def event(kind: str, seconds: float = 0, **fields) -> dict:
     return {"event_type": kind, **common, **_DEFAULTS[kind], **fields}
 
 
-def visit(session_id: str | None, urls: Iterable[str], start: float = 0, step: float = 1) -> list[dict]:
+def visit(
+    session_id: str | None, urls: Iterable[str], start: float = 0, step: float = 1
+) -> list[dict]:
     """One page view per URL; a page's type is the first part of its URL."""
     return [
         event(

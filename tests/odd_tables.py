@@ -1,7 +1,7 @@
 """Small tables that are dense in awkward cases. All values, corrupt ones too, are made up.
 
 Values come from small pools, so nulls, ties, repeats and pauses of exactly one minute, five
-minutes, half an hour, a day or a week are common. One session and one user hold a third of the rows.
+minutes, half an hour, a day or a week are common. One session and user hold a third of the rows.
 """
 
 import json
@@ -22,8 +22,8 @@ USERS = (*["guest"] * 20, *(f"user{n}" for n in range(36)), "", "Ünal", "guest
 SESSIONS = (*["hot"] * 40, *map(str, range(76)), "", "0076", None, None)
 PRODUCTS = (*["p0"] * 6, *(f"p{n}" for n in range(1, 12)), "P1", "", None)
 POOLS = {
-    "page_url": (*["/home"] * 4, "/a", "/b", "/cart", "/home?x=1", "/😀", "/￮", "", None),
-    "page_type": ("home", "product", "product", "cart", "checkout", " Checkout", "\tcart", "", None),
+    "page_url": (*["/home"] * 4, "/a", "/b", "/cart", "/home?x=1", "/😀", "/\uffee", "", None),
+    "page_type": ("home", *["product"] * 2, "cart", "checkout", " Checkout", "\tcart", "", None),
     "time_on_page_seconds": (*NUMBERS, *NUMBERS, 4000),
     "referrer": ("direct", "DIRECT ", "social", " Social", "ads", "", None),
     "device_type": ("mobile", "MOBILE", "desktop", "unknown", "tablet\xa0", "", None),
@@ -127,8 +127,9 @@ def _events(pick: random.Random) -> list[dict]:
 
 def _files(pick: random.Random) -> list[dict]:
     def good(count: int) -> list[dict]:
+        session_ids = (1, "1", 2, None)
         return [
-            event(pick.choice(EVENT_TYPES), _seconds(pick), session_id=pick.choice((1, "1", 2, None)))
+            event(pick.choice(EVENT_TYPES), _seconds(pick), session_id=pick.choice(session_ids))
             for _ in range(count)
         ]
 
@@ -147,7 +148,7 @@ def _files(pick: random.Random) -> list[dict]:
         "uploads/empty.json": b"",
         "uploads/blank.json": b" \n\n",
         "uploads/latin.json": jsonl(*good(2)) + b"\xe9",
-        "uploads/marked.json": "﻿".encode() + jsonl(*good(2)),
+        "uploads/marked.json": "\ufeff".encode() + jsonl(*good(2)),
         "uploads/pretty.json": json.dumps(good(1)[0], indent=2).encode(),
         "uploads/array.json": json.dumps([*good(2), 3, "{}", None, *good(1)], indent=1).encode(),
         "quarantine/quarantine/old.json": jsonl(*good(2), "{"),

@@ -42,13 +42,14 @@ def test_appended_sketches_count_a_user_once(spark, tmp_path):
 
 def test_dwell_quantiles_are_within_their_rank_error(spark, data_dir):
     sql = f"""
-        SELECT coalesce({label("page_type")}, 'unknown'), coalesce({label("device_type")}, 'unknown'),
+        SELECT coalesce({label("page_type")}, 'unknown'),
+            coalesce({label("device_type")}, 'unknown'),
             list_sort(list(time_on_page_seconds))
         FROM {EVENTS} WHERE event_type = 'page_view' AND time_on_page_seconds IS NOT NULL
         GROUP BY ALL"""
     groups = {row[:2]: row[2] for row in rows_of(run_sql(sql, data_dir))}
     result = rows_of(estimates.approx_dwell_quantiles(spark, data_dir))
-    assert {row[:2]: row[2] for row in result} == {key: len(values) for key, values in groups.items()}
+    assert {row[:3] for row in result} == {(*key, len(values)) for key, values in groups.items()}
     for page_type, device, views, *quantiles in result:
         values = groups[page_type, device]
         for share, estimate in zip(QUANTILES.values(), quantiles):

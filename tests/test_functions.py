@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions.parsing import parse_integer, parse_number, parse_time
 from footfall.functions.strict_json import JSON_OBJECT, member_texts, parse_strict
-from footfall.functions.text import decode_url_key, lower_label, split_lines, strip_line, upper_label
+from footfall.functions.text import (
+    decode_url_key,
+    lower_label,
+    split_lines,
+    strip_line,
+    upper_label,
+)
 from footfall.functions.times import DAY, shift, utc_date, utc_hour_start, week_start
 from tests.comparison import rows_of
 
@@ -51,12 +57,14 @@ def test_other_forms_of_time_are_unreadable(spark):
 
 def test_numbers_must_be_finite_decimal_text(spark):
     cases = {" 7 ": 7.0, "-1.5e2": -150.0, "+.5": 0.5, "3.": 3.0}
-    cases |= dict.fromkeys([None, "", "NaN", "Infinity", "1e999", "30d", "0x10", "12,99", "٣", "7\n"])
+    unreadable = [None, "", "NaN", "Infinity", "1e999", "30d", "0x10", "12,99", "٣", "7\n"]
+    cases |= dict.fromkeys(unreadable)
     assert evaluate(spark, parse_number, cases) == cases
 
 
 def test_integers_are_cut_toward_zero_within_32_bits(spark):
-    cases = {"1.9": 1, "-1.9": -1, "1e3": 1000, "2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31)}
+    cases = {"1.9": 1, "-1.9": -1, "1e3": 1000}
+    cases |= {"2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31)}
     cases |= dict.fromkeys(["2147483648", "-2147483649", "1e999", "NaN"])
     assert evaluate(spark, parse_integer, cases) == cases
 
@@ -85,7 +93,7 @@ def test_labels_lose_only_spaces_and_follow_unicode_case(spark):
 @in_bulk
 @given(st.randoms(use_true_random=True))
 def test_url_keys_decode_as_in_python(spark, pick):
-    escapes = ["%", "%2", "%25", "%2B", "%c3", "%A9", "%E2", "%82", "%ED", "%F0", "%9F", "%F4", "%C0"]
+    escapes = "% %2 %25 %2B %c3 %A9 %E2 %82 %ED %F0 %9F %F4 %C0".split()
     keys = glued(pick, [*escapes, "%E0", "%-1", "+", "é", "a", "/"])
     assert evaluate(spark, decode_url_key, keys) == {key: unquote_plus(key) for key in keys}
 
@@ -97,7 +105,7 @@ def test_lines_are_split_and_stripped_as_in_python(spark, pick):
         return [(number, line) for number, line in enumerate(lines) if line]
 
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-    texts = glued(pick, [*spaces, *["\r\n", "\r", "\n", "é", "﻿", "​"] * 4])
+    texts = glued(pick, [*spaces, *["\r\n", "\r", "\n", "é", "\ufeff", "\u200b"] * 4])
     split = evaluate(spark, lambda text: F.transform(split_lines(text), strip_line), texts)
     for text, lines in split.items():
         assert numbered(lines) == numbered(map(str.strip, text.splitlines()))
@@ -119,10 +127,11 @@ def is_strict_object(text):
 @in_bulk
 @given(st.randoms(use_true_random=True))
 def test_only_one_strict_object_is_accepted(spark, pick):
-    values = ["1", "-0", "01", "1.", "1e999", "NaN", "tru", "'a'", '"\t"', '"\\x"', '"}"', "[1,]", "[{}]"]
+    values = ["1", "-0", "01", "1.", "1e999", "NaN", "tru"]
+    values += ["'a'", '"\t"', '"\\x"', '"}"', "[1,]", "[{}]"]
     values += ['{"k":1,"k":2}', '{"k":1,"K":2}', '1,"\\u0061":2', "1,", "/**/1", "1" * 50]
     objects = [f'{{"a":{value}}}' for value in values]
-    texts = glued(pick, [*objects, *["{}", " ", "]", "[", ",", "}", "0", '"', "﻿"] * 3])
+    texts = glued(pick, [*objects, *["{}", " ", "]", "[", ",", "}", "0", '"', "\ufeff"] * 3])
     accepted = evaluate(spark, lambda text: parse_strict(text, JSON_OBJECT).isNotNull(), texts)
     assert accepted == {text: is_strict_object(text) for text in texts}
 

@@ -67,7 +67,9 @@ def test_typed_metrics(spark, tmp_path):
             ("top_pages", "cart", None, 10.0),
             ("bounce_rate", "home", None, 0.5),
             ("bounce_rate", "cart", None, 1.0),
-            *(("funnel", stage, None, 1.0) for stage in ("page_view", "product_view", "cart_event")),
+            ("funnel", "page_view", None, 1.0),
+            ("funnel", "product_view", None, 1.0),
+            ("funnel", "cart_event", None, 1.0),
             ("product_perf", "Tent", None, 1.0),
             ("top_paths", "home", None, 1.0),
             ("top_paths", "home > cart > home", None, 1.0),
@@ -82,7 +84,8 @@ def test_typed_metrics(spark, tmp_path):
 def test_daily_metrics_replace_only_the_published_dates(spark, tmp_path):
     def publish(name, events, dates=None):
         input_path = write_files(tmp_path / name, {"events.json": jsonl(*events)})
-        return read_back(spark, metrics.run_daily_metrics(spark, input_path, f"{tmp_path}/out", dates))
+        written = metrics.run_daily_metrics(spark, input_path, f"{tmp_path}/out", dates)
+        return read_back(spark, written)
 
     overnight = visit("owl", ["home", "cart"], start=DAY - 1)
     tables = publish("first", [*overnight, event("product_view", DAY)])

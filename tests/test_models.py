@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import UTC
+from heapq import nlargest
 
 import numpy as np
 import pytest
@@ -54,7 +55,8 @@ def test_dwell_estimates_beat_the_mean(spark, large_dir):
         SELECT avg(time_on_page_seconds) FROM {EVENTS}
         WHERE event_type = 'page_view' AND time_on_page_seconds >= 0 AND timestamp < '2024-01-22'"""
     [(mean,)] = rows_of(run_sql(sql, large_dir))
-    assert (views.observed - views.predicted).abs().mean() <= 0.85 * (views.observed - mean).abs().mean()
+    error = (views.observed - views.predicted).abs().mean()
+    assert error <= 0.85 * (views.observed - mean).abs().mean()
 
 
 def test_dwell_estimates_ignore_held_out_dwell(spark):
@@ -65,7 +67,8 @@ def test_dwell_estimates_ignore_held_out_dwell(spark):
         for second, dwell in ((-2, usual[kind]), (-1, usual[kind]), (0, 9999))
     ]
     estimated = run_dwell_imputation(raw_events(spark, events), CUTOFF)
-    assert dict(rows_of(estimated.select("page_url", "predicted"))) == pytest.approx(usual, rel=0.01)
+    predicted = dict(rows_of(estimated.select("page_url", "predicted")))
+    assert predicted == pytest.approx(usual, rel=0.01)
 
 
 def test_forecast_beats_the_flat_baseline(spark, large_dir):
@@ -135,7 +138,7 @@ def test_recommendations_equal_scoring_every_product(spark):
     expected = [
         (user, place, best)
         for user, seen in history.items()
-        for place, best in enumerate(sorted(score(seen, p) for p in viewers.keys() - seen)[:-4:-1], 1)
+        for place, best in enumerate(nlargest(3, (score(seen, p) for p in set(viewers) - seen)), 1)
     ]
     suggestions = recommendations.run_recommendations(raw_events(spark, events), CUTOFF, k=3)
     assert_same_rows(suggestions.drop("product_id"), expected)
@@ -152,7 +155,9 @@ def test_segments_are_tight_and_users_sit_in_their_nearest(spark, large_dir):
 
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_each_of_a_few_kinds_of_user_gets_its_own_segment(spark, kinds):
-    events = [event("click", n, user_id=user) for user in range(20) for n in range(1 + user % kinds)]
+    events = [
+        event("click", n, user_id=user) for user in range(20) for n in range(1 + user % kinds)
+    ]
     segments = run_user_segments(raw_events(spark, events)).select("click_count", "segment")
     assert sorted(segment for _, segment in set(rows_of(segments))) == list(range(kinds))
 
@@ -178,7 +183,7 @@ def test_a_crawler_is_the_most_unusual_session(spark, sample_dir):
         (models.user_segments, "segment", 5),
     ],
 )
-def test_results_stay_in_range_on_odd_and_empty_input(spark, request, tables, query, column, highest):
+def test_results_stay_in_range_on_any_input(spark, request, tables, query, column, highest):
     values = rows_of(query(spark, request.getfixturevalue(tables)).select(column))
     assert all(0 <= value < highest for (value,) in values)
     assert values or tables == "empty_dir"

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import timedelta
 from itertools import combinations
 
@@ -49,7 +49,9 @@ def test_running_total_equals_a_window_over_the_whole_key(spark):
     order = ["timestamp", "value"]
     whole = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     slices = [time_slice("timestamp")]
-    sliced = with_running(rows, "total", F.sum, F.col("value"), keys=["key"], slices=slices, order=order)
+    sliced = with_running(
+        rows, "total", F.sum, F.col("value"), keys=["key"], slices=slices, order=order
+    )
     assert_same_rows(sliced, rows.withColumn("total", F.sum("value").over(whole)))
 
 
@@ -72,7 +74,8 @@ def test_as_of_join_finds_the_latest_entry(spark):
 def test_followed_within_includes_both_ends(spark):
     rows, later = random_rows(5, 200, with_nulls=True), random_rows(6, 60, with_nulls=True)
     span = timedelta(seconds=300)
-    flagged = followed_within(timed_frame(spark, rows), timed_frame(spark, later), ["key"], span, "f")
+    frames = timed_frame(spark, rows), timed_frame(spark, later)
+    flagged = followed_within(*frames, ["key"], span, "followed")
 
     def is_followed(row):
         return any(row[1] <= time <= row[1] + span for _, time, _ in same_key(row, later))
@@ -146,5 +149,6 @@ def test_long_sessions_win_the_places_they_deserve(spark, k, by):
     ]
     views = cast_events(raw_events(spark, events))
     counts = session_paths(views, by).groupBy(*by, "path").count()
-    expected = top_rows(counts, k, [F.desc("count"), "path"], by).select(*by, "place", "path", "count")
+    places = top_rows(counts, k, [F.desc("count"), "path"], by)
+    expected = places.select(*by, "place", "path", "count")
     assert_same_rows(top_paths(views, k, by, long_session_pages=3), expected)

@@ -54,7 +54,8 @@ def test_typed_views_merge_by_device_style_but_not_by_country_style(spark):
 
 
 def test_the_two_bounce_rates(spark):
-    views = cleaners.fill_events(raw_events(spark, visit("s", ["home", "category", "checkout"])[::-1]))
+    backwards = reversed(visit("s", ["home", "category", "checkout"]))
+    views = cleaners.fill_events(raw_events(spark, backwards))
     assert_same_rows(engagement.bounce_rate_by_entry(views), [("home", 0.0)])
     assert_same_rows(
         engagement.bounce_rate_by_page_type(views),

@@ -28,7 +28,7 @@ def folders(path):
 
 def test_every_line_of_every_json_file_is_read(spark, tmp_path, capsys):
     lines = jsonl(*(event("click", session_id=number) for number in range(3)))
-    path = write_files(tmp_path, {"year=2024/January/05/click/data.json": lines, "more.json": lines})
+    path = write_files(tmp_path, {"year=2024/January/05/click/a.json": lines, "b.json": lines})
     assert_same_rows(read_jsonl(spark, path).select("session_id"), [("0",), ("1",), ("2",)] * 2)
 
     preview(read_jsonl(spark, path, schema=None))
@@ -43,7 +43,8 @@ def test_whole_documents_are_read_from_folders_and_from_landed_files(spark, tmp_
     expected = [("a", None), ("b", "1.50"), ("c", None)]
     from_folder = read_json_documents(spark, write_files(tmp_path, files))
     assert_same_rows(from_folder.select("query", "price"), expected)
-    assert_same_rows(scan_json_documents(landed_files(spark, files)).select("query", "price"), expected)
+    from_landing = scan_json_documents(landed_files(spark, files))
+    assert_same_rows(from_landing.select("query", "price"), expected)
 
 
 def test_the_lake_gives_back_every_appended_row(spark, odd_dir, tmp_path):
@@ -106,7 +107,8 @@ def test_keyed_table_keeps_the_latest_row_across_snapshots(spark, tmp_path):
         store.commit(batch, table.changes(store, batch, rows))
         expected |= changes
         assert dict(rows_of(table.read(store))) == expected
-    assert {Path(file).parent.name for file in table.read(store).inputFiles()} == {"batch=2", "batch=3"}
+    batches_read = {Path(file).parent.name for file in table.read(store).inputFiles()}
+    assert batches_read == {"batch=2", "batch=3"}
 
 
 def test_a_batch_counts_wholly_or_not_at_all(spark, tmp_path):

@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
-from pathlib import Path
 from statistics import fmean
 from unittest.mock import patch
 
@@ -97,7 +96,8 @@ def test_hourly_traffic(feed, store, odd_loads, odd_dir):
 def test_session_state(feed, store, odd_loads, odd_dir):
     feed(live_tables.start_session_state, *odd_loads)
     sessions = defaultdict(list)
-    for row in rows_of(run_sql(f"SELECT session_id, timestamp, page_url FROM {DISTINCT_VIEWS}", odd_dir)):
+    sql = f"SELECT session_id, timestamp, page_url FROM {DISTINCT_VIEWS}"
+    for row in rows_of(run_sql(sql, odd_dir)):
         if None not in row:
             sessions[row[0]].append(row[1:])
     expected = []
@@ -116,10 +116,11 @@ def product_events(data_dir, condition):
 
 def test_view_to_cart(spark, feed, target, odd_loads, odd_dir):
     feed(live_tables.start_view_to_cart, *odd_loads)
+    views = product_events(odd_dir, "event_type = 'product_view' AND session_id IS NOT NULL")
     adds = product_events(odd_dir, "event_type = 'cart_event' AND lower(trim(action)) = 'add'")
     expected = {
         (*view, add[2])
-        for view in product_events(odd_dir, "event_type = 'product_view' AND session_id IS NOT NULL")
+        for view in views
         for add in adds
         if add[:2] == view[:2] and view[2] <= add[2] <= view[2] + timedelta(minutes=30)
     }
@@ -191,7 +192,8 @@ def test_ingest_loses_and_repeats_nothing_across_stops(spark, tmp_path, target,
         landing = LandingArea(write_files(tmp_path / "landing", files))
         ingest.start_ingest(landing.stream(spark), target).awaitTermination()
 
-    with patch("footfall.storage.touch", side_effect=OSError), pytest.raises(StreamingQueryException):
+    stop_before_commit = patch("footfall.storage.touch", side_effect=OSError)
+    with stop_before_commit, pytest.raises(StreamingQueryException):
         land({"raw/year=2024/a 50%+é.json": good, "quarantine/old.json": bad})
     with stop_after_commit(), pytest.raises(StreamingQueryException):
         land({"bad.json": bad})
@@ -220,7 +222,8 @@ def test_dwell_alerts_keep_their_baseline_across_restarts(spark, tmp_path, targe
         stream = LandingArea(write_files(tmp_path / "landing", files)).stream(spark)
         ingest.start_dwell_alerts(stream, raw_events(spark, history), target).awaitTermination()
 
-    land({"a.json": jsonl(*views(130, 131)), "rejected.json": jsonl(*views(999, -1))}, views(90, 100, 110))
+    first_files = {"a.json": jsonl(*views(130, 131)), "rejected.json": jsonl(*views(999, -1))}
+    land(first_files, views(90, 100, 110))
     land({"b.json": jsonl(*views(100, True))}, views(0, 5000))
-    alerts = spark.read.parquet(target.output_path).select("object_key", "line_no", "dwell", "time_z")
+    alerts = spark.read.parquet(target.output_path).drop("session_id", "timestamp", "page_url")
     assert_same_rows(alerts, [("a.json", 2, 131.0, 3.1), ("b.json", 2, 0.0, -10.0)])

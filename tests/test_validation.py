@@ -54,9 +54,9 @@ FILES = {
         "Line 3: Validation error - Negative price",
     ),
     "pretty-printed": (json.dumps(event("click"), indent=2).encode(), "Line 1: Invalid JSON"),
-    "byte-order mark": ("﻿".encode() + jsonl(event("click")), "Line 1: Invalid JSON"),
+    "byte-order mark": ("\ufeff".encode() + jsonl(event("click")), "Line 1: Invalid JSON"),
     "line separator in a string": (
-        json.dumps(event("search", query="a b"), ensure_ascii=False).encode(),
+        json.dumps(event("search", query="a\u2028b"), ensure_ascii=False).encode(),
         "Line 1: Invalid JSON",
     ),
     "not UTF-8": (b"{\n\xff", "Invalid UTF-8"),
