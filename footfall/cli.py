@@ -8,7 +8,14 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from footfall import queries
+from footfall.functions.times import utc_midnight
 from footfall.jobs import incremental, ingest, metrics, summaries
+from footfall.models.cart_propensity import run_cart_propensity
+from footfall.models.dwell_imputation import run_dwell_imputation
+from footfall.models.forecast import run_traffic_forecast
+from footfall.models.recommendations import run_recommendations
+from footfall.models.segments import run_user_segments
+from footfall.models.unusual_sessions import run_unusual_sessions
 from footfall.session import build_session
 from footfall.sinks.batches import BatchStore
 from footfall.sinks.files import unpack_files
@@ -35,6 +42,14 @@ EVENT_STREAMS = {
     "session-timeouts": start_session_timeouts,
 }
 
+# Models that learn from the events before a cutoff and are checked on those after it.
+FORECASTING_MODELS = {
+    "recommendations": run_recommendations,
+    "dwell": run_dwell_imputation,
+    "traffic": run_traffic_forecast,
+}
+DESCRIPTIVE_MODELS = {"user-segments": run_user_segments, "unusual-sessions": run_unusual_sessions}
+
 ARGUMENTS = {
     "events": {"help": "folder of JSON-lines event files"},
     "landing": {"help": "folder in which files land"},
@@ -44,6 +59,9 @@ ARGUMENTS = {
     "output": {"help": "folder to write to"},
     "progress": {"help": "folder in which the stream records how far it got"},
     "stream": {"choices": EVENT_STREAMS},
+    "target": {"choices": FORECASTING_MODELS},
+    "pattern": {"choices": DESCRIPTIVE_MODELS},
+    "cutoff": {"type": date.fromisoformat, "help": "first UTC date that is not learned from"},
     "name": {"choices": sorted(queries.catalog()), "metavar": "name", "help": "%(choices)s"},
     "tables": {"help": "folder that holds event_log.parquet and the other tables"},
     "--packed": {"action": "store_true", "help": "landed files are rows of a Parquet table"},
@@ -190,6 +208,27 @@ def stream_dwell_alerts(spark: SparkSession, args: Namespace) -> None:
     start_dwell_alerts(files, read_jsonl(spark, args.events), _target(args)).awaitTermination()
 
 
+@command("events", "cutoff", "output")
+def cart_propensity(spark: SparkSession, args: Namespace) -> None:
+    """Train and store the cart model, and score the sessions from the cutoff on."""
+    raw, cutoff = read_jsonl(spark, args.events), utc_midnight(args.cutoff)
+    write_table(run_cart_propensity(raw, cutoff, args.output), f"{args.output}/scores")
+
+
+@command("target", "events", "cutoff", "output")
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Learn from the events before the cutoff and write predictions for the time after it."""
+    raw, cutoff = read_jsonl(spark, args.events), utc_midnight(args.cutoff)
+    write_table(FORECASTING_MODELS[args.target](raw, cutoff), f"{args.output}/{args.target}")
+
+
+@command("pattern", "events", "output")
+def find(spark: SparkSession, args: Namespace) -> None:
+    """Find user segments or unusual sessions in the events."""
+    found = DESCRIPTIVE_MODELS[args.pattern](read_jsonl(spark, args.events))
+    write_table(found, f"{args.output}/{args.pattern}")
+
+
 @command("name", "tables", "--output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on the stored tables."""

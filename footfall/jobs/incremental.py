@@ -39,7 +39,7 @@ _DATED_EVENT_SCHEMA = f"{RAW_EVENT_SCHEMA}, event_date date"
 def seed_users(store: BatchStore, shoppers: DataFrame) -> None:
     """Start the stored user table as a copy of ``shoppers``, unless it exists already."""
     if not store.batches():
-        store.commit(0, USERS.changes(store, 0, shoppers.select("user_id", "country")))
+        USERS.upsert(store, 0, shoppers.select("user_id", "country"))
 
 
 def upsert_users(store: BatchStore, raw: DataFrame) -> int:
@@ -53,8 +53,7 @@ def upsert_users(store: BatchStore, raw: DataFrame) -> int:
     with persisted(compared.where(is_new | has_moved).drop("outcome")) as changed:
         count = changed.count()
         if count:
-            batch = store.next_batch()
-            store.commit(batch, USERS.changes(store, batch, changed))
+            USERS.upsert(store, store.next_batch(), changed)
     log.info("Inserted or updated %d users in %s", count, store.path)
     return count
 
@@ -87,13 +86,12 @@ def merge_sessions(store: BatchStore, files: DataFrame) -> int:
 
 
 def _commit_sessions(store: BatchStore, judged: DataFrame) -> None:
-    batch = store.next_batch()
     with persisted(_distinct_dated(accepted_events(judged))) as events:
         counted = store.read("events", _DATED_EVENT_SCHEMA)
         with persisted(_not_among(events, counted, event_dates(events))) as fresh:
-            sessions = SESSIONS.changes(store, batch, _extend(SESSIONS.read(store), fresh))
+            sessions = _extend(SESSIONS.read(store), fresh)
             files = judged.select("object_key", "valid")
-            store.commit(batch, {**sessions, "events": fresh, "files": files})
+            SESSIONS.upsert(store, store.next_batch(), sessions, events=fresh, files=files)
 
 
 def _extend(sessions: DataFrame, events: DataFrame) -> DataFrame:

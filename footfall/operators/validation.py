@@ -7,6 +7,7 @@ null or the number 30 from the text "30".
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from footfall.functions.binding import let, once
 from footfall.functions.strict_json import JSON_OBJECT, json_type, parse_strict, quote_numbers
 from footfall.functions.text import is_utf8, split_lines, strip_line
 from footfall.schema import CART_EVENT, CLICK, DWELL, PAGE_VIEW, PRODUCT_VIEW, SEARCH
+from footfall.sources.landing import is_large, large_file_parts
 
 # Keys that must be present, if only as null, in the order in which errors list them.
 COMMON_KEYS = ("user_id", "session_id", "timestamp")
@@ -158,14 +160,41 @@ def line_error(line: Column, rules: Sequence[Rule] = RULES) -> Column:
 
 def validate_events(lines: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``valid`` and ``error`` to a table that holds one JSON text per row in ``line``."""
-    return _with_verdict(lines, line_error(F.col("line"), rules))
+    return _with_valid(lines.withColumn("error", once(line_error(F.col("line"), rules))))
 
 
 def validate_files(files: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``valid`` and ``error`` to a table that holds one file per row in ``content``.
+    """Add ``valid`` and ``error`` to landed files. The first bad line rejects the whole file.
 
-    The first bad line rejects the whole file, and the lines after it are not parsed. A file is
-    judged in its own row, so its content can be routed by the verdict without any shuffle.
+    An ordinary file is judged in its own row, so its content is routed by the verdict without any
+    shuffle. A large file is judged part by part, in parallel.
+    """
+    first_failure = once(_first_failure(tuple(rules)))
+    ordinary = files.where(~is_large()).withColumn("failure", first_failure)
+
+    line_no, error = F.col("failure.line_no"), F.col("failure.error")
+    in_file = F.struct((F.col("lines_before") + line_no).alias("line_no"), error.alias("error"))
+    failures = (
+        large_file_parts(files)
+        .withColumn("failure", first_failure)
+        .where(error.isNotNull())
+        .groupBy("object_key")
+        .agg(F.min(in_file).alias("failure"))
+    )
+    large = files.where(is_large()).join(failures, "object_key", "left")
+
+    kind = F.when(error == INVALID_JSON, "").otherwise("Validation error - ")
+    message = F.concat(F.format_string("Line %d: ", line_no), kind, error)
+    file_error = F.when(is_utf8(F.col("content")), message.substr(1, MAX_FILE_ERROR_LENGTH))
+    judged = ordinary.unionByName(large).withColumn("error", file_error.otherwise(INVALID_UTF8))
+    return _with_valid(judged.drop("failure"))
+
+
+@cache
+def _first_failure(rules: tuple[Rule, ...]) -> Column:
+    """Walk through the lines up to the first with an error; later ones are not parsed.
+
+    The expression takes a noticeable time to build, and a stream needs it for every batch.
     """
 
     def position(line_no: Column, error: Column) -> Column:
@@ -176,17 +205,11 @@ def validate_files(files: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
         moved_on = position(reached["line_no"] + 1, error)
         return F.when(reached["error"].isNull(), moved_on).otherwise(reached)
 
-    def describe(reached: Column) -> Column:
-        kind = F.when(reached["error"] == INVALID_JSON, "").otherwise("Validation error - ")
-        message = F.concat(F.format_string("Line %d: ", reached["line_no"]), kind, reached["error"])
-        return message.substr(1, MAX_FILE_ERROR_LENGTH)
-
     content = F.col("content")
     start = position(F.lit(0), F.lit(None).cast("string"))
-    first_error = F.aggregate(split_lines(content), start, advance, describe)
-    return _with_verdict(files, F.when(is_utf8(content), first_error).otherwise(INVALID_UTF8))
+    return F.when(is_utf8(content), F.aggregate(split_lines(content), start, advance))
 
 
-def _with_verdict(rows: DataFrame, error: Column) -> DataFrame:
-    judged = rows.withColumn("error", once(error))
-    return judged.select(*rows.columns, F.col("error").isNull().alias("valid"), "error")
+def _with_valid(rows: DataFrame) -> DataFrame:
+    others = [column for column in rows.columns if column != "error"]
+    return rows.select(*others, F.col("error").isNull().alias("valid"), "error")

@@ -77,12 +77,12 @@ class KeyedTable:
         """Return the current row of every key."""
         return self._current(self._versions(store))
 
-    def changes(self, store: BatchStore, batch: int, rows: DataFrame) -> dict[str, DataFrame]:
-        """Return what ``batch`` must commit to insert or replace ``rows``, one per key."""
+    def upsert(self, store: BatchStore, batch: int, rows: DataFrame, **others: DataFrame) -> None:
+        """Insert or replace ``rows``, one per key, and add to ``others`` in the same commit."""
         if batch > 0 and batch % self.snapshot_interval == 0:
             newest = rows.withColumn("batch", F.lit(batch))
             rows = self._current(self._versions(store).unionByName(newest))
-        return {self.name: rows}
+        store.commit(batch, {self.name: rows, **others})
 
     def _versions(self, store: BatchStore) -> DataFrame:
         batches = store.batches()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import storage
-from footfall.functions.binding import once
+from footfall.functions.binding import let, once
 from footfall.functions.strict_json import (
     JSON_OBJECT,
     json_type,
@@ -18,6 +18,10 @@ from footfall.functions.strict_json import (
 from footfall.functions.text import is_utf8, split_lines, strip_line
 from footfall.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, QUARANTINE_PREFIX
 
+# A file above this size is cut into parts of so many lines, which are parsed by different tasks.
+LARGE_FILE_BYTES = 8 * 1024 * 1024
+LINES_PER_PART = 5_000
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -66,25 +70,55 @@ def is_quarantined() -> Column:
     return F.col("object_key").startswith(QUARANTINE_PREFIX)
 
 
+def is_large() -> Column:
+    """Tell whether a file is too large to be parsed by one task."""
+    return F.col("size") > LARGE_FILE_BYTES
+
+
 def skip_quarantined(files: DataFrame) -> DataFrame:
     """Drop the keys under ``quarantine/``, so that no file is quarantined twice."""
     return files.where(~is_quarantined())
 
 
+def large_file_parts(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cut the large UTF-8 files into parts, each with the number of ``lines_before`` it."""
+
+    def parts(lines: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.size(lines) - 1, F.lit(LINES_PER_PART)),
+            lambda before: F.array_join(F.slice(lines, before + 1, LINES_PER_PART), "\n"),
+        )
+
+    content = F.col("content")
+    return (
+        files.where(is_large() & is_utf8(content))
+        .select("object_key", *keep, F.posexplode(let(split_lines(content), parts)))
+        .select(
+            "object_key",
+            *keep,
+            (F.col("pos") * LINES_PER_PART).alias("lines_before"),
+            F.col("col").cast("binary").alias("content"),
+        )
+        .repartition("object_key", "lines_before")
+    )
+
+
 def scan_file_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Return ``object_key, line_no``, the columns in ``keep`` and each stripped ``line``.
 
     Blank lines count in the numbering but give no row. Files that are not UTF-8 give no rows.
     """
     content = F.col("content")
+    ordinary = files.where(~is_large() & is_utf8(content))
     return (
-        files.where(is_utf8(content))
-        .select("object_key", *keep, F.posexplode(split_lines(content)).alias("offset", "text"))
+        large_file_parts(files, keep)
+        .union(ordinary.select("object_key", *keep, F.lit(0), content))
+        .select("*", F.posexplode(split_lines(content)).alias("offset", "text"))
         .select(
             "object_key",
-            (F.col("offset") + 1).alias("line_no"),
+            (F.col("lines_before") + F.col("offset") + 1).alias("line_no"),
             *keep,
-            strip_line("text").alias("line"),
+            once(strip_line("text")).alias("line"),
         )
         .where(F.col("line") != "")
     )
@@ -137,5 +171,5 @@ def scan_json_documents(files: DataFrame) -> DataFrame:
 
 
 def _with_event_fields(rows: DataFrame, members: Column) -> DataFrame:
-    fields = [F.col("_members")[field].alias(field) for field in EVENT_FIELDS]
-    return rows.withColumn("_members", once(members)).select(*rows.columns, *fields)
+    fields = [f"_members['{field}'] AS {field}" for field in EVENT_FIELDS]
+    return rows.withColumn("_members", once(members)).selectExpr("*", *fields).drop("_members")

@@ -1,6 +1,6 @@
 """Validating files as they land. ``files`` is the result of ``LandingArea.stream``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +11,10 @@ from footfall.operators.ingest import accepted_events, ingest_tables
 from footfall.operators.scaling import guarded_moments
 from footfall.operators.validation import validate_files
 from footfall.schema import DWELL, PAGE_VIEW, RAW_EVENT_SCHEMA
+from footfall.session import persisted
 from footfall.sinks.batches import BatchStore
 from footfall.sources.landing import skip_quarantined
-from footfall.streaming.runner import StreamTarget, append_rows, commit_batches
+from footfall.streaming.runner import StreamTarget, for_each_new_batch
 
 INGEST_SCHEMAS = {
     "events": f"object_key string, line_no int, {RAW_EVENT_SCHEMA}",
@@ -23,12 +24,20 @@ INGEST_SCHEMAS = {
     "verdicts": "object_key string, size bigint, valid boolean, error string",
     "counters": "metric string, value bigint, unit string",
 }
+ALERT_SCHEMA = (
+    "object_key string, line_no int, session_id string, timestamp timestamp, page_url string, "
+    "dwell double, time_z double"
+)
 
 
 def start_ingest(files: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Accept or quarantine each new file, committing the four ingest tables batch by batch."""
-    judged = validate_files(skip_quarantined(files))
-    return commit_batches(judged, lambda store, batch, rows: ingest_tables(rows), target)
+
+    def commit(store: BatchStore, batch: int, new_files: DataFrame) -> None:
+        with persisted(validate_files(new_files)) as judged:
+            store.commit(batch, ingest_tables(judged))
+
+    return for_each_new_batch(skip_quarantined(files), commit, target)
 
 
 def read_ingested(store: BatchStore, table: str) -> DataFrame:
@@ -61,13 +70,29 @@ def start_dwell_alerts(
     The baseline is fitted on the first start and kept with the stream's progress, so a restart
     scores the same even if the history has grown meanwhile.
     """
-    store = BatchStore(files.sparkSession, f"{target.progress_path}/baseline")
+    baseline = _fixed_baseline(history, f"{target.progress_path}/baseline")
+
+    def commit(store: BatchStore, batch: int, new_files: DataFrame) -> None:
+        scored = _score_dwell(accepted_events(validate_files(new_files)), baseline)
+        store.commit(batch, {"alerts": dwell_anomalies(scored, threshold)})
+
+    return for_each_new_batch(skip_quarantined(files), commit, target)
+
+
+def dwell_alerts(store: BatchStore) -> DataFrame:
+    """Return the alerts raised so far."""
+    return store.read("alerts", ALERT_SCHEMA).drop("batch")
+
+
+def _fixed_baseline(history: DataFrame, path: str) -> Row:
+    store = BatchStore(history.sparkSession, path)
     if not store.has(0):
         store.commit(0, {"dwell": guarded_moments(fill_events(of_type(history, PAGE_VIEW)), DWELL)})
-    baseline = store.read("dwell", "centre double, scale double").first()
+    return store.read("dwell", "centre double, scale double").first()
+
 
-    events = accepted_events(validate_files(skip_quarantined(files)))
-    scored = fill_zero(cast_events(of_type(events, PAGE_VIEW))).select(
+def _score_dwell(events: DataFrame, baseline: Row) -> DataFrame:
+    return fill_zero(cast_events(of_type(events, PAGE_VIEW))).select(
         "object_key",
         "line_no",
         "session_id",
@@ -76,4 +101,3 @@ def start_dwell_alerts(
         F.col(DWELL).alias("dwell"),
         ((F.col(DWELL) - baseline.centre) / baseline.scale).alias("time_z"),
     )
-    return append_rows(dwell_anomalies(scored, threshold), target)

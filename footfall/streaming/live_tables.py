@@ -19,8 +19,9 @@ from footfall.functions.times import shift, time_bucket, utc_hour_start
 from footfall.operators.cleaning import cast_numerics, drop_incomplete, of_type, timed
 from footfall.operators.ordered import top_rows
 from footfall.schema import CART_EVENT, DWELL, PAGE_VIEW, PRODUCT_VIEW
+from footfall.session import persisted
 from footfall.sinks.batches import BatchStore, KeyedTable
-from footfall.streaming.runner import StreamTarget, append_rows, commit_batches, upsert_rows
+from footfall.streaming.runner import StreamTarget, append_rows, for_each_new_batch, upsert_rows
 
 HOURLY_TRAFFIC = KeyedTable(
     "hourly_traffic",
@@ -142,15 +143,19 @@ def start_trending_products(
         .select(F.col("window.start").alias("window_start"), "product_id", "views")
     )
 
-    def rerank(store: BatchStore, batch: int, changed: DataFrame) -> dict[str, DataFrame]:
-        windows = changed.select("window_start").distinct()
-        old_leaders = TRENDING_PRODUCTS.read(store).join(windows, "window_start", "left_semi")
-        contenders = (
-            changed.unionByName(old_leaders.drop("place"))
-            .groupBy("window_start", "product_id")
-            .agg(F.max("views").alias("views"))
-        )
-        leaders = top_rows(contenders, k, [F.desc("views"), "product_id"], ["window_start"])
-        return TRENDING_PRODUCTS.changes(store, batch, leaders)
+    def commit(store: BatchStore, batch: int, changed: DataFrame) -> None:
+        with persisted(changed):
+            leaders = _new_leaders(TRENDING_PRODUCTS.read(store), changed, k)
+            TRENDING_PRODUCTS.upsert(store, batch, leaders)
+
+    return for_each_new_batch(counts, commit, target)
 
-    return commit_batches(counts, rerank, target)
+
+def _new_leaders(ranking: DataFrame, changed: DataFrame, k: int) -> DataFrame:
+    touched = ranking.join(changed.select("window_start").distinct(), "window_start", "left_semi")
+    contenders = (
+        changed.unionByName(touched.drop("place"))
+        .groupBy("window_start", "product_id")
+        .agg(F.max("views").alias("views"))
+    )
+    return top_rows(contenders, k, [F.desc("views"), "product_id"], ["window_start"])

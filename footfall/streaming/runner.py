@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.session import persisted
 from footfall.sinks.batches import BatchStore, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -44,35 +43,19 @@ def append_rows(rows: DataFrame, target: StreamTarget) -> StreamingQuery:
 
 def upsert_rows(rows: DataFrame, table: KeyedTable, target: StreamTarget) -> StreamingQuery:
     """Upsert the rows that each batch changes in a streaming aggregate."""
+    return for_each_new_batch(rows, table.upsert, target)
 
-    def commit(store: BatchStore, batch: int, changed: DataFrame) -> None:
-        store.commit(batch, table.changes(store, batch, changed))
 
-    return _once_per_batch(rows, commit, target)
-
-
-def commit_batches(
-    rows: DataFrame,
-    plan: Callable[[BatchStore, int, DataFrame], Mapping[str, DataFrame]],
-    target: StreamTarget,
-) -> StreamingQuery:
-    """Commit the tables that ``plan`` derives from each batch, which is computed once for all."""
-
-    def commit(store: BatchStore, batch: int, batch_rows: DataFrame) -> None:
-        with persisted(batch_rows):
-            log.info("Batch %d for %s has %d rows", batch, store.path, batch_rows.count())
-            store.commit(batch, plan(store, batch, batch_rows))
-
-    return _once_per_batch(rows, commit, target)
-
-
-def _once_per_batch(
+def for_each_new_batch(
     rows: DataFrame, commit: Callable[[BatchStore, int, DataFrame], None], target: StreamTarget
 ) -> StreamingQuery:
+    """Have ``commit`` write each batch to the target's store, unless the store has it already."""
+
     def process(batch_rows: DataFrame, batch: int) -> None:
         store = BatchStore(batch_rows.sparkSession, target.output_path)
         if store.has(batch):
             # A replayed batch must not be written again, but it must run to save the state.
+            log.info("Batch %d is in %s already", batch, store.path)
             batch_rows.write.format("noop").mode("append").save()
         else:
             commit(store, batch, batch_rows)

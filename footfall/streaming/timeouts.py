@@ -11,20 +11,21 @@ Every event is thus counted in exactly one of the three tables, and a closed ses
 Only the open sessions carry over from batch to batch.
 """
 
-from datetime import timedelta
-from functools import partial
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.binding import once
 from footfall.functions.parsing import parse_time
 from footfall.functions.times import HOUR, shift
 from footfall.operators.cleaning import parse_timestamps
 from footfall.operators.visits import VISIT_TIMEOUT, activity_spans, merge_spans
 from footfall.schema import RAW_EVENT_SCHEMA
+from footfall.session import persisted
 from footfall.sinks.batches import BatchStore
-from footfall.streaming.runner import StreamTarget, commit_batches
+from footfall.streaming.runner import StreamTarget, for_each_new_batch
 
 ALLOWED_LATENESS = 2 * HOUR
 
@@ -38,8 +39,19 @@ def start_session_timeouts(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Close sessions after ``timeout`` without events, waiting ``lateness`` for stragglers."""
-    events = raw.withColumn("event_time", parse_time(F.col("timestamp")))
-    return commit_batches(events, partial(_advance, timeout=timeout, lateness=lateness), target)
+
+    def commit(store: BatchStore, batch: int, events: DataFrame) -> None:
+        clock = store.read("clock", "watermark timestamp", store.batches()[-1:]).drop("batch")
+        sorted_out = _with_reason_to_set_aside(events, clock.scalar(), lateness)
+        on_time = sorted_out.where(F.col("reason").isNull()).select(
+            "session_id", F.col("event_time").alias("timestamp")
+        )
+        set_aside = sorted_out.dropna(subset="reason").drop("event_time")
+        with persisted(_extend(open_sessions(store), on_time, timeout)) as sessions:
+            tables = _close_quiet_sessions(sessions, clock, timeout, lateness)
+            store.commit(batch, {**tables, "set_aside": set_aside})
+
+    return for_each_new_batch(raw, commit, target)
 
 
 def closed_sessions(store: BatchStore) -> DataFrame:
@@ -76,36 +88,29 @@ def session_ledger(store: BatchStore) -> DataFrame:
     )
 
 
-def _advance(
-    store: BatchStore, batch: int, events: DataFrame, timeout: timedelta, lateness: timedelta
-) -> dict[str, DataFrame]:
-    old_clock = store.read("clock", "watermark timestamp", store.batches()[-1:]).drop("batch")
-    sorted_out = events.withColumn("reason", _reason_to_set_aside(old_clock.scalar(), lateness))
-    on_time = sorted_out.where(F.col("reason").isNull()).select(
-        "session_id", F.col("event_time").alias("timestamp")
-    )
-
-    proposals = old_clock.union(on_time.select(shift("timestamp", -lateness)))
-    clock = proposals.agg(F.max("watermark").alias("watermark"))
-
-    spans = open_sessions(store).unionByName(activity_spans(on_time, ["session_id"], timeout))
-    sessions = merge_spans(spans, ["session_id"], timeout).drop("visit_no")
-    has_ended = shift("end_time", timeout) < clock.scalar()
-    return {
-        "clock": clock,
-        "closed": sessions.where(has_ended),
-        "open": sessions.where(~has_ended),
-        "set_aside": sorted_out.dropna(subset="reason").drop("event_time"),
-    }
-
-
-def _reason_to_set_aside(watermark: Column, lateness: timedelta) -> Column:
+def _with_reason_to_set_aside(raw: DataFrame, watermark: Column, lateness: timedelta) -> DataFrame:
     time = F.col("event_time")
     # One event from a clock that is years ahead would otherwise make all later ones late.
-    latest_credible = shift(F.current_timestamp(), lateness)
-    return (
+    latest_credible = shift(F.lit(datetime.now(UTC)), lateness)
+    reason = (
         F.when(F.col("session_id").isNull(), "no_session")
         .when(time.isNull(), "no_time")
         .when(time < watermark, "late")
         .when(time > latest_credible, "future")
     )
+    parsed = raw.withColumn("event_time", once(parse_time(F.col("timestamp"))))
+    return parsed.withColumn("reason", reason)
+
+
+def _extend(sessions: DataFrame, events: DataFrame, timeout: timedelta) -> DataFrame:
+    spans = sessions.unionByName(activity_spans(events, ["session_id"], timeout))
+    return merge_spans(spans, ["session_id"], timeout).drop("visit_no")
+
+
+def _close_quiet_sessions(
+    sessions: DataFrame, old_clock: DataFrame, timeout: timedelta, lateness: timedelta
+) -> dict[str, DataFrame]:
+    proposals = old_clock.union(sessions.select(shift("end_time", -lateness)))
+    clock = proposals.agg(F.max("watermark").alias("watermark"))
+    has_ended = shift("end_time", timeout) < clock.scalar()
+    return {"clock": clock, "closed": sessions.where(has_ended), "open": sessions.where(~has_ended)}

@@ -29,6 +29,9 @@ def inputs(spark, tmp_path_factory):
         "shoppers": f"{tables}/shoppers.parquet",
         "quarantine": f"{folder}/swept/quarantine",
         "stream": "product-gap",
+        "target": "traffic",
+        "pattern": "user-segments",
+        "cutoff": "2024-01-05",
         "tables": tables,
     }
 

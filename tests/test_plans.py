@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.operators.joins import lookup
 from footfall.operators.validation import validate_files
 from footfall.queries import catalog
+from footfall.sources.landing import LARGE_FILE_BYTES
 from footfall.sources.tables import read_table
 
 LAZY_QUERIES = (
@@ -48,11 +49,13 @@ def test_queries_that_ignore_repeats_read_only_their_columns(spark, sample_dir):
     assert "ReadSchema: struct<user_id:string,timestamp:string>" in plan
 
 
-def test_files_are_judged_in_one_parse_without_a_shuffle(spark, sample_dir):
+def test_ordinary_files_are_judged_in_one_parse_without_a_shuffle(spark, sample_dir):
     judged = validate_files(read_table(spark, sample_dir, "landing_files"))
     plan = plan_of(judged.where("NOT valid AND error LIKE 'Line%'"))
-    assert "Exchange" not in plan
-    assert plan.count("parseJson") == 1
+    down_to_first_scan = plan.partition("FileScan")[0]
+    assert f"<= {LARGE_FILE_BYTES}" in down_to_first_scan
+    assert "Exchange" not in down_to_first_scan
+    assert down_to_first_scan.count("parseJson") == 1
 
 
 def test_lookup_splits_a_hot_key_even_between_aggregations_on_that_key(spark):

@@ -104,7 +104,7 @@ def test_keyed_table_keeps_the_latest_row_across_snapshots(spark, tmp_path):
     for batch, keys in enumerate([["a", None], ["b", "a"], [None], ["c"]]):
         changes = dict.fromkeys(keys, batch)
         rows = spark.createDataFrame(changes.items(), table.schema)
-        store.commit(batch, table.changes(store, batch, rows))
+        table.upsert(store, batch, rows)
         expected |= changes
         assert dict(rows_of(table.read(store))) == expected
     batches_read = {Path(file).parent.name for file in table.read(store).inputFiles()}
@@ -124,13 +124,14 @@ def test_a_batch_counts_wholly_or_not_at_all(spark, tmp_path):
         store.commit(0, {"good": spark.range(9)})
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
+    monkeypatch.setattr("footfall.storage.qualified", lambda spark, path: path)
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
-    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:/shared"
     shared_folder(cluster)
-    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:/shared")

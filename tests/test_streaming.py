@@ -214,7 +214,7 @@ def test_ingest_loses_and_repeats_nothing_across_stops(spark, tmp_path, target,
     assert rows_of(ingest.read_ingested(store, "quarantine")) == [quarantined]
 
 
-def test_dwell_alerts_keep_their_baseline_across_restarts(spark, tmp_path, target):
+def test_dwell_alerts_keep_their_baseline_across_restarts(spark, tmp_path, target, store):
     def views(*dwells):
         return [event("page_view", n, time_on_page_seconds=dwell) for n, dwell in enumerate(dwells)]
 
@@ -225,5 +225,5 @@ def test_dwell_alerts_keep_their_baseline_across_restarts(spark, tmp_path, targe
     first_files = {"a.json": jsonl(*views(130, 131)), "rejected.json": jsonl(*views(999, -1))}
     land(first_files, views(90, 100, 110))
     land({"b.json": jsonl(*views(100, True))}, views(0, 5000))
-    alerts = spark.read.parquet(target.output_path).drop("session_id", "timestamp", "page_url")
+    alerts = ingest.dwell_alerts(store).drop("session_id", "timestamp", "page_url")
     assert_same_rows(alerts, [("a.json", 2, 131.0, 3.1), ("b.json", 2, 0.0, -10.0)])

@@ -5,8 +5,9 @@ import json
 import pytest
 
 from footfall.operators.validation import validate_events, validate_files
+from footfall.sources.landing import LARGE_FILE_BYTES, LINES_PER_PART, scan_file_lines
 from tests.builders import event, jsonl, landed_files
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 
 def without(record, *keys):
@@ -45,7 +46,18 @@ LINES = [
     (None, "Invalid JSON"),
 ]
 
+# Two and a half parts of good lines, with a blank line at the end of the first part.
+PADDED_CLICK = json.dumps(event("click", padding="x" * (LARGE_FILE_BYTES // LINES_PER_PART // 2)))
+MANY_LINES = [PADDED_CLICK] * (LINES_PER_PART * 5 // 2)
+MANY_LINES[LINES_PER_PART - 1] = ""
+
 FILES = {
+    "large": (jsonl(*MANY_LINES), None),
+    "large with two bad parts": (
+        jsonl(*MANY_LINES[:LINES_PER_PART], "{", *MANY_LINES, "{}"),
+        f"Line {LINES_PER_PART + 1}: Invalid JSON",
+    ),
+    "large and not UTF-8": (jsonl(*MANY_LINES) + b"\xff", "Invalid UTF-8"),
     "good": (jsonl(event("click"), "", event("search")).rstrip(), None),
     "empty": (b"", None),
     "blank": (b" \r\n\t\n", None),
@@ -89,3 +101,10 @@ def test_file_verdict(file_verdicts, key):
     content, error = FILES[key]
     verdict = file_verdicts[key]
     assert (verdict.valid, verdict.error, verdict.content) == (error is None, error, content)
+
+
+def test_lines_of_a_large_file_keep_their_numbers(spark):
+    lines = [line and f"{number}{line}" for number, line in enumerate(MANY_LINES, start=1)]
+    scanned = scan_file_lines(landed_files(spark, {"large": "\r\n".join(lines).encode()}))
+    expected = [("large", number, line) for number, line in enumerate(lines, start=1) if line]
+    assert_same_rows(scanned, expected)
