@@ -20,7 +20,7 @@ from footfall.operators.joins import lookup
 from footfall.operators.medians import exact_medians
 from footfall.operators.ordered import top_rows
 from footfall.schema import DWELL, PAGE_VIEW
-from footfall.session import checkpointed
+from footfall.session import checkpointed, stored
 
 ANOMALY_THRESHOLD = 3.0
 
@@ -112,5 +112,5 @@ def dwell_outliers_by_page_type(
     yardsticks = exact_medians(deviations, [*keys, "median"], "deviation", "spread")
 
     score = F.try_divide(ROBUST_SCORE_FACTOR * excess, "spread")
-    scored = lookup(views, yardsticks, keys).select(*views.columns, score.alias("score"))
-    return scored.where(F.abs("score") > threshold)
+    scored = lookup(views, stored(yardsticks, "medians"), keys)
+    return scored.select(*views.columns, score.alias("score")).where(F.abs("score") > threshold)

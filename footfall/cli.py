@@ -172,7 +172,8 @@ def merge_sessions(spark: SparkSession, args: Namespace) -> None:
 @command("events", "output")
 def refresh_traffic(spark: SparkSession, args: Namespace) -> None:
     """Add a load of events to the daily traffic table."""
-    incremental.refresh_daily_traffic(read_jsonl(spark, args.events), args.output)
+    store = BatchStore(spark, args.output)
+    incremental.refresh_daily_traffic(store, read_jsonl(spark, args.events))
 
 
 @command("events", "output")

@@ -6,12 +6,12 @@ Each can be run again with the same input, also after a stop, without changing t
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall import storage
 from footfall.analytics.audience import daily_traffic
 from footfall.analytics.entities import users_table
+from footfall.functions.binding import once
 from footfall.functions.parsing import parse_time
 from footfall.functions.times import utc_date
 from footfall.operators.cleaning import dedup_events, parse_timestamps
@@ -23,7 +23,7 @@ from footfall.session import persisted
 from footfall.sinks.batches import BatchStore, KeyedTable
 from footfall.sinks.metrics import event_dates, on_dates
 from footfall.sinks.tables import WrittenTable, write_table
-from footfall.sources.landing import skip_quarantined
+from footfall.sources.landing import skip_quarantined, within_own_arrival_span
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,6 @@ SESSIONS = KeyedTable(
     "session_id string, start_time timestamp, end_time timestamp, events bigint, page_views bigint",
     ("session_id",),
 )
-_DATED_EVENT_SCHEMA = f"{RAW_EVENT_SCHEMA}, event_date date"
 
 
 def seed_users(store: BatchStore, shoppers: DataFrame) -> None:
@@ -77,7 +76,7 @@ def merge_sessions(store: BatchStore, files: DataFrame) -> int:
     """
     loaded = store.read("files", "object_key string")
     unloaded = skip_quarantined(files).join(loaded, "object_key", "left_anti")
-    with persisted(validate_files(unloaded)) as judged:
+    with persisted(validate_files(within_own_arrival_span(unloaded))) as judged:
         count = judged.count()
         if count:
             _commit_sessions(store, judged)
@@ -87,8 +86,7 @@ def merge_sessions(store: BatchStore, files: DataFrame) -> int:
 
 def _commit_sessions(store: BatchStore, judged: DataFrame) -> None:
     with persisted(_distinct_dated(accepted_events(judged))) as events:
-        counted = store.read("events", _DATED_EVENT_SCHEMA)
-        with persisted(_not_among(events, counted, event_dates(events))) as fresh:
+        with persisted(_not_yet_stored(store, events, event_dates(events))) as fresh:
             sessions = _extend(SESSIONS.read(store), fresh)
             files = judged.select("object_key", "valid")
             SESSIONS.upsert(store, store.next_batch(), sessions, events=fresh, files=files)
@@ -116,35 +114,33 @@ def _extend(sessions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily_traffic(raw: DataFrame, output_path: str) -> WrittenTable:
-    """Add a load of events and rewrite the dates that it touches in the ``traffic`` table.
+def refresh_daily_traffic(store: BatchStore, raw: DataFrame) -> WrittenTable:
+    """Add a load of events and rewrite the dates that it touches in the plain table ``traffic``.
 
-    Distinct counts cannot be added up, so the distinct ``events`` are kept by date as well. A date
-    is recounted whenever a load names it, which also completes a load that stopped half-way.
+    Distinct counts cannot be added up, so the store keeps the distinct events by date. A date is
+    recounted whenever a load names it, which also completes a load that stopped half-way.
     """
-    spark, events_path = raw.sparkSession, f"{output_path}/events"
     with persisted(_distinct_dated(raw).dropna(subset="event_date")) as load:
         dates = event_dates(load)
-        fresh = _not_among(load, _events_so_far(spark, events_path), dates)
-        events = write_table(fresh, events_path, ["event_date"], mode="append").read(spark)
-    traffic = daily_traffic(on_dates(events, dates))
-    traffic_path = f"{output_path}/traffic"
-    return write_table(traffic, traffic_path, ["event_date"], keep_other_partitions=True)
+        store.commit(store.next_batch(), {"events": _not_yet_stored(store, load, dates)})
+    traffic = daily_traffic(on_dates(_stored_events(store), dates))
+    return write_table(traffic, f"{store.path}/traffic", ["event_date"], keep_other_partitions=True)
 
 
-def _events_so_far(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_DATED_EVENT_SCHEMA).parquet(*storage.matching_paths(spark, path))
+def _stored_events(store: BatchStore) -> DataFrame:
+    return store.read("events", f"{RAW_EVENT_SCHEMA}, event_date date")
 
 
 def _distinct_dated(raw: DataFrame) -> DataFrame:
     """Drop repeats and add ``event_date``, leaving the 21 fields as the text they came in."""
     events = dedup_events(raw.select(*EVENT_FIELDS))
-    return events.withColumn("event_date", utc_date(parse_time(F.col("timestamp"))))
+    return events.withColumn("event_date", once(utc_date(parse_time(F.col("timestamp")))))
 
 
-def _not_among(events: DataFrame, known: DataFrame, dates: list[date]) -> DataFrame:
-    """Drop the ``known`` events. A copy has its original's date, so only ``dates`` are read."""
-    candidates = known.where(F.col("event_date").isin(dates) | F.col("event_date").isNull())
+def _not_yet_stored(store: BatchStore, events: DataFrame, dates: list[date]) -> DataFrame:
+    """Drop the stored events. A copy has its original's date, so only ``dates`` are read."""
+    day = F.col("event_date")
+    candidates = _stored_events(store).where(day.isin(dates) | day.isNull())
     content = F.array(*EVENT_FIELDS).alias("_content")
     keyed = events.select("*", content)
     return lookup(keyed, candidates.select(content), ["_content"], "left_anti").drop("_content")

@@ -16,7 +16,7 @@ from footfall.operators.validation import validate_files
 from footfall.schema import EVENT_FIELDS
 from footfall.session import persisted
 from footfall.sinks.tables import WrittenTable, write_table, write_tables
-from footfall.sources.landing import LandingArea, skip_quarantined
+from footfall.sources.landing import LandingArea, skip_quarantined, within_own_arrival_span
 from footfall.sources.notices import parse_arrivals
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,8 @@ def run_arrival_validation(
     have seen it: a redelivered valid file counts again, with the size that its notice gave.
     """
     files, arrivals = landing.read(notices.sparkSession), parse_arrivals(notices)
-    with persisted(validate_files(ingest.announced_files(files, arrivals))) as judged:
+    announced = within_own_arrival_span(ingest.announced_files(files, arrivals))
+    with persisted(validate_files(announced)) as judged:
         log.info("Validated %d announced files", judged.count())
         manifest = ingest.ingest_manifest(arrivals, judged)
         tables = ingest.ingest_tables(judged) | {

@@ -16,7 +16,7 @@ from footfall.operators.cleaning import of_type, timed
 from footfall.operators.joins import lookup
 from footfall.operators.ordered import top_rows, with_running
 from footfall.schema import PRODUCT_VIEW
-from footfall.session import checkpointed
+from footfall.session import checkpointed, stored
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +101,7 @@ def run_recommendations(raw: DataFrame, cutoff: datetime, k: int = 10) -> DataFr
     views = checkpointed(first_views(raw))
     is_early = F.col("timestamp") < cutoff
     early, later = views.where(is_early), views.where(~is_early)
-    scored = checkpointed(candidates(early, checkpointed(rank_products(early)), k))
+    scored = checkpointed(candidates(early, stored(rank_products(early), "ranking"), k))
     suggestions = checkpointed(best(scored, k))
     log.info(
         "Users with a hit: %d, against %d for the most viewed products",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
-from footfall.session import checkpointed
+from footfall.session import checkpointed, stored
 
 BLOCK_SIZE = 256
 
@@ -24,11 +24,8 @@ def repeated_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     contents = checkpointed(contents.select("basket", "item").distinct())
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     sized = lookup(contents, sizes, ["basket"])
-    items = checkpointed(
-        sized.groupBy("item").agg(
-            F.count("*").alias("support"), F.max(F.struct("size", "basket")).alias("largest")
-        )
-    )
+    largest = F.max(F.struct("size", "basket")).alias("largest")
+    items = stored(sized.groupBy("item").agg(F.count("*").alias("support"), largest), "items")
     remaining = lookup(sized.where(F.col("size") > 1), items, ["item"]).where(
         F.col("basket") != F.col("largest.basket")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
 from footfall.operators.ordered import time_slice
-from footfall.session import checkpointed
+from footfall.session import checkpointed, stored
 
 SLICES_PER_STRETCH = 128
 WORTH_CONDENSING = 32
@@ -66,9 +66,8 @@ def frequent_sequences(
         .agg(F.countDistinct("session_id").alias("sessions"))
         .where(F.col("sessions") >= needed)
     )
-    lists = checkpointed(
-        _condensed_sessions(lookup(steps, frequent_items, ["item"], "left_semi"), max_length)
-    )
+    frequent_steps = lookup(steps, stored(frequent_items, "items"), ["item"], "left_semi")
+    lists = checkpointed(_condensed_sessions(frequent_steps, max_length))
     listed = lists.count()
     if not listed:
         return steps.sparkSession.createDataFrame([], "sequence array<string>, sessions bigint")

@@ -61,8 +61,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a scratch table and return that table.
 
-    Loops that join a table with itself need this instead of a checkpoint: a checkpoint keeps
-    the size estimate of its plan, which would be squared on every pass.
+    A checkpoint keeps the size estimate of its plan, whereas this has its true size. A join can
+    thus broadcast it, if it turns out small, without shuffling the other side first, and a loop
+    does not compound the estimate from pass to pass.
     """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)

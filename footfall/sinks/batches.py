@@ -5,6 +5,7 @@ Readers see only marked batches, and a batch that stopped half-way is simply wri
 writer at a time is assumed.
 """
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,18 +25,20 @@ class BatchStore:
     spark: SparkSession
     path: str
 
-    def batches(self) -> list[int]:
-        """List the committed batches in order."""
-        markers = storage.matching_paths(self.spark, f"{self.path}/commits/[0-9]*")
-        return sorted(int(marker.rpartition("/")[2]) for marker in markers)
-
     def has(self, batch: int) -> bool:
         """Tell whether a batch is committed."""
-        return bool(storage.matching_paths(self.spark, f"{self.path}/commits/{batch}"))
+        return storage.exists(self.spark, f"{self.path}/commits/{batch}")
 
     def next_batch(self) -> int:
-        """Return the number of the first batch that is not committed yet."""
-        return max(self.batches(), default=-1) + 1
+        """Return the first batch that is not committed, searching instead of listing them all."""
+        bound = 0
+        while self.has(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, key=lambda batch: not self.has(batch))
+
+    def batches(self) -> range:
+        """Return the committed batches, which are numbered from 0 without gaps."""
+        return range(self.next_batch())
 
     def commit(self, batch: int, tables: Mapping[str, DataFrame]) -> dict[str, WrittenTable]:
         """Add rows to several tables at once. Rows with an ``event_date`` are partitioned by it."""
@@ -46,6 +49,8 @@ class BatchStore:
 
         if self.has(batch):
             raise ValueError(f"Batch {batch} of {self.path} is committed already")
+        if batch > 0 and not self.has(batch - 1):
+            raise ValueError(f"{self.path} lacks the batches before {batch}")
         written = write_tables(tables, self.path, write)
         storage.touch(self.spark, f"{self.path}/commits/{batch}")
         return written
@@ -65,7 +70,7 @@ class KeyedTable:
 
     A batch holds only the rows that changed, so an upsert costs what it changes. Every
     ``snapshot_interval``-th batch holds the whole table, which bounds what a reader has to merge.
-    Batches before the latest snapshot are never read again and may be expired.
+    Its folders before the latest snapshot are never read again and may be expired.
     """
 
     name: str
@@ -86,8 +91,8 @@ class KeyedTable:
 
     def _versions(self, store: BatchStore) -> DataFrame:
         batches = store.batches()
-        snapshot = max((n for n in batches if n % self.snapshot_interval == 0), default=0)
-        return store.read(self.name, self.schema, [n for n in batches if n >= snapshot])
+        snapshot = max(batches[:: self.snapshot_interval], default=0)
+        return store.read(self.name, self.schema, batches[snapshot:])
 
     def _current(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))

@@ -1,8 +1,10 @@
 """The raw lake: JSON lines in folders by year, month name, day and event type."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from functools import reduce
 from itertools import groupby
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +51,26 @@ def scan_raw_lake(
 
     The folder alone decides, before any content is parsed. Corrupt lines are left out.
     """
-    # The plain key range reaches the scan, which skips the row groups of other years.
-    key = F.col("object_key")
-    in_years = (key >= f"raw/year={first.year:04d}") & (key < f"raw/year={last.year:04d}~")
-    chosen = lake_files(files.where(in_years)).where(
+    # Plain prefixes reach the scan, which then skips the row groups of other months.
+    prefixes = (f"raw/{folder}/" for folder in _covering_folders(first, last))
+    in_months = reduce(or_, map(F.col("object_key").startswith, prefixes), F.lit(False))
+    chosen = lake_files(files.where(in_months)).where(
         F.col("folder_date").between(first, last) & F.col("folder_type").isin(*event_types)
     )
     return scan_jsonl(chosen, FOLDER_COLUMNS).where(~F.col("corrupt")).drop("corrupt")
 
 
+def _covering_folders(first: date, last: date) -> Iterator[str]:
+    """Name the year folders that lie wholly in a range of dates, and the months around them."""
+    for year in range(first.year, last.year + 1):
+        from_month = first.month if year == first.year else 1
+        months = MONTH_NAMES[from_month - 1 : last.month if year == last.year else None]
+        if months == MONTH_NAMES:
+            yield f"year={year:04d}"
+        else:
+            yield from (f"year={year:04d}/{month}" for month in months)
+
+
 def read_raw_lake(
     spark: SparkSession,
     root: str,

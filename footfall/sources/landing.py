@@ -80,6 +80,17 @@ def skip_quarantined(files: DataFrame) -> DataFrame:
     return files.where(~is_quarantined())
 
 
+def within_own_arrival_span(files: DataFrame) -> DataFrame:
+    """Restate a choice of files so that the content of older and newer ones is not read at all.
+
+    A join on keys cannot be pushed into a scan, but a range of times can. Finding that range
+    reads only the files' metadata.
+    """
+    arrived = F.unix_micros("arrived_at")
+    span = files.agg(F.min(arrived), F.max(arrived)).first()
+    return files.where(F.col("arrived_at").between(*(F.timestamp_micros(F.lit(t)) for t in span)))
+
+
 def large_file_parts(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cut the large UTF-8 files into parts, each with the number of ``lines_before`` it."""
 

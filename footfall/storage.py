@@ -14,6 +14,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder exists."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Return the files and folders that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)

@@ -1,7 +1,8 @@
 """Comparing Spark results with DuckDB's, or with rows worked out in plain Python."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,19 +10,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "event_log",
-    "landing_files",
-    "arrival_notices",
-    "shoppers",
-    "product_catalog",
-    "purchases",
-)
+from footfall.schema import TABLE_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in TABLE_SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(sql).to_arrow_table()
 
@@ -52,6 +46,20 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_same_rows(actual, expected)
 
 
+def check_all(check: Callable[[str], None], *data_dirs: str) -> None:
+    """Run a check on several folders of tables at once; one small query leaves most cores idle."""
+
+    def check_and_name(data_dir: str) -> None:
+        try:
+            check(data_dir)
+        except Exception as error:
+            error.add_note(f"Tables: {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check_and_name, data_dirs))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

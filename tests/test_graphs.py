@@ -8,7 +8,7 @@ import pytest
 from footfall.operators.graphs import connected_components
 from footfall.queries import navigation
 from tests.builders import visit, write_tables
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, check_all, rows_of, run_sql
 
 
 def dense_graph(data_dir):
@@ -36,26 +36,29 @@ def slow_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("slow"), event_log=events)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "slow_dir"])
-def test_page_rank_is_the_stationary_distribution(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    urls, _, _, transitions = dense_graph(data_dir)
-    transitions[transitions.sum(axis=1) == 0] = 1
-    walk = 0.85 * transitions / transitions.sum(axis=1, keepdims=True) + 0.15 / len(urls)
-    expected = dict(zip(urls, np.linalg.matrix_power(walk, 512)[0]))
-    assert dict(rows_of(navigation.page_rank(spark, data_dir))) == pytest.approx(expected, rel=1e-6)
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "slow_dir"])
-def test_checkout_reach_solves_its_equations(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    urls, views, is_checkout, transitions = dense_graph(data_dir)
-    transitions[is_checkout] = 0
-    exact = np.linalg.solve(np.eye(len(urls)) - transitions / views[:, None], is_checkout)
-    chances = dict(rows_of(navigation.checkout_reach_probability(spark, data_dir)))
-    assert chances == pytest.approx(dict(zip(urls, exact)), abs=1e-7)
-    assert all(chances[url] == 1 for url, arrived in zip(urls, is_checkout) if arrived)
-    assert all(chances[url] == 0 for url in urls if url.startswith("island"))
+def test_page_rank_is_the_stationary_distribution(spark, sample_dir, odd_dir, slow_dir):
+    def check(data_dir):
+        urls, _, _, transitions = dense_graph(data_dir)
+        transitions[transitions.sum(axis=1) == 0] = 1
+        walk = 0.85 * transitions / transitions.sum(axis=1, keepdims=True) + 0.15 / len(urls)
+        expected = dict(zip(urls, np.linalg.matrix_power(walk, 512)[0]))
+        scores = dict(rows_of(navigation.page_rank(spark, data_dir)))
+        assert scores == pytest.approx(expected, rel=1e-6)
+
+    check_all(check, sample_dir, odd_dir, slow_dir)
+
+
+def test_checkout_reach_solves_its_equations(spark, sample_dir, odd_dir, slow_dir):
+    def check(data_dir):
+        urls, views, is_checkout, transitions = dense_graph(data_dir)
+        transitions[is_checkout] = 0
+        exact = np.linalg.solve(np.eye(len(urls)) - transitions / views[:, None], is_checkout)
+        chances = dict(rows_of(navigation.checkout_reach_probability(spark, data_dir)))
+        assert chances == pytest.approx(dict(zip(urls, exact)), abs=1e-7)
+        assert all(chances[url] == 1 for url, arrived in zip(urls, is_checkout) if arrived)
+        assert all(chances[url] == 0 for url in urls if url.startswith("island"))
+
+    check_all(check, sample_dir, odd_dir, slow_dir)
 
 
 def test_depth_has_no_limit(spark, slow_dir):

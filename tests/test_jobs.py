@@ -193,15 +193,16 @@ def test_session_merge_counts_nothing_twice(spark, tmp_path):
 
 
 def test_traffic_refresh_rewrites_only_touched_dates(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path))
     first = [event("click"), event("click", DAY), event("click", DAY, event_type=None)]
     late = [first[1], first[2], event("click", DAY, user_id="bo"), event("click", timestamp="n/a")]
-    incremental.refresh_daily_traffic(raw_events(spark, first), str(tmp_path))
+    incremental.refresh_daily_traffic(store, raw_events(spark, first))
     untouched = set(tmp_path.glob("traffic/event_date=2024-01-05/*.parquet"))
 
     stop = patch("footfall.jobs.incremental.daily_traffic", side_effect=OSError)
     with stop, pytest.raises(OSError):
-        incremental.refresh_daily_traffic(raw_events(spark, late), str(tmp_path))
-    traffic = incremental.refresh_daily_traffic(raw_events(spark, late), str(tmp_path)).read(spark)
+        incremental.refresh_daily_traffic(store, raw_events(spark, late))
+    traffic = incremental.refresh_daily_traffic(store, raw_events(spark, late)).read(spark)
 
     expected = [(FIFTH, "click", 1, 1, 1), (SIXTH, "click", 2, 2, 1), (SIXTH, None, 1, 1, 1)]
     assert_same_rows(traffic, expected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.operators.joins import lookup
 from footfall.operators.validation import validate_files
 from footfall.queries import catalog
-from footfall.sources.landing import LARGE_FILE_BYTES
+from footfall.sources.landing import LARGE_FILE_BYTES, within_own_arrival_span
 from footfall.sources.tables import read_table
 
 LAZY_QUERIES = (
@@ -58,6 +58,16 @@ def test_ordinary_files_are_judged_in_one_parse_without_a_shuffle(spark, sample_
     assert down_to_first_scan.count("parseJson") == 1
 
 
+def test_choosing_files_by_key_or_folder_narrows_the_scan(spark, sample_dir):
+    files = read_table(spark, sample_dir, "landing_files")
+    chosen = files.join(files.where("size < 1000"), "object_key", "left_semi")
+    narrowed = within_own_arrival_span(chosen)
+    assert narrowed.count() == chosen.count() > 0
+    assert "GreaterThanOrEqual(arrived_at," in plan_of(narrowed)
+    lake_plan = plan_of(catalog()["scan_raw_lake"](spark, sample_dir))
+    assert "StringStartsWith(object_key,raw/year=2023/December/)" in lake_plan
+
+
 def test_lookup_splits_a_hot_key_even_between_aggregations_on_that_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

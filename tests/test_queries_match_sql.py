@@ -3,13 +3,24 @@
 import pytest
 
 from footfall.queries import catalog, equivalent_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, check_all
 
 STATED = {name: query for name, query in catalog().items() if equivalent_sql(query)}
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, data_dir = STATED[name], request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+def test_query_matches_its_sql(spark, odd_dir, sample_dir, empty_dir, name):
+    query = STATED[name]
+
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+
+    check_all(check, odd_dir, sample_dir, empty_dir)
+
+
+@pytest.mark.parametrize(
+    "other", [[], [("a", 1.0)] * 2, [("a", 1.00001)], [("a", None)], [("", 1.0)]]
+)
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([("a", 1.0)], other)

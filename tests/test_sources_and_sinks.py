@@ -124,6 +124,15 @@ def test_a_batch_counts_wholly_or_not_at_all(spark, tmp_path):
         store.commit(0, {"good": spark.range(9)})
 
 
+def test_batches_are_numbered_without_gaps(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path))
+    for batch in range(20):
+        assert store.next_batch() == batch
+        store.commit(batch, {})
+    with pytest.raises(ValueError, match="lacks the batches before 21"):
+        store.commit(21, {})
+
+
 def test_a_cluster_must_name_its_shared_folder(monkeypatch):
     monkeypatch.setattr("footfall.storage.qualified", lambda spark, path: path)
     cluster = Mock(conf={})

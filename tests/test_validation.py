@@ -6,7 +6,8 @@ import pytest
 
 from footfall.operators.validation import validate_events, validate_files
 from footfall.sources.landing import LARGE_FILE_BYTES, LINES_PER_PART, scan_file_lines
-from tests.builders import event, jsonl, landed_files
+from footfall.sources.tables import landed_files
+from tests.builders import event, jsonl, landed, write_tables
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -86,8 +87,9 @@ def line_verdicts(spark):
 
 
 @pytest.fixture(scope="module")
-def file_verdicts(spark):
-    files = landed_files(spark, {key: content for key, (content, _) in FILES.items()})
+def file_verdicts(spark, tmp_path_factory):
+    rows = [landed(key, content) for key, (content, _) in FILES.items()]
+    files = landed_files(spark, write_tables(tmp_path_factory.mktemp("files"), landing_files=rows))
     return {row.object_key: row for row in validate_files(files).collect()}
 
 
@@ -103,8 +105,9 @@ def test_file_verdict(file_verdicts, key):
     assert (verdict.valid, verdict.error, verdict.content) == (error is None, error, content)
 
 
-def test_lines_of_a_large_file_keep_their_numbers(spark):
+def test_lines_of_a_large_file_keep_their_numbers(spark, tmp_path):
     lines = [line and f"{number}{line}" for number, line in enumerate(MANY_LINES, start=1)]
-    scanned = scan_file_lines(landed_files(spark, {"large": "\r\n".join(lines).encode()}))
+    file = landed("large", "\r\n".join(lines).encode())
+    scanned = scan_file_lines(landed_files(spark, write_tables(tmp_path, landing_files=[file])))
     expected = [("large", number, line) for number, line in enumerate(lines, start=1) if line]
     assert_same_rows(scanned, expected)
