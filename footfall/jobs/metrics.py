@@ -14,7 +14,7 @@ from footfall.operators.cleaners import TYPED_CLEANERS, fill_events
 from footfall.operators.cleaning import add_event_date
 from footfall.plans.metric_sets import daily_metrics, typed_metrics, wide_metrics
 from footfall.schema import EVENT_FIELDS, EVENT_TYPES
-from footfall.session import persisted
+from footfall.session import stored_temporarily
 from footfall.sinks.metrics import event_dates, replace_dates, sink_metrics, sink_metrics_keep_date
 from footfall.sinks.tables import WrittenTable, read_back, write_tables
 from footfall.sources.events import read_jsonl
@@ -34,8 +34,7 @@ def publish_wide_metrics(
     raw: DataFrame, output_path: str, run_date: date | None = None
 ) -> dict[str, WrittenTable]:
     """Publish the seven wide metrics of ``raw``, which is read and cleaned once for all of them."""
-    with persisted(fill_events(raw)) as events:
-        log.info("Cleaned %d distinct events", events.count())
+    with stored_temporarily(fill_events(raw)) as events:
         return sink_metrics(wide_metrics(events), output_path, run_date)
 
 
@@ -47,8 +46,7 @@ def run_typed_metrics(
     The five cleaned tables and the raw ``event_type_counts`` are kept under ``events``, for
     further analysis.
     """
-    with persisted(read_jsonl(spark, input_path)) as raw:
-        log.info("Read %d raw events", raw.count())
+    with stored_temporarily(read_jsonl(spark, input_path)) as raw:
         plans = {event_type: clean(raw) for event_type, clean in TYPED_CLEANERS.items()}
         plans["event_type_counts"] = event_type_counts(raw)
         tables = read_back(spark, write_tables(plans, f"{output_path}/events"))
@@ -66,7 +64,7 @@ def run_daily_metrics(
     Other dates stay as they are. The input should reach beyond the dates on both sides, so that
     sessions that cross midnight are seen whole.
     """
-    with persisted(fill_events(read_jsonl(spark, input_path))) as events:
+    with stored_temporarily(fill_events(read_jsonl(spark, input_path))) as events:
         input_dates = event_dates(add_event_date(events))
         log.info("The input covers %d dates", len(input_dates))
         publish = partial(replace_dates, dates=input_dates if dates is None else dates)

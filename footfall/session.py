@@ -65,7 +65,22 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     thus broadcast it, if it turns out small, without shuffling the other side first, and a loop
     does not compound the estimate from pass to pass.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def stored_temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in a scratch table for the length of a ``with`` block.
+
+    For many large readers this beats a cache: each reads only its own columns, equal shuffles
+    are shared within a query, and a lost executor takes nothing with it.
+    """
+    spark = rows.sparkSession
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield _write_and_read(rows, f"{folder}/table")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -101,6 +101,8 @@ def large_file_parts(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         )
 
     content = F.col("content")
+    # JSON compresses so well that adaptive execution would merge the parts into a few tasks again.
+    tasks = files.sparkSession.sparkContext.defaultParallelism
     return (
         files.where(is_large() & is_utf8(content))
         .select("object_key", *keep, F.posexplode(let(split_lines(content), parts)))
@@ -110,7 +112,7 @@ def large_file_parts(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             (F.col("pos") * LINES_PER_PART).alias("lines_before"),
             F.col("col").cast("binary").alias("content"),
         )
-        .repartition("object_key", "lines_before")
+        .repartition(tasks, "object_key", "lines_before")
     )
 
 
@@ -158,11 +160,8 @@ def scan_json_documents(files: DataFrame) -> DataFrame:
     ``element_no`` is the object's place in its array. Any other file gives no rows; a file of
     several JSON lines in particular never gives just its first.
     """
-    text = F.btrim(F.col("content").cast("string"), F.lit(" \t\r\n"))
-    as_array = F.when(text.startswith("["), text).when(
-        parse_strict(text, JSON_OBJECT).isNotNull(), F.concat(F.lit("["), text, F.lit("]"))
-    )
-    document = F.col("document")
+    text, document = F.col("content").cast("string"), F.col("document")
+    as_array = F.when(F.col("is_array"), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     elements = F.arrays_zip(
         F.col("kinds").alias("kind"),
         F.from_json(document, "array<string>").alias("json"),
@@ -170,9 +169,10 @@ def scan_json_documents(files: DataFrame) -> DataFrame:
     )
     objects = (
         files.where(is_utf8(F.col("content")))
-        .select("object_key", once(as_array).alias("document"))
+        .withColumn("is_array", text.rlike(r"\A[ \t\r\n]*\["))
+        .select("object_key", "is_array", once(as_array).alias("document"))
         .withColumn("kinds", once(F.transform(parse_strict(document, "array<variant>"), json_type)))
-        .where(F.col("kinds").isNotNull())
+        .where(F.col("kinds").isNotNull() & (F.col("is_array") | (F.size("kinds") == 1)))
         .select("object_key", F.posexplode(elements).alias("offset", "element"))
         .where(F.col("element.kind") == "object")
         .select("object_key", (F.col("offset") + 1).alias("element_no"), "element")

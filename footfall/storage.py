@@ -1,5 +1,9 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible URI."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +34,15 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its parent folders if they are missing."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.create(hadoop_path, False).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder of a random name below ``parent``, and remove it again afterwards."""
+    own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, own_folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield own_folder
+    finally:
+        file_system.delete(hadoop_path, True)

@@ -151,6 +151,8 @@ def _files(pick: random.Random) -> list[dict]:
         "uploads/marked.json": "\ufeff".encode() + jsonl(*good(2)),
         "uploads/pretty.json": json.dumps(good(1)[0], indent=2).encode(),
         "uploads/array.json": json.dumps([*good(2), 3, "{}", None, *good(1)], indent=1).encode(),
+        "uploads/commas.json": b'{"query": "a"}, {"query": "b"}',
+        "uploads/two-arrays.json": b' [{"query": "a"}], [{"query": "b"}]',
         "quarantine/quarantine/old.json": jsonl(*good(2), "{"),
         "Quarantine/new.json": jsonl(*good(2)),
     }

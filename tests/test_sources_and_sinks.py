@@ -8,8 +8,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from footfall import storage
 from footfall.operators.cleaning import parse_timestamps
-from footfall.session import shared_folder
+from footfall.session import shared_folder, stored_temporarily
 from footfall.sinks.batches import BatchStore, KeyedTable
 from footfall.sinks.files import unpack_files
 from footfall.sinks.lake import sink_raw_lake
@@ -133,6 +134,15 @@ def test_batches_are_numbered_without_gaps(spark, tmp_path):
         store.commit(21, {})
 
 
+def test_a_temporary_table_is_removed_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), stored_temporarily(spark.range(3)) as table:
+        files = table.inputFiles()
+        assert table.count() == 3
+        raise ZeroDivisionError
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert storage.exists(spark, shared_folder(spark))
+
+
 def test_a_cluster_must_name_its_shared_folder(monkeypatch):
     monkeypatch.setattr("footfall.storage.qualified", lambda spark, path: path)
     cluster = Mock(conf={})
