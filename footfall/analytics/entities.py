@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import cast_numerics, drop_incomplete, of_type, parse_timestamps
-from footfall.operators.graphs import connected_components
+from footfall.operators.components import connected_components
 from footfall.operators.joins import lookup
 from footfall.schema import CART_EVENT, PAGE_VIEW, PRODUCT_VIEW
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from footfall import queries
-from footfall.functions.times import utc_midnight
+from footfall.functions.times import HOUR, utc_midnight
 from footfall.jobs import incremental, ingest, metrics, summaries
 from footfall.models.cart_propensity import run_cart_propensity
 from footfall.models.dwell_imputation import run_dwell_imputation
@@ -69,7 +69,8 @@ ARGUMENTS = {
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "publish only these dates"},
     "--share": {"type": float, "default": 0.1, "help": "share of sessions to keep"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
-    "--files-per-batch": {"type": int, "default": 1000},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "default: %(default)s"},
+    "--late-hours": {"type": float, "help": "stop waiting for events that are this much behind"},
     "--output": {"help": "write the result below this folder instead of showing its first rows"},
 }
 
@@ -188,11 +189,12 @@ def sample(spark: SparkSession, args: Namespace) -> None:
     summaries.run_session_sample(read_jsonl(spark, args.events), args.output, args.share)
 
 
-@command("stream", "events", "output", "progress", "--every", "--files-per-batch")
+@command("stream", "events", "output", "progress", "--every", "--files-per-batch", "--late-hours")
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a stream of event files."""
     events = stream_events(spark, args.events, files_per_batch=args.files_per_batch)
-    EVENT_STREAMS[args.stream](events, _target(args)).awaitTermination()
+    options = {} if args.late_hours is None else {"lateness": args.late_hours * HOUR}
+    EVENT_STREAMS[args.stream](events, _target(args), **options).awaitTermination()
 
 
 @command("landing", "output", "progress", "--packed", "--every", "--files-per-batch")

@@ -34,11 +34,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_bucket(instant, DAY).cast("int"))
 
 
-def utc_hour_start(instant: Column | str) -> Column:
-    """Return the beginning of the hour that holds an instant."""
-    return F.timestamp_micros(time_bucket(instant, HOUR) * micros(HOUR))
-
-
 def utc_hour_of_day(instant: Column | str) -> Column:
     """Return the hour on the clock, from 0 to 23."""
     return F.pmod(time_bucket(instant, HOUR), F.lit(24)).cast("int")

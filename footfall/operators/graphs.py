@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. They run until they converge, with no limit on the passes.
+"""Spreading values along a graph's edges until they settle, with no limit on the passes.
 
 The state of every pass is written to shared storage, so a lost executor costs one pass at most.
 An edge table has the columns ``source``, ``node`` and ``weight``: values flow from the source to
@@ -9,7 +9,7 @@ import math
 from itertools import count, pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
@@ -23,6 +23,9 @@ SEARCH_STEPS_PER_PASS = 6
 SLOW_SOLVER_RATIO = 0.1
 SLOW_SEARCH_PASSES = 3
 
+# Halving the chains may add this many edges in a pass, or two per node if that is more.
+SHORTCUT_BUDGET = 500_000
+
 # The solver's columns for the residual after 0, 1, 2, ... steps along the edges.
 _STEPS = ("residual", *(f"step_{number + 1}" for number in range(SOLVER_STEPS_PER_PASS)))
 
@@ -41,7 +44,7 @@ def solve_linear(constants: DataFrame, edges: DataFrame, tolerance: float) -> Da
     state = first_step.agg(_own("value"), _inflow("value", "residual"))
     best_error = math.inf
     while True:
-        spread = _spread_residual(state, edges)
+        spread = _spread_residual(state, _with_own_edges(edges, constants))
         mix, error = _best_mix(_inner_products(spread), best_error)
         moves = [(f"{share!r}D", *steps) for share, steps in zip(mix, pairwise(_STEPS))]
         gained = " + ".join(f"{share} * {step}" for share, step, _ in moves)
@@ -56,9 +59,8 @@ def solve_linear(constants: DataFrame, edges: DataFrame, tolerance: float) -> Da
         best_error = min(best_error, error)
 
 
-def _spread_residual(state: DataFrame, edges: DataFrame) -> DataFrame:
+def _spread_residual(state: DataFrame, links: DataFrame) -> DataFrame:
     """Add a column per step. Every step reads the one before it once, so the plan stays linear."""
-    links = _with_own_edges(edges, state)
     kept = [_own("value")]
     for step, after in pairwise(_STEPS):
         kept.append(_own(step))
@@ -106,19 +108,31 @@ def _best_mix(products: np.ndarray, to_beat: float) -> tuple[list[float], float]
 
 
 def _substitute_chains(state: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Substitute the equations that have a single term into all equations that use them."""
-    residuals = state.select(F.col("node").alias("source"), "residual")
-    extended = lookup(edges, _sole_inputs(edges).join(residuals, "source"), ["source"], "left")
-    passed_on = extended.select("node", (F.col("weight") * F.col("residual")).alias("residual"))
-    state = (
+    """Substitute the short equations into all that use them (parallel cyclic reduction).
+
+    A node may then depend on itself; that term is divided out.
+    """
+    thin = _thin_nodes(edges, state.select("node", "residual"))
+    passed_on = _send(thin, edges).selectExpr("node", "weight * residual AS residual")
+    composed = _skip_over(edges, thin).agg(F.expr("sum(weight * coalesce(skipped, 1)) AS weight"))
+    composed = stored(composed, "edges")
+    loops = composed.where("source = node").selectExpr("node", "weight AS loop")
+
+    kept = 1 - F.zeroifnull(F.sum("loop"))
+    state = stored(
         state.unionByName(passed_on, allowMissingColumns=True)
+        .unionByName(loops, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.sum("value").alias("value"), F.sum("residual").alias("residual"))
+        .agg(
+            F.sum("value").alias("value"),
+            (F.sum("residual") / kept).alias("residual"),
+            kept.alias("kept"),
+        ),
+        "solver",
     )
-    edges = extended.groupBy(F.coalesce("origin", "source").alias("source"), "node").agg(
-        F.sum(F.col("weight") * F.coalesce("origin_weight", F.lit(1.0))).alias("weight")
-    )
-    return stored(state, "solver"), stored(edges, "edges")
+    others = lookup(composed.where("source <> node"), state, ["node"])
+    edges = others.selectExpr("source", "node", "weight / kept AS weight")
+    return state.drop("kept"), stored(edges, "edges")
 
 
 def shortest_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -144,26 +158,32 @@ def shortest_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _bypass_chains(edges: DataFrame, passable: DataFrame) -> DataFrame:
-    """Where a ``passable`` node has one way in, let the edges that leave it begin a step sooner."""
-    skipped = _sole_inputs(edges).join(passable.select(F.col("node").alias("source")), "source")
-    shortened = (
-        lookup(edges, skipped, ["source"], "left")
-        .groupBy(F.coalesce("origin", "source").alias("source"), "node")
-        .agg(F.min(F.col("weight") + F.zeroifnull("origin_weight")).alias("weight"))
+    """Let the edges that leave a thin, ``passable`` node begin one step sooner."""
+    composed = _skip_over(edges, _thin_nodes(edges, passable))
+    shortest = composed.agg(F.expr("min(weight + coalesce(skipped, 0)) AS weight"))
+    return stored(shortest.where("source <> node"), "edges")
+
+
+def _thin_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Keep the ``nodes`` that have a way in and can be skipped within their share of the budget."""
+    allowance = max(2, SHORTCUT_BUDGET // max(nodes.count(), 1))
+    ways_in, ways_out = (F.count_if(F.col("end") == end) for end in ("node", "source"))
+    affordable = (
+        edges.unpivot([], ["source", "node"], "end", "id")
+        .groupBy(F.col("id").alias("node"))
+        .agg((ways_out * (ways_in - 1)).alias("added_edges"))
+        .where(F.col("added_edges").between(0, allowance))
     )
-    return stored(shortened.where(F.col("source") != F.col("node")), "edges")
+    return stored(nodes.join(affordable, "node", "left_semi"), "nodes")
 
 
-def _sole_inputs(edges: DataFrame) -> DataFrame:
-    """Return the nodes that one edge leads to, as ``source``, with that edge's origin."""
-    inputs = edges.groupBy("node").agg(
-        F.count("*").alias("inputs"),
-        F.min("source").alias("origin"),
-        F.min("weight").alias("origin_weight"),
-    )
-    return inputs.where(F.col("inputs") == 1).select(
-        F.col("node").alias("source"), "origin", "origin_weight"
+def _skip_over(edges: DataFrame, nodes: DataFrame) -> GroupedData:
+    """Extend the edges that leave ``nodes`` back by the ``skipped`` weight of each way in."""
+    ways_in = lookup(edges, nodes, ["node"], "left_semi").selectExpr(
+        "node AS source", "source AS origin", "weight AS skipped"
     )
+    extended = lookup(edges, ways_in, ["source"], "left")
+    return extended.groupBy(F.coalesce("origin", "source").alias("source"), "node")
 
 
 def _with_own_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -177,52 +197,3 @@ def _with_own_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def _send(state: DataFrame, links: DataFrame) -> DataFrame:
     """Attach to every link the state of its source."""
     return lookup(links, state.withColumnRenamed("node", "source"), ["source"])
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Return ``node, component`` for the two-way ``links`` between columns ``a`` and ``b``.
-
-    A component is named after its smallest node, which itself gets no row. Large-star and
-    small-star steps alternate until every component is a star (Kiveris et al., 2014), which
-    takes few passes even for long chains and never gathers a node's neighbours in one task.
-    """
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    edges = edges.where(F.col("node") != F.col("parent")).distinct()
-    while True:
-        edges = stored(edges, "components")
-        if _are_stars(edges):
-            return edges.withColumnRenamed("parent", "component")
-        edges = _small_star(_large_star(edges))
-
-
-def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every edge at its parent's smallest parent."""
-    grandparents = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    return (
-        lookup(edges, grandparents, ["parent"], "left")
-        .select("node", F.coalesce("smallest", "parent").alias("parent"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang every node, and its other parents, under its smallest parent."""
-    moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return (
-        lookup(edges, _smallest_parents(edges), ["node"])
-        .select(moved.alias("node"), F.col("smallest").alias("parent"))
-        .distinct()
-    )
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Tell whether every node that has a parent has no other edge."""
-    ends = edges.unpivot([], ["node", "parent"], "role", "id")
-    degrees = ends.groupBy("id").agg(
-        F.count("*").alias("edges"), F.bool_or(F.col("role") == "node").alias("has_parent")
-    )
-    return degrees.where(F.col("has_parent") & (F.col("edges") > 1)).isEmpty()

@@ -1,27 +1,26 @@
 """Tables that stay current as raw events stream in.
 
-No event is too late for these jobs, so their results equal those of a batch over everything,
-whatever the arrival order. The price is state that grows with the history, which is why it is
-kept on disk. :mod:`footfall.streaming.timeouts` makes the opposite choice.
+By default no event is too late for these jobs, so their results equal those of a batch over
+everything, whatever the arrival order. The price is state that grows with the history. With a
+``lateness``, events that much older than the newest one may be ignored, and their state is freed.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.analytics.products import count_product_gap
 from footfall.functions.text import lower_label
-from footfall.functions.times import shift, time_bucket, utc_hour_start
+from footfall.functions.times import time_bucket
 from footfall.operators.cleaning import cast_numerics, drop_incomplete, of_type, timed
 from footfall.operators.ordered import top_rows
 from footfall.schema import CART_EVENT, DWELL, PAGE_VIEW, PRODUCT_VIEW
 from footfall.session import persisted
 from footfall.sinks.batches import BatchStore, KeyedTable
 from footfall.streaming.runner import StreamTarget, append_rows, for_each_new_batch, upsert_rows
+from footfall.streaming.state import first_arrivals, limit_lateness, thin_out_copies
 
 HOURLY_TRAFFIC = KeyedTable(
     "hourly_traffic",
@@ -44,42 +43,34 @@ TRENDING_PRODUCTS = KeyedTable(
 )
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Keep each distinct row of a stream the first time it comes.
-
-    Unlike in a batch, Spark shuffles a stream's rows without dropping any copies first. Each task
-    therefore thins out its own, so that a flood of copies of one event does not meet in one task.
-    """
-
-    def distinct_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            groups = pa.table(chunk).group_by(chunk.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_per_chunk, rows.schema).distinct()
-
-
-def start_dedup(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Append each distinct event once, however often and however late it is resent."""
-    return append_rows(first_arrivals(raw), target)
+def start_dedup(
+    raw: DataFrame, target: StreamTarget, lateness: timedelta | None = None
+) -> StreamingQuery:
+    """Append each distinct event once, however often it is resent."""
+    return append_rows(first_arrivals(raw, lateness), target)
 
 
-def start_hourly_traffic(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
+def start_hourly_traffic(
+    raw: DataFrame, target: StreamTarget, lateness: timedelta | None = None
+) -> StreamingQuery:
     """Keep :data:`HOURLY_TRAFFIC`: events, with repeats, and mean dwell per UTC hour and type."""
     traffic = (
-        cast_numerics(timed(raw), [DWELL])
-        .groupBy(utc_hour_start("timestamp").alias("hour_start"), "event_type")
+        limit_lateness(cast_numerics(timed(raw), [DWELL]), "timestamp", lateness)
+        .groupBy(F.window("timestamp", "1 hour"), "event_type")
         .agg(F.count("*").alias("events"), F.avg(DWELL).alias("avg_time"))
+        .select(F.col("window.start").alias("hour_start"), "event_type", "events", "avg_time")
     )
     return upsert_rows(traffic, HOURLY_TRAFFIC, target)
 
 
-def start_session_state(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
+def start_session_state(
+    raw: DataFrame, target: StreamTarget, lateness: timedelta | None = None
+) -> StreamingQuery:
     """Keep :data:`SESSION_STATE`: each session's span, entry and exit page and bounce flag."""
     views = drop_incomplete(of_type(raw, PAGE_VIEW), ["session_id", "page_url"])
     view = F.struct("timestamp", "page_url")
     sessions = (
-        timed(first_arrivals(views))
+        timed(first_arrivals(views, lateness))
         .groupBy("session_id")
         .agg(
             F.min(view)["timestamp"].alias("start_time"),
@@ -93,15 +84,20 @@ def start_session_state(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
     return upsert_rows(sessions, SESSION_STATE, target)
 
 
-def start_product_gap(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
+def start_product_gap(
+    raw: DataFrame, target: StreamTarget, lateness: timedelta | None = None
+) -> StreamingQuery:
     """Keep :data:`PRODUCT_GAP`: each product's distinct views against its cart events."""
     mentions = drop_incomplete(of_type(raw, PRODUCT_VIEW, CART_EVENT), ["product_id"])
-    gaps = count_product_gap(first_arrivals(mentions), ["product_id"])
+    gaps = count_product_gap(first_arrivals(mentions, lateness), ["product_id"])
     return upsert_rows(gaps, PRODUCT_GAP, target)
 
 
 def start_view_to_cart(
-    raw: DataFrame, target: StreamTarget, within: timedelta = timedelta(minutes=30)
+    raw: DataFrame,
+    target: StreamTarget,
+    lateness: timedelta | None = None,
+    within: timedelta = timedelta(minutes=30),
 ) -> StreamingQuery:
     """Append every pair of a view and a cart add of one product, in one session, ``within`` it.
 
@@ -111,15 +107,17 @@ def start_view_to_cart(
     ids = ["session_id", "product_id"]
 
     def moments(events: DataFrame, name: str) -> DataFrame:
-        return first_arrivals(timed(events, *ids).select(*ids, F.col("timestamp").alias(name)))
+        rows = thin_out_copies(timed(events, *ids).select(*ids, F.col("timestamp").alias(name)))
+        return limit_lateness(rows, name, lateness).distinct()
 
     views = moments(of_type(raw, PRODUCT_VIEW), "viewed_at")
     adds = moments(of_type(raw, CART_EVENT).where(lower_label("action") == "add"), "added_at")
     own_bucket = time_bucket("added_at", within)
+    reach = F.make_interval(secs=F.lit(within.total_seconds()))
     matches = (
         adds.withColumn("bucket", F.explode(F.array(own_bucket - 1, own_bucket)))
         .join(views.withColumn("bucket", time_bucket("viewed_at", within)), [*ids, "bucket"])
-        .where(F.col("added_at").between(F.col("viewed_at"), shift("viewed_at", within)))
+        .where(F.col("added_at").between(F.col("viewed_at"), F.col("viewed_at") + reach))
     )
     return append_rows(matches.select(*ids, "viewed_at", "added_at"), target)
 
@@ -127,6 +125,7 @@ def start_view_to_cart(
 def start_trending_products(
     raw: DataFrame,
     target: StreamTarget,
+    lateness: timedelta | None = None,
     k: int = 5,
     length: str = "24 hours",
     slide: str = "6 hours",
@@ -137,7 +136,7 @@ def start_trending_products(
     batch changed; no other count has to be read.
     """
     counts = (
-        timed(of_type(raw, PRODUCT_VIEW), "product_id")
+        limit_lateness(timed(of_type(raw, PRODUCT_VIEW), "product_id"), "timestamp", lateness)
         .groupBy(F.window("timestamp", length, slide), "product_id")
         .agg(F.count("*").alias("views"))
         .select(F.col("window.start").alias("window_start"), "product_id", "views")

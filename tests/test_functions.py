@@ -21,7 +21,7 @@ from footfall.functions.text import (
     strip_line,
     upper_label,
 )
-from footfall.functions.times import DAY, shift, utc_date, utc_hour_start, week_start
+from footfall.functions.times import DAY, shift, utc_date, utc_hour_of_day, week_start
 from tests.comparison import rows_of
 
 in_bulk = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -70,18 +70,13 @@ def test_integers_are_cut_toward_zero_within_32_bits(spark):
 
 
 def test_calendar_arithmetic_ignores_the_session_zone(spark):
-    def calendar(text):
-        time = parse_time(text)
-        day = utc_date(time)
-        parts = {"day": day, "week": week_start(day), "hour": utc_hour_start(time)}
-        parts["next"] = shift(time, DAY)
-        return [part.alias(name) for name, part in parts.items()]
-
     frame = spark.createDataFrame([("2024-03-10T00:45:00",), ("1969-12-31T23:59:59.5",)], ["text"])
-    spring, eve = rows_of(frame.select(*calendar(F.col("text"))))
-    assert spring[:3] == (date(2024, 3, 10), date(2024, 3, 4), datetime(2024, 3, 10))
-    assert spring[3] == datetime(2024, 3, 11, 0, 45)
-    assert eve[:3] == (date(1969, 12, 31), date(1969, 12, 29), datetime(1969, 12, 31, 23))
+    time = parse_time(F.col("text"))
+    day = utc_date(time)
+    assert rows_of(frame.select(day, week_start(day), utc_hour_of_day(time), shift(time, DAY))) == [
+        (date(2024, 3, 10), date(2024, 3, 4), 0, datetime(2024, 3, 11, 0, 45)),
+        (date(1969, 12, 31), date(1969, 12, 29), 23, datetime(1970, 1, 1, 23, 59, 59, 500000)),
+    ]
 
 
 def test_labels_lose_only_spaces_and_follow_unicode_case(spark):

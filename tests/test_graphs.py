@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from footfall.operators.graphs import connected_components
+from footfall.operators import graphs
+from footfall.operators.components import connected_components
 from footfall.queries import navigation
 from tests.builders import visit, write_tables
 from tests.comparison import assert_same_rows, check_all, rows_of, run_sql
@@ -28,9 +29,12 @@ def dense_graph(data_dir):
 
 @pytest.fixture(scope="module")
 def slow_dir(tmp_path_factory):
-    """Shapes on which plain iteration crawls: a long chain and a loop that is almost never left."""
+    """Shapes that settle slowly: one-way and two-way chains, and a nearly closed loop."""
     events = visit("chain", ["home", *(f"chain/{n}" for n in range(150)), "checkout"])
     events += visit("loop", [*["loop/a", "loop/b"] * 2000, "loop/a", "checkout"])
+    listing = [f"listing/{n}" for n in range(200)]
+    events += visit("pager", ["home", *listing, *reversed(listing), "checkout"])
+    events += visit("quitter", listing[-1:])
     events += visit("leaver", ["loop/b"])
     events += visit("reloader", ["island/a"] * 50 + ["island/b", "island/c", "island/a"])
     return write_tables(tmp_path_factory.mktemp("slow"), event_log=events)
@@ -61,11 +65,31 @@ def test_checkout_reach_solves_its_equations(spark, sample_dir, odd_dir, slow_di
     check_all(check, sample_dir, odd_dir, slow_dir)
 
 
+def test_substituting_chains_keeps_the_solution(spark):
+    pick = np.random.default_rng(2)
+    weights = pick.random((30, 30)) * (pick.random((30, 30)) < 0.06) / 3
+    residuals = pick.random(30)
+    terms = [(int(j), int(i), float(weights[i, j])) for i, j in zip(*weights.nonzero())]
+    nodes = [(node, 0.0, residual) for node, residual in enumerate(residuals.tolist())]
+    expected = np.linalg.solve(np.eye(30) - weights, residuals)
+
+    state, edges = graphs._substitute_chains(
+        spark.createDataFrame(nodes, ["node", "value", "residual"]),
+        spark.createDataFrame(terms, ["source", "node", "weight"]),
+    )
+    system = np.eye(30)
+    for source, node, weight in rows_of(edges):
+        system[node, source] -= weight
+    constants = [residual for _, _, residual in sorted(rows_of(state))]
+    assert np.linalg.solve(system, constants) == pytest.approx(expected)
+
+
 def test_depth_has_no_limit(spark, slow_dir):
     depths = dict(rows_of(navigation.page_depth_from_home(spark, slow_dir)))
     chain = {f"chain/{n}": n + 1 for n in range(150)}
     unreachable = dict.fromkeys(["loop/a", "loop/b", "island/a", "island/b", "island/c"])
-    assert depths == {"home": 0, **chain, "checkout": 151, **unreachable}
+    listing = {f"listing/{n}": n + 1 for n in range(200)}
+    assert depths == {"home": 0, **chain, **listing, "checkout": 2, **unreachable}
 
 
 @pytest.mark.parametrize("query", [navigation.page_rank, navigation.checkout_reach_probability])

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 from statistics import fmean
 from unittest.mock import patch
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from footfall import storage
 from footfall.queries import cleaning, commerce
 from footfall.queries.sql_parts import DISTINCT_VIEWS, EVENTS
+from footfall.schema import EVENT_TYPES
 from footfall.sinks.batches import BatchStore
 from footfall.sources.events import stream_events
 from footfall.sources.landing import LandingArea
@@ -37,13 +39,18 @@ def store(spark, target):
 
 @pytest.fixture
 def feed(spark, tmp_path, target):
-    """Land one load of events after the other, starting the job anew for each."""
+    """Land one load of events after the other, starting the job anew for each.
+
+    Gives the number of rows in the job's state at the end.
+    """
 
     def run(start, *loads):
         for load in loads:
             name = f"{len(list(tmp_path.glob('inbox/*')))}.json"
             inbox = write_files(tmp_path / "inbox", {name: jsonl(*load)})
-            start(stream_events(spark, inbox), target).awaitTermination()
+            query = start(stream_events(spark, inbox), target)
+            query.awaitTermination()
+        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
     return run
 
@@ -142,6 +149,25 @@ def test_trending_products(feed, store, odd_loads, odd_dir):
     assert_same_rows(live_tables.TRENDING_PRODUCTS.read(store), expected)
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        live_tables.start_dedup,
+        live_tables.start_hourly_traffic,
+        live_tables.start_session_state,
+        live_tables.start_product_gap,
+        live_tables.start_view_to_cart,
+        live_tables.start_trending_products,
+    ],
+)
+def test_state_stops_growing_when_lateness_is_limited(feed, start):
+    def week(number):
+        return [event(kind, number * 168 * HOUR + n) for kind in EVENT_TYPES for n in range(3)]
+
+    limited = partial(start, lateness=timedelta(hours=1))
+    assert feed(limited, week(0)) == feed(limited, week(1) + week(-1)) > 0
+
+
 def test_sessions_close_behind_the_watermark_and_late_events_are_set_aside(feed, store):
     def click(session_id, seconds, **fields):
         return event("click", seconds, session_id=session_id, **fields)
