@@ -1,5 +1,7 @@
 """Reading times and numbers from raw text. Unreadable text gives null, never an error."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,9 @@ FIELD_PARSERS = {
     **dict.fromkeys(DOUBLE_FIELDS, parse_number),
     **dict.fromkeys(INTEGER_FIELDS, parse_integer),
 }
+
+
+@cache
+def parsed(field: str) -> Column:
+    """Read one of the raw event fields that hold a time or a number."""
+    return FIELD_PARSERS[field](F.col(field))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.analytics.audience import daily_traffic
 from footfall.analytics.entities import users_table
 from footfall.functions.binding import once
-from footfall.functions.parsing import parse_time
+from footfall.functions.parsing import parsed
 from footfall.functions.times import utc_date
 from footfall.operators.cleaning import dedup_events, parse_timestamps
 from footfall.operators.ingest import accepted_events
@@ -134,7 +134,7 @@ def _stored_events(store: BatchStore) -> DataFrame:
 def _distinct_dated(raw: DataFrame) -> DataFrame:
     """Drop repeats and add ``event_date``, leaving the 21 fields as the text they came in."""
     events = dedup_events(raw.select(*EVENT_FIELDS))
-    return events.withColumn("event_date", once(utc_date(parse_time(F.col("timestamp")))))
+    return events.withColumn("event_date", once(utc_date(parsed("timestamp"))))
 
 
 def _not_yet_stored(store: BatchStore, events: DataFrame, dates: list[date]) -> DataFrame:

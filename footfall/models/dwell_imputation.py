@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.parsing import parse_number
+from footfall.functions.parsing import parsed
 from footfall.models.features import CONTEXT_FIELDS, fit_on_context, with_context
 from footfall.operators.cleaning import dedup_events, of_type, timed
 from footfall.schema import DWELL, PAGE_VIEW
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def observed_views(raw: DataFrame) -> DataFrame:
     """Return the distinct timed page views; ``observed`` is their dwell if that is plausible."""
-    dwell = parse_number(F.col(DWELL))
+    dwell = parsed(DWELL)
     return timed(dedup_events(of_type(raw, PAGE_VIEW))).select(
         "session_id",
         "timestamp",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.binding import once
-from footfall.functions.parsing import FIELD_PARSERS, parse_time
+from footfall.functions.parsing import parsed
 from footfall.functions.text import lower_label, upper_label
 from footfall.functions.times import utc_date
 from footfall.schema import DOUBLE_FIELDS, EVENT_TYPES, INTEGER_FIELDS
@@ -20,6 +20,10 @@ def dedup_events(events: DataFrame) -> DataFrame:
     Events have no id, so a redelivery can only be told by its content. Drop columns after this
     step and not before it, or different events will merge.
     """
+    # Raw events are compared as one struct, which is about a fifth faster. Typed ones are not:
+    # the optimizer would copy all their casts into every later use of a single field.
+    if all(data_type == "string" for _, data_type in events.dtypes):
+        return events.select(F.struct("*").alias("event")).distinct().select("event.*")
     return events.distinct()
 
 
@@ -41,14 +45,14 @@ def drop_incomplete(events: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def parse_timestamps(events: DataFrame) -> DataFrame:
     """Replace the text in ``timestamp`` by the instant it names, or by null."""
-    return events.withColumn("timestamp", parse_time(F.col("timestamp")))
+    return events.withColumn("timestamp", parsed("timestamp"))
 
 
 def timed(events: DataFrame, *required: str) -> DataFrame:
     """Parse ``timestamp`` and keep the rows that have it and all ``required`` columns."""
     complete = drop_incomplete(events, [*required, "timestamp"])
-    parsed = complete.withColumn("timestamp", once(parse_time(F.col("timestamp"))))
-    return drop_incomplete(parsed, ["timestamp"])
+    typed = complete.withColumn("timestamp", once(parsed("timestamp")))
+    return drop_incomplete(typed, ["timestamp"])
 
 
 def add_event_date(events: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def cast_numerics(
     events: DataFrame, fields: Sequence[str] = DOUBLE_FIELDS + INTEGER_FIELDS
 ) -> DataFrame:
     """Replace the text in numeric fields by doubles or integers, or by null."""
-    return events.withColumns({field: FIELD_PARSERS[field](F.col(field)) for field in fields})
+    return events.withColumns({field: parsed(field) for field in fields})
 
 
 def cast_events(events: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ def line_error(line: Column, rules: Sequence[Rule] = RULES) -> Column:
 
 def validate_events(lines: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``valid`` and ``error`` to a table that holds one JSON text per row in ``line``."""
-    return _with_valid(lines.withColumn("error", once(line_error(F.col("line"), rules))))
+    return _with_valid(lines.withColumn("error", once(_row_error(tuple(rules)))))
 
 
 def validate_files(files: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -190,12 +190,15 @@ def validate_files(files: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
     return _with_valid(judged.drop("failure"))
 
 
+# These two expressions take a noticeable time to build, and streams need them for every batch.
 @cache
-def _first_failure(rules: tuple[Rule, ...]) -> Column:
-    """Walk through the lines up to the first with an error; later ones are not parsed.
+def _row_error(rules: tuple[Rule, ...]) -> Column:
+    return line_error(F.col("line"), rules)
 
-    The expression takes a noticeable time to build, and a stream needs it for every batch.
-    """
+
+@cache
+def _first_failure(rules: tuple[Rule, ...]) -> Column:
+    """Walk through the lines up to the first with an error; later ones are not parsed."""
 
     def position(line_no: Column, error: Column) -> Column:
         return F.struct(line_no.alias("line_no"), error.alias("error"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.parsing import parse_time
+from footfall.functions.parsing import parsed
 from footfall.schema import EVENT_TYPES
 from footfall.sinks.tables import WrittenTable, write_table, write_tables
 from footfall.sources.lake import MONTH_NAMES
@@ -17,10 +17,9 @@ def sink_raw_lake(raw: DataFrame, root: str) -> dict[str, WrittenTable]:
     An event is filed under the date that is written in its timestamp, with no shift to UTC.
     Events with an unreadable time or an unknown type go to ``unroutable`` instead.
     """
-    time = F.col("timestamp")
     is_known = F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
-    is_routable = is_known & parse_time(time).isNotNull()
-    written_date = F.trim(time).substr(1, len("YYYY-MM-DD")).try_cast("date")
+    is_routable = is_known & parsed("timestamp").isNotNull()
+    written_date = F.trim("timestamp").substr(1, len("YYYY-MM-DD")).try_cast("date")
     folders = {
         "year": F.year(written_date),
         "month": F.element_at(F.lit(list(MONTH_NAMES)), F.month(written_date)),

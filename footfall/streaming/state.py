@@ -5,9 +5,8 @@ from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.functions.parsing import parse_time
+from footfall.functions.parsing import parsed
 
 
 def limit_lateness(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
@@ -37,5 +36,5 @@ def first_arrivals(raw: DataFrame, lateness: timedelta | None) -> DataFrame:
     events = thin_out_copies(raw)
     if lateness is None:
         return events.distinct()
-    with_time = events.withColumn("_time", parse_time(F.col("timestamp")))
+    with_time = events.withColumn("_time", parsed("timestamp"))
     return limit_lateness(with_time, "_time", lateness).distinct().drop("_time")

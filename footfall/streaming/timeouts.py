@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.binding import once
-from footfall.functions.parsing import parse_time
+from footfall.functions.parsing import parsed
 from footfall.functions.times import HOUR, shift
 from footfall.operators.cleaning import parse_timestamps
 from footfall.operators.visits import VISIT_TIMEOUT, activity_spans, merge_spans
@@ -98,8 +98,7 @@ def _with_reason_to_set_aside(raw: DataFrame, watermark: Column, lateness: timed
         .when(time < watermark, "late")
         .when(time > latest_credible, "future")
     )
-    parsed = raw.withColumn("event_time", once(parse_time(F.col("timestamp"))))
-    return parsed.withColumn("reason", reason)
+    return raw.withColumn("event_time", once(parsed("timestamp"))).withColumn("reason", reason)
 
 
 def _extend(sessions: DataFrame, events: DataFrame, timeout: timedelta) -> DataFrame:
