@@ -19,7 +19,7 @@ from footfall.operators.ingest import accepted_events
 from footfall.operators.joins import lookup
 from footfall.operators.validation import validate_files
 from footfall.schema import EVENT_FIELDS, PAGE_VIEW, RAW_EVENT_SCHEMA
-from footfall.session import persisted
+from footfall.session import persisted, stored_temporarily
 from footfall.sinks.batches import BatchStore, KeyedTable
 from footfall.sinks.metrics import event_dates, on_dates
 from footfall.sinks.tables import WrittenTable, write_table
@@ -76,7 +76,7 @@ def merge_sessions(store: BatchStore, files: DataFrame) -> int:
     """
     loaded = store.read("files", "object_key string")
     unloaded = skip_quarantined(files).join(loaded, "object_key", "left_anti")
-    with persisted(validate_files(within_own_arrival_span(unloaded))) as judged:
+    with stored_temporarily(validate_files(within_own_arrival_span(unloaded))) as judged:
         count = judged.count()
         if count:
             _commit_sessions(store, judged)
@@ -85,7 +85,7 @@ def merge_sessions(store: BatchStore, files: DataFrame) -> int:
 
 
 def _commit_sessions(store: BatchStore, judged: DataFrame) -> None:
-    with persisted(_distinct_dated(accepted_events(judged))) as events:
+    with stored_temporarily(_distinct_dated(accepted_events(judged))) as events:
         with persisted(_not_yet_stored(store, events, event_dates(events))) as fresh:
             sessions = _extend(SESSIONS.read(store), fresh)
             files = judged.select("object_key", "valid")
@@ -120,7 +120,7 @@ def refresh_daily_traffic(store: BatchStore, raw: DataFrame) -> WrittenTable:
     Distinct counts cannot be added up, so the store keeps the distinct events by date. A date is
     recounted whenever a load names it, which also completes a load that stopped half-way.
     """
-    with persisted(_distinct_dated(raw).dropna(subset="event_date")) as load:
+    with stored_temporarily(_distinct_dated(raw).dropna(subset="event_date")) as load:
         dates = event_dates(load)
         store.commit(store.next_batch(), {"events": _not_yet_stored(store, load, dates)})
     traffic = daily_traffic(on_dates(_stored_events(store), dates))

@@ -14,7 +14,7 @@ from footfall.operators import ingest
 from footfall.operators.cleaning import cast_events
 from footfall.operators.validation import validate_files
 from footfall.schema import EVENT_FIELDS
-from footfall.session import persisted
+from footfall.session import stored_temporarily
 from footfall.sinks.tables import WrittenTable, write_table, write_tables
 from footfall.sources.landing import LandingArea, skip_quarantined, within_own_arrival_span
 from footfall.sources.notices import parse_arrivals
@@ -26,8 +26,7 @@ def run_ingest(
     spark: SparkSession, landing: LandingArea, output_path: str
 ) -> dict[str, WrittenTable]:
     """Validate every file; write ``events``, ``quarantine``, ``verdicts`` and ``counters``."""
-    with persisted(validate_files(skip_quarantined(landing.read(spark)))) as judged:
-        log.info("Validated %d files", judged.count())
+    with stored_temporarily(validate_files(skip_quarantined(landing.read(spark)))) as judged:
         return write_tables(ingest.ingest_tables(judged), output_path)
 
 
@@ -35,8 +34,7 @@ def run_quarantine_sweep(
     spark: SparkSession, landing: LandingArea, output_path: str
 ) -> dict[str, WrittenTable]:
     """Validate every file and copy it, unparsed, to either ``accepted`` or ``quarantine``."""
-    with persisted(validate_files(skip_quarantined(landing.read(spark)))) as judged:
-        log.info("Validated %d files", judged.count())
+    with stored_temporarily(validate_files(skip_quarantined(landing.read(spark)))) as judged:
         tables = {
             "accepted": ingest.accepted_files(judged),
             "quarantine": ingest.quarantine_files(judged),
@@ -55,8 +53,7 @@ def run_arrival_validation(
     """
     files, arrivals = landing.read(notices.sparkSession), parse_arrivals(notices)
     announced = within_own_arrival_span(ingest.announced_files(files, arrivals))
-    with persisted(validate_files(announced)) as judged:
-        log.info("Validated %d announced files", judged.count())
+    with stored_temporarily(validate_files(announced)) as judged:
         manifest = ingest.ingest_manifest(arrivals, judged)
         tables = ingest.ingest_tables(judged) | {
             "manifest": manifest.select("delivery_id", "record_no", "object_key", "valid"),
@@ -86,8 +83,7 @@ def run_salvage(
     ``recovered`` holds them as JSON-lines files that would pass validation, and ``provenance``
     says where each came from. ``bad_lines`` keeps the others, each with its error.
     """
-    with persisted(ingest.rejected_lines(validate_files(landing.read(spark)))) as lines:
-        log.info("Checked %d lines of rejected files", lines.count())
+    with stored_temporarily(ingest.rejected_lines(validate_files(landing.read(spark)))) as lines:
         good = lines.where("valid").drop("valid", "error")
         bad = lines.where(~F.col("valid")).drop("valid")
         written = write_tables({"provenance": good, "bad_lines": bad}, output_path)

@@ -11,7 +11,7 @@ from footfall.operators.ingest import accepted_events, ingest_tables
 from footfall.operators.scaling import guarded_moments
 from footfall.operators.validation import validate_files
 from footfall.schema import DWELL, PAGE_VIEW, RAW_EVENT_SCHEMA
-from footfall.session import persisted
+from footfall.session import stored_temporarily
 from footfall.sinks.batches import BatchStore
 from footfall.sources.landing import skip_quarantined
 from footfall.streaming.runner import StreamTarget, for_each_new_batch
@@ -34,7 +34,7 @@ def start_ingest(files: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Accept or quarantine each new file, committing the four ingest tables batch by batch."""
 
     def commit(store: BatchStore, batch: int, new_files: DataFrame) -> None:
-        with persisted(validate_files(new_files)) as judged:
+        with stored_temporarily(validate_files(new_files)) as judged:
             store.commit(batch, ingest_tables(judged))
 
     return for_each_new_batch(skip_quarantined(files), commit, target)
