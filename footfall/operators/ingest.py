@@ -90,7 +90,7 @@ def failed_records(notices: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
-    """Judge every line of the files that are rejected now or were quarantined earlier."""
+    """Validate every line of the files that are rejected now or were quarantined earlier."""
     lines = scan_file_lines(judged.where(is_quarantined() | ~F.col("valid")))
     original_key = F.regexp_replace("object_key", f"^{QUARANTINE_PREFIX}", "")
     return validate_events(

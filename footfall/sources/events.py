@@ -1,6 +1,7 @@
 """Reading folders of JSON events that need no validation, or have had it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.schema import RAW_EVENT_SCHEMA
 
@@ -29,11 +30,14 @@ def stream_events(
     spark: SparkSession, path: str, file_format: str = "json", files_per_batch: int = 1000
 ) -> DataFrame:
     """Read the event files below ``path`` as a stream. Files must not change once they land."""
-    return (
-        spark.readStream.format(file_format)
-        .schema(RAW_EVENT_SCHEMA)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .load(path)
+    return file_stream_reader(spark, files_per_batch).load(path, file_format, RAW_EVENT_SCHEMA)
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """Return a reader that takes every new file below a folder, in batches of limited size."""
+    # By default Spark would silently skip a file that is moved in with a time over a week old.
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
     )
 
 

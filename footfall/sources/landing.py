@@ -1,10 +1,12 @@
 """Landed files, before validation: one row per file, and the lines and events inside them."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall import storage
 from footfall.functions.binding import let, once
@@ -17,6 +19,9 @@ from footfall.functions.strict_json import (
 )
 from footfall.functions.text import is_utf8, split_lines, strip_line
 from footfall.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, QUARANTINE_PREFIX
+from footfall.sources.events import file_stream_reader
+
+log = logging.getLogger(__name__)
 
 # A file above this size is cut into parts of so many lines, which are parsed by different tasks.
 LARGE_FILE_BYTES = 8 * 1024 * 1024
@@ -39,7 +44,7 @@ class LandingArea:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read all files."""
-        files = self._load(spark, spark.read)
+        files = self._load(spark, spark.read.option("recursiveFileLookup", True))
         # Parsing costs far more than reading, so a scan that leaves cores idle is spread first.
         cores = spark.sparkContext.defaultParallelism
         if files.rdd.getNumPartitions() * 2 <= cores:
@@ -48,13 +53,14 @@ class LandingArea:
 
     def stream(self, spark: SparkSession, files_per_batch: int = 1000) -> DataFrame:
         """Read the files as they land. A file that changes afterwards is not read again."""
-        return self._load(spark, spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+        return self._load(spark, file_stream_reader(spark, files_per_batch))
 
-    def _load(self, spark: SparkSession, reader) -> DataFrame:
-        reader = reader.option("recursiveFileLookup", True)
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.packed:
             return reader.schema(LANDED_FILE_SCHEMA).parquet(self.path)
         root = storage.qualified(spark, self.path)
+        if storage.hides_accented_names(spark, root):
+            log.warning("Files with non-ASCII names in %s are missed; set LC_ALL=C.UTF-8", root)
         files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(root)
         return files.select(
             F.substr("path", F.lit(len(f"{root}/") + 1)).alias("object_key"),

@@ -18,6 +18,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def hides_accented_names(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` is local while the JVM's locale keeps it from listing such names."""
+    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding", "UTF-8")
+    return encoding != "UTF-8" and qualified(spark, path).startswith("file:")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -41,7 +41,7 @@ def sample_dir(sample_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(sample_root) -> str:
-    """Tables that are large enough to judge the accuracy of estimates and models."""
+    """Tables that are large enough to measure the accuracy of estimates and models."""
     return str(sample_root / "sf0.1")
 
 

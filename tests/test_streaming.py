@@ -1,5 +1,6 @@
 """The streaming jobs, stopped and restarted between loads of shuffled, late and repeated events."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -78,6 +79,14 @@ def test_dedup(spark, feed, target, odd_loads, odd_dir):
     assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_read(spark, feed, tmp_path, target):
+    feed(live_tables.start_dedup, [event("click")])
+    write_files(tmp_path / "inbox", {"restored.json": jsonl(event("search"))})
+    os.utime(tmp_path / "inbox/restored.json", (1e9, 1e9))
+    feed(live_tables.start_dedup, [event("click")])
+    assert spark.read.parquet(target.output_path).count() == 2
+
+
 def test_product_gap_survives_a_replayed_batch(feed, store, odd_loads, odd_dir):
     with stop_after_commit(), pytest.raises(StreamingQueryException):
         feed(live_tables.start_product_gap, odd_loads[0])
