@@ -21,7 +21,7 @@ from footfall.operators.validation import validate_files
 from footfall.schema import EVENT_FIELDS, PAGE_VIEW, RAW_EVENT_SCHEMA
 from footfall.session import persisted, stored_temporarily
 from footfall.sinks.batches import BatchStore, KeyedTable
-from footfall.sinks.metrics import event_dates, on_dates
+from footfall.sinks.metrics import event_dates, is_on
 from footfall.sinks.tables import WrittenTable, write_table
 from footfall.sources.landing import skip_quarantined, within_own_arrival_span
 
@@ -123,7 +123,7 @@ def refresh_daily_traffic(store: BatchStore, raw: DataFrame) -> WrittenTable:
     with stored_temporarily(_distinct_dated(raw).dropna(subset="event_date")) as load:
         dates = event_dates(load)
         store.commit(store.next_batch(), {"events": _not_yet_stored(store, load, dates)})
-    traffic = daily_traffic(on_dates(_stored_events(store), dates))
+    traffic = daily_traffic(_stored_events(store).where(is_on(dates)))
     return write_table(traffic, f"{store.path}/traffic", ["event_date"], keep_other_partitions=True)
 
 
@@ -139,8 +139,7 @@ def _distinct_dated(raw: DataFrame) -> DataFrame:
 
 def _not_yet_stored(store: BatchStore, events: DataFrame, dates: list[date]) -> DataFrame:
     """Drop the stored events. A copy has its original's date, so only ``dates`` are read."""
-    day = F.col("event_date")
-    candidates = _stored_events(store).where(day.isin(dates) | day.isNull())
+    candidates = _stored_events(store).where(is_on(dates) | F.col("event_date").isNull())
     content = F.array(*EVENT_FIELDS).alias("_content")
     keyed = events.select("*", content)
     return lookup(keyed, candidates.select(content), ["_content"], "left_anti").drop("_content")

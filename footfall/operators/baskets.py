@@ -52,18 +52,23 @@ def _count_candidates(contents: DataFrame, block_size: int) -> DataFrame:
         .agg(F.collect_list("item").alias("items"))
     )
 
+    tile = ["basket", "block_a", "block_b"]
+    # A tile is small in bytes but not in work, so the number of tasks must not follow the bytes.
+    tasks = contents.sparkSession.sparkContext.defaultParallelism
+
     def placed(own: str, other: str) -> DataFrame:
-        return blocks.where(F.col("blocks") > 1).select(
+        copies = blocks.where(F.col("blocks") > 1).select(
             "basket",
             F.col("block").alias(f"block_{own}"),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"block_{other}"),
             F.col("items").alias(f"items_{own}"),
         )
+        return copies.repartition(tasks, *tile)
 
     def beyond_item_a(item: Column) -> Column:
         return item > F.col("item_a")
 
-    split = placed("a", "b").join(placed("b", "a"), ["basket", "block_a", "block_b"])
+    split = placed("a", "b").join(placed("b", "a").hint("merge"), tile)
     whole = blocks.where(F.col("blocks") == 1).select("items", "items")
     return (
         split.select("items_a", "items_b")

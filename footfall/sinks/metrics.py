@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall import storage
@@ -53,7 +53,7 @@ def replace_dates(rows: DataFrame, path: str, dates: Collection[date]) -> Writte
     A date that has no rows any more is emptied; a plain dynamic overwrite would leave it stale.
     """
     spark = rows.sparkSession
-    rows = on_dates(rows, dates)
+    rows = rows.where(is_on(dates))
     folders = storage.matching_paths(spark, f"{path}/event_date=*")
     published = {folder.rpartition("=")[2] for folder in folders}
     republished = {day for day in dates if day.isoformat() in published}
@@ -66,9 +66,11 @@ def replace_dates(rows: DataFrame, path: str, dates: Collection[date]) -> Writte
         return write_table(rows, path, ["event_date"], keep_other_partitions=True)
 
 
-def on_dates(rows: DataFrame, dates: Collection[date]) -> DataFrame:
-    """Keep the rows of some dates. On a stored table, other partitions are not read."""
-    return rows.where(F.col("event_date").isin(list(dates)))
+def is_on(dates: Collection[date]) -> Column:
+    """Tell whether a row is of one of ``dates``. On a stored table this prunes the partitions."""
+    # Written as SQL, because ancient Python dates are altered on their way to the JVM.
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return F.expr(f"event_date IN ({literals})") if dates else F.lit(False)
 
 
 def event_dates(rows: DataFrame) -> list[date]:

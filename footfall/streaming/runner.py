@@ -1,6 +1,7 @@
 """Starting streams so that every batch reaches its table exactly once."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting a stream briefly changes its session's settings, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -66,7 +70,7 @@ def for_each_new_batch(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, target: StreamTarget) -> StreamingQuery:
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
-    with _default_settings(spark, STATE_ON_DISK):
+    with _STARTING, _default_settings(spark, STATE_ON_DISK):
         return writer.trigger(**trigger).option("checkpointLocation", target.progress_path).start()
 
 

@@ -207,3 +207,10 @@ def test_traffic_refresh_rewrites_only_touched_dates(spark, tmp_path):
     expected = [(FIFTH, "click", 1, 1, 1), (SIXTH, "click", 2, 2, 1), (SIXTH, None, 1, 1, 1)]
     assert_same_rows(traffic, expected)
     assert untouched and all(file.exists() for file in untouched)
+
+
+def test_dates_from_unset_clocks_are_published_like_any_other(spark, tmp_path):
+    dates = [date.min, date(1582, 10, 10), date.max]
+    raw = raw_events(spark, [event("click", timestamp=day.isoformat()) for day in dates])
+    traffic = incremental.refresh_daily_traffic(BatchStore(spark, str(tmp_path)), raw)
+    assert_same_rows(traffic.read(spark), [(day, "click", 1, 1, 1) for day in dates])
