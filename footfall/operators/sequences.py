@@ -14,7 +14,7 @@ from footfall.operators.ordered import time_slice
 from footfall.session import checkpointed, stored
 
 SLICES_PER_STRETCH = 128
-WORTH_CONDENSING = 32
+LONG_SESSION_STEPS = 10_000
 
 
 def in_order(value: str, order: Sequence[str]) -> Column:
@@ -43,14 +43,17 @@ def condense(items: Column, max_length: int) -> Column:
 
     @F.pandas_udf("array<string>")
     def condense_all(lists: pd.Series) -> pd.Series:
-        return lists.map(essential, na_action="ignore")
+        return lists.map(essential)
 
-    # Only the rare long lists are handed to Python.
-    return F.coalesce(condense_all(F.when(F.size(items) > WORTH_CONDENSING, items)), items)
+    return condense_all(items)
 
 
 def frequent_sequences(
-    steps: DataFrame, min_share: float, min_sessions: int, max_length: int
+    steps: DataFrame,
+    min_share: float,
+    min_sessions: int,
+    max_length: int,
+    long_session_steps: int = LONG_SESSION_STEPS,
 ) -> DataFrame:
     """Return each ``sequence`` of items that enough ``sessions`` contain, gaps allowed.
 
@@ -59,15 +62,16 @@ def frequent_sequences(
     by slice. Neither changes any count.
     """
     steps = checkpointed(steps)
-    sessions = steps.select("session_id").distinct().count()
-    needed = max(math.ceil(sessions * Fraction(str(min_share))), min_sessions, 1)
+    lengths = checkpointed(steps.groupBy("session_id").count())
+    needed = max(math.ceil(lengths.count() * Fraction(str(min_share))), min_sessions, 1)
     frequent_items = (
         steps.groupBy("item")
         .agg(F.countDistinct("session_id").alias("sessions"))
         .where(F.col("sessions") >= needed)
     )
     frequent_steps = lookup(steps, stored(frequent_items, "items"), ["item"], "left_semi")
-    lists = checkpointed(_condensed_sessions(frequent_steps, max_length))
+    long_sessions = stored(lengths.where(F.col("count") > long_session_steps), "sessions")
+    lists = checkpointed(_session_lists(frequent_steps, long_sessions, max_length))
     listed = lists.count()
     if not listed:
         return steps.sparkSession.createDataFrame([], "sequence array<string>, sessions bigint")
@@ -80,6 +84,14 @@ def frequent_sequences(
     return found.select(F.flatten("sequence").alias("sequence"), F.col("freq").alias("sessions"))
 
 
+def _session_lists(steps: DataFrame, long_sessions: DataFrame, max_length: int) -> DataFrame:
+    """List each session's ``items``. Only the rare long sessions pass through Python."""
+    short = lookup(steps, long_sessions, ["session_id"], "left_anti")
+    long = lookup(steps, long_sessions, ["session_id"], "left_semi")
+    short_lists = short.groupBy("session_id").agg(in_order("item", ["timestamp"]).alias("items"))
+    return short_lists.unionByName(_condensed_sessions(long, max_length))
+
+
 def _condensed_sessions(steps: DataFrame, max_length: int) -> DataFrame:
     """List each session's items: first by slice, then by stretch of slices, then as a whole."""
 

@@ -135,7 +135,8 @@ def test_frequent_sequences_are_exact_for_sessions_that_span_days(spark):
         for step, item in enumerate(items)
     ]
     counts = Counter(found for items in sessions for found in subsequences(items, 4))
-    mined = frequent_sequences(timed_frame(spark, steps, "session_id", "item"), 0.06, 2, 4)
+    frame = timed_frame(spark, steps, "session_id", "item")
+    mined = frequent_sequences(frame, 0.06, min_sessions=2, max_length=4, long_session_steps=100)
     assert_same_rows(mined, [item for item in counts.items() if item[1] >= 3])
 
 
