@@ -1,9 +1,13 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible URI."""
 
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +22,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def task_file_system(path: str) -> tuple[FileSystem, str]:
+    """Return a file system and a path within it for use in tasks, which cannot reach the JVM's.
+
+    ``path`` is written as Spark writes it: with or without a scheme, and not percent-encoded.
+    """
+    if path.startswith("file:") or "://" not in path:
+        return LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
 def hides_accented_names(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is local while the JVM's locale keeps it from listing such names."""
     encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding", "UTF-8")
