@@ -101,9 +101,9 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a lexicon learned from four fifths of the labels."""
-    docs, held_out = read_corpus_table(spark, data_dir).select("doc_id", "text"), in_fold(0, 5)
-    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    lexicon = toxicity.learn_lexicon(docs.join(labels.where(~held_out), "doc_id"))
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(0, 5)
+    labels = read_corpus_table(spark, data_dir, "labels")
+    lexicon = toxicity.learn_lexicon(docs, labels.where(~held_out))
     return docs.select("doc_id", lexicon.assess("text").alias("assessed")).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -57,6 +57,7 @@ _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 # What may follow a term that ends in one of these marks: the word's end, or more of the word.
 _ENDINGS = {"*": (" ", ""), "+": ("",)}
+_LABELS = (False, True)
 _STEM_LENGTHS = range(3, 9)
 # A learned term occurs in at least so many toxic examples, and so much oftener than in clean ones.
 _MIN_EXAMPLES = 3
@@ -159,24 +160,25 @@ class Lexicon:
 
 
 def learn_lexicon(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     examples_per_label: int = EXAMPLES_PER_LABEL,
     exceptions: Sequence[str] = HARMLESS_PHRASES,
+    id_column: str = "doc_id",
     text_column: str = "text",
-    label_column: str = "toxic",
 ) -> Lexicon:
-    """Learn terms, weights and the threshold from texts labelled 1 (toxic) or 0.
+    """Learn terms, weights and the threshold from the documents that ``labels`` calls ``toxic``.
 
-    It is fitted on about ``examples_per_label`` rows of each label at most, drawn by a hash of
-    the text; copies count once. Rows with a null label teach nothing. Without toxic examples the
-    lexicon is empty, and every text scores 0.
+    It is fitted on at most ``examples_per_label`` ids of each label, 1 and 0, drawn by their
+    hash. Copies of a text count once, and null labels or ids teach nothing. Without toxic
+    examples the lexicon is empty, and every text scores 0.
     """
-    rows = labelled.select(
-        text_bytes(text_column).alias("text"), (F.col(label_column) == 1).alias("toxic")
-    ).dropna()
-    sizes = dict(rows.groupBy("toxic").count().collect())
-    size = F.when(F.col("toxic"), sizes.get(True, 1)).otherwise(sizes.get(False, 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), size) < examples_per_label).distinct()
+    known = labels.select(F.col(id_column).alias("id"), (F.col("toxic") == 1).alias("toxic"))
+    sizes = dict(known.dropna().groupBy("toxic").count().collect())
+    by_lot = known.dropna().orderBy(F.xxhash64("id"))
+    drawn = [by_lot.where(F.col("toxic") == label).limit(examples_per_label) for label in _LABELS]
+    texts = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
+    sample = texts.join(F.broadcast(DataFrame.union(*drawn)), "id").drop("id").distinct()
     with stored_temporarily(sample) as examples:
         candidates = _candidate_terms(examples)
         hits = _hits_by_example(examples, candidates, exceptions)
@@ -204,7 +206,7 @@ def _candidate_terms(examples: DataFrame) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = {False: Counter(), True: Counter()}
+            counts = {label: Counter() for label in _LABELS}
             for text, toxic in zip(each_text(batch["text"]), batch["toxic"].to_pylist()):
                 words = set(fold(text.decode(errors="replace")))
                 stems = {word[:n] for n in _STEM_LENGTHS for word in words if len(word) > n}
