@@ -11,12 +11,11 @@ A null text is empty, and so consists of the end token alone.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +41,8 @@ BATCH_BYTES = 4_000_000
 # It ends a text and is the context of the next one's first word. No word has capital letters.
 _BOUNDARY = b"</S>"
 _LOWERED_AND_SPACED = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5))
-# What the tables hold for an n-gram. The last two are zero unless it was seen as a context.
-_COUNT, _TOTAL, _LOG_WEIGHT = _COLUMNS = range(3)
+# What the tables hold for an n-gram. As a context, its total is its count plus 0 or 1 extra.
+_COUNT, _EXTRA, _LOG_WEIGHT = _COLUMNS = range(3)
 _SETTINGS = (
     "order int, shards long, batch_bytes long, tokens long, vocabulary long, "
     "discounted array<array<double>>, unseen_mass double, total double"
@@ -100,24 +99,34 @@ class KatzModel:
         values = np.array(self.discounted[order - 1])
         return np.where(counts < len(values), values.take(counts.astype(int), mode="clip"), counts)
 
-    def log10_probabilities(self, numbers: list[np.ndarray], tokens: np.ndarray) -> np.ndarray:
-        """Evaluate the recursion at the positions ``tokens``.
+    def log10_probabilities(
+        self, order: int, numbers: Mapping[int, np.ndarray], tokens: np.ndarray
+    ) -> np.ndarray:
+        """Evaluate the recursion from ``order`` downwards at the positions ``tokens``.
 
-        ``numbers[n - 1]`` has the table's row for the n-gram that ends at each position.
+        ``numbers[n]`` has the table's row for the n-gram that ends at each position.
         """
-        *shorter, own = numbers
-        counts = own[tokens, _COUNT]
+        counts = numbers[order][tokens, _COUNT]
         seen = counts > 0
         result = np.empty(len(tokens))
-        totals = shorter[-1][tokens[seen] - 1, _TOTAL] if shorter else self.total
-        result[seen] = np.log10(self.discount(len(numbers), counts[seen]) / totals)
-        if shorter:
-            weights = shorter[-1][tokens[~seen] - 1, _LOG_WEIGHT]
-            result[~seen] = weights + self.log10_probabilities(shorter, tokens[~seen])
+        totals = _totals(numbers[order - 1])[tokens[seen] - 1] if order > 1 else self.total
+        result[seen] = np.log10(self.discount(order, counts[seen]) / totals)
+        if order > 1:
+            weights = numbers[order - 1][tokens[~seen] - 1, _LOG_WEIGHT]
+            result[~seen] = weights + self.log10_probabilities(order - 1, numbers, tokens[~seen])
         else:
             result[~seen] = math.log10(self.unknown_word_probability)
         return result
 
+    def table(self, spark: SparkSession, name: str, order: int) -> DataFrame:
+        """Read one order's partition of ``counts`` or ``contexts``, a block for each shard."""
+        blocks = spark.read.schema(BLOCK).parquet(f"{self.folder}/{name}")
+        return blocks.where(F.col("order") == order)
+
+
+def _totals(contexts: np.ndarray) -> np.ndarray:
+    return contexts[:, _COUNT] + contexts[:, _EXTRA]
+
 
 def train_katz(
     docs: DataFrame,
@@ -164,33 +173,36 @@ def score_texts(
         rows = (row for b in batches for row in zip(b["owner"], each_text(b["text"])))
         for owners, text in _token_batches(rows, model.order, model.batch_bytes):
             listed = pa.ListArray.from_arrays([0, len(owners)], pa.array(owners))
-            yield pa.record_batch({"owners": listed, "text": [zstandard.compress(text)]})
+            tokens = pa.RecordBatch.from_pylist([Grams.of_words(text).pack()])
+            yield tokens.append_column("owners", listed)
 
-    def wanted(batch: dict) -> list[Grams]:
-        return _ngrams(zstandard.decompress(batch["text"]), model.order)
+    def wanted(batch: dict) -> dict[int, Grams]:
+        return _ngrams(Grams.unpack(batch), model.order)
 
-    def finish(batch: dict, grams: list[Grams], numbers: list[np.ndarray]) -> pa.Table:
-        ends = grams[0].ids[1:, 0] == grams[0].words.index(_BOUNDARY).as_py()
-        counts = numbers[0][1:, _COUNT]
+    def finish(batch: dict, grams: dict[int, Grams], numbers: dict[int, np.ndarray]) -> pa.Table:
+        ends = grams[1].ids[1:, 0] == grams[1].words.position(_BOUNDARY)
+        counts = numbers[1][1:, _COUNT]
         per_token = {
             "n_tokens": np.ones(len(counts)),
             "n_known": counts > 0,
             "base_score": np.log10((counts + 1) / (model.tokens + model.vocabulary + 1)),
-            "score": model.log10_probabilities(numbers, np.arange(1, len(counts) + 1)),
+            "score": model.log10_probabilities(model.order, numbers, np.arange(len(counts)) + 1),
         }
-        owners, size = np.cumsum(ends) - ends, batch["size"]
+        owners, size = np.cumsum(ends) - ends, batch["parts"]
         sums = {name: np.bincount(owners, v, size).astype(float) for name, v in per_token.items()}
         return pa.table({"asker": np.full(size, batch["asker"]), "place": np.arange(size), **sums})
 
     owner = F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"))
     batches = docs.select(owner.alias("owner"), text_bytes(text_column).alias("text")).mapInArrow(
-        into_batches, f"owners array<struct<row: long, id: {id_type}>>, text binary"
+        into_batches,
+        f"words binary, size long, numbers binary, owners array<struct<row: long, id: {id_type}>>",
     )
     batches = stored(batches.withColumn("asker", F.monotonically_increasing_id()), "token-batches")
+    tables = {order: model.table(spark, "contexts", order) for order in range(1, model.order)}
     parts = consult(
-        _table(spark, model, weighed=range(1, model.order), counted=model.order),
+        tables | {model.order: model.table(spark, "counts", model.order)},
         model.shards,
-        batches.select("asker", "text", F.size("owners").alias("size")),
+        batches.withColumn("parts", F.size("owners")).drop("owners"),
         wanted,
         finish,
         "asker long, place long, n_tokens double, n_known double, base_score double, score double",
@@ -223,20 +235,19 @@ def _token_batches(rows: Iterable[tuple], order: int, size: int) -> Iterator[tup
             parts.append(text[start:stop])
             room, start = room - (stop - start), stop
             if room <= 0:
-                batch = b" ".join(parts)
+                batch = b" ".join([*parts, b""])
                 yield owners, batch
                 owners, parts, room = [], batch.rsplit(None, order)[-order:], size
     if owners:
-        yield owners, b" ".join(parts)
+        yield owners, b" ".join([*parts, b""])
 
 
-def _ngrams(batch: bytes, order: int) -> list[Grams]:
-    """For each length, list the n-grams that end at the last context token and at each after it."""
-    tokens = Grams.of_words(batch)
-    return [
-        Grams(tokens.words, sliding_window_view(tokens.ids[order - length :, 0], length))
+def _ngrams(tokens: Grams, order: int) -> dict[int, Grams]:
+    """For each length, list the n-grams that end at a batch's last context token and after it."""
+    return {
+        length: Grams(tokens.words, sliding_window_view(tokens.ids[order - length :, 0], length))
         for length in range(1, order + 1)
-    ]
+    }
 
 
 def _count(texts: DataFrame, order: int, shards: int, batch_bytes: int) -> DataFrame:
@@ -245,8 +256,8 @@ def _count(texts: DataFrame, order: int, shards: int, batch_bytes: int) -> DataF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((None, text) for batch in batches for text in each_text(batch["text"]))
         for _, text in _token_batches(rows, order, batch_bytes):
-            for grams in _ngrams(text, order):
-                boundary = grams.words.index(_BOUNDARY).as_py()
+            for grams in _ngrams(Grams.of_words(text), order).values():
+                boundary = grams.words.position(_BOUNDARY)
                 within_a_text = grams[1:][(grams.ids[1:, 1:-1] != boundary).all(axis=1)]
                 if size := len(within_a_text.ids):
                     blocks = scattered(within_a_text, np.ones((size, 1)), shards)
@@ -287,18 +298,6 @@ def _estimate_discounts(spark: SparkSession, folder: str, order: int) -> dict:
     }
 
 
-def _table(
-    spark: SparkSession, model: KatzModel, counted: int, weighed: Iterable[int] = ()
-) -> DataFrame:
-    """Read the plain counts of one order, and the ``weighed`` orders with their context columns."""
-    reader = spark.read.schema(BLOCK)
-    table = reader.parquet(f"{model.folder}/counts").where(F.col("order") == counted)
-    if weighed := list(weighed):
-        contexts = reader.parquet(f"{model.folder}/contexts")
-        table = table.unionByName(contexts.where(F.col("order").isin(weighed)))
-    return table
-
-
 def _weigh_contexts(spark: SparkSession, model: KatzModel, length: int) -> DataFrame:
     """Give the n-grams of ``length`` their total and backoff weight; shorter ones have theirs.
 
@@ -306,16 +305,16 @@ def _weigh_contexts(spark: SparkSession, model: KatzModel, length: int) -> DataF
     that the shorter context gives to the words that never followed this one.
     """
 
-    def wanted(block: dict) -> list[Grams]:
+    def wanted(block: dict) -> dict[int, Grams]:
         grams = Grams.of_blocks([block])
-        return [grams[:, 1:], grams[:, 1:-1]][: min(length, 2)]
+        return {length + 1: grams, length: grams[:, 1:], length - 1: grams[:, 1:-1]}
 
-    def sum_by_context(block: dict, _: list[Grams], numbers: list[np.ndarray]) -> pa.Table:
+    def sum_by_context(block: dict, grams: dict, numbers: dict) -> pa.Table:
         counts = numbers_of(block)[:, _COUNT]
         freed = counts - model.discount(length + 1, counts)
-        shorter_totals = numbers[1][:, _TOTAL] if length > 1 else model.total
-        covered = model.discount(length, numbers[0][:, _COUNT]) / shorter_totals
-        contexts = Grams.of_blocks([block])[:, :-1]
+        shorter_totals = _totals(numbers[length - 1]) if length > 1 else model.total
+        covered = model.discount(length, numbers[length][:, _COUNT]) / shorter_totals
+        contexts = grams[length + 1][:, :-1]
         sums = scattered(contexts, np.column_stack([freed, covered]), model.shards)
         return pa.Table.from_pylist(sums)
 
@@ -327,14 +326,15 @@ def _weigh_contexts(spark: SparkSession, model: KatzModel, length: int) -> DataF
         counts, freed, covered = sums.T
         extra = freed == 0
         weights = (freed + extra) / (counts + extra) / (1 - covered)
-        as_context = np.column_stack([counts + extra, np.log10(weights)]) * (covered > 0)[:, None]
+        as_context = np.column_stack([extra, np.log10(weights)]) * (covered > 0)[:, None]
         numbers = np.column_stack([counts, as_context])
         rows = {own["shard"]: np.arange(len(counts))}
         return pa.Table.from_pylist(list(to_blocks(grams, numbers, rows)))
 
-    shorter = _table(spark, model, weighed=range(1, length)[-1:], counted=length)
-    longer = _table(spark, model, counted=length + 1)
-    askers = longer.withColumn("asker", F.col("shard"))
+    shorter = {length: model.table(spark, "counts", length)}
+    if length > 1:
+        shorter[length - 1] = model.table(spark, "contexts", length - 1)
+    askers = model.table(spark, "counts", length + 1).withColumn("asker", F.col("shard"))
     sums = consult(shorter, model.shards, askers, wanted, sum_by_context, BLOCK, len(_COLUMNS))
-    counted = _table(spark, model, counted=length).groupBy("order", "shard")
-    return counted.cogroup(sums.groupBy("order", "shard")).applyInArrow(weigh, BLOCK)
+    counted = model.table(spark, "counts", length).groupBy("shard")
+    return counted.cogroup(sums.groupBy("shard")).applyInArrow(weigh, BLOCK)

@@ -6,12 +6,12 @@ task has for one ``shard``, compressed. A task sends each of its n-grams once, a
 a frequent word fall into all shards, so no word or passage makes a shard hot.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -20,21 +20,67 @@ from pyspark.sql import functions as F
 from footfall.session import releasing_shuffles, stored
 
 BLOCK = "order long, shard long, size long, grams binary, numbers binary"
+_REPLY = "asker long, order long, shard long, size long, numbers binary"
+
+
+class Words:
+    """A list of words, each kept with a space after it, so that their bytes read as a text."""
+
+    def __init__(self, spaced: pa.LargeBinaryArray):
+        self.spaced, self._hashes = spaced, None
+
+    @classmethod
+    def of_text(cls, text: bytes) -> "Words":
+        """Cut a text after every space, without copying it."""
+        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")) + 1
+        buffers = [None, pa.py_buffer(np.concatenate([[0], ends])), pa.py_buffer(text)]
+        return cls(pa.Array.from_buffers(pa.large_binary(), len(ends), buffers))
+
+    def __len__(self) -> int:
+        return len(self.spaced)
+
+    def text(self, start: int, stop: int) -> pa.Buffer:
+        """Return the bytes of a run of the words, without copying them."""
+        _, offsets, data = self.spaced.buffers()
+        bounds = memoryview(offsets).cast("q")[self.spaced.offset :]
+        return data[bounds[start] : bounds[stop]]
+
+    def position(self, word: bytes) -> int:
+        """Return where a word is, or -1."""
+        return self.spaced.index(word + b" ").as_py()
+
+    def hashes(self) -> np.ndarray:
+        """Return a 64-bit hash of each word."""
+        if self._hashes is None:
+            words = self.spaced.to_numpy(zero_copy_only=False)
+            self._hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        return self._hashes
 
 
 @dataclass(frozen=True)
 class Grams:
     """N-grams of one order: each row of ``ids`` holds positions in the distinct ``words``."""
 
-    words: pa.Array
+    words: Words
     ids: np.ndarray
 
     @classmethod
     def of_words(cls, text: bytes) -> "Grams":
-        """Read the words between the spaces of a text, as unigrams."""
-        words = pc.split_pattern(pa.array([text], pa.large_binary()), b" ").flatten()
-        coded = words.filter(pc.not_equal(pc.binary_length(words), 0)).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy().reshape(-1, 1))
+        """Read as unigrams the words of a text, each of which has one or more spaces after it."""
+        coded = Words.of_text(text).spaced.dictionary_encode()
+        words, ids = Words(coded.dictionary), coded.indices.to_numpy()
+        return cls(words, ids[ids != words.position(b"")].reshape(-1, 1))
+
+    @classmethod
+    def unpack(cls, packed: dict) -> "Grams":
+        """Restore the unigrams that ``pack`` made."""
+        words = Words.of_text(zstandard.decompress(packed["words"]))
+        return cls(words, numbers_of(packed, "<i4"))
+
+    def pack(self) -> dict:
+        """Compress a sequence of unigrams, such that it need not be read word by word again."""
+        words = zstandard.compress(self.words.text(0, len(self.words)))
+        return {"words": words, "size": len(self.ids), "numbers": pack_numbers(self.ids, "<i4")}
 
     @classmethod
     def of_blocks(cls, blocks: list[dict]) -> "Grams":
@@ -60,48 +106,45 @@ class Grams:
             places = np.unique(places * len(self.words) + column, return_inverse=True)[1]
         examples = np.empty(places.max(initial=-1) + 1, np.int64)
         examples[places] = np.arange(len(places))
-        return self[examples], places
+        return Grams(self.words, self.ids.take(examples, axis=0)), places
 
     def by_shard(self, shards: int) -> dict[int, np.ndarray]:
         """Return the row numbers of each shard that has any."""
-        words = self.words.to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         hashes = np.zeros(len(self.ids), np.uint64)
         for column in self.ids.T:
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[column]
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + self.words.hashes()[column]
         numbers = ((hashes >> np.uint64(16)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
         rows = np.argsort(numbers, kind="stable")
         parts = np.split(rows, np.flatnonzero(np.diff(numbers[rows])) + 1)
         return {int(numbers[part[0]]): part for part in parts if len(part)}
 
 
-def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress a matrix of doubles byte plane by byte plane, as most planes are constant."""
-    planes = np.ascontiguousarray(numbers, "<f8").view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
+def pack_numbers(numbers: np.ndarray, dtype: str = "<f8") -> bytes:
+    """Compress a matrix byte plane by byte plane, as most planes are nearly constant."""
+    planes = np.ascontiguousarray(numbers, dtype).view(np.uint8).T
+    return zstandard.compress(np.ascontiguousarray(planes).ravel(), 1)
 
 
-def numbers_of(block: dict) -> np.ndarray:
+def numbers_of(block: dict, dtype: str = "<f8") -> np.ndarray:
     """Return a block's numbers, a row for each n-gram."""
     planes = np.frombuffer(zstandard.decompress(block["numbers"]), np.uint8)
-    return np.ascontiguousarray(planes.reshape(-1, block["size"]).T).view("<f8")
+    return np.column_stack(planes.reshape(-1, block["size"])).view(dtype)
 
 
 def to_blocks(
     grams: Grams, numbers: np.ndarray | None, rows_by_shard: dict[int, np.ndarray]
 ) -> Iterator[dict]:
     """Pack the given rows of ``grams`` and ``numbers`` into one block per shard."""
-    empty, space = pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary())
-    spaced = pc.binary_join_element_wise(grams.words, empty, space)
-    compressor = zstandard.ZstdCompressor(3)
+    by_column = [grams.ids.take(rows, axis=0).T.ravel() for rows in rows_by_shard.values()]
+    words = Words(grams.words.spaced.take(np.concatenate(by_column)))
+    compressor, stop = zstandard.ZstdCompressor(), 0
     for shard, rows in rows_by_shard.items():
-        words = spaced.take(grams.ids[rows].T.ravel())
-        text = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words), empty)
+        start, stop = stop, stop + grams.order * len(rows)
         yield {
             "order": grams.order,
             "shard": shard,
             "size": len(rows),
-            "grams": compressor.compress(text[0].as_buffer()),
+            "grams": compressor.compress(words.text(start, stop)),
             "numbers": b"" if numbers is None else pack_numbers(numbers[rows]),
         }
 
@@ -124,28 +167,29 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def consult(
-    table: DataFrame,
+    tables: Mapping[int, DataFrame],
     shards: int,
     askers: DataFrame,
-    wanted: Callable[[dict], list[Grams]],
-    finish: Callable[[dict, list[Grams], list[np.ndarray]], pa.Table],
+    wanted: Callable[[dict], dict[int, Grams]],
+    finish: Callable[[dict, dict[int, Grams], dict[int, np.ndarray]], pa.Table],
     schema: str,
     width: int,
 ) -> DataFrame:
-    """Look up n-grams in ``table`` for each row of ``askers``, a stored table keyed by ``asker``.
+    """Look n-grams up in ``tables``, by order, for each row of a stored table keyed by ``asker``.
+
+    ``wanted(row)`` gives n-grams by order. ``finish(row, those, numbers)`` gets ``width``
+    numbers for each, zero where the table has none, and returns rows of ``schema``.
 
-    ``wanted(row)`` lists n-grams of different orders. ``finish(row, those, numbers)`` gets
-    ``width`` numbers for each, zero where the table has none, and returns rows of ``schema``.
-    A reply holds no n-grams, only numbers in the order of the question. If there are more askers
-    than shards, copies of each shard serve them in teams, so a task's load stays bounded.
+    One order is asked after the other, so only its questions take up disk. A reply holds no
+    n-grams, only numbers in the order of the question. If there are more askers than shards,
+    copies of each shard serve them in teams, so a task's load stays bounded.
     """
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
-            for grams in wanted(row):
-                distinct, _ = grams.distinct()
-                blocks = to_blocks(distinct, None, distinct.by_shard(shards))
-                yield pa.RecordBatch.from_pylist([{**b, "asker": row["asker"]} for b in blocks])
+            distinct, _ = wanted(row)[order].distinct()
+            blocks = to_blocks(distinct, None, distinct.by_shard(shards))
+            yield pa.RecordBatch.from_pylist([{**block, "asker": row["asker"]} for block in blocks])
 
     def answer(held: pa.Table, asked: pa.Table) -> pa.Table:
         replies = asked.select(["asker", "order", "shard", "size"])
@@ -173,15 +217,16 @@ def consult(
             return numbers.take(places, axis=0)
 
         asked = wanted(row)
-        return finish(row, asked, [looked_up(grams) for grams in asked])
-
-    teams = max(1, round(askers.count() / shards))
-    questions = askers.mapInArrow(ask, f"{BLOCK}, asker long")
-    questions = questions.withColumn("team", F.pmod(F.hash("asker"), F.lit(teams)))
-    copies = table.withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1))))
-    keys = ["order", "shard", "team"]
-    replies = copies.groupBy(keys).cogroup(questions.groupBy(keys))
-    reply_schema = "asker long, order long, shard long, size long, numbers binary"
-    with releasing_shuffles(table.sparkSession):
-        replies = stored(replies.applyInArrow(answer, reply_schema), "ngram-replies")
+        return finish(row, asked, {order: looked_up(asked[order]) for order in orders})
+
+    def replies_from(order: int) -> DataFrame:
+        questions = askers.mapInArrow(partial(ask, order), f"{BLOCK}, asker long")
+        questions = questions.withColumn("team", F.pmod(F.hash("asker"), F.lit(teams)))
+        copies = tables[order].withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1))))
+        met = copies.groupBy("shard", "team").cogroup(questions.groupBy("shard", "team"))
+        with releasing_shuffles(askers.sparkSession):
+            return stored(met.applyInArrow(answer, _REPLY), "ngram-replies")
+
+    orders, teams = sorted(tables, reverse=True), max(1, round(askers.count() / shards))
+    replies = reduce(DataFrame.union, map(replies_from, orders))
     return askers.groupBy("asker").cogroup(replies.groupBy("asker")).applyInArrow(gather, schema)
