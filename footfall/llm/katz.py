@@ -10,6 +10,7 @@ Tokens are the words between ASCII white space, with A to Z lower-cased, and the
 A null text is empty, and so consists of the end token alone.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 from footfall.llm.ngram_tables import (
     BLOCK,
     Grams,
+    Sharding,
     consult,
     numbers_of,
     scattered,
     summed,
     to_blocks,
 )
-from footfall.llm.texts import each_text, text_bytes
+from footfall.llm.texts import WORD, ascii_lower, each_text, text_bytes
 from footfall.session import releasing_shuffles, stored
 
 ORDER = 2
@@ -43,9 +45,12 @@ _BOUNDARY = b"</S>"
 _LOWERED_AND_SPACED = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5))
 # What the tables hold for an n-gram. As a context, its total is its count plus 0 or 1 extra.
 _COUNT, _EXTRA, _LOG_WEIGHT = _COLUMNS = range(3)
+# A word is busy if, going by a sample of the texts, it would fill this share of a shard.
+_BUSY_SHARE = 1 / 4
+_SAMPLE_SHARE, _MIN_SAMPLE_TEXTS = 1 / 256, 500
 _SETTINGS = (
-    "order int, shards long, batch_bytes long, tokens long, vocabulary long, "
-    "discounted array<array<double>>, unseen_mass double, total double"
+    "order int, shards long, busy_words array<string>, batch_bytes long, tokens long, "
+    "vocabulary long, discounted array<array<double>>, unseen_mass double, total double"
 )
 
 
@@ -77,6 +82,7 @@ class KatzModel:
     folder: str
     order: int
     shards: int
+    busy_words: list[str]
     batch_bytes: int
     tokens: int
     vocabulary: int
@@ -90,6 +96,10 @@ class KatzModel:
         settings = spark.read.schema(_SETTINGS).json(f"{folder}/settings").first()
         return cls(folder, **settings.asDict())
 
+    @property
+    def sharding(self) -> Sharding:
+        return Sharding(self.shards, self.busy_words)
+
     @property
     def unknown_word_probability(self) -> float:
         return min(self.unseen_mass, self.discounted[0][1]) / self.total
@@ -143,17 +153,18 @@ def train_katz(
     texts = docs.select(text_bytes(text_column).alias("text"))
     size = texts.agg(F.sum(F.length("text") + len(_BOUNDARY))).first()[0] or 1
     shards = math.ceil(size / batch_bytes)
+    busy_words = _busy_words(texts, shards)
+    settings = dict(order=order, shards=shards, busy_words=busy_words, batch_bytes=batch_bytes)
     with releasing_shuffles(spark):
-        counts = _count(texts, order, shards, batch_bytes)
+        counts = _count(texts, order, Sharding(shards, busy_words), batch_bytes)
         counts.write.partitionBy("order").parquet(f"{folder}/counts")
-        settings = {"order": order, "shards": shards, "batch_bytes": batch_bytes}
         settings |= _estimate_discounts(spark, folder, order)
         model = KatzModel(folder, **settings)
         for length in range(1, order):
             contexts = _weigh_contexts(spark, model, length)
             contexts.drop("order").write.parquet(f"{folder}/contexts/order={length}")
-    row = (F.lit(value).alias(name) for name, value in settings.items())
-    spark.range(1, numPartitions=1).select(*row).write.json(f"{folder}/settings")
+    one_line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(settings)))
+    one_line.write.text(f"{folder}/settings")
     return model
 
 
@@ -201,7 +212,7 @@ def score_texts(
     tables = {order: model.table(spark, "contexts", order) for order in range(1, model.order)}
     parts = consult(
         tables | {model.order: model.table(spark, "counts", model.order)},
-        model.shards,
+        model.sharding,
         batches.withColumn("parts", F.size("owners")).drop("owners"),
         wanted,
         finish,
@@ -250,7 +261,22 @@ def _ngrams(tokens: Grams, order: int) -> dict[int, Grams]:
     }
 
 
-def _count(texts: DataFrame, order: int, shards: int, batch_bytes: int) -> DataFrame:
+def _busy_words(texts: DataFrame, shards: int) -> list[str]:
+    """Return the words, a few per shard at most, whose followers are spread over all shards.
+
+    They only balance the shards; no count or score depends on them.
+    """
+    if shards == 1:
+        return []
+    share = max(_SAMPLE_SHARE, min(1, _MIN_SAMPLE_TEXTS / texts.count()))
+    words = F.regexp_extract_all(ascii_lower(F.col("text").cast("string")), F.lit(WORD), 0)
+    counts = texts.sample(float(share), seed=0).select(F.explode(words)).groupBy("col").count()
+    least = counts.agg(F.sum("count") * _BUSY_SHARE / shards).scalar()
+    busy = counts.where(F.col("count") > least).collect()
+    return [_BOUNDARY.decode(), *sorted(row.col for row in busy)]
+
+
+def _count(texts: DataFrame, order: int, sharding: Sharding, batch_bytes: int) -> DataFrame:
     """Return one block of counts per order and shard, with its share of the corpus statistics."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +286,7 @@ def _count(texts: DataFrame, order: int, shards: int, batch_bytes: int) -> DataF
                 boundary = grams.words.position(_BOUNDARY)
                 within_a_text = grams[1:][(grams.ids[1:, 1:-1] != boundary).all(axis=1)]
                 if size := len(within_a_text.ids):
-                    blocks = scattered(within_a_text, np.ones((size, 1)), shards)
+                    blocks = scattered(within_a_text, np.ones((size, 1)), sharding)
                     yield pa.RecordBatch.from_pylist(blocks)
 
     def merge(group: pa.Table) -> pa.Table:
@@ -315,7 +341,7 @@ def _weigh_contexts(spark: SparkSession, model: KatzModel, length: int) -> DataF
         shorter_totals = _totals(numbers[length - 1]) if length > 1 else model.total
         covered = model.discount(length, numbers[length][:, _COUNT]) / shorter_totals
         contexts = grams[length + 1][:, :-1]
-        sums = scattered(contexts, np.column_stack([freed, covered]), model.shards)
+        sums = scattered(contexts, np.column_stack([freed, covered]), model.sharding)
         return pa.Table.from_pylist(sums)
 
     def weigh(counted: pa.Table, followed: pa.Table) -> pa.Table:
@@ -335,6 +361,6 @@ def _weigh_contexts(spark: SparkSession, model: KatzModel, length: int) -> DataF
     if length > 1:
         shorter[length - 1] = model.table(spark, "contexts", length - 1)
     askers = model.table(spark, "counts", length + 1).withColumn("asker", F.col("shard"))
-    sums = consult(shorter, model.shards, askers, wanted, sum_by_context, BLOCK, len(_COLUMNS))
+    sums = consult(shorter, model.sharding, askers, wanted, sum_by_context, BLOCK, len(_COLUMNS))
     counted = model.table(spark, "counts", length).groupBy("shard")
     return counted.cogroup(sums.groupBy("shard")).applyInArrow(weigh, BLOCK)

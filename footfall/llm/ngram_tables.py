@@ -1,4 +1,4 @@
-"""Tables of numbers by n-gram, spread over shards by a hash of the whole n-gram.
+"""Tables of numbers by n-gram, spread over shards.
 
 A corpus has about as many different n-grams as tokens, and a Spark row for each would take many
 times the space of the text. A row here is therefore a block: the n-grams of one ``order`` that one
@@ -9,9 +9,11 @@ a frequent word fall into all shards, so no word or passage makes a shard hot.
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -49,6 +51,12 @@ class Words:
         """Return where a word is, or -1."""
         return self.spaced.index(word + b" ").as_py()
 
+    def coded(self) -> tuple["Words", np.ndarray, np.ndarray]:
+        """Return the distinct non-empty words, each such word's place in them, and which are."""
+        is_word = pc.greater(pc.binary_length(self.spaced), 1)
+        coded = self.spaced.filter(is_word).dictionary_encode()
+        return Words(coded.dictionary), coded.indices.to_numpy(), np.asarray(is_word)
+
     def hashes(self) -> np.ndarray:
         """Return a 64-bit hash of each word."""
         if self._hashes is None:
@@ -67,28 +75,28 @@ class Grams:
     @classmethod
     def of_words(cls, text: bytes) -> "Grams":
         """Read as unigrams the words of a text, each of which has one or more spaces after it."""
-        coded = Words.of_text(text).spaced.dictionary_encode()
-        words, ids = Words(coded.dictionary), coded.indices.to_numpy()
-        return cls(words, ids[ids != words.position(b"")].reshape(-1, 1))
+        words, ids, _ = Words.of_text(text).coded()
+        return cls(words, ids.reshape(-1, 1))
 
     @classmethod
     def unpack(cls, packed: dict) -> "Grams":
         """Restore the unigrams that ``pack`` made."""
         words = Words.of_text(zstandard.decompress(packed["words"]))
-        return cls(words, numbers_of(packed, "<i4"))
+        return cls(words, numbers_of(packed, np.int32))
 
     def pack(self) -> dict:
         """Compress a sequence of unigrams, such that it need not be read word by word again."""
-        words = zstandard.compress(self.words.text(0, len(self.words)))
-        return {"words": words, "size": len(self.ids), "numbers": pack_numbers(self.ids, "<i4")}
+        words = _text_compressor().compress(self.words.text(0, len(self.words)))
+        return {"words": words, "size": len(self.ids), "numbers": pack_numbers(self.ids)}
 
     @classmethod
     def of_blocks(cls, blocks: list[dict]) -> "Grams":
         """Read the n-grams of blocks of one order, one block after the other."""
-        flat = cls.of_words(b"".join(zstandard.decompress(block["grams"]) for block in blocks))
-        order = blocks[0]["order"]
-        parts = np.split(flat.ids, np.cumsum([order * block["size"] for block in blocks[:-1]]))
-        return cls(flat.words, np.concatenate([part.reshape(order, -1).T for part in parts]))
+        text = b"".join(zstandard.decompress(block["grams"]) for block in blocks)
+        words, ids, is_word = Words.of_text(text).coded()
+        flat, order = ids.take(np.cumsum(is_word, dtype=np.int32) - 1), blocks[0]["order"]
+        parts = np.split(flat, np.cumsum([order * block["size"] for block in blocks[:-1]]))
+        return cls(words, np.concatenate([part.reshape(order, -1).T for part in parts]))
 
     @property
     def order(self) -> int:
@@ -108,44 +116,70 @@ class Grams:
         examples[places] = np.arange(len(places))
         return Grams(self.words, self.ids.take(examples, axis=0)), places
 
-    def by_shard(self, shards: int) -> dict[int, np.ndarray]:
+
+class Sharding:
+    """N-grams go to the shard of their first word, or of all words if that is a ``busy`` one."""
+
+    def __init__(self, shards: int, busy_words: Iterable[str]):
+        self.shards = shards
+        self._busy = Words.of_text("".join(f"{word} " for word in busy_words).encode()).hashes()
+
+    def rows(self, grams: Grams) -> dict[int, np.ndarray]:
         """Return the row numbers of each shard that has any."""
-        hashes = np.zeros(len(self.ids), np.uint64)
-        for column in self.ids.T:
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + self.words.hashes()[column]
-        numbers = ((hashes >> np.uint64(16)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+        word_hashes, (first, *others) = grams.words.hashes(), grams.ids.T
+        hashes, is_busy = word_hashes.take(first), np.isin(word_hashes, self._busy).take(first)
+        for column in others:
+            hashes[is_busy] = hashes[is_busy] * np.uint64(31) + word_hashes.take(column[is_busy])
+        numbers = (hashes % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
         rows = np.argsort(numbers, kind="stable")
-        parts = np.split(rows, np.flatnonzero(np.diff(numbers[rows])) + 1)
+        parts = np.split(rows, np.flatnonzero(np.diff(numbers.take(rows))) + 1)
         return {int(numbers[part[0]]): part for part in parts if len(part)}
 
 
-def pack_numbers(numbers: np.ndarray, dtype: str = "<f8") -> bytes:
-    """Compress a matrix byte plane by byte plane, as most planes are nearly constant."""
-    planes = np.ascontiguousarray(numbers, dtype).view(np.uint8).T
-    return zstandard.compress(np.ascontiguousarray(planes).ravel(), 1)
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress a matrix by byte planes, in the narrowest type that holds it exactly."""
+    if numbers.min() >= 0:
+        narrow = numbers.astype(np.min_scalar_type(int(numbers.max())))
+        numbers = narrow if np.array_equal(narrow, numbers) else numbers
+    planes = np.ascontiguousarray(np.ascontiguousarray(numbers).view(np.uint8).T)
+    return numbers.dtype.str.encode() + zstandard.compress(planes.ravel(), 1)
 
 
-def numbers_of(block: dict, dtype: str = "<f8") -> np.ndarray:
+def numbers_of(block: dict, dtype: type = float) -> np.ndarray:
     """Return a block's numbers, a row for each n-gram."""
-    planes = np.frombuffer(zstandard.decompress(block["numbers"]), np.uint8)
-    return np.column_stack(planes.reshape(-1, block["size"])).view(dtype)
+    packed_as, packed = block["numbers"][:3].decode(), block["numbers"][3:]
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(-1, block["size"])
+    return np.column_stack(planes).view(packed_as).astype(dtype, copy=False)
+
+
+def _text_compressor() -> zstandard.ZstdCompressor:
+    """The fastest level, but looking for matches as short as a word."""
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=5)
+    return zstandard.ZstdCompressor(compression_params=settings)
 
 
 def to_blocks(
     grams: Grams, numbers: np.ndarray | None, rows_by_shard: dict[int, np.ndarray]
 ) -> Iterator[dict]:
-    """Pack the given rows of ``grams`` and ``numbers`` into one block per shard."""
+    """Pack the given rows of ``grams`` and ``numbers`` into one block per shard.
+
+    A block lists all first words, then all second words, and so on. An empty word stands for the
+    same word again.
+    """
     by_column = [grams.ids.take(rows, axis=0).T.ravel() for rows in rows_by_shard.values()]
-    words = Words(grams.words.spaced.take(np.concatenate(by_column)))
-    compressor, stop = zstandard.ZstdCompressor(), 0
-    for shard, rows in rows_by_shard.items():
-        start, stop = stop, stop + grams.order * len(rows)
+    flat, bounds = np.concatenate(by_column), np.cumsum([0, *map(len, by_column)])
+    is_repeat = np.diff(flat, prepend=flat[:1]) == 0
+    is_repeat[bounds[:-1]] = False
+    spaced = pa.concat_arrays([grams.words.spaced, Words.of_text(b" ").spaced])
+    words = Words(spaced.take(np.where(is_repeat, len(grams.words), flat)))
+    compressor = _text_compressor()
+    for (shard, rows), (start, stop) in zip(rows_by_shard.items(), pairwise(bounds)):
         yield {
             "order": grams.order,
             "shard": shard,
             "size": len(rows),
             "grams": compressor.compress(words.text(start, stop)),
-            "numbers": b"" if numbers is None else pack_numbers(numbers[rows]),
+            "numbers": b"" if numbers is None else pack_numbers(numbers.take(rows, axis=0)),
         }
 
 
@@ -155,10 +189,10 @@ def summed(grams: Grams, numbers: np.ndarray) -> tuple[Grams, np.ndarray]:
     return distinct, np.column_stack([np.bincount(places, column) for column in numbers.T])
 
 
-def scattered(grams: Grams, numbers: np.ndarray, shards: int) -> list[dict]:
+def scattered(grams: Grams, numbers: np.ndarray, sharding: Sharding) -> list[dict]:
     """Add up ``numbers`` by n-gram, and address the sums to their shards."""
     distinct, sums = summed(grams, numbers)
-    return list(to_blocks(distinct, sums, distinct.by_shard(shards)))
+    return list(to_blocks(distinct, sums, sharding.rows(distinct)))
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -168,7 +202,7 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def consult(
     tables: Mapping[int, DataFrame],
-    shards: int,
+    sharding: Sharding,
     askers: DataFrame,
     wanted: Callable[[dict], dict[int, Grams]],
     finish: Callable[[dict, dict[int, Grams], dict[int, np.ndarray]], pa.Table],
@@ -177,8 +211,8 @@ def consult(
 ) -> DataFrame:
     """Look n-grams up in ``tables``, by order, for each row of a stored table keyed by ``asker``.
 
-    ``wanted(row)`` gives n-grams by order. ``finish(row, those, numbers)`` gets ``width``
-    numbers for each, zero where the table has none, and returns rows of ``schema``.
+    ``wanted(row)`` gives n-grams by order. ``finish(row, those, numbers)`` gets ``width`` numbers
+    for each, zero where the table has none, and returns rows of ``schema``.
 
     One order is asked after the other, so only its questions take up disk. A reply holds no
     n-grams, only numbers in the order of the question. If there are more askers than shards,
@@ -188,7 +222,7 @@ def consult(
     def ask(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
             distinct, _ = wanted(row)[order].distinct()
-            blocks = to_blocks(distinct, None, distinct.by_shard(shards))
+            blocks = to_blocks(distinct, None, sharding.rows(distinct))
             yield pa.RecordBatch.from_pylist([{**block, "asker": row["asker"]} for block in blocks])
 
     def answer(held: pa.Table, asked: pa.Table) -> pa.Table:
@@ -210,7 +244,7 @@ def consult(
         def looked_up(grams: Grams) -> np.ndarray:
             distinct, places = grams.distinct()
             numbers = np.zeros((len(distinct.ids), width))
-            for shard, rows in distinct.by_shard(shards).items():
+            for shard, rows in sharding.rows(distinct).items():
                 if block := blocks.get((grams.order, shard)):
                     reply = numbers_of(block)
                     numbers[rows, : reply.shape[1]] = reply
@@ -227,6 +261,6 @@ def consult(
         with releasing_shuffles(askers.sparkSession):
             return stored(met.applyInArrow(answer, _REPLY), "ngram-replies")
 
-    orders, teams = sorted(tables, reverse=True), max(1, round(askers.count() / shards))
+    orders, teams = sorted(tables, reverse=True), max(1, round(askers.count() / sharding.shards))
     replies = reduce(DataFrame.union, map(replies_from, orders))
     return askers.groupBy("asker").cogroup(replies.groupBy("asker")).applyInArrow(gather, schema)

@@ -1,5 +1,6 @@
 """Handing whole texts to tasks, and keeping a document's other columns out of the way."""
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z, and nothing else."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def text_bytes(text: Column | str) -> Column:
     """Return the text as UTF-8, with null as no bytes. Malformed bytes pass unharmed."""
     return text_or_empty(text).cast("binary")

@@ -6,14 +6,13 @@ interval ends are therefore sorted together and swept once for hosts and once fo
 are a table of any size: they are never broadcast, and no URL meets a rule that does not fit it.
 """
 
-import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.ranges import even_ranges
-from footfall.llm.texts import text_or_empty
+from footfall.llm.texts import ascii_lower, text_or_empty
 from footfall.session import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -52,12 +51,12 @@ def judge_urls(
     url = text_or_empty(url_column)
     urls = pages.select(
         F.col(id_column).alias("id"),
-        _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     rules = (
         rules.dropna(subset=["host", "verdict"])
-        .groupBy(_ascii_lower(F.col("host")).alias("host"), text_or_empty("path").alias("path"))
+        .groupBy(ascii_lower(F.col("host")).alias("host"), text_or_empty("path").alias("path"))
         .agg(F.max("verdict").alias("verdict"))
     )
     placed = stored(_innermost_ruled_hosts(urls, rules), "url-hosts")
@@ -72,10 +71,6 @@ def judge_urls(
     )
 
 
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _reversed_labels(host: Column | str) -> Column:
     return F.reverse(F.split(host, r"\."))
 
