@@ -4,8 +4,9 @@ import logging
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,10 @@ from footfall.session import checkpointed
 
 log = logging.getLogger(__name__)
 
+# The pull on each coefficient toward zero. It does not grow with the data, so a value that has
+# been seen in a few hundred sessions is hardly held back.
+PRIOR_PRECISION = 10.0
+
 
 def session_entries(raw: DataFrame) -> DataFrame:
     """Return each session's first timed page view, and whether the session ever ``added``."""
@@ -37,14 +42,15 @@ def session_entries(raw: DataFrame) -> DataFrame:
 
 def train(entries: DataFrame) -> PipelineModel:
     """Fit a logistic regression, with a penalty that keeps rare values near the average."""
-    regression = GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=1e-4)
+    penalty = PRIOR_PRECISION / max(1, entries.count())
+    regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-5)
     return fit_on_context(entries, F.col("added").cast("double"), regression)
 
 
 def score(model: PipelineModel, entries: DataFrame) -> DataFrame:
     """Add the estimated chance of a cart add as ``score``."""
     predictions = model.transform(with_context(entries))
-    return predictions.select(*entries.columns, F.col("prediction").alias("score"))
+    return predictions.select(*entries.columns, vector_to_array("probability")[1].alias("score"))
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
@@ -60,11 +66,14 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
 
 
 def run_cart_propensity(raw: DataFrame, cutoff: datetime, output_path: str) -> DataFrame:
-    """Train on the sessions entered before ``cutoff``, store the model and score the others."""
+    """Train on the sessions entered before ``cutoff``, store the model and score the others.
+
+    The stored copy does the scoring; a fresh fit carries its session along into the tasks.
+    """
     entries = checkpointed(session_entries(raw))
     model = train(entries.where(F.col("timestamp") < cutoff))
     model.write().overwrite().save(f"{output_path}/model")
-    held_out = score(model, entries.where(F.col("timestamp") >= cutoff))
+    held_out = score(load_model(output_path), entries.where(F.col("timestamp") >= cutoff))
     log.info("Cart propensity on held-out sessions: %s", quality(held_out))
     return held_out.select("session_id", "added", "score")
 

@@ -36,7 +36,7 @@ def observed_views(raw: DataFrame) -> DataFrame:
 def train(views: DataFrame) -> PipelineModel:
     """Fit on the views whose dwell was observed."""
     # An equal penalty on all values leaves the average in the intercept, where unseen values land.
-    regression = LinearRegression(regParam=0.001, standardization=False, solver="normal")
+    regression = LinearRegression(regParam=0.001, standardization=False, maxIter=500)
     return fit_on_context(views.dropna(subset="observed"), F.log1p("observed"), regression)
 
 

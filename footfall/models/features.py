@@ -1,6 +1,7 @@
 """Linear models of what is known about a page view as it begins."""
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,6 @@ from footfall.session import checkpointed
 CONTEXT_FIELDS = ("page_type", "referrer", "device_type", "country")
 HOURS_PER_PART_OF_DAY = 6
 
-# Only so many of the commonest values get a coefficient; any other counts as average.
-VOCABULARY_SIZE = 512
-
 
 def with_context(views: DataFrame) -> DataFrame:
     """Describe timed page views by a ``context`` of terms such as ``device_type=mobile``."""
@@ -25,20 +23,24 @@ def with_context(views: DataFrame) -> DataFrame:
 
 
 def fit_on_context(views: DataFrame, label: Column, regression: Estimator) -> PipelineModel:
-    """Fit ``regression`` to predict ``label`` from the context.
+    """Fit ``regression`` to predict ``label`` from the context, with a coefficient for every value.
 
-    Views with the same context become one example with their mean label and their number as its
-    ``weight``, so the iterations of the fit do not read the events again. One nearly weightless
-    example is added, so that a model exists even without any history.
+    Views with the same context, and for a classifier the same label, become one example with
+    their mean label and their number as its ``weight``, so the iterations of the fit do not read
+    the events again. Two nearly weightless examples are added, so that a model exists even
+    without any history.
     """
-    placeholder = views.sparkSession.range(0, 1, numPartitions=1).select(
-        F.lit(["placeholder"]), F.lit(0.5), F.lit(1e-6)
+    placeholders = views.sparkSession.range(0, 2, numPartitions=1).select(
+        F.lit(["placeholder"]), F.col("id").cast("double"), F.lit(1e-6)
     )
+    classes = [label] if isinstance(regression, Classifier) else []
     examples = checkpointed(
         with_context(views)
-        .groupBy("context")
+        .groupBy("context", *classes)
         .agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-        .union(placeholder)
+        .select("context", "label", "weight")
+        .union(placeholders)
     )
-    encoder = CountVectorizer(inputCol="context", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    values = examples.select(F.explode("context")).distinct().count()
+    encoder = CountVectorizer(inputCol="context", outputCol="features", vocabSize=values)
     return Pipeline(stages=[encoder, regression.setWeightCol("weight")]).fit(examples)

@@ -1,7 +1,6 @@
 """Grouping users by how much they browse, click, search and use the cart."""
 
 import logging
-from itertools import count, islice
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +13,8 @@ from footfall.session import checkpointed
 
 log = logging.getLogger(__name__)
 
+ATTEMPTS_PER_START = 10
+
 ACTIVITY_COUNTS = {
     "page_views": PAGE_VIEW,
     "click_count": CLICK,
@@ -40,17 +41,21 @@ def _with_point(activity: DataFrame) -> DataFrame:
 def train(activity: DataFrame, segments: int, starts: int) -> KMeansModel | None:
     """Return the tightest of several k-means fits, or nothing if all users are alike.
 
-    Users with equal counts are one point with a weight. A fit that leaves a segment empty does
-    not count as one of the ``starts``.
+    Users with equal counts are one point with a weight. A fit that leaves a segment empty is
+    tried again a few times, and used only if no other is found.
     """
     points = checkpointed(_with_point(activity.groupBy(*ACTIVITY_COUNTS).count()))
     k = min(segments, points.count())
     if k < 2:
         return None
     estimator = KMeans(k=k, weightCol="count", predictionCol="segment", maxIter=100, tol=0.005)
-    fits = (estimator.setSeed(seed).fit(points) for seed in count())
-    complete = (fit for fit in fits if all(fit.summary.clusterSizes))
-    return min(islice(complete, starts), key=lambda fit: fit.summary.trainingCost)
+    complete, incomplete = [], []
+    for seed in range(ATTEMPTS_PER_START * starts):
+        fit = estimator.setSeed(seed).fit(points)
+        (complete if all(fit.summary.clusterSizes) else incomplete).append(fit)
+        if len(complete) == starts:
+            break
+    return min(complete or incomplete, key=lambda fit: fit.summary.trainingCost)
 
 
 def assign(model: KMeansModel | None, activity: DataFrame) -> DataFrame:

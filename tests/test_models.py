@@ -187,3 +187,19 @@ def test_results_stay_in_range_on_any_input(spark, request, tables, query, colum
     values = rows_of(query(spark, request.getfixturevalue(tables)).select(column))
     assert all(0 <= value < highest for (value,) in values)
     assert values or tables == "empty_dir"
+
+
+def test_common_values_keep_their_own_estimates_beside_thousands_of_rare_ones(spark, tmp_path):
+    usual = {"long": 300, "short": 3}
+    dwells = [*usual.items()] * 5000 + [(f"rare {n}", 30) for n in range(5000)]
+    events = [
+        event("page_view", -DAY, session_id=n, referrer=name, time_on_page_seconds=dwell)
+        for n, (name, dwell) in enumerate(dwells)
+    ]
+    events += [event("cart_event", session_id=n) for n in range(0, 9000, 2)]
+    events += [event("page_view", session_id=name, referrer=name) for name in usual]
+    raw = raw_events(spark, events)
+    estimated = run_dwell_imputation(raw, CUTOFF).select("session_id", "predicted")
+    assert dict(rows_of(estimated)) == pytest.approx(usual, rel=0.03)
+    scored = cart_propensity.run_cart_propensity(raw, CUTOFF, str(tmp_path)).drop("added")
+    assert dict(rows_of(scored)) == pytest.approx({"long": 0.9, "short": 0}, abs=0.06)
