@@ -1,5 +1,8 @@
 """The site's navigation graph, as the visitors' own steps draw it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from footfall.operators.joins import lookup
 from footfall.operators.ordered import with_previous
 from footfall.operators.sequences import frequent_sequences
 from footfall.schema import PAGE_VIEW
-from footfall.session import stored
+from footfall.session import stored_temporarily
 
 
 def placed_views(raw: DataFrame) -> DataFrame:
@@ -77,7 +80,8 @@ def frequent_page_sequences(
     )
 
 
-def _page_graph(views: DataFrame) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def _page_graph(views: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Store the pages and the transitions between them, for algorithms that read them often."""
     page_type = lower_label("page_type")
     pages = views.groupBy(F.col("page_url").alias("node")).agg(
@@ -86,11 +90,12 @@ def _page_graph(views: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.bool_or(page_type.eqNullSafe("checkout")).alias("is_checkout"),
     )
     # One table holds both, so that one job computes them and the views are derived only once.
-    graph = stored(pages.unionByName(_transition_counts(views), allowMissingColumns=True), "pages")
-    return (
-        graph.where(F.col("node").isNotNull()).select(*pages.columns),
-        graph.where(F.col("node").isNull()).drop(*pages.columns),
-    )
+    both = pages.unionByName(_transition_counts(views), allowMissingColumns=True)
+    with stored_temporarily(both) as graph:
+        yield (
+            graph.where(F.col("node").isNotNull()).select(*pages.columns),
+            graph.where(F.col("node").isNull()).drop(*pages.columns),
+        )
 
 
 def page_rank(views: DataFrame, damping: float = 0.85, tolerance: float = 5e-7) -> DataFrame:
@@ -99,14 +104,14 @@ def page_rank(views: DataFrame, damping: float = 0.85, tolerance: float = 5e-7)
     Pages without links send their visitors anywhere, just as a jump does. That only scales all
     scores alike, so it is left to the final division by their sum.
     """
-    pages, transitions = _page_graph(views)
-    links = _with_share(transitions).select(
-        F.col("from_url").alias("source"),
-        F.col("to_url").alias("node"),
-        (damping * F.col("share")).alias("weight"),
-    )
-    jumps = pages.select("node", F.lit(1.0).alias("value"))
-    weights = solve_linear(jumps, stored(links, "edges"), tolerance)
+    with _page_graph(views) as (pages, transitions):
+        links = _with_share(transitions).select(
+            F.col("from_url").alias("source"),
+            F.col("to_url").alias("node"),
+            (damping * F.col("share")).alias("weight"),
+        )
+        jumps = pages.select("node", F.lit(1.0).alias("value"))
+        weights = solve_linear(jumps, links, tolerance)
     score = F.col("value") / weights.agg(F.sum("value")).scalar()
     return weights.select(F.col("node").alias("page_url"), score.alias("score"))
 
@@ -116,37 +121,38 @@ def checkout_reach_probability(views: DataFrame, tolerance: float = 1e-10) -> Da
 
     Reloading a page changes nothing about where one ends up, so reloads are not counted as moves.
     """
-    pages, transitions = _page_graph(views)
-    is_reload = F.col("from_url") == F.col("to_url")
-    reloads = transitions.where(is_reload).select(F.col("to_url").alias("node"), "transitions")
-    departures = (
-        pages.where(~F.col("is_checkout"))
-        .join(reloads, "node", "left")
-        .select(
-            F.col("node").alias("from_url"),
-            (F.col("views") - F.zeroifnull("transitions")).alias("departures"),
+    with _page_graph(views) as (pages, transitions):
+        is_reload = F.col("from_url") == F.col("to_url")
+        reloads = transitions.where(is_reload).select(F.col("to_url").alias("node"), "transitions")
+        departures = (
+            pages.where(~F.col("is_checkout"))
+            .join(reloads, "node", "left")
+            .select(
+                F.col("node").alias("from_url"),
+                (F.col("views") - F.zeroifnull("transitions")).alias("departures"),
+            )
         )
-    )
-    moves = lookup(transitions.where(~is_reload), departures, ["from_url"]).select(
-        F.col("to_url").alias("source"),
-        F.col("from_url").alias("node"),
-        (F.col("transitions") / F.col("departures")).alias("weight"),
-    )
-    arrived = pages.select("node", F.col("is_checkout").cast("double").alias("value"))
-    chances = solve_linear(arrived, stored(moves, "edges"), tolerance)
+        moves = lookup(transitions.where(~is_reload), departures, ["from_url"]).select(
+            F.col("to_url").alias("source"),
+            F.col("from_url").alias("node"),
+            (F.col("transitions") / F.col("departures")).alias("weight"),
+        )
+        arrived = pages.select("node", F.col("is_checkout").cast("double").alias("value"))
+        chances = solve_linear(arrived, moves, tolerance)
     probability = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
     return chances.select(F.col("node").alias("page_url"), probability.alias("probability"))
 
 
 def page_depth_from_home(views: DataFrame) -> DataFrame:
     """Return the fewest observed moves from a home page to each page; null if there is no way."""
-    pages, transitions = _page_graph(views)
-    homes = pages.select("node", F.when(F.col("is_home"), F.lit(0).cast("long")).alias("distance"))
-    links = transitions.where(F.col("from_url") != F.col("to_url")).select(
-        F.col("from_url").alias("source"),
-        F.col("to_url").alias("node"),
-        F.lit(1).cast("long").alias("weight"),
-    )
-    return shortest_distances(homes, links).select(
+    with _page_graph(views) as (pages, transitions):
+        homes = pages.selectExpr("node", "if(is_home, 0L, NULL) AS distance")
+        links = transitions.where(F.col("from_url") != F.col("to_url")).select(
+            F.col("from_url").alias("source"),
+            F.col("to_url").alias("node"),
+            F.lit(1).cast("long").alias("weight"),
+        )
+        distances = shortest_distances(homes, links)
+    return distances.select(
         F.col("node").alias("page_url"), F.col("distance").cast("int").alias("depth")
     )

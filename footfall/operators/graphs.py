@@ -6,6 +6,8 @@ the node.
 """
 
 import math
+from collections.abc import Callable
+from contextlib import ExitStack
 from itertools import count, pairwise
 
 import numpy as np
@@ -13,10 +15,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
-from footfall.session import checkpointed, stored
+from footfall.session import checkpointed, stored, stored_temporarily
+
+# Stores a table for as long as the algorithm needs it.
+Keep = Callable[[DataFrame], DataFrame]
 
 SOLVER_STEPS_PER_PASS = 12
 SEARCH_STEPS_PER_PASS = 6
+EDGES_PER_COPY = 1_000_000
 
 # Slow progress points to long chains of nodes, which every further pass then halves: in the
 # solver when a pass leaves this share of the error, and in the search after this many passes.
@@ -38,34 +44,89 @@ def solve_linear(constants: DataFrame, edges: DataFrame, tolerance: float) -> Da
     that leaves the least residual (restarted GMRES; Saad and Schultz, 1986). That also settles
     nearly closed loops, where plain iteration would take millions of steps. It ends when the
     residual's Euclidean length is at most ``tolerance``.
+
+    Only the nodes that both depend on others and feed others take part in the passes. The rest
+    follow in one step, and no table but the result's is left behind.
+    """
+    with ExitStack() as tables:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(stored_temporarily(rows))
+
+        edges = keep(edges)
+        system = keep(_inner_system(constants, edges))
+        nodes, links = system.where("source IS NULL"), system.where("source IS NOT NULL")
+        start = nodes.selectExpr("node", "0D AS value", "weight AS residual")
+        gains = _iterate(start, links, tolerance, keep)
+        own_gains = gains.where("node.copy = 0").selectExpr("node.id", "value")
+        senders = constants.select("node", "value").union(own_gains)
+        inflows = _send(senders, edges).selectExpr("node", "weight * value")
+        totals = constants.select("node", "value").union(inflows).groupBy("node")
+        return stored(totals.agg(F.sum("value").alias("value")), "solution")
+
+
+def _inner_system(constants: DataFrame, edges: DataFrame) -> DataFrame:
+    """State the equations for what the inner nodes gain over their constants.
+
+    A row without a ``source`` holds a node's inflow from the constants. A hub becomes several
+    copies that gain the same and share its ways out, so no task has to send along all of them.
     """
-    # Starting from the constants keeps them exact at the nodes that no edge leads to.
-    first_step = _send(constants, _with_own_edges(edges, constants)).groupBy("node")
-    state = first_step.agg(_own("value"), _inflow("value", "residual"))
-    best_error = math.inf
-    while True:
-        spread = _spread_residual(state, _with_own_edges(edges, constants))
-        mix, error = _best_mix(_inner_products(spread), best_error)
-        moves = [(f"{share!r}D", *steps) for share, steps in zip(mix, pairwise(_STEPS))]
-        gained = " + ".join(f"{share} * {step}" for share, step, _ in moves)
-        settled = " + ".join(f"{share} * ({step} - {after})" for share, step, after in moves)
-        state = spread.selectExpr(
-            "node", f"value + ({gained}) AS value", f"residual - ({settled}) AS residual"
+    ways_in, ways_out = (F.count_if(F.col("end") == end) for end in ("node", "source"))
+    inner = (
+        _send(constants, edges)
+        .unpivot(["weight", "value"], ["source", "node"], "end", "id")
+        .groupBy("id")
+        .agg(
+            F.ceil(ways_out / EDGES_PER_COPY).alias("copies"),
+            F.expr("sum(if(end = 'node', weight * value, 0)) AS inflow"),
+            ways_in.alias("ways_in"),
         )
-        if error <= tolerance:
-            return state.drop("residual")
-        if error > SLOW_SOLVER_RATIO * best_error:
-            state, edges = _substitute_chains(state, edges)
-        best_error = min(best_error, error)
+        .where("copies > 0 AND ways_in > 0")
+    )
+    copies = inner.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    leaving = lookup(edges, inner.selectExpr("id AS source", "copies"), ["source"]).selectExpr(
+        "struct(source AS id, pmod(xxhash64(node), copies) AS copy) AS source",
+        "node AS id",
+        "weight",
+    )
+    own = "struct(id, copy) AS node"
+    links = lookup(leaving, copies, ["id"]).selectExpr("source", own, "weight")
+    return links.union(copies.selectExpr("NULL", own, "inflow"))
+
+
+def _iterate(state: DataFrame, edges: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
+    """Run passes until the residual is small, releasing each table once the next is written."""
+    nodes, best_error = state, math.inf
+    with ExitStack() as last_pass:
+        while True:
+            with last_pass.pop_all():
+                steps = _spread_residual(state, _with_own_edges(edges, nodes))
+                spread = last_pass.enter_context(stored_temporarily(steps))
+            mix, error = _best_mix(_inner_products(spread), best_error)
+            moves = [(f"{share!r}D", *steps) for share, steps in zip(mix, pairwise(_STEPS))]
+            gained = " + ".join(f"{share} * {step}" for share, step, _ in moves)
+            settled = " + ".join(f"{share} * ({step} - {after})" for share, step, after in moves)
+            state = spread.selectExpr(
+                "node", f"value + ({gained}) AS value", f"residual - ({settled}) AS residual"
+            )
+            if error <= tolerance:
+                return keep(state.drop("residual"))
+            if error > SLOW_SOLVER_RATIO * best_error:
+                state, edges = _substitute_chains(state, edges, keep)
+            best_error = min(best_error, error)
 
 
 def _spread_residual(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Add a column per step. Every step reads the one before it once, so the plan stays linear."""
+    """Add a column per step. Every step reads the one before it once, so the plan stays linear.
+
+    The sums of a step lie where the next step's links do, so a step costs one shuffle.
+    """
     kept = [_own("value")]
     for step, after in pairwise(_STEPS):
         kept.append(_own(step))
-        state = _send(state, links).groupBy("node").agg(*kept, _inflow(step, after))
-    return stored(state, "solver")
+        sent = links.join(state.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
+        state = sent.groupBy("node").agg(*kept, _inflow(step, after))
+    return state
 
 
 def _own(column: str) -> Column:
@@ -107,19 +168,21 @@ def _best_mix(products: np.ndarray, to_beat: float) -> tuple[list[float], float]
     return mix.tolist(), remaining(mix)
 
 
-def _substitute_chains(state: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _substitute_chains(
+    state: DataFrame, edges: DataFrame, keep: Keep = checkpointed
+) -> tuple[DataFrame, DataFrame]:
     """Substitute the short equations into all that use them (parallel cyclic reduction).
 
     A node may then depend on itself; that term is divided out.
     """
-    thin = _thin_nodes(edges, state.select("node", "residual"))
+    thin = keep(_thin_nodes(edges, state.select("node", "residual")))
     passed_on = _send(thin, edges).selectExpr("node", "weight * residual AS residual")
     composed = _skip_over(edges, thin).agg(F.expr("sum(weight * coalesce(skipped, 1)) AS weight"))
-    composed = stored(composed, "edges")
+    composed = keep(composed)
     loops = composed.where("source = node").selectExpr("node", "weight AS loop")
 
     kept = 1 - F.zeroifnull(F.sum("loop"))
-    state = stored(
+    state = keep(
         state.unionByName(passed_on, allowMissingColumns=True)
         .unionByName(loops, allowMissingColumns=True)
         .groupBy("node")
@@ -127,12 +190,11 @@ def _substitute_chains(state: DataFrame, edges: DataFrame) -> tuple[DataFrame, D
             F.sum("value").alias("value"),
             (F.sum("residual") / kept).alias("residual"),
             kept.alias("kept"),
-        ),
-        "solver",
+        )
     )
     others = lookup(composed.where("source <> node"), state, ["node"])
     edges = others.selectExpr("source", "node", "weight / kept AS weight")
-    return state.drop("kept"), stored(edges, "edges")
+    return state.drop("kept"), keep(edges)
 
 
 def shortest_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -159,7 +221,7 @@ def shortest_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _bypass_chains(edges: DataFrame, passable: DataFrame) -> DataFrame:
     """Let the edges that leave a thin, ``passable`` node begin one step sooner."""
-    composed = _skip_over(edges, _thin_nodes(edges, passable))
+    composed = _skip_over(edges, stored(_thin_nodes(edges, passable), "nodes"))
     shortest = composed.agg(F.expr("min(weight + coalesce(skipped, 0)) AS weight"))
     return stored(shortest.where("source <> node"), "edges")
 
@@ -174,7 +236,7 @@ def _thin_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         .agg((ways_out * (ways_in - 1)).alias("added_edges"))
         .where(F.col("added_edges").between(0, allowance))
     )
-    return stored(nodes.join(affordable, "node", "left_semi"), "nodes")
+    return nodes.join(affordable, "node", "left_semi")
 
 
 def _skip_over(edges: DataFrame, nodes: DataFrame) -> GroupedData:

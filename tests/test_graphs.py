@@ -5,9 +5,11 @@ import random
 import numpy as np
 import pytest
 
+from footfall import storage
 from footfall.operators import graphs
 from footfall.operators.components import connected_components
 from footfall.queries import navigation
+from footfall.session import shared_folder
 from tests.builders import visit, write_tables
 from tests.comparison import assert_same_rows, check_all, rows_of, run_sql
 
@@ -103,3 +105,14 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     expected = [(node, 0) for node in range(1, 300)]
     expected += [(node, 1000) for node in (*range(1001, 1200), 2000)]
     assert_same_rows(connected_components(spark.createDataFrame(links, ["a", "b"])), expected)
+
+
+def test_split_hubs_give_the_same_ranks_and_only_the_result_stays(spark, odd_dir, monkeypatch):
+    def scratch_tables():
+        return set(storage.matching_paths(spark, f"{shared_folder(spark)}/*"))
+
+    before = scratch_tables()
+    whole = navigation.page_rank(spark, odd_dir)
+    assert len(scratch_tables() - before) == 1
+    monkeypatch.setattr(graphs, "EDGES_PER_COPY", 2)
+    assert_same_rows(navigation.page_rank(spark, odd_dir), whole, 1e-6)
