@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import as_of_join, followed_within
+from footfall.operators.spelling import close_terms
+from footfall.session import stored
 
 SCREEN_WIDTH = 1920
 SCREEN_HEIGHT = 1080
@@ -61,3 +63,29 @@ def search_term_report(
         F.avg("results_count").alias("avg_results"),
         F.count_if("is_followed").alias("followed"),
     )
+
+
+def failed_search_corrections(searches: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Suggest for each term that never finds anything the nearest one that sometimes does.
+
+    Ties go to the term that is searched more often, then to the first by code point. Searches
+    with a null or negative result count decide nothing.
+    """
+    terms = searches.where(F.col("query") != "").groupBy("query")
+    terms = terms.agg(F.count("*").alias("searches"), F.max("results_count").alias("most_results"))
+    terms = stored(terms, "search-terms")
+    failing, working = terms.where("most_results = 0"), terms.where("most_results > 0")
+    candidates = close_terms(
+        failing.select(F.col("query").alias("probe")),
+        working.select(F.col("query").alias("target"), "searches"),
+        max_edits,
+    )
+    preference = F.struct("distance", -F.col("searches"), "target", "searches")
+    best = candidates.groupBy(F.col("probe").alias("query")).agg(F.min(preference).alias("best"))
+    return failing.join(best, "query", "left").select(
+        "query",
+        "searches",
+        F.col("best.target").alias("suggestion"),
+        "best.distance",
+        F.col("best.searches").alias("suggestion_searches"),
+    )

@@ -162,3 +162,8 @@ SEARCH_TERM_REPORT_SQL = f"""
         count(*) FILTER (results_count = 0) AS zero_results, avg(results_count) AS avg_results,
         count(*) FILTER (is_followed) AS followed
     FROM flagged GROUP BY ALL"""
+
+
+def failed_search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest for each search term that never finds anything the closest spelling that does."""
+    return interactions.failed_search_corrections(clean_searches(event_log(spark, data_dir)))
