@@ -10,6 +10,8 @@ from footfall.schema import DOUBLE_FIELDS, INTEGER_FIELDS
 # Spark's casts accept much more ("2024", "NaN", "30d"), so the form is checked first.
 ISO_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)? *\z"
 DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+# Decimals after the fifteenth significant digit, by which a double could be rounded up.
+_SURPLUS_DECIMALS = r"^([^1-9eE]*+(?:\d\.?+){15})(?<=\.\d{0,400})\d++"
 
 
 def parse_time(text: Column) -> Column:
@@ -29,7 +31,9 @@ def parse_number(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """Read a number and cut it toward zero; null outside the signed 32-bit range."""
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double").try_cast("int"))
+    is_long = F.octet_length(text) > 15
+    exact = F.when(is_long, F.regexp_replace(text, _SURPLUS_DECIMALS, "$1")).otherwise(text)
+    return F.when(text.rlike(DECIMAL_NUMBER), exact.try_cast("double").try_cast("int"))
 
 
 FIELD_PARSERS = {
