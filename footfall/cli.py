@@ -5,11 +5,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall import queries
 from footfall.functions.times import HOUR, utc_midnight
-from footfall.jobs import incremental, ingest, metrics, summaries
+from footfall.jobs import arrivals, entity_model, incremental, ingest, metrics, summaries
 from footfall.models.cart_propensity import run_cart_propensity
 from footfall.models.dwell_imputation import run_dwell_imputation
 from footfall.models.forecast import run_traffic_forecast
@@ -17,15 +18,22 @@ from footfall.models.recommendations import run_recommendations
 from footfall.models.segments import run_user_segments
 from footfall.models.unusual_sessions import run_unusual_sessions
 from footfall.session import build_session
+from footfall.sinks import files
 from footfall.sinks.batches import BatchStore
-from footfall.sinks.files import unpack_files
-from footfall.sinks.lake import sink_raw_lake
+from footfall.sinks.lake import sink_raw_lines
 from footfall.sinks.tables import write_table
-from footfall.sources.events import read_jsonl, stream_events
+from footfall.sources.events import (
+    corrupt_lines,
+    read_lines,
+    read_marked_jsonl,
+    sound_events,
+    stream_events,
+)
 from footfall.sources.landing import LandingArea
+from footfall.sources.tables import read_table
 from footfall.streaming import live_tables
 from footfall.streaming.ingest import start_dwell_alerts, start_ingest
-from footfall.streaming.runner import StreamTarget
+from footfall.streaming.runner import StreamTarget, run_to_end
 from footfall.streaming.timeouts import start_session_timeouts
 
 log = logging.getLogger(__name__)
@@ -54,6 +62,8 @@ ARGUMENTS = {
     "events": {"help": "folder of JSON-lines event files"},
     "landing": {"help": "folder in which files land"},
     "notices": {"help": "Parquet table of arrival notices"},
+    "messages": {"help": "folder of files with one JSON arrival message per line"},
+    "buckets": {"help": "folder that holds a folder per bucket, or s3://"},
     "shoppers": {"help": "Parquet table of users to start from"},
     "quarantine": {"help": "quarantine table that an ingest job wrote"},
     "output": {"help": "folder to write to"},
@@ -87,6 +97,13 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    marked = read_marked_jsonl(spark, args.events)
+    if corrupt := corrupt_lines(marked).count():
+        log.warning("Leaving out %d different corrupt lines of %s", corrupt, args.events)
+    return sound_events(marked)
+
+
 def _landing(args: Namespace) -> LandingArea:
     return LandingArea(args.landing, args.packed)
 
@@ -125,6 +142,31 @@ def validate_arrivals(spark: SparkSession, args: Namespace) -> None:
     ingest.run_arrival_validation(spark.read.parquet(args.notices), _landing(args), args.output)
 
 
+@command("messages", "buckets", "output")
+def fetch_notices(spark: SparkSession, args: Namespace) -> None:
+    """Fetch and validate the files that raw messages announce; quarantine bad ones as files."""
+    messages = read_lines(spark, args.messages).select(
+        F.monotonically_increasing_id().alias("delivery_id"),
+        F.current_timestamp().alias("received_at"),
+        F.col("line").alias("message"),
+    )
+    arrivals.run_notice_fetch(messages, args.buckets, args.output)
+
+
+@command("landing", "output", "--packed")
+def refile_lake(spark: SparkSession, args: Namespace) -> None:
+    """Build a new lake of the good landed lines, each under its own date and type."""
+    ingest.run_refile(spark, _landing(args), args.output)
+
+
+@command("events", "tables", "output")
+def publish_model(spark: SparkSession, args: Namespace) -> None:
+    """Publish users, products, sessions, transactions and events, with all references resolved."""
+    names = ("shoppers", "product_catalog", "purchases")
+    masters = (read_table(spark, args.tables, name) for name in names)
+    entity_model.run_entity_model(_events(spark, args), *masters, args.output)
+
+
 @command("landing", "output", "--packed")
 def sweep(spark: SparkSession, args: Namespace) -> None:
     """Copy every landed file to the accepted or the quarantine table."""
@@ -145,15 +187,15 @@ def salvage(spark: SparkSession, args: Namespace) -> None:
 
 @command("quarantine", "output")
 def unpack_quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Write the quarantined files out as plain files, for inspection."""
-    counts = unpack_files(spark.read.parquet(args.quarantine), args.output, "quarantine_key")
+    """Write the quarantined files out as plain files, each with its reason."""
+    counts = files.unpack_quarantine(spark.read.parquet(args.quarantine), args.output)
     log.info("Unpacked %(written)d files and skipped %(skipped)d with unsafe keys", counts)
 
 
 @command("events", "output")
 def write_lake(spark: SparkSession, args: Namespace) -> None:
-    """Append raw events to the lake, by their own date and type."""
-    sink_raw_lake(read_jsonl(spark, args.events), args.output)
+    """Append JSON lines to the lake unchanged, by their own date and type."""
+    sink_raw_lines(read_lines(spark, args.events), args.output)
 
 
 @command("shoppers", "events", "output")
@@ -161,7 +203,7 @@ def upsert_users(spark: SparkSession, args: Namespace) -> None:
     """Merge the users seen in events into the stored user table."""
     store = BatchStore(spark, args.output)
     incremental.seed_users(store, spark.read.parquet(args.shoppers))
-    incremental.upsert_users(store, read_jsonl(spark, args.events))
+    incremental.upsert_users(store, _events(spark, args))
 
 
 @command("landing", "output", "--packed")
@@ -174,19 +216,19 @@ def merge_sessions(spark: SparkSession, args: Namespace) -> None:
 def refresh_traffic(spark: SparkSession, args: Namespace) -> None:
     """Add a load of events to the daily traffic table."""
     store = BatchStore(spark, args.output)
-    incremental.refresh_daily_traffic(store, read_jsonl(spark, args.events))
+    incremental.refresh_daily_traffic(store, _events(spark, args))
 
 
 @command("events", "output")
 def sketch_users(spark: SparkSession, args: Namespace) -> None:
     """Add daily sketches from which distinct users can be estimated."""
-    summaries.run_user_sketches(read_jsonl(spark, args.events), args.output)
+    summaries.run_user_sketches(_events(spark, args), args.output)
 
 
 @command("events", "output", "--share")
 def sample(spark: SparkSession, args: Namespace) -> None:
     """Write a repeatable sample of whole sessions."""
-    summaries.run_session_sample(read_jsonl(spark, args.events), args.output, args.share)
+    summaries.run_session_sample(_events(spark, args), args.output, args.share)
 
 
 @command("stream", "events", "output", "progress", "--every", "--files-per-batch", "--late-hours")
@@ -194,41 +236,40 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a stream of event files."""
     events = stream_events(spark, args.events, files_per_batch=args.files_per_batch)
     options = {} if args.late_hours is None else {"lateness": args.late_hours * HOUR}
-    EVENT_STREAMS[args.stream](events, _target(args), **options).awaitTermination()
+    run_to_end(EVENT_STREAMS[args.stream](events, _target(args), **options))
 
 
 @command("landing", "output", "progress", "--packed", "--every", "--files-per-batch")
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Accept or quarantine files as they land."""
-    files = _landing(args).stream(spark, args.files_per_batch)
-    start_ingest(files, _target(args)).awaitTermination()
+    run_to_end(start_ingest(spark, _landing(args), _target(args), args.files_per_batch))
 
 
 @command("landing", "events", "output", "progress", "--packed", "--every", "--files-per-batch")
 def stream_dwell_alerts(spark: SparkSession, args: Namespace) -> None:
     """Alert on landed page views whose dwell is anomalous against earlier events."""
-    files = _landing(args).stream(spark, args.files_per_batch)
-    start_dwell_alerts(files, read_jsonl(spark, args.events), _target(args)).awaitTermination()
+    history = _events(spark, args)
+    run_to_end(start_dwell_alerts(history, _landing(args), _target(args), args.files_per_batch))
 
 
 @command("events", "cutoff", "output")
 def cart_propensity(spark: SparkSession, args: Namespace) -> None:
     """Train and store the cart model, and score the sessions from the cutoff on."""
-    raw, cutoff = read_jsonl(spark, args.events), utc_midnight(args.cutoff)
+    raw, cutoff = _events(spark, args), utc_midnight(args.cutoff)
     write_table(run_cart_propensity(raw, cutoff, args.output), f"{args.output}/scores")
 
 
 @command("target", "events", "cutoff", "output")
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Learn from the events before the cutoff and write predictions for the time after it."""
-    raw, cutoff = read_jsonl(spark, args.events), utc_midnight(args.cutoff)
+    raw, cutoff = _events(spark, args), utc_midnight(args.cutoff)
     write_table(FORECASTING_MODELS[args.target](raw, cutoff), f"{args.output}/{args.target}")
 
 
 @command("pattern", "events", "output")
 def find(spark: SparkSession, args: Namespace) -> None:
     """Find user segments or unusual sessions in the events."""
-    found = DESCRIPTIVE_MODELS[args.pattern](read_jsonl(spark, args.events))
+    found = DESCRIPTIVE_MODELS[args.pattern](_events(spark, args))
     write_table(found, f"{args.output}/{args.pattern}")
 
 

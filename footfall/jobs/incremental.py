@@ -21,7 +21,6 @@ from footfall.operators.validation import validate_files
 from footfall.schema import EVENT_FIELDS, PAGE_VIEW, RAW_EVENT_SCHEMA
 from footfall.session import persisted, stored_temporarily
 from footfall.sinks.batches import BatchStore, KeyedTable
-from footfall.sinks.metrics import event_dates, is_on
 from footfall.sinks.tables import WrittenTable, write_table
 from footfall.sources.landing import skip_quarantined, within_own_arrival_span
 
@@ -86,7 +85,7 @@ def merge_sessions(store: BatchStore, files: DataFrame) -> int:
 
 def _commit_sessions(store: BatchStore, judged: DataFrame) -> None:
     with stored_temporarily(_distinct_dated(accepted_events(judged))) as events:
-        with persisted(_not_yet_stored(store, events, event_dates(events))) as fresh:
+        with persisted(_not_yet_stored(store, events, _dates_of(events))) as fresh:
             sessions = _extend(SESSIONS.read(store), fresh)
             files = judged.select("object_key", "valid")
             SESSIONS.upsert(store, store.next_batch(), sessions, events=fresh, files=files)
@@ -121,14 +120,18 @@ def refresh_daily_traffic(store: BatchStore, raw: DataFrame) -> WrittenTable:
     recounted whenever a load names it, which also completes a load that stopped half-way.
     """
     with stored_temporarily(_distinct_dated(raw).dropna(subset="event_date")) as load:
-        dates = event_dates(load)
+        dates = _dates_of(load)
         store.commit(store.next_batch(), {"events": _not_yet_stored(store, load, dates)})
-    traffic = daily_traffic(_stored_events(store).where(is_on(dates)))
+    traffic = daily_traffic(_stored_events(store, dates))
     return write_table(traffic, f"{store.path}/traffic", ["event_date"], keep_other_partitions=True)
 
 
-def _stored_events(store: BatchStore) -> DataFrame:
-    return store.read("events", f"{RAW_EVENT_SCHEMA}, event_date date")
+def _stored_events(store: BatchStore, dates: list[date | None]) -> DataFrame:
+    return store.read_dates("events", f"{RAW_EVENT_SCHEMA}, event_date date", dates)
+
+
+def _dates_of(events: DataFrame) -> list[date | None]:
+    return [row.event_date for row in events.select("event_date").distinct().collect()]
 
 
 def _distinct_dated(raw: DataFrame) -> DataFrame:
@@ -137,9 +140,9 @@ def _distinct_dated(raw: DataFrame) -> DataFrame:
     return events.withColumn("event_date", once(utc_date(parsed("timestamp"))))
 
 
-def _not_yet_stored(store: BatchStore, events: DataFrame, dates: list[date]) -> DataFrame:
+def _not_yet_stored(store: BatchStore, events: DataFrame, dates: list[date | None]) -> DataFrame:
     """Drop the stored events. A copy has its original's date, so only ``dates`` are read."""
-    candidates = _stored_events(store).where(is_on(dates) | F.col("event_date").isNull())
+    candidates = _stored_events(store, dates)
     content = F.array(*EVENT_FIELDS).alias("_content")
     keyed = events.select("*", content)
     return lookup(keyed, candidates.select(content), ["_content"], "left_anti").drop("_content")

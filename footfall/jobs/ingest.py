@@ -2,7 +2,7 @@
 
 None of them changes the landing area, and running one again replaces its output. The quarantine
 is a Parquet table that holds each rejected file whole, next to the reason for its rejection;
-:func:`footfall.sinks.files.unpack_files` turns it into plain files for inspection.
+:func:`footfall.sinks.files.unpack_quarantine` turns it into plain files for inspection.
 """
 
 import logging
@@ -10,13 +10,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import storage
 from footfall.operators import ingest
 from footfall.operators.cleaning import cast_events
-from footfall.operators.validation import validate_files
+from footfall.operators.validation import validate_events, validate_files
 from footfall.schema import EVENT_FIELDS
 from footfall.session import stored_temporarily
+from footfall.sinks.lake import file_lines, lake_folder
 from footfall.sinks.tables import WrittenTable, write_table, write_tables
-from footfall.sources.landing import LandingArea, skip_quarantined, within_own_arrival_span
+from footfall.sources.landing import (
+    LandingArea,
+    parse_valid_lines,
+    scan_file_lines,
+    skip_quarantined,
+)
 from footfall.sources.notices import parse_arrivals
 
 log = logging.getLogger(__name__)
@@ -51,14 +58,15 @@ def run_arrival_validation(
     ``failed_records`` that name no file. The counters follow the manifest, as monitoring would
     have seen it: a redelivered valid file counts again, with the size that its notice gave.
     """
-    files, arrivals = landing.read(notices.sparkSession), parse_arrivals(notices)
-    announced = within_own_arrival_span(ingest.announced_files(files, arrivals))
-    with stored_temporarily(validate_files(announced)) as judged:
+    arrivals = parse_arrivals(notices)
+    verdicts = ingest.without_accepted_content(validate_files(landing.fetch(arrivals)))
+    with stored_temporarily(verdicts) as judged:
         manifest = ingest.ingest_manifest(arrivals, judged)
         tables = ingest.ingest_tables(judged) | {
+            "events": parse_valid_lines(scan_file_lines(landing.fetch(judged.where("valid")))),
             "manifest": manifest.select("delivery_id", "record_no", "object_key", "valid"),
             "counters": ingest.ingest_metrics(manifest),
-            "failed_records": ingest.failed_records(notices, files),
+            "failed_records": ingest.failed_records(notices, judged),
         }
         written = write_tables(tables, output_path)
     failed = written["failed_records"]
@@ -89,3 +97,28 @@ def run_salvage(
         written = write_tables({"provenance": good, "bad_lines": bad}, output_path)
         recovered = write_table(good.select("line"), f"{output_path}/recovered", file_format="text")
         return {**written, "recovered": recovered}
+
+
+def run_refile(spark: SparkSession, landing: LandingArea, output_path: str) -> WrittenTable:
+    """Build a new lake, ``raw``, in which every file passes validation and lies where it belongs.
+
+    Each good line, of valid and invalid files alike, is filed unchanged under its own date and
+    type. The other lines go to the table ``set_aside``, which is returned, with their ``reason``.
+    """
+    lake = f"{output_path}/raw"
+    if storage.matching_paths(spark, f"{lake}/*"):
+        raise FileExistsError(f"{lake} is not empty; its lines would be filed twice")
+    lines = validate_events(scan_file_lines(skip_quarantined(landing.read(spark))))
+    route = F.json_tuple("line", "event_type", "timestamp").alias("event_type", "timestamp")
+    folder = F.when(F.col("valid"), lake_folder()).alias("folder")
+    routed = lines.select("*", route).select("object_key", "line_no", "line", "error", folder)
+    with stored_temporarily(routed) as routed:
+        set_aside = routed.where(F.col("folder").isNull()).select(
+            "object_key",
+            "line_no",
+            "line",
+            F.coalesce("error", F.lit("Unreadable timestamp")).alias("reason"),
+        )
+        written = write_table(set_aside, f"{output_path}/set_aside")
+        file_lines(routed.where(F.col("folder").isNotNull()), lake)
+    return written

@@ -1,4 +1,7 @@
-"""Jobs that clean events and publish metric tables. Running one again replaces its output."""
+"""Jobs that clean events and publish metric tables. Running one again replaces its output.
+
+Lines that are no JSON objects count in no metric. They are kept in ``events/corrupt_lines``.
+"""
 
 import logging
 from collections.abc import Collection
@@ -9,15 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.analytics.audience import event_type_counts
+from footfall.functions.binding import once
+from footfall.functions.parsing import parsed
+from footfall.functions.times import utc_date
 from footfall.jobs.ingest import run_ingest
 from footfall.operators.cleaners import TYPED_CLEANERS, fill_events
-from footfall.operators.cleaning import add_event_date
+from footfall.operators.cleaning import add_event_date, of_type
+from footfall.operators.joins import lookup
 from footfall.plans.metric_sets import daily_metrics, typed_metrics, wide_metrics
-from footfall.schema import EVENT_FIELDS, EVENT_TYPES
+from footfall.schema import EVENT_FIELDS, EVENT_TYPES, PAGE_VIEW
 from footfall.session import stored_temporarily
-from footfall.sinks.metrics import event_dates, replace_dates, sink_metrics, sink_metrics_keep_date
-from footfall.sinks.tables import WrittenTable, read_back, write_tables
-from footfall.sources.events import read_jsonl
+from footfall.sinks.metrics import (
+    event_dates,
+    is_on,
+    replace_dates,
+    sink_metrics,
+    sink_metrics_keep_date,
+)
+from footfall.sinks.tables import WrittenTable, read_back, write_table, write_tables
+from footfall.sources.events import CORRUPT_LINE, corrupt_lines, read_marked_jsonl, sound_events
 from footfall.sources.landing import LandingArea
 
 log = logging.getLogger(__name__)
@@ -27,7 +40,16 @@ def run_wide_metrics(
     spark: SparkSession, input_path: str, output_path: str, run_date: date | None = None
 ) -> dict[str, WrittenTable]:
     """Clean JSON-lines events as one wide table and publish its seven metric tables."""
-    return publish_wide_metrics(read_jsonl(spark, input_path), output_path, run_date)
+    with stored_temporarily(fill_events(read_marked_jsonl(spark, input_path))) as marked:
+        events = _set_corrupt_lines_aside(marked, output_path)
+        return sink_metrics(wide_metrics(events), output_path, run_date)
+
+
+def _set_corrupt_lines_aside(marked: DataFrame, output_path: str) -> DataFrame:
+    written = write_table(corrupt_lines(marked), f"{output_path}/events/corrupt_lines")
+    if written.rows:
+        log.warning("%d different lines are corrupt; see %s", written.rows, written.path)
+    return sound_events(marked)
 
 
 def publish_wide_metrics(
@@ -46,8 +68,14 @@ def run_typed_metrics(
     The five cleaned tables and the raw ``event_type_counts`` are kept under ``events``, for
     further analysis.
     """
-    with stored_temporarily(read_jsonl(spark, input_path)) as raw:
-        plans = {event_type: clean(raw) for event_type, clean in TYPED_CLEANERS.items()}
+    known_type = F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type"))
+    marked = read_marked_jsonl(spark, input_path).withColumn("known_type", known_type)
+    with stored_temporarily(marked, "known_type") as by_type:
+        raw = _set_corrupt_lines_aside(by_type, output_path)
+        plans = {
+            event_type: clean(raw.where(F.col("known_type") == event_type).drop("known_type"))
+            for event_type, clean in TYPED_CLEANERS.items()
+        }
         plans["event_type_counts"] = event_type_counts(raw)
         tables = read_back(spark, write_tables(plans, f"{output_path}/events"))
 
@@ -64,11 +92,23 @@ def run_daily_metrics(
     Other dates stay as they are. The input should reach beyond the dates on both sides, so that
     sessions that cross midnight are seen whole.
     """
-    with stored_temporarily(fill_events(read_jsonl(spark, input_path))) as events:
-        input_dates = event_dates(add_event_date(events))
-        log.info("The input covers %d dates", len(input_dates))
-        publish = partial(replace_dates, dates=input_dates if dates is None else dates)
-        return write_tables(daily_metrics(events), output_path, publish)
+    marked = read_marked_jsonl(spark, input_path)
+    needed = marked if dates is None else rows_needed_for(marked, dates)
+    with stored_temporarily(fill_events(needed)) as filled:
+        events = _set_corrupt_lines_aside(filled, output_path)
+        dates = event_dates(add_event_date(events)) if dates is None else dates
+        log.info("Publishing %d dates", len(dates))
+        return write_tables(daily_metrics(events), output_path, partial(replace_dates, dates=dates))
+
+
+def rows_needed_for(marked: DataFrame, dates: Collection[date]) -> DataFrame:
+    """Keep the events of ``dates``, the other page views of their sessions, and corrupt lines."""
+    dated = marked.withColumn("event_date", once(utc_date(parsed("timestamp"))))
+    views = of_type(dated, PAGE_VIEW)
+    sessions = views.where(is_on(dates)).select("session_id").distinct()
+    other_views = lookup(views.where(~is_on(dates)), sessions, ["session_id"], "left_semi")
+    own = dated.where(is_on(dates) | F.col(CORRUPT_LINE).isNotNull())
+    return own.union(other_views).drop("event_date")
 
 
 def run_landing_to_metrics(

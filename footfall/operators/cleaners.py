@@ -6,6 +6,7 @@ with the mean.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import (
     cast_events,
@@ -19,7 +20,7 @@ from footfall.operators.cleaning import (
     of_type,
     parse_timestamps,
 )
-from footfall.operators.scaling import minmax, minmax_guarded, zscore, zscore_guarded
+from footfall.operators.scaling import guarded_moments, guarded_range, minmax, rescale, zscore
 from footfall.schema import CART_EVENT, CLICK, DWELL, PAGE_VIEW, PRODUCT_VIEW, SEARCH
 
 # What a missing label becomes in each profile.
@@ -58,8 +59,12 @@ def fill_events(raw: DataFrame) -> DataFrame:
 
 def scale_events(filled: DataFrame) -> DataFrame:
     """Second half of the wide profile: add ``time_z``, fitted on page views, and ``price_norm``."""
-    scored = zscore_guarded(filled, DWELL, "time_z", fit_on=of_type(filled, PAGE_VIEW))
-    return minmax_guarded(scored, "price", "price_norm")
+    page_view_dwell = F.when(F.col("event_type") == PAGE_VIEW, F.col(DWELL))
+    return rescale(
+        filled,
+        time_z=(DWELL, guarded_moments(page_view_dwell)),
+        price_norm=("price", guarded_range("price")),
+    )
 
 
 def clean_events(raw: DataFrame) -> DataFrame:

@@ -25,9 +25,15 @@ def accepted_events(judged: DataFrame, *keep: str) -> DataFrame:
     return parse_valid_lines(scan_file_lines(accepted_files(judged), keep))
 
 
-def quarantine_files(judged: DataFrame) -> DataFrame:
+def without_accepted_content(judged: DataFrame) -> DataFrame:
+    """Keep all verdicts, but the bytes of only the rejected files."""
+    return judged.withColumn("content", F.when(~F.col("valid"), F.col("content")))
+
+
+def quarantine_files(judged: DataFrame, *keep: str) -> DataFrame:
     """Return each rejected file, byte for byte, under ``quarantine/<key>`` with its reason."""
     return judged.where(~F.col("valid")).select(
+        *keep,
         F.concat(F.lit(QUARANTINE_PREFIX), "object_key").alias("quarantine_key"),
         F.col("object_key").alias("original_key"),
         F.col("error").alias("validation_error"),
@@ -59,11 +65,6 @@ def ingest_tables(judged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def announced_files(files: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Keep the files that some arrival names, so that each is validated once."""
-    return files.join(arrivals.select(*FILE_ID).distinct(), list(FILE_ID), "left_semi")
-
-
 def ingest_manifest(arrivals: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Return the arrivals that were processed, each with its file's verdict in ``valid``.
 

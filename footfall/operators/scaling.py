@@ -8,52 +8,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _deviation(column: str) -> Column:
+def _deviation(value: Column | str) -> Column:
     # Merging partial results can leave rounding noise in the deviation of a constant column.
-    return F.when(F.min(column) < F.max(column), F.stddev_samp(column))
+    return F.when(F.min(value) < F.max(value), F.stddev_samp(value))
 
 
 def _or_default(statistic: Column, default: float) -> Column:
     return F.coalesce(F.nullifzero(statistic), F.lit(default))
 
 
-def _rescale(rows: DataFrame, column: str, name: str, fitted: DataFrame) -> DataFrame:
-    statistics = fitted.select(F.struct("centre", "scale")).scalar()
-    scaled = F.try_divide(F.col(column) - statistics["centre"], statistics["scale"])
-    return rows.withColumn(name, scaled)
+def _fit(centre: Column, scale: Column) -> Column:
+    return F.struct(centre.alias("centre"), scale.alias("scale"))
 
 
-def guarded_moments(rows: DataFrame, column: str) -> DataFrame:
-    """Return one row: the mean as ``centre`` and the sample deviation as ``scale``.
+def _scaled(column: str, fit: Column) -> Column:
+    return F.try_divide(F.col(column) - fit["centre"], fit["scale"])
+
+
+def guarded_moments(value: Column | str) -> Column:
+    """Aggregate to the mean as ``centre`` and the sample deviation as ``scale``.
 
     A missing mean counts as 0, and a missing or zero deviation as 1.
     """
-    return rows.agg(
-        _or_default(F.avg(column), 0.0).alias("centre"),
-        _or_default(_deviation(column), 1.0).alias("scale"),
-    )
+    return _fit(_or_default(F.avg(value), 0.0), _or_default(_deviation(value), 1.0))
+
+
+def guarded_range(value: Column | str) -> Column:
+    """Aggregate to the minimum and the range; a maximum of 0 counts as 1, and then a range of 0."""
+    lowest, highest = _or_default(F.min(value), 0.0), _or_default(F.max(value), 1.0)
+    return _fit(lowest, _or_default(highest - lowest, 1.0))
+
+
+def rescale(rows: DataFrame, **scales: tuple[str, Column]) -> DataFrame:
+    """Add each ``name=(column, fit)``: the column less the fit's centre, over its scale.
+
+    All fits are found in one pass over ``rows``.
+    """
+    fits = rows.agg(F.struct(*(fit.alias(name) for name, (_, fit) in scales.items()))).scalar()
+    return rows.withColumns({name: _scaled(scales[name][0], fits[name]) for name in scales})
 
 
 def zscore(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the number of sample standard deviations by which ``column`` exceeds its mean."""
-    fitted = rows.agg(F.avg(column).alias("centre"), _deviation(column).alias("scale"))
-    return _rescale(rows, column, name, fitted)
+    return rescale(rows, **{name: (column, _fit(F.avg(column), _deviation(column)))})
 
 
 def zscore_guarded(rows: DataFrame, column: str, name: str, fit_on: DataFrame) -> DataFrame:
     """Add the z-score of ``column`` against the :func:`guarded_moments` of ``fit_on``."""
-    return _rescale(rows, column, name, guarded_moments(fit_on, column))
+    return rows.withColumn(name, _scaled(column, fit_on.agg(guarded_moments(column)).scalar()))
 
 
 def minmax(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the position of ``column`` in its range, from 0 at the minimum to 1 at the maximum."""
-    lowest, highest = F.min(column), F.max(column)
-    fitted = rows.agg(lowest.alias("centre"), (highest - lowest).alias("scale"))
-    return _rescale(rows, column, name, fitted)
+    return rescale(rows, **{name: (column, _fit(F.min(column), F.max(column) - F.min(column)))})
 
 
 def minmax_guarded(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Like :func:`minmax`, but a maximum of 0 counts as 1, and then so does a range of 0."""
-    lowest, highest = _or_default(F.min(column), 0.0), _or_default(F.max(column), 1.0)
-    fitted = rows.agg(lowest.alias("centre"), _or_default(highest - lowest, 1.0).alias("scale"))
-    return _rescale(rows, column, name, fitted)
+    """Like :func:`minmax`, but against the :func:`guarded_range`."""
+    return rescale(rows, **{name: (column, guarded_range(column))})

@@ -9,9 +9,8 @@ from footfall.analytics import deliveries
 from footfall.queries.sql_parts import FIELDS, KNOWN_TYPES, time_of
 from footfall.schema import CART_EVENT, EVENT_FIELDS, PAGE_VIEW
 from footfall.session import scratch_folder
-from footfall.sinks.lake import LAKE_LEVELS, sink_raw_lake
-from footfall.sinks.tables import read_back
-from footfall.sources import lake, landing
+from footfall.sinks.lake import sink_raw_lake
+from footfall.sources import json_documents, lake, landing
 from footfall.sources.tables import event_log, landed_files
 
 
@@ -76,7 +75,7 @@ SCAN_JSONL_SQL = f"""
 
 def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed files that hold one whole JSON document."""
-    return landing.scan_json_documents(landed_files(spark, data_dir))
+    return json_documents.scan_json_documents(landed_files(spark, data_dir))
 
 
 SCAN_JSON_DOCUMENTS_SQL = f"""
@@ -140,11 +139,14 @@ INFER_EVENT_SCHEMA_SQL = f"""
 
 def raw_lake_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the event log to a new lake and count the lines per folder; null means set aside."""
-    written = sink_raw_lake(event_log(spark, data_dir), scratch_folder(spark, "lake"))
-    tables = read_back(spark, written)
-    lines = tables["raw"].unionByName(tables["unroutable"], allowMissingColumns=True)
-    counts = lines.groupBy(*LAKE_LEVELS).agg(F.count("*").alias("events"))
-    return counts.withColumnRenamed("type", "event_type")
+    root = scratch_folder(spark, "lake")
+    sink_raw_lake(event_log(spark, data_dir), root)
+    set_aside = spark.read.text(f"{root}/unroutable").select(F.lit(None), "value")
+    counts = lake.filed_lines(spark, f"{root}/raw").union(set_aside).groupBy("folder").count()
+    year, month, day, event_type = (F.split("folder", "[=/]")[level] for level in range(1, 5))
+    return counts.select(year.cast("int"), month, day, event_type, "count").toDF(
+        "year", "month", "day", "event_type", "events"
+    )
 
 
 RAW_LAKE_WRITE_JOB_SQL = f"""

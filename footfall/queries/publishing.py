@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import incremental
+from footfall.jobs import entity_model, incremental
 from footfall.jobs.metrics import run_landing_to_metrics
 from footfall.plans.scorecard import WIDE_LAYOUT, scorecard
 from footfall.queries import audience, cleaning, commerce, engagement, navigation
-from footfall.queries.entities import USERS_TABLE_SQL
+from footfall.queries.entities import PRODUCTS_TABLE_SQL, SESSIONS_TABLE_SQL, USERS_TABLE_SQL
 from footfall.queries.sql_parts import FIELDS
 from footfall.queries.validation import ACCEPTED_EVENTS
 from footfall.session import scratch_folder
@@ -75,3 +75,30 @@ SHOPPERS_UPSERT_SQL = f"""
             WHEN seen.country IS NULL OR seen.country = shoppers.country THEN 'unchanged'
             ELSE 'updated' END AS outcome
     FROM shoppers FULL JOIN ({USERS_TABLE_SQL}) AS seen USING (user_id)"""
+
+
+def entity_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the data model, and list its keys with the events and purchases that name them."""
+    names = ("event_log", "shoppers", "product_catalog", "purchases")
+    inputs = (read_table(spark, data_dir, name) for name in names)
+    written = entity_model.run_entity_model(*inputs, scratch_folder(spark, "model"))
+    return entity_model.key_usage(read_back(spark, written)).drop("rows")
+
+
+ENTITY_MODEL_JOB_SQL = f"""
+    WITH mentions AS (
+        SELECT * FROM (
+            SELECT user_id AS users, product_id AS products, session_id AS sessions, 1 AS is_event
+            FROM (SELECT DISTINCT * FROM event_log)
+            UNION ALL SELECT user_id, product_id, NULL, 0 FROM purchases)
+        UNPIVOT (id FOR entity IN (users, products, sessions))),
+    described(entity, id, detail) AS (
+        SELECT 'users', user_id, country FROM ({SHOPPERS_UPSERT_SQL})
+        UNION ALL SELECT 'products', product_id, product_name FROM product_catalog
+        UNION ALL SELECT 'products', product_id, product_name
+            FROM ({PRODUCTS_TABLE_SQL}) ANTI JOIN product_catalog USING (product_id)
+        UNION ALL SELECT 'sessions', session_id, user_id FROM ({SESSIONS_TABLE_SQL})
+        UNION ALL SELECT 'transactions', transaction_id, status FROM purchases)
+    SELECT entity, id, detail, count(*) FILTER (is_event = 1) AS event_refs,
+        count(*) FILTER (is_event = 0) AS transaction_refs
+    FROM described FULL JOIN mentions USING (entity, id) GROUP BY ALL"""

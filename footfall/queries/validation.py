@@ -6,9 +6,10 @@ from footfall.analytics import deliveries
 from footfall.jobs import ingest as jobs
 from footfall.operators import ingest, validation
 from footfall.queries.landing import ALL_LINES, FILES, LAKE_FILES, LINES, SCAN_JSONL_SQL
-from footfall.queries.sql_parts import FIELDS, KNOWN_TYPES, typed
+from footfall.queries.sql_parts import FIELDS, KNOWN_TYPES, time_of, typed
 from footfall.session import scratch_folder
 from footfall.sources import notices
+from footfall.sources.lake import filed_lines
 from footfall.sources.landing import scan_file_lines
 from footfall.sources.tables import landed_files, landing_area, read_table
 
@@ -188,6 +189,25 @@ SALVAGE_REJECTED_FILES_SQL = f"""
         AND CASE {_ALL_RULES} END IS NULL"""
 
 
+def lake_refile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refile all landed lines into a new lake; return each with its folder or why it has none."""
+    output_path = scratch_folder(spark, "refiled")
+    set_aside = jobs.run_refile(spark, landing_area(data_dir), output_path).read(spark)
+    filed = filed_lines(spark, f"{output_path}/raw")
+    return filed.unionByName(set_aside.select("line", "reason"), allowMissingColumns=True)
+
+
+LAKE_REFILE_JOB_SQL = f"""
+    WITH judged AS (
+        SELECT *, CASE {_ALL_RULES}
+            WHEN {time_of("written")} IS NULL THEN 'Unreadable timestamp' END AS reason
+        FROM (SELECT *, record ->> 'timestamp' AS written FROM {LINES}))
+    SELECT CASE WHEN reason IS NULL
+        THEN strftime(try_cast(trim(written)[:10] AS DATE), 'year=%Y/%B/%d/') || {_TYPE}
+        END AS folder, line, reason
+    FROM judged"""
+
+
 def validation_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which rules fail on each arrival day and how many files each one costs."""
     return deliveries.validation_error_summary(landed_files(spark, data_dir))
@@ -229,7 +249,7 @@ def parse_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Keys are decoded one character at a time, because DuckDB rejects a whole key for one bad byte.
-_RECORDS = r"""(
+ALL_RECORDS = r"""(
     WITH flat AS (
         SELECT delivery_id, received_at, generate_subscripts(records, 1)::INTEGER AS record_no,
             unnest(records).s3 AS s3
@@ -240,10 +260,12 @@ _RECORDS = r"""(
                 '(?is)%[CD][0-9A-F]%[89AB][0-9A-F]|%E[0-9A-F](%[89AB][0-9A-F]){1,2}'
                 || '|%F[0-4](%[89AB][0-9A-F]){1,3}|%[0-9A-F]{2}|.'),
             lambda part: if(length(part) = 1, part, coalesce(try(url_decode(part)), chr(65533)))
-        ), ''), '') AS object_key
-    FROM flat
-    WHERE bucket IS NOT NULL AND s3.object.key IS NOT NULL
-        AND NOT starts_with(object_key, 'quarantine/'))"""
+        ), ''), '') AS object_key,
+        s3.bucket.name IS NULL OR s3.object.key IS NULL AS malformed
+    FROM flat)"""
+_RECORDS = f"""(
+    SELECT * FROM {ALL_RECORDS}
+    WHERE NOT malformed AND NOT starts_with(object_key, 'quarantine/'))"""
 
 PARSE_ARRIVALS_SQL = f"""
     SELECT delivery_id, record_no, bucket, object_key, coalesce(size, 0) AS size FROM {_RECORDS}"""
@@ -251,7 +273,7 @@ PARSE_ARRIVALS_SQL = f"""
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = _arrivals(spark, data_dir)
-    announced = ingest.announced_files(landed_files(spark, data_dir), arrivals)
+    announced = landing_area(data_dir).fetch(arrivals)
     return ingest.ingest_manifest(arrivals, validation.validate_files(announced))
 
 

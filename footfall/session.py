@@ -1,8 +1,9 @@
 """Session set-up, and the shared storage that jobs use for intermediate results."""
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -33,8 +34,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out: on a cluster, a folder on one machine
-    would be invisible to the others and vanish with it.
+    Only a local session may leave the setting out, and then gets a folder that goes when Python
+    ends. On a cluster, a folder on one machine would be invisible to the others.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
@@ -44,7 +45,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
+        own_folder = tempfile.TemporaryDirectory(prefix="footfall-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
@@ -70,7 +73,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def stored_temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+def stored_temporarily(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Keep ``rows`` in a scratch table for the length of a ``with`` block.
 
     For many large readers this beats a cache: each reads only its own columns, equal shuffles
@@ -78,11 +81,11 @@ def stored_temporarily(rows: DataFrame) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     with storage.temporary_folder(spark, shared_folder(spark)) as folder:
-        yield _write_and_read(rows, f"{folder}/table")
+        yield _write_and_read(rows, f"{folder}/table", partition_by)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,12 +2,14 @@
 
 A batch writes ``<table>/batch=<n>`` for one or more tables and then the marker ``commits/<n>``.
 Readers see only marked batches, and a batch that stopped half-way is simply written again. One
-writer at a time is assumed.
+writer at a time is assumed. Dated rows also leave the hint ``dates/<table>/<date>/<n>``, by which
+the batches of a date are found without listing those of all others.
 """
 
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from footfall.sinks.tables import WrittenTable, write_table, write_tables
 
 SNAPSHOT_INTERVAL = 32
 
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class BatchStore:
@@ -52,16 +56,36 @@ class BatchStore:
         if batch > 0 and not self.has(batch - 1):
             raise ValueError(f"{self.path} lacks the batches before {batch}")
         written = write_tables(tables, self.path, write)
+        for table in (name for name, rows in tables.items() if "event_date" in rows.columns):
+            for folder in storage.matching_paths(self.spark, f"{written[table].path}/event_date=*"):
+                day = folder.rpartition("=")[2]
+                storage.make_folder(self.spark, f"{self.path}/dates/{table}/{day}/{batch}")
         storage.touch(self.spark, f"{self.path}/commits/{batch}")
         return written
 
     def read(self, table: str, schema: str, batches: Sequence[int] | None = None) -> DataFrame:
         """Read a table's committed rows, or those of some ``batches``, with their ``batch``."""
+        batches = self.batches() if batches is None else batches
+        return self._read(table, schema, [f"batch={batch}" for batch in batches])
+
+    def read_dates(self, table: str, schema: str, dates: Iterable[date | None]) -> DataFrame:
+        """Read the committed rows of some dates, where ``None`` stands for the undated ones."""
+        committed, root, folders = self.batches(), f"{self.path}/{table}", []
+        for day in (day.isoformat() if day else _NO_DATE for day in dates):
+            for hint in storage.matching_paths(self.spark, f"{self.path}/dates/{table}/{day}/*"):
+                batch = int(hint.rpartition("/")[2])
+                folder = f"batch={batch}/event_date={day}"
+                # A hint may stem from an attempt that stopped before its commit.
+                if batch in committed and storage.exists(self.spark, f"{root}/{folder}"):
+                    folders.append(folder)
+        return self._read(table, schema, folders)
+
+    def _read(self, table: str, schema: str, folders: Sequence[str]) -> DataFrame:
         root, schema = f"{self.path}/{table}", f"{schema}, batch bigint"
-        folders = [f"{root}/batch={n}" for n in (self.batches() if batches is None else batches)]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        paths = (f"{root}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
 
 @dataclass(frozen=True)

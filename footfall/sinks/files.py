@@ -4,24 +4,27 @@ import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys come from senders: one that is absolute or has an empty, "." or ".." part is not a plain
-# path below the target folder.
-_UNSAFE_KEY = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
+from footfall.schema import QUARANTINE_PREFIX
+from footfall.sources.files import find_files, is_safe_key, with_content
+from footfall.storage import task_file_system
+
+# A plain file has no room for metadata, so a file of the same key in this folder holds it.
+REASONS_PREFIX = "quarantine-reasons/"
+_REASON = ("validation_error", "original_key")
 
 
 def unpack_files(files: DataFrame, root: str, key: str = "object_key") -> dict[str, int]:
     """Write each row's ``content`` to ``<root>/<key>``, from the executors.
 
-    ``root`` is an absolute path or a URI that PyArrow can open. A retried task writes the same
+    ``root`` is a path or a URI that PyArrow can open. A retried task writes the same
     bytes again. Returns how many files were ``written`` and how many ``skipped`` as unsafe.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = FileSystem.from_uri(root)
+        file_system, folder = task_file_system(root)
         for batch in batches:
             for row in batch.filter(batch["is_safe"]).to_pylist():
                 target = posixpath.join(folder, row[key])
@@ -30,8 +33,43 @@ def unpack_files(files: DataFrame, root: str, key: str = "object_key") -> dict[s
                     stream.write(row["content"])
             yield batch.select(["is_safe"])
 
-    checked = files.select(key, "content", (~F.col(key).rlike(_UNSAFE_KEY)).alias("is_safe"))
+    checked = files.select(key, "content", is_safe_key(F.col(key)).alias("is_safe"))
     outcomes = checked.mapInArrow(write, "is_safe boolean").agg(
         F.count_if("is_safe").alias("written"), F.count_if(~F.col("is_safe")).alias("skipped")
     )
     return outcomes.first().asDict()
+
+
+def unpack_quarantine(quarantine: DataFrame, root: str) -> dict[str, int]:
+    """Write a quarantine table as plain files, each with a JSON file that says why it is there.
+
+    If the table has a ``bucket``, each bucket gets a folder of its own below ``root``. The
+    reasons are written first, so that no file is ever without one.
+    """
+    reason = F.to_json(F.struct(*_REASON)).cast("binary").alias("content")
+    unpack_files(quarantine.select(_path(quarantine, REASONS_PREFIX), reason), root, "key")
+    files = quarantine.select(_path(quarantine, QUARANTINE_PREFIX), "content")
+    return unpack_files(files, root, "key")
+
+
+def read_unpacked_quarantine(quarantine: DataFrame, root: str) -> DataFrame:
+    """Read the reason and the ``stored_bytes`` of a quarantine table's files back from ``root``."""
+    wanted = quarantine.select(
+        *_buckets(quarantine),
+        _path(quarantine, REASONS_PREFIX),
+        _path(quarantine, QUARANTINE_PREFIX).alias("file"),
+    )
+    found = find_files(wanted.select(F.explode(F.array("key", "file")).alias("key")), root)
+    sizes = found.select(F.col("key").alias("file"), F.col("size").alias("stored_bytes"))
+    reason = F.json_tuple(F.col("content").cast("string"), *_REASON).alias(*_REASON)
+    reasons = with_content(wanted.join(sizes, "file").join(found, "key", "left_semi"), root)
+    return reasons.select(*_buckets(quarantine), reason, "stored_bytes")
+
+
+def _buckets(quarantine: DataFrame) -> list[str]:
+    return ["bucket"] if "bucket" in quarantine.columns else []
+
+
+def _path(quarantine: DataFrame, prefix: str) -> Column:
+    key = F.concat(F.lit(prefix), "original_key")
+    return F.concat_ws("/", *_buckets(quarantine), key).alias("key")

@@ -1,35 +1,63 @@
-"""Appending raw events to the lake."""
+"""Appending raw events to the lake: JSON lines in ``raw/year=2024/January/05/click``."""
 
-from pyspark.sql import DataFrame
+import logging
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall import storage
 from footfall.functions.parsing import parsed
 from footfall.schema import EVENT_TYPES
-from footfall.sinks.tables import WrittenTable, write_table, write_tables
+from footfall.sinks.tables import write_table
+from footfall.sources.events import parse_lines
 from footfall.sources.lake import MONTH_NAMES
 
-LAKE_LEVELS = ("year", "month", "day", "type")
+log = logging.getLogger(__name__)
+
+
+def lake_folder() -> Column:
+    """Name a raw event's folder, by the date written in its timestamp, with no shift to UTC.
+
+    It is null if the time is unreadable or the type unknown.
+    """
+    written = F.trim("timestamp")
+    month = F.get(F.lit(list(MONTH_NAMES)), written.substr(6, 2).try_cast("int") - 1)
+    levels = (written.substr(1, 4), month, written.substr(9, 2), "event_type")
+    is_routable = F.col("event_type").isin(*EVENT_TYPES) & parsed("timestamp").isNotNull()
+    return F.when(is_routable, F.format_string("year=%s/%s/%s/%s", *levels))
+
+
+def sink_raw_lake(raw: DataFrame, root: str) -> None:
+    """Append raw events to the lake below ``root``; those without a folder go to ``unroutable``."""
+    _route(raw.withColumn("line", F.to_json(F.struct("*"))), root)
+
+
+def sink_raw_lines(lines: DataFrame, root: str) -> None:
+    """Like :func:`sink_raw_lake`, but keep each ``line`` exactly as it is, even a corrupt one."""
+    _route(parse_lines(lines), root)
+
+
+def _route(events: DataFrame, root: str) -> None:
+    routed = events.select(lake_folder().alias("folder"), "line")
+    file_lines(routed.where(F.col("folder").isNotNull()), f"{root}/raw")
+    set_aside = routed.where(F.col("folder").isNull()).drop("folder")
+    write_table(set_aside, f"{root}/unroutable", mode="append", file_format="text")
 
 
-def sink_raw_lake(raw: DataFrame, root: str) -> dict[str, WrittenTable]:
-    """Append events, unchanged, as JSON lines to ``raw/year=/month=/day=/type=`` below ``root``.
+def file_lines(lines: DataFrame, lake: str) -> int:
+    """Append each ``line`` to its ``folder`` below ``lake``, and return how many there were.
 
-    An event is filed under the date that is written in its timestamp, with no shift to UTC.
-    Events with an unreadable time or an unknown type go to ``unroutable`` instead.
+    Spark can only write folders named ``column=value``, so the finished files are moved from
+    such folders into place. Their names are unique, and nothing that is there is replaced.
     """
-    is_known = F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
-    is_routable = is_known & parsed("timestamp").isNotNull()
-    written_date = F.trim("timestamp").substr(1, len("YYYY-MM-DD")).try_cast("date")
-    folders = {
-        "year": F.year(written_date),
-        "month": F.element_at(F.lit(list(MONTH_NAMES)), F.month(written_date)),
-        "day": F.lpad(F.day(written_date).cast("string"), 2, "0"),
-        "type": F.col("event_type"),
-    }
-
-    def append(rows: DataFrame, path: str) -> WrittenTable:
-        levels = [level for level in LAKE_LEVELS if level in rows.columns]
-        return write_table(rows, path, levels, mode="append", file_format="json")
-
-    routed, set_aside = raw.where(is_routable).withColumns(folders), raw.where(~is_routable)
-    return write_tables({"raw": routed, "unroutable": set_aside}, root, append)
+    spark = lines.sparkSession
+    storage.make_folder(spark, lake)
+    with storage.temporary_folder(spark, lake.rpartition("/")[0]) as staging:
+        staged = write_table(lines.select("folder", "line"), staging, ["folder"], "append", "text")
+        for path in storage.matching_paths(spark, f"{staging}/folder=*/part-*"):
+            folder, name = re.search(r"/folder=([^/]+)/([^/]+)\.txt$", path).groups()
+            storage.move(spark, path, f"{lake}/{unquote(folder)}/{name}.json")
+    log.info("Filed %d lines in %s", staged.rows, lake)
+    return staged.rows

@@ -1,19 +1,72 @@
 """Reading folders of JSON events that need no validation, or have had it."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from footfall import storage
+from footfall.functions.binding import once
 from footfall.schema import RAW_EVENT_SCHEMA
+from footfall.sources.files import MARKER, list_files, with_content
+
+CORRUPT_LINE = "corrupt_line"
+
+
+def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Read each non-blank ``line`` of all files below ``path``, whatever their names are.
+
+    Large files are split, except those whose names hide them from Spark's own reader.
+    """
+    roots = [path] if isinstance(path, str) else list(path)
+    lines = spark.read.text(roots, recursiveFileLookup=True)
+    for root in (storage.qualified(spark, root) for root in roots):
+        unseen = F.col("key").rlike(r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))")
+        if storage.hides_accented_names(spark, root):
+            unseen |= F.col("key").rlike(r"\P{ASCII}")
+        elif all(re.search(MARKER, name) for name in storage.hidden_names(spark, root)):
+            continue
+        files = with_content(list_files(spark, root).where(unseen), root)
+        text = F.col("content").cast("string")
+        lines = lines.union(files.select(F.explode(F.split(text, "[\r\n]"))))
+    return _non_blank(lines)
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the 21 event fields as text, and as ``corrupt_line`` a line that is no JSON object."""
+    schema = f"{RAW_EVENT_SCHEMA}, {CORRUPT_LINE} string"
+    event = F.from_json("line", schema, {"columnNameOfCorruptRecord": CORRUPT_LINE})
+    return lines.withColumn("event", once(event)).select(*lines.columns, "event.*")
+
+
+def read_marked_jsonl(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Read one row per line: an event, or a ``corrupt_line``."""
+    return parse_lines(read_lines(spark, path)).drop("line")
+
+
+def sound_events(marked: DataFrame) -> DataFrame:
+    """Keep the rows that are events."""
+    return marked.where(F.col(CORRUPT_LINE).isNull()).drop(CORRUPT_LINE)
+
+
+def corrupt_lines(marked: DataFrame) -> DataFrame:
+    """Return each different ``line`` that is no event."""
+    lines = marked.select(F.col(CORRUPT_LINE).alias("line"))
+    return lines.where(F.col("line").isNotNull()).distinct()
 
 
 def read_jsonl(
-    spark: SparkSession, path: str | list[str], schema: str | None = RAW_EVENT_SCHEMA
+    spark: SparkSession, path: str | Sequence[str], schema: str | None = RAW_EVENT_SCHEMA
 ) -> DataFrame:
-    """Read one event per line from all files below ``path``. Large files are split.
+    """Read one event per line from all files below ``path``, leaving out corrupt lines.
 
     With ``schema=None`` Spark infers the union of all keys, at the price of an extra pass.
     """
-    return spark.read.json(path, schema, recursiveFileLookup=True)
+    if schema == RAW_EVENT_SCHEMA:
+        return sound_events(read_marked_jsonl(spark, path))
+    return spark.read.json(path, schema, mode="DROPMALFORMED", recursiveFileLookup=True)
 
 
 def read_json_documents(
@@ -29,8 +82,16 @@ def read_json_documents(
 def stream_events(
     spark: SparkSession, path: str, file_format: str = "json", files_per_batch: int = 1000
 ) -> DataFrame:
-    """Read the event files below ``path`` as a stream. Files must not change once they land."""
-    return file_stream_reader(spark, files_per_batch).load(path, file_format, RAW_EVENT_SCHEMA)
+    """Read the event files below ``path`` as a stream. Files must not change once they land.
+
+    Corrupt JSON lines are left out, and counted as ``corrupt_lines`` in the stream's progress.
+    As is usual for streams, a file counts as unfinished while its name starts with ``_`` or ``.``.
+    """
+    reader = file_stream_reader(spark, files_per_batch)
+    if file_format != "json":
+        return reader.load(path, file_format, RAW_EVENT_SCHEMA)
+    marked = parse_lines(_non_blank(reader.text(path))).drop("line")
+    return sound_events(marked.observe("input", F.count(CORRUPT_LINE).alias("corrupt_lines")))
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -45,3 +106,7 @@ def preview(events: DataFrame, rows: int = 5) -> None:
     """Print the schema and the first rows, for a first look in a notebook."""
     events.printSchema()
     events.show(rows, truncate=False, vertical=True)
+
+
+def _non_blank(lines: DataFrame) -> DataFrame:
+    return lines.toDF("line").where(F.col("line").rlike(r"[^ \t]"))

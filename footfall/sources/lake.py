@@ -81,7 +81,7 @@ def read_raw_lake(
     """Read some dates and types from a lake of plain files, listing only their folders.
 
     Below the year, a folder may be named by its bare value (``January/05/click``), as senders
-    do, or as :func:`footfall.sinks.lake.sink_raw_lake` does (``month=January/day=05/type=click``).
+    and :mod:`footfall.sinks.lake` do, or in Hive's way (``month=January/day=05/type=click``).
     """
 
     def any_of(column: str, values: Sequence[str]) -> str:
@@ -97,3 +97,10 @@ def read_raw_lake(
         )
         folders += storage.matching_paths(spark, "/".join((root, f"year={year}", *levels)))
     return read_jsonl(spark, folders) if folders else spark.createDataFrame([], RAW_EVENT_SCHEMA)
+
+
+def filed_lines(spark: SparkSession, lake: str) -> DataFrame:
+    """Read each ``line`` that :mod:`footfall.sinks.lake` has filed, with its ``folder``."""
+    folder = F.regexp_extract("_metadata.file_path", r"/(year=\d+(?:/[^/]+){3})/[^/]+\z", 1)
+    lines = spark.read.text(lake, recursiveFileLookup=True)
+    return lines.select(folder.alias("folder"), F.col("value").alias("line"))

@@ -1,33 +1,28 @@
 """Landed files, before validation: one row per file, and the lines and events inside them."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from footfall import storage
 from footfall.functions.binding import let, once
-from footfall.functions.strict_json import (
-    JSON_OBJECT,
-    json_type,
-    member_texts,
-    parse_strict,
-    quote_numbers,
-)
+from footfall.functions.strict_json import JSON_OBJECT, member_texts, parse_strict
 from footfall.functions.text import is_utf8, split_lines, strip_line
+from footfall.functions.times import HOUR, micros, time_bucket
 from footfall.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, QUARANTINE_PREFIX
-from footfall.sources.events import file_stream_reader
-
-log = logging.getLogger(__name__)
+from footfall.session import stored
+from footfall.sources.files import find_files, list_files, with_content
 
 # A file above this size is cut into parts of so many lines, which are parsed by different tasks.
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 LINES_PER_PART = 5_000
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A scan is narrowed to so many spans of arrival times; the shortest gaps between more are read.
+_ARRIVAL_SPANS = 16
 
 
 @dataclass(frozen=True)
@@ -35,8 +30,7 @@ class LandingArea:
     """The place where files land: a folder of plain files or, if ``packed``, a Parquet table.
 
     Both are read as ``object_key, bucket, size, arrived_at, content``. In a folder, a file's key
-    is its path below the folder and its bucket is the folder's own name. Spark does not list
-    plain files that are empty or whose name starts with ``_`` or ``.``.
+    is its path below the folder and its bucket is the folder's own name.
     """
 
     path: str
@@ -44,41 +38,79 @@ class LandingArea:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read all files."""
-        files = self._load(spark, spark.read.option("recursiveFileLookup", True))
-        # Parsing costs far more than reading, so a scan that leaves cores idle is spread first.
-        cores = spark.sparkContext.defaultParallelism
-        if files.rdd.getNumPartitions() * 2 <= cores:
-            return files.repartition(cores, "object_key")
-        return files
-
-    def stream(self, spark: SparkSession, files_per_batch: int = 1000) -> DataFrame:
-        """Read the files as they land. A file that changes afterwards is not read again."""
-        return self._load(spark, file_stream_reader(spark, files_per_batch))
-
-    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.packed:
-            return reader.schema(LANDED_FILE_SCHEMA).parquet(self.path)
+            return spark.read.schema(LANDED_FILE_SCHEMA).parquet(self.path)
+        return self.open(list_files(spark, storage.qualified(spark, self.path)))
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Read just the files whose ``bucket`` and ``object_key`` are ``wanted``, each once."""
+        spark = wanted.sparkSession
+        if self.packed:
+            return _pick_rows(self.read(spark), wanted.select("bucket", "object_key").distinct())
         root = storage.qualified(spark, self.path)
-        if storage.hides_accented_names(spark, root):
-            log.warning("Files with non-ASCII names in %s are missed; set LC_ALL=C.UTF-8", root)
-        files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(root)
-        return files.select(
-            F.substr("path", F.lit(len(f"{root}/") + 1)).alias("object_key"),
+        own = wanted.where(F.col("bucket") == root.rpartition("/")[2])
+        return self.open(find_files(own.select(F.col("object_key").alias("key")), root))
+
+    def open(self, entries: DataFrame) -> DataFrame:
+        """Read the files in some rows of the folder's listing."""
+        root = storage.qualified(entries.sparkSession, self.path)
+        return with_content(entries, root).select(
+            F.col("key").alias("object_key"),
             F.lit(root.rpartition("/")[2]).alias("bucket"),
-            F.col("length").alias("size"),
-            F.col("modificationTime").alias("arrived_at"),
+            "size",
+            F.col("modified").alias("arrived_at"),
             "content",
         )
 
 
+def _pick_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Match keys without the content, then filter the table by a bit per row.
+
+    The bitmaps stay small enough to broadcast long after the keys would force a shuffle.
+    """
+    row, place = F.col("_metadata.row_index") + 1, ["part", "run"]
+    located = table.withColumns(
+        {
+            "part": F.col("_metadata.file_path"),
+            "run": F.bitmap_bucket_number(row),
+            "bit": F.bitmap_bit_position(row).cast("int"),
+        }
+    )
+    chosen = located.join(wanted, wanted.columns, "left_semi").groupBy(place)
+    hours = F.collect_set(time_bucket("arrived_at", HOUR)).alias("hours")
+    bitmaps = stored(chosen.agg(F.bitmap_construct_agg("bit").alias("bitmap"), hours), "chosen")
+    byte = F.conv(F.hex(F.substr("bitmap", F.shiftright("bit", 3) + 1, F.lit(1))), 16, 10)
+    return (
+        located.where(_arrived_in(bitmaps.select(F.explode("hours"))))
+        .join(bitmaps.drop("hours"), place)
+        .where(F.bit_get(byte.cast("int"), F.col("bit") % 8) == 1)
+        .select(table.columns)
+    )
+
+
+def _arrived_in(hours: DataFrame) -> Column:
+    """Turn numbered hours, which the calendar bounds, into a filter that a scan can use."""
+    found = sorted(hour for (hour,) in hours.toDF("hour").dropna().distinct().collect())
+    gaps = [at for at in range(1, len(found)) if found[at] > found[at - 1] + 1]
+    widest = sorted(sorted(gaps, key=lambda at: found[at - 1] - found[at])[: _ARRIVAL_SPANS - 1])
+    spans = (found[start:stop] for start, stop in zip([0, *widest], [*widest, None]))
+    bounds = ((span[0] * micros(HOUR), (span[-1] + 1) * micros(HOUR) - 1) for span in spans if span)
+    arrived = F.col("arrived_at")
+    tests = (arrived.between(*(F.timestamp_micros(F.lit(t)) for t in pair)) for pair in bounds)
+    return reduce(or_, tests, arrived.isNull())
+
+
 def is_quarantined() -> Column:
     """Tell whether a row's ``object_key`` lies in quarantine."""
     return F.col("object_key").startswith(QUARANTINE_PREFIX)
 
 
 def is_large() -> Column:
-    """Tell whether a file is too large to be parsed by one task."""
-    return F.col("size") > LARGE_FILE_BYTES
+    """Tell whether a file is too large for one task, or of unknown size. No result depends on it.
+
+    The listed size is used, so that a scan can skip the other files without reading them.
+    """
+    return (F.col("size") > LARGE_FILE_BYTES) | F.col("size").isNull()
 
 
 def skip_quarantined(files: DataFrame) -> DataFrame:
@@ -87,14 +119,12 @@ def skip_quarantined(files: DataFrame) -> DataFrame:
 
 
 def within_own_arrival_span(files: DataFrame) -> DataFrame:
-    """Restate a choice of files so that the content of older and newer ones is not read at all.
+    """Restate a choice of files so that those that arrived at other times are not read at all.
 
-    A join on keys cannot be pushed into a scan, but a range of times can. Finding that range
-    reads only the files' metadata.
+    A join on keys cannot be pushed into a scan, but spans of time can. Finding them reads only
+    the files' metadata.
     """
-    arrived = F.unix_micros("arrived_at")
-    span = files.agg(F.min(arrived), F.max(arrived)).first()
-    return files.where(F.col("arrived_at").between(*(F.timestamp_micros(F.lit(t)) for t in span)))
+    return files.where(_arrived_in(files.select(time_bucket("arrived_at", HOUR))))
 
 
 def large_file_parts(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -145,7 +175,7 @@ def scan_file_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def parse_valid_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line``, which is known to be a JSON object, by the 21 event fields as text."""
-    return _with_event_fields(lines, member_texts(F.col("line"))).drop("line")
+    return with_event_fields(lines, member_texts(F.col("line"))).drop("line")
 
 
 def scan_jsonl(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -157,36 +187,10 @@ def scan_jsonl(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     marked = scan_file_lines(files, keep).withColumn(
         "corrupt", once(parse_strict(line, JSON_OBJECT).isNull())
     )
-    return _with_event_fields(marked, F.when(~F.col("corrupt"), member_texts(line))).drop("line")
-
-
-def scan_json_documents(files: DataFrame) -> DataFrame:
-    """Read the files that are one whole JSON object or array, one row per object.
-
-    ``element_no`` is the object's place in its array. Any other file gives no rows; a file of
-    several JSON lines in particular never gives just its first.
-    """
-    text, document = F.col("content").cast("string"), F.col("document")
-    as_array = F.when(F.col("is_array"), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    elements = F.arrays_zip(
-        F.col("kinds").alias("kind"),
-        F.from_json(document, "array<string>").alias("json"),
-        F.from_json(quote_numbers(document), "array<string>").alias("quoted"),
-    )
-    objects = (
-        files.where(is_utf8(F.col("content")))
-        .withColumn("is_array", text.rlike(r"\A[ \t\r\n]*\["))
-        .select("object_key", "is_array", once(as_array).alias("document"))
-        .withColumn("kinds", once(F.transform(parse_strict(document, "array<variant>"), json_type)))
-        .where(F.col("kinds").isNotNull() & (F.col("is_array") | (F.size("kinds") == 1)))
-        .select("object_key", F.posexplode(elements).alias("offset", "element"))
-        .where(F.col("element.kind") == "object")
-        .select("object_key", (F.col("offset") + 1).alias("element_no"), "element")
-    )
-    members = member_texts(F.col("element.json"), F.col("element.quoted"))
-    return _with_event_fields(objects, members).drop("element")
+    return with_event_fields(marked, F.when(~F.col("corrupt"), member_texts(line))).drop("line")
 
 
-def _with_event_fields(rows: DataFrame, members: Column) -> DataFrame:
+def with_event_fields(rows: DataFrame, members: Column) -> DataFrame:
+    """Add the 21 event fields from a map of an object's ``members``."""
     fields = [f"_members['{field}'] AS {field}" for field in EVENT_FIELDS]
     return rows.withColumn("_members", once(members)).selectExpr("*", *fields).drop("_members")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.binding import once
+from footfall.functions.strict_json import JSON_OBJECT, json_type, parse_strict
 from footfall.functions.text import decode_url_key
 from footfall.sources.landing import skip_quarantined
 
@@ -35,3 +37,35 @@ def announcements(notices: DataFrame) -> DataFrame:
 def parse_arrivals(notices: DataFrame) -> DataFrame:
     """Return the files to validate, once per record that names them; no size counts as 0."""
     return announcements(notices).fillna(0, "size")
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add the ``records`` in each JSON ``message``, and whether it is ``readable``.
+
+    A message must be an object whose ``Records``, if any, are a list. A value of the wrong type
+    inside a record counts as absent, so that one bad record does not spoil the others.
+    """
+
+    def located(record: Column) -> Column:
+        def member(path: str, json_kind: str, data_type: str) -> Column:
+            value = F.try_variant_get(record, f"$.s3.{path}", "variant")
+            typed = F.when(json_type(value) == json_kind, value.try_cast(data_type))
+            return typed.alias(path.partition(".")[2])
+
+        bucket = F.struct(member("bucket.name", "string", "string"))
+        file = F.struct(
+            member("object.key", "string", "string"), member("object.size", "number", "long")
+        )
+        return F.struct(F.struct(bucket.alias("bucket"), file.alias("object")).alias("s3"))
+
+    listed = F.col("members")["Records"]
+    return (
+        messages.withColumn("members", once(parse_strict(F.col("message"), JSON_OBJECT)))
+        .withColumns(
+            {
+                "records": F.transform(listed.try_cast("array<variant>"), located),
+                "readable": F.col("members").isNotNull() & json_type(listed).isin("array", "null"),
+            }
+        )
+        .drop("members")
+    )

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem, S3FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -26,10 +26,12 @@ def task_file_system(path: str) -> tuple[FileSystem, str]:
     """Return a file system and a path within it for use in tasks, which cannot reach the JVM's.
 
     ``path`` is written as Spark writes it: with or without a scheme, and not percent-encoded.
+    ``s3://`` alone is the folder of all buckets.
     """
     if path.startswith("file:") or "://" not in path:
         return LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    uri = re.sub("^s3[an]:", "s3:", path)
+    return (S3FileSystem(), "") if uri == "s3://" else FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
 def hides_accented_names(spark: SparkSession, path: str) -> bool:
@@ -50,6 +52,31 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def hidden_names(spark: SparkSession, root: str) -> Iterator[str]:
+    """Yield the paths below ``root``, relative to it, whose name starts with ``_`` or ``.``."""
+    root = level = qualified(spark, root)
+    while True:
+        file_system, children = _resolve(spark, f"{level}/*")
+        if not file_system.globStatus(children):
+            return
+        yield from (path[len(root) :] for path in matching_paths(spark, f"{level}/[_.]*"))
+        level += "/*"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within its file system, creating the target's folder if it is missing."""
+    file_system, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], target_path):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its parent folders if they are missing."""
     file_system, hadoop_path = _resolve(spark, path)

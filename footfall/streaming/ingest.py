@@ -1,20 +1,32 @@
-"""Validating files as they land. ``files`` is the result of ``LandingArea.stream``."""
+"""Validating files as they land."""
 
-from pyspark.sql import DataFrame, Row
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall import storage
 from footfall.analytics.engagement import ANOMALY_THRESHOLD, dwell_anomalies
 from footfall.operators.cleaners import fill_events
 from footfall.operators.cleaning import cast_events, fill_zero, of_type
 from footfall.operators.ingest import accepted_events, ingest_tables
 from footfall.operators.scaling import guarded_moments
 from footfall.operators.validation import validate_files
-from footfall.schema import DWELL, PAGE_VIEW, RAW_EVENT_SCHEMA
+from footfall.schema import (
+    DWELL,
+    LANDED_FILE_SCHEMA,
+    PAGE_VIEW,
+    QUARANTINE_PREFIX,
+    RAW_EVENT_SCHEMA,
+)
 from footfall.session import stored_temporarily
 from footfall.sinks.batches import BatchStore
-from footfall.sources.landing import skip_quarantined
-from footfall.streaming.runner import StreamTarget, for_each_new_batch
+from footfall.sources.events import file_stream_reader
+from footfall.sources.files import list_files
+from footfall.sources.landing import LandingArea, skip_quarantined
+from footfall.streaming.runner import StreamTarget, for_each_new_batch, on_every_tick
 
 INGEST_SCHEMAS = {
     "events": f"object_key string, line_no int, {RAW_EVENT_SCHEMA}",
@@ -30,14 +42,44 @@ ALERT_SCHEMA = (
 )
 
 
-def start_ingest(files: DataFrame, target: StreamTarget) -> StreamingQuery:
+def start_ingest(
+    spark: SparkSession, landing: LandingArea, target: StreamTarget, files_per_batch: int = 1000
+) -> StreamingQuery:
     """Accept or quarantine each new file, committing the four ingest tables batch by batch."""
+    return _for_each_new_file(spark, landing, ingest_tables, target, files_per_batch)
+
+
+def _for_each_new_file(
+    spark: SparkSession,
+    landing: LandingArea,
+    plan: Callable[[DataFrame], dict[str, DataFrame]],
+    target: StreamTarget,
+    files_per_batch: int,
+) -> StreamingQuery:
+    """Validate each file once, and commit the tables that ``plan`` makes of the judged files.
+
+    Spark's file source would pass over some names in a folder of plain files. There, each tick of
+    the stream lists the folder instead, and takes the keys that no earlier batch has committed.
+    """
+
+    def commit(store: BatchStore, batch: int, files: DataFrame) -> None:
+        with stored_temporarily(validate_files(skip_quarantined(files))) as judged:
+            store.commit(batch, plan(judged) | {"files": judged.select("object_key")})
 
-    def commit(store: BatchStore, batch: int, new_files: DataFrame) -> None:
-        with stored_temporarily(validate_files(new_files)) as judged:
-            store.commit(batch, ingest_tables(judged))
+    def catch_up(store: BatchStore) -> None:
+        listing = list_files(store.spark, storage.qualified(store.spark, landing.path))
+        done = store.read("files", "object_key string").select(F.col("object_key").alias("key"))
+        outside_quarantine = listing.where(~F.col("key").startswith(QUARANTINE_PREFIX))
+        with stored_temporarily(outside_quarantine.join(done, "key", "left_anti")) as new:
+            batches = math.ceil(new.count() / files_per_batch)
+            for batch in range(batches):
+                chosen = new.where(F.pmod(F.xxhash64("key"), F.lit(batches)) == batch)
+                commit(store, store.next_batch(), landing.open(chosen))
 
-    return for_each_new_batch(skip_quarantined(files), commit, target)
+    if landing.packed:
+        reader = file_stream_reader(spark, files_per_batch).schema(LANDED_FILE_SCHEMA)
+        return for_each_new_batch(reader.parquet(landing.path), commit, target)
+    return on_every_tick(spark, catch_up, target)
 
 
 def read_ingested(store: BatchStore, table: str) -> DataFrame:
@@ -63,7 +105,11 @@ def file_outcomes(store: BatchStore) -> DataFrame:
 
 
 def start_dwell_alerts(
-    files: DataFrame, history: DataFrame, target: StreamTarget, threshold: float = ANOMALY_THRESHOLD
+    history: DataFrame,
+    landing: LandingArea,
+    target: StreamTarget,
+    files_per_batch: int = 1000,
+    threshold: float = ANOMALY_THRESHOLD,
 ) -> StreamingQuery:
     """Append an alert for each accepted page view whose dwell is anomalous against ``history``.
 
@@ -72,11 +118,11 @@ def start_dwell_alerts(
     """
     baseline = _fixed_baseline(history, f"{target.progress_path}/baseline")
 
-    def commit(store: BatchStore, batch: int, new_files: DataFrame) -> None:
-        scored = _score_dwell(accepted_events(validate_files(new_files)), baseline)
-        store.commit(batch, {"alerts": dwell_anomalies(scored, threshold)})
+    def alerts(judged: DataFrame) -> dict[str, DataFrame]:
+        scored = _score_dwell(accepted_events(judged), baseline)
+        return {"alerts": dwell_anomalies(scored, threshold)}
 
-    return for_each_new_batch(skip_quarantined(files), commit, target)
+    return _for_each_new_file(history.sparkSession, landing, alerts, target, files_per_batch)
 
 
 def dwell_alerts(store: BatchStore) -> DataFrame:
@@ -87,7 +133,8 @@ def dwell_alerts(store: BatchStore) -> DataFrame:
 def _fixed_baseline(history: DataFrame, path: str) -> Row:
     store = BatchStore(history.sparkSession, path)
     if not store.has(0):
-        store.commit(0, {"dwell": guarded_moments(fill_events(of_type(history, PAGE_VIEW)), DWELL)})
+        fitted = fill_events(of_type(history, PAGE_VIEW)).agg(guarded_moments(DWELL).alias("fit"))
+        store.commit(0, {"dwell": fitted.select("fit.*")})
     return store.read("dwell", "centre double, scale double").first()
 
 

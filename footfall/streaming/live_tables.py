@@ -3,6 +3,7 @@
 By default no event is too late for these jobs, so their results equal those of a batch over
 everything, whatever the arrival order. The price is state that grows with the history. With a
 ``lateness``, events that much older than the newest one may be ignored, and their state is freed.
+:func:`footfall.streaming.runner.run_to_end` reports how many were.
 """
 
 from datetime import timedelta
@@ -66,22 +67,40 @@ def start_hourly_traffic(
 def start_session_state(
     raw: DataFrame, target: StreamTarget, lateness: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep :data:`SESSION_STATE`: each session's span, entry and exit page and bounce flag."""
+    """Keep :data:`SESSION_STATE`: each session's span, entry and exit page and bounce flag.
+
+    New views are merged into the stored sessions, so the stream's state only tells repeats.
+    """
+
+    def commit(store: BatchStore, batch: int, new_views: DataFrame) -> None:
+        with persisted(new_views):
+            SESSION_STATE.upsert(store, batch, _with_views(SESSION_STATE.read(store), new_views))
+
     views = drop_incomplete(of_type(raw, PAGE_VIEW), ["session_id", "page_url"])
-    view = F.struct("timestamp", "page_url")
-    sessions = (
-        timed(first_arrivals(views, lateness))
+    view = F.struct("timestamp", "page_url").alias("view")
+    new_views = timed(first_arrivals(views, lateness)).select("session_id", view)
+    return for_each_new_batch(new_views, commit, target)
+
+
+def _with_views(sessions: DataFrame, views: DataFrame) -> DataFrame:
+    """Return the sessions that ``views`` touch, with those views added to them."""
+    touched = sessions.join(views.select("session_id").distinct(), "session_id", "left_semi")
+    ends = (F.struct("start_time", "entry_url"), F.struct("end_time", "exit_url"))
+    kind = views.schema["view"].dataType.simpleString()
+    first, last = F.min("first"), F.max("last")
+    return (
+        views.selectExpr("session_id", "view AS first", "view AS last", "1L AS views")
+        .union(touched.select("session_id", *(end.cast(kind) for end in ends), "page_views"))
         .groupBy("session_id")
         .agg(
-            F.min(view)["timestamp"].alias("start_time"),
-            F.max(view)["timestamp"].alias("end_time"),
-            F.min(view)["page_url"].alias("entry_url"),
-            F.max(view)["page_url"].alias("exit_url"),
-            F.count("*").alias("page_views"),
-            (F.count("*") == 1).alias("bounced"),
+            first["timestamp"].alias("start_time"),
+            last["timestamp"].alias("end_time"),
+            first["page_url"].alias("entry_url"),
+            last["page_url"].alias("exit_url"),
+            F.sum("views").alias("page_views"),
+            (F.sum("views") == 1).alias("bounced"),
         )
     )
-    return upsert_rows(sessions, SESSION_STATE, target)
 
 
 def start_product_gap(

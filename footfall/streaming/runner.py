@@ -1,10 +1,13 @@
 """Starting streams so that every batch reaches its table exactly once."""
 
+import json
 import logging
 import threading
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +24,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SECONDS_BETWEEN_REPORTS = 5
+
 # Starting a stream briefly changes its session's settings, so streams start one at a time.
 _STARTING = threading.Lock()
 
@@ -68,6 +73,40 @@ def for_each_new_batch(
     return _start(rows.sparkSession, writer, target)
 
 
+def on_every_tick(
+    spark: SparkSession, work: Callable[[BatchStore], None], target: StreamTarget
+) -> StreamingQuery:
+    """Run ``work`` at the target's interval, or once. It tells from the store what is new."""
+
+    def process(tick: DataFrame, _: int) -> None:
+        work(BatchStore(tick.sparkSession, target.output_path))
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    # Ticks are not worth resuming, so each start counts them anew.
+    own_count = replace(target, progress_path=f"{target.progress_path}/ticks/{uuid.uuid4().hex}")
+    return _start(spark, ticks.writeStream.foreachBatch(process), own_count)
+
+
+def run_to_end(query: StreamingQuery) -> Counter[str]:
+    """Wait for a stream, and log and total the ``late_rows`` and ``corrupt_lines`` it leaves out.
+
+    Late rows are counted where they are dropped, which may be after equal ones have been merged.
+    """
+    totals, reported, has_ended = Counter(), -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_SECONDS_BETWEEN_REPORTS)
+        for progress in query.recentProgress:
+            if progress.numInputRows and progress.batchId > reported:
+                reported = progress.batchId
+                late = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+                observed = json.loads(progress.json).get("observedMetrics", {})
+                corrupt = observed.get("input", {}).get("corrupt_lines", 0)
+                if left_out := +Counter(late_rows=late, corrupt_lines=corrupt):
+                    log.warning("Batch %d left out %s", reported, dict(left_out))
+                    totals += left_out
+    return totals
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, target: StreamTarget) -> StreamingQuery:
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
     with _STARTING, _default_settings(spark, STATE_ON_DISK):

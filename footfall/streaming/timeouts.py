@@ -1,9 +1,12 @@
 """Closing live sessions after a quiet spell, with bounded state and no event lost.
 
 Spark's own watermark discards late rows without saying which. This job has to hand them on, so
-it keeps its watermark, the newest event time less the allowed lateness, in a table:
+it keeps its watermark in a table. Senders' clocks can be wrong by years, so the stream's time is
+not that of the newest event but the latest that a quorum of sessions has reached. The watermark
+is that time less the allowed lateness, and no wall clock enters it.
 
-* an event behind the watermark goes to ``set_aside``, as does one that cannot be placed at all;
+* an event behind the watermark goes to ``set_aside``, as does one that is far ahead of the
+  stream or cannot be placed at all;
 * any other event extends or opens a session;
 * a session moves from ``open`` to ``closed`` once no event ahead of the watermark could extend it.
 
@@ -11,15 +14,15 @@ Every event is thus counted in exactly one of the three tables, and a closed ses
 Only the open sessions carry over from batch to batch.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.binding import once
 from footfall.functions.parsing import parsed
-from footfall.functions.times import HOUR, shift
+from footfall.functions.times import DAY, HOUR, micros, shift, time_bucket
 from footfall.operators.cleaning import parse_timestamps
 from footfall.operators.visits import VISIT_TIMEOUT, activity_spans, merge_spans
 from footfall.schema import RAW_EVENT_SCHEMA
@@ -28,7 +31,13 @@ from footfall.sinks.batches import BatchStore
 from footfall.streaming.runner import StreamTarget, for_each_new_batch
 
 ALLOWED_LATENESS = 2 * HOUR
+ALLOWED_LEAD = DAY
 
+# The stream has reached a time when so many of the live sessions, and such a share of them, have.
+QUORUM = 3
+QUORUM_SHARE = 0.05
+
+_MINUTE = timedelta(minutes=1)
 _SESSION_SCHEMA = "session_id string, start_time timestamp, end_time timestamp, events bigint"
 
 
@@ -40,16 +49,24 @@ def start_session_timeouts(
 ) -> StreamingQuery:
     """Close sessions after ``timeout`` without events, waiting ``lateness`` for stragglers."""
 
-    def commit(store: BatchStore, batch: int, events: DataFrame) -> None:
+    def commit(store: BatchStore, batch: int, new: DataFrame) -> None:
+        events, live = new.withColumn("event_time", once(parsed("timestamp"))), open_sessions(store)
+        now, horizon = _stream_time(events, live)
         clock = store.read("clock", "watermark timestamp", store.batches()[-1:]).drop("batch")
-        sorted_out = _with_reason_to_set_aside(events, clock.scalar(), lateness)
+        sorted_out = events.withColumn("reason", _reason_to_set_aside(clock.scalar(), horizon))
         on_time = sorted_out.where(F.col("reason").isNull()).select(
             "session_id", F.col("event_time").alias("timestamp")
         )
-        set_aside = sorted_out.dropna(subset="reason").drop("event_time")
-        with persisted(_extend(open_sessions(store), on_time, timeout)) as sessions:
-            tables = _close_quiet_sessions(sessions, clock, timeout, lateness)
-            store.commit(batch, {**tables, "set_aside": set_aside})
+        advanced = clock.agg(F.greatest(F.max("watermark"), shift(now, -lateness)))
+        has_ended = (shift("end_time", timeout) < advanced.scalar()).eqNullSafe(True)
+        with persisted(_extend(live, on_time, timeout)) as sessions:
+            tables = {
+                "clock": advanced.toDF("watermark"),
+                "closed": sessions.where(has_ended),
+                "open": sessions.where(~has_ended),
+                "set_aside": sorted_out.dropna(subset="reason").drop("event_time"),
+            }
+            store.commit(batch, tables)
 
     return for_each_new_batch(raw, commit, target)
 
@@ -88,28 +105,40 @@ def session_ledger(store: BatchStore) -> DataFrame:
     )
 
 
-def _with_reason_to_set_aside(raw: DataFrame, watermark: Column, lateness: timedelta) -> DataFrame:
+def _stream_time(events: DataFrame, live: DataFrame) -> tuple[Column, Column]:
+    """Return the minute that a quorum has reached, and the latest time that is credible then.
+
+    Both are null without a quorum. Each session has one vote, however many events it sends. A
+    batch that catches up on a long time spreads widely, and may reach as much further ahead.
+    """
+    times = events.select("session_id", "event_time").union(live.select("session_id", "end_time"))
+    latest = time_bucket(F.max("event_time"), _MINUTE).alias("minute")
+    votes = times.dropna().groupBy("session_id").agg(latest).groupBy("minute").count()
+    tallies = votes.select(
+        (F.col("minute") * micros(_MINUTE)).alias("time"),
+        F.sum("count").over(Window.orderBy(F.desc("minute"))).alias("reached"),
+        F.sum("count").over(Window.partitionBy()).alias("sessions"),
+    )
+
+    def reached_by(share: float) -> Column:
+        needed = F.greatest(F.lit(QUORUM), share * F.col("sessions"))
+        return F.max(F.when(F.col("reached") >= needed, F.col("time")))
+
+    now, middle = reached_by(QUORUM_SHARE), reached_by(0.5)
+    found = tallies.agg(now, now + (now - middle) + micros(ALLOWED_LEAD)).first()
+    return tuple(F.timestamp_micros(F.lit(time).cast("long")) for time in found)
+
+
+def _reason_to_set_aside(watermark: Column, horizon: Column) -> Column:
     time = F.col("event_time")
-    # One event from a clock that is years ahead would otherwise make all later ones late.
-    latest_credible = shift(F.lit(datetime.now(UTC)), lateness)
-    reason = (
+    return (
         F.when(F.col("session_id").isNull(), "no_session")
         .when(time.isNull(), "no_time")
         .when(time < watermark, "late")
-        .when(time > latest_credible, "future")
+        .when(time > horizon, "future")
     )
-    return raw.withColumn("event_time", once(parsed("timestamp"))).withColumn("reason", reason)
 
 
 def _extend(sessions: DataFrame, events: DataFrame, timeout: timedelta) -> DataFrame:
     spans = sessions.unionByName(activity_spans(events, ["session_id"], timeout))
     return merge_spans(spans, ["session_id"], timeout).drop("visit_no")
-
-
-def _close_quiet_sessions(
-    sessions: DataFrame, old_clock: DataFrame, timeout: timedelta, lateness: timedelta
-) -> dict[str, DataFrame]:
-    proposals = old_clock.union(sessions.select(shift("end_time", -lateness)))
-    clock = proposals.agg(F.max("watermark").alias("watermark"))
-    has_ended = shift("end_time", timeout) < clock.scalar()
-    return {"clock": clock, "closed": sessions.where(has_ended), "open": sessions.where(~has_ended)}

@@ -22,10 +22,13 @@ def inputs(spark, tmp_path_factory):
         arrival_notices=[notice(1, record("good.json"))],
     )
     cli.main(["sweep", f"{tables}/landing_files.parquet", f"{folder}/swept", "--packed"])
+    message = jsonl({"Records": [record("bad.json")]})
     return {
         "events": write_files(folder / "events", {"events.json": EVENTS}),
         "landing": landing,
         "notices": f"{tables}/arrival_notices.parquet",
+        "messages": write_files(folder / "messages", {"today.json": message}),
+        "buckets": str(folder),
         "shoppers": f"{tables}/shoppers.parquet",
         "quarantine": f"{folder}/swept/quarantine",
         "stream": "product-gap",

@@ -7,12 +7,13 @@ from unittest.mock import patch
 
 import pytest
 
-from footfall.jobs import incremental, ingest, metrics
+from footfall.jobs import entity_model, incremental, ingest, metrics
 from footfall.operators.validation import validate_files
 from footfall.plans.scorecard import TYPED_LAYOUT, WIDE_LAYOUT, scorecard
 from footfall.queries.publishing import WIDE_SCORECARD_SQL
 from footfall.sinks.batches import BatchStore
 from footfall.sinks.tables import read_back
+from footfall.sources.events import read_marked_jsonl, sound_events
 from footfall.sources.landing import LandingArea
 from footfall.sources.tables import event_log, landing_area
 from tests.builders import (
@@ -214,3 +215,39 @@ def test_dates_from_unset_clocks_are_published_like_any_other(spark, tmp_path):
     raw = raw_events(spark, [event("click", timestamp=day.isoformat()) for day in dates])
     traffic = incremental.refresh_daily_traffic(BatchStore(spark, str(tmp_path)), raw)
     assert_same_rows(traffic.read(spark), [(day, "click", 1, 1, 1) for day in dates])
+
+
+def test_publishing_one_date_takes_only_its_rows_and_its_sessions_views(spark, tmp_path):
+    needed = [*visit("owl", ["home", "cart"], start=DAY - 1), event("click", DAY, session_id="x")]
+    others = [*visit("lark", ["home"]), event("click", session_id="owl"), *visit("x", ["home"])]
+    marked = read_marked_jsonl(spark, write_files(tmp_path, {"a.json": jsonl(*needed, *others)}))
+    chosen = sound_events(metrics.rows_needed_for(marked, [SIXTH]))
+    assert_same_rows(chosen, raw_events(spark, needed))
+
+
+def test_a_load_lists_only_its_own_dates_and_no_stopped_attempt(spark, tmp_path):
+    def rows(*dates):
+        return {"rows": spark.createDataFrame(list(enumerate(dates)), "n int, event_date date")}
+
+    store = BatchStore(spark, str(tmp_path))
+    store.commit(0, rows(FIFTH, SIXTH, None))
+    with patch("footfall.storage.touch", side_effect=OSError), pytest.raises(OSError):
+        store.commit(1, rows(SIXTH))
+    for is_overwritten in (False, True):
+        if is_overwritten:
+            store.commit(1, rows(FIFTH))
+        chosen = store.read_dates("rows", "n int, event_date date", [SIXTH, None])
+        assert_same_rows(chosen.drop("batch"), [(1, SIXTH), (2, None)])
+        assert len(chosen.inputFiles()) == 2
+
+
+def test_the_entity_model_refuses_repeated_keys(spark, tmp_path):
+    def stored_table(name, *rows):
+        return spark.createDataFrame(table(name, rows))
+
+    twice = stored_table("purchases", *[{"transaction_id": "t1"}] * 2)
+    masters = (stored_table("shoppers"), stored_table("product_catalog"), twice)
+    raw = raw_events(spark, [event("click"), event("click", event_type="x" * 999)])
+    with pytest.raises(ValueError, match="t1"):
+        entity_model.run_entity_model(raw, *masters, str(tmp_path))
+    assert (tmp_path / "events/year=2024/month=1/day=5/type=click").is_dir()

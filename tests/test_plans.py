@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.cleaners import clean_events
 from footfall.operators.joins import lookup
 from footfall.operators.validation import validate_files
 from footfall.queries import catalog
@@ -25,7 +26,7 @@ LAZY_QUERIES = (
     "cart_abandonment",
     "search_term_report",
     "ingest_metrics",
-    "scan_json_documents",
+    "failed_search_corrections",
 )
 
 
@@ -80,3 +81,22 @@ def test_lookup_splits_a_hot_key_even_between_aggregations_on_that_key(spark):
     spans = joined.groupBy("key").agg(F.max(F.col("id") - F.col("first")))
     assert max(span for _, span in spans.collect()) == 99_999
     assert "skew=true" in plan_of(spans)
+
+
+def test_only_large_json_documents_pass_through_python(spark, sample_dir):
+    plan = plan_of(catalog()["scan_json_documents"](spark, sample_dir))
+    ordinary = plan.partition("FileScan")[0]
+    assert f"<= {LARGE_FILE_BYTES}" in ordinary and not re.search("Arrow|Exchange", ordinary)
+    assert not re.search("Cartesian|NestedLoop", plan)
+
+
+def test_the_wide_profile_reads_its_input_at_most_twice(spark, sample_dir):
+    raw, rows_read = read_table(spark, sample_dir, "event_log"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    clean_events(raw.mapInArrow(counted, raw.schema)).toArrow()
+    assert 0 < rows_read.value <= 2 * raw.count()

@@ -16,8 +16,9 @@ from footfall.sinks.files import unpack_files
 from footfall.sinks.lake import sink_raw_lake
 from footfall.sinks.metrics import sink_metrics, sink_metrics_keep_date
 from footfall.sources.events import preview, read_json_documents, read_jsonl
+from footfall.sources.json_documents import scan_json_documents
 from footfall.sources.lake import read_raw_lake
-from footfall.sources.landing import LandingArea, scan_json_documents
+from footfall.sources.landing import LandingArea
 from footfall.sources.tables import event_log
 from tests.builders import event, jsonl, landed_files, raw_events, write_files
 from tests.comparison import assert_same_rows, rows_of
@@ -61,9 +62,9 @@ def test_lake_folders_follow_the_written_date_and_are_read_in_both_layouts(spark
     events = [event(kind, timestamp=time) for time in times for kind in ("click", "search")]
     sink_raw_lake(raw_events(spark, events), str(tmp_path))
     plain = jsonl(event("click", timestamp="from a sender"))
-    root = write_files(tmp_path / "raw", {"year=2024/January/01/click/data.json": plain})
+    root = write_files(tmp_path / "raw", {"year=2024/month=January/day=01/type=click/a": plain})
 
-    assert folders(f"{root}/year=2023/month=December") == ["day=30", "day=31"]
+    assert folders(f"{root}/year=2023/December") == ["30", "31"]
     chosen = read_raw_lake(spark, root, date(2023, 12, 31), date(2024, 1, 1), ["click"])
     assert_same_rows(chosen.select("timestamp"), [(times[1],), ("from a sender",)])
     assert read_raw_lake(spark, root, date(2020, 1, 1), date(2020, 1, 2)).isEmpty()

@@ -20,7 +20,7 @@ from footfall.sinks.batches import BatchStore
 from footfall.sources.events import stream_events
 from footfall.sources.landing import LandingArea
 from footfall.streaming import ingest, live_tables, timeouts
-from footfall.streaming.runner import STATE_ON_DISK, StreamTarget
+from footfall.streaming.runner import STATE_ON_DISK, StreamTarget, run_to_end
 from tests import odd_tables
 from tests.builders import at, event, jsonl, raw_events, write_files
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -171,32 +171,57 @@ def test_trending_products(feed, store, odd_loads, odd_dir):
 )
 def test_state_stops_growing_when_lateness_is_limited(feed, start):
     def week(number):
-        return [event(kind, number * 168 * HOUR + n) for kind in EVENT_TYPES for n in range(3)]
+        times = {f"week {number} visit {n}": number * 168 * HOUR + n for n in range(3)}
+        return [event(kind, times[s], session_id=s) for kind in EVENT_TYPES for s in times]
 
     limited = partial(start, lateness=timedelta(hours=1))
     assert feed(limited, week(0)) == feed(limited, week(1) + week(-1)) > 0
 
 
-def test_sessions_close_behind_the_watermark_and_late_events_are_set_aside(feed, store):
-    def click(session_id, seconds, **fields):
-        return event("click", seconds, session_id=session_id, **fields)
+def test_late_rows_and_corrupt_lines_are_reported(spark, feed, tmp_path, target):
+    limited = partial(live_tables.start_dedup, lateness=timedelta(hours=1))
+    feed(limited, [event("click", 9 * HOUR)])
+    load = jsonl(event("click", 0), event("click", 1), event("search", 9 * HOUR), "{made-up cut")
+    inbox = write_files(tmp_path / "inbox", {"more.json": load})
+    left_out = run_to_end(limited(stream_events(spark, inbox), target))
+    assert left_out == {"late_rows": 2, "corrupt_lines": 1}
+
+
+def click(session_id, seconds, **fields):
+    return event("click", seconds, session_id=session_id, **fields)
+
+
+def test_wrong_clocks_make_no_punctual_event_late(feed, store):
+    def punctual(hour):
+        return [click(f"{hour}-{n}", hour * HOUR + n) for n in range(100)]
 
+    flood = [click("months ahead", 12_000 * HOUR + n) for n in range(300)]
+    first, alone = [*punctual(0), *flood, click("hours ahead", 9 * HOUR)], [click("x", 900 * HOUR)]
+    feed(timeouts.start_session_timeouts, first, alone, punctual(1), punctual(500))
+    reasons = timeouts.set_aside_events(store).groupBy("session_id", "reason").count()
+    assert_same_rows(reasons, [("months ahead", "future", 300), ("x", "future", 1)])
+    assert timeouts.open_sessions(store).count() == 100
+
+
+def test_sessions_close_behind_the_watermark_and_late_events_are_set_aside(feed, store):
+    quorum = [f"new {n}" for n in range(timeouts.QUORUM)]
     first = [click("early", 0), click("early", HOUR / 2), click("slow", 1.5 * HOUR)]
-    first += [click("new", 4 * HOUR), click(None, 0), click("ahead", 0, timestamp="2999-01-01")]
-    feed(timeouts.start_session_timeouts, first)
+    first += [click(None, 0), click("ahead", 0, timestamp="2999-01-01")]
+    feed(timeouts.start_session_timeouts, first + [click(name, 4 * HOUR) for name in quorum])
     assert rows_of(timeouts.closed_sessions(store)) == [("early", at(0), at(HOUR / 2), 2)]
 
-    second = [click("early", HOUR), click("slow", 2 * HOUR), click("new", 9 * HOUR)]
-    feed(timeouts.start_session_timeouts, [*second, click("new", 0, timestamp="n/a")])
+    second = [click("early", HOUR), click("slow", 2 * HOUR), click("new", 0, timestamp="n/a")]
+    feed(timeouts.start_session_timeouts, second + [click(name, 9 * HOUR) for name in quorum])
     assert_same_rows(
         timeouts.closed_sessions(store),
         [
             ("early", at(0), at(HOUR / 2), 2),
             ("slow", at(1.5 * HOUR), at(2 * HOUR), 2),
-            ("new", at(4 * HOUR), at(4 * HOUR), 1),
+            *((name, at(4 * HOUR), at(4 * HOUR), 1) for name in quorum),
         ],
     )
-    assert rows_of(timeouts.open_sessions(store)) == [("new", at(9 * HOUR), at(9 * HOUR), 1)]
+    still_open = [(name, at(9 * HOUR), at(9 * HOUR), 1) for name in quorum]
+    assert_same_rows(timeouts.open_sessions(store), still_open)
     assert_same_rows(
         timeouts.set_aside_events(store).select("session_id", "reason"),
         [("early", "late"), (None, "no_session"), ("new", "no_time"), ("ahead", "future")],
@@ -225,7 +250,7 @@ def test_ingest_loses_and_repeats_nothing_across_stops(spark, tmp_path, target,
 
     def land(files):
         landing = LandingArea(write_files(tmp_path / "landing", files))
-        ingest.start_ingest(landing.stream(spark), target).awaitTermination()
+        ingest.start_ingest(spark, landing, target).awaitTermination()
 
     stop_before_commit = patch("footfall.storage.touch", side_effect=OSError)
     with stop_before_commit, pytest.raises(StreamingQueryException):
@@ -254,8 +279,8 @@ def test_dwell_alerts_keep_their_baseline_across_restarts(spark, tmp_path, targe
         return [event("page_view", n, time_on_page_seconds=dwell) for n, dwell in enumerate(dwells)]
 
     def land(files, history):
-        stream = LandingArea(write_files(tmp_path / "landing", files)).stream(spark)
-        ingest.start_dwell_alerts(stream, raw_events(spark, history), target).awaitTermination()
+        landing = LandingArea(write_files(tmp_path / "landing", files))
+        ingest.start_dwell_alerts(raw_events(spark, history), landing, target).awaitTermination()
 
     first_files = {"a.json": jsonl(*views(130, 131)), "rejected.json": jsonl(*views(999, -1))}
     land(first_files, views(90, 100, 110))
