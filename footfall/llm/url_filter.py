@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.ranges import even_ranges
-from footfall.llm.texts import ascii_lower, text_or_empty
+from footfall.llm.texts import ascii_lower, text_or_empty, wrapped
+from footfall.operators.joins import lookup
 from footfall.session import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -48,12 +49,7 @@ def judge_urls(
     is ignored, and one without a path fits all paths. Repeated rows and null ids are judged like
     any other, further columns are ignored, and no pages give no rows.
     """
-    url = text_or_empty(url_column)
-    urls = pages.select(
-        F.col(id_column).alias("id"),
-        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
-        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    )
+    urls = pages.select(_id_host_path(id_column, url_column))
     rules = (
         rules.dropna(subset=["host", "verdict"])
         .groupBy(ascii_lower(F.col("host")).alias("host"), text_or_empty("path").alias("path"))
@@ -71,6 +67,26 @@ def judge_urls(
     )
 
 
+def drop_blocked(
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    id_column: str = "page_id",
+    url_column: str = "url",
+) -> DataFrame:
+    """Return the rows, with all their columns, that :func:`judge_urls` does not block."""
+    judged = judge_urls(pages, rules, default, id_column, url_column)
+    keys = ["id", "host", "path"]
+    blocked = judged.where(F.col("verdict") == BLOCK).drop("rule", "verdict").toDF(*keys)
+    rows = wrapped(pages, **dict(zip(keys, _id_host_path(id_column, url_column))))
+    return lookup(rows, blocked, keys, "left_anti").select("row.*")
+
+
+def _id_host_path(id_column: str, url_column: str) -> list[Column]:
+    host, path = (F.regexp_extract(text_or_empty(url_column), _HOST_AND_PATH, n) for n in (1, 2))
+    return [F.col(id_column).alias("id"), ascii_lower(host).alias("host"), path.alias("path")]
+
+
 def _reversed_labels(host: Column | str) -> Column:
     return F.reverse(F.split(host, r"\."))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import queries
+from footfall.llm.__main__ import main
 from tests.comparison import assert_same_rows, check_all, rows_of
 from tests.llm.corpus import corpus_sql
 
@@ -88,3 +89,9 @@ def test_held_out_texts_are_likelier_than_under_unigrams(spark, large_dir):
     scores = queries.text_probabilities(spark, large_dir).where("held_out")
     base, score = scores.agg(F.sum("base_score"), F.sum("score")).first()
     assert base < score < 0
+
+
+def test_the_command_line_writes_a_result(spark, odd_corpus_dir, tmp_path):
+    main(["exact_duplicate_groups", odd_corpus_dir, f"{tmp_path}/groups"])
+    expected = corpus_sql(queries.EXACT_DUPLICATE_GROUPS_SQL, odd_corpus_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/groups"), expected)

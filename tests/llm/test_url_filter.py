@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from footfall.llm.ranges import even_ranges
-from footfall.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from footfall.llm.url_filter import ALLOW, BLOCK, drop_blocked, judge_urls, rule_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import PAGE, frame, with_clashing_columns
 
@@ -80,6 +80,13 @@ def test_without_rules_the_default_decides(spark):
     assert rows_of(judged) == [(1, "a", "/", None, BLOCK)]
 
 
+def test_the_filter_keeps_allowed_rows_as_they_are(spark):
+    rows = [(1, "http://a.net/"), (1, "http://a.org/"), (None, "http://net/"), (None, None)] * 2
+    pages = with_clashing_columns(frame(spark, PAGE, rows))
+    kept = drop_blocked(pages, rule_table(spark, [(BLOCK, "net", "/")]))
+    assert_same_rows(kept, pages.where("url IS NULL OR url LIKE '%org%'"))
+
+
 def test_ranges_keep_the_order_and_split_a_hot_key(spark):
     rows = spark.range(30_000).withColumn("key", F.struct(F.least("id", F.lit(15_000)), "id"))
     numbered = rows.groupBy(even_ranges(rows, F.col("key")).number(F.col("key")))
