@@ -13,7 +13,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.texts import each_text, text_bytes
@@ -159,10 +159,10 @@ def learn_languages(
 ) -> LanguageModel:
     """Build an automaton per language from a bounded sample of the labelled rows.
 
-    The sample is one excerpt of ``excerpt_chars`` from each of up to ``sample_documents``
-    different texts per language, both chosen by a hash of the text. Rows without a label or a
-    letter teach nothing. More than ``max_languages`` labels raise an error, which bounds the
-    size of the model.
+    Each text offers one excerpt of ``excerpt_chars``. A language has ``sample_documents`` slots,
+    which an excerpt reaches and wins by its hash, so copies count once and every task keeps only
+    its own winners. Rows without a label or a letter teach nothing. More than ``max_languages``
+    labels raise an error, which bounds the size of the model.
     """
     text = F.col(text_column)
     offset = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1)))
@@ -170,15 +170,13 @@ def learn_languages(
         F.col(lang_column).cast("string").alias("lang"),
         F.substring(text, offset.cast("int") + 1, excerpt_chars).alias("excerpt"),
     ).where(F.col("lang").isNotNull() & F.col("excerpt").rlike(_LETTER.pattern))
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
-    sample = (
-        excerpts.distinct()
-        .withColumns({"excerpt": text_bytes("excerpt"), "n": F.row_number().over(draw)})
-        .where(F.col("n") <= sample_documents)
-    )
+    lot = F.xxhash64("excerpt")
+    winner = F.min(F.struct(lot, text_bytes("excerpt").alias("excerpt")))["excerpt"]
+    slots = excerpts.groupBy("lang", F.pmod(lot, F.lit(sample_documents)).alias("slot"))
+    sample = slots.agg(winner.alias("excerpt"))
 
     def build(group: pa.Table) -> pa.Table:
-        joined = b" ".join(each_text(group.sort_by("n")["excerpt"]))
+        joined = b" ".join(each_text(group.sort_by("slot")["excerpt"]))
         known = normalise(joined.decode(errors="replace"))
         edges = suffix_automaton(known).tobytes()
         return pa.table({"lang": group["lang"][:1], "edges": [edges], "length": [len(known)]})
