@@ -6,8 +6,10 @@ full to compare is cut the same way on the bits that it leaves free, so no link
 fingerprint meets more than ``bucket_size`` others in a bucket. Copies enter the search once.
 """
 
+import json
 from functools import reduce
 from itertools import combinations, islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,6 @@ _SEED = 42
 _SHARED_BLOCKS = 3
 _SHINGLES_AT_ONCE = 50_000
 _ALL_BITS = -1
-_LAYOUT_SCHEMA = pa.schema(
-    {**dict.fromkeys(["layout", "parent", "free"], pa.int64()), "earlier": pa.list_(pa.int64())}
-)
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -98,10 +97,14 @@ def drop_near_duplicates(
     """Return one row of each component, with all its columns: that with the smallest id."""
     members = near_duplicates(docs, shingle_words, max_distance, id_column, text_column)
     firsts = members.where(F.col(id_column).eqNullSafe(F.col("component_id")))
-    keys = ["id", "text_hash"]
-    rows = wrapped(docs, id=F.col(id_column), text_hash=F.xxhash64(text_column))
-    kept = lookup(rows, firsts.select(id_column, "text_hash").toDF(*keys), keys, "left_semi")
-    return kept.dropDuplicates(keys).select("row.*")
+    rows = wrapped(docs, key=_row_key(F.col(id_column), F.xxhash64(text_column)))
+    keys = firsts.select(_row_key(F.col(id_column), F.col("text_hash")).alias("key"))
+    return rows.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
+def _row_key(row_id: Column, text_hash: Column) -> Column:
+    """Equal structs may hold nulls, so one shuffle serves both the join and dropping repeats."""
+    return F.struct(row_id.alias("id"), text_hash.alias("text_hash"))
 
 
 def close_pairs(
@@ -112,27 +115,30 @@ def close_pairs(
     A layout frees some bits and buckets fingerprints by the others. Of the layouts that free all
     the bits in which a pair differs, only the first reports it.
     """
-    spark = fingerprints.sparkSession
     is_crowded = F.col("size") > max(bucket_size, 2**max_distance)
-    crowded = fingerprints.select("fingerprint", F.lit(0).alias("parent"))
-    parents, found = {0: (_ALL_BITS, [])}, []
+    crowded = fingerprints.select("fingerprint", F.lit(0).alias("layout"))
+    parents, found = {0: _Layout(_ALL_BITS, [])}, []
     while parents:
-        layouts = [
-            (parent, free, [*earlier, *masks[:place]])
-            for parent, (parent_free, earlier) in parents.items()
-            for masks in [_free_masks(parent_free, max_distance)]
-            for place, free in enumerate(masks)
-        ]
-        table = pa.table([range(len(layouts)), *zip(*layouts)], schema=_LAYOUT_SCHEMA)
-        layout_table = F.broadcast(spark.createDataFrame(table))
-        entries = stored(_in_shared_buckets(crowded.join(layout_table, "parent")), "buckets")
-        found.append(_verified(entries.where(~is_crowded), layout_table, max_distance))
-        crowded = entries.where(is_crowded).select("fingerprint", F.col("layout").alias("parent"))
-        to_split = crowded.select("parent").distinct().collect()
-        parents = {row.parent: layouts[row.parent][1:] for row in to_split}
+        layouts, children = [], {}
+        for number, parent in parents.items():
+            masks = _free_masks(parent.free, max_distance)
+            children[number] = dict(enumerate(masks, len(layouts)))
+            layouts += [_Layout(free, parent.earlier + masks[:n]) for n, free in enumerate(masks)]
+        entries = stored(_in_shared_buckets(crowded, children), "buckets")
+        found.append(_verified(entries.where(~is_crowded), layouts, max_distance))
+        crowded = entries.where(is_crowded)
+        to_split = crowded.select("layout").distinct().collect()
+        parents = {row.layout: layouts[row.layout] for row in to_split}
     return reduce(DataFrame.union, found)
 
 
+class _Layout(NamedTuple):
+    """The bits that a layout leaves ``free``, and those of the layouts that take precedence."""
+
+    free: int
+    earlier: list[int]
+
+
 def _free_masks(free: int, max_distance: int) -> list[int]:
     """Cut the bits of ``free`` into blocks, and return every union of ``max_distance`` of them."""
     bits = [bit for bit in np.int64(1) << np.arange(64) if free & bit]
@@ -140,18 +146,24 @@ def _free_masks(free: int, max_distance: int) -> list[int]:
     return [sum(chosen) for chosen in combinations([int(sum(b)) for b in blocks], max_distance)]
 
 
-def _in_shared_buckets(laid_out: DataFrame) -> DataFrame:
-    """Return the entries of all buckets that hold several, each with its bucket's ``size``."""
-    bucket = F.col("fingerprint").bitwiseAND(F.bitwise_not("free"))
-    entries = laid_out.select("fingerprint", "layout", bucket.alias("bucket"))
+def _in_shared_buckets(crowded: DataFrame, children: dict[int, dict[int, int]]) -> DataFrame:
+    """Enter fingerprints in the layouts below their own; keep the buckets of a ``size`` over 1."""
+    masks = F.from_json(F.lit(json.dumps(children)), "map<string, map<string, long>>")
+    own_masks = F.explode(masks[F.col("layout").cast("string")]).alias("layout", "free")
+    entries = crowded.select("fingerprint", own_masks).select(
+        "fingerprint",
+        F.col("layout").cast("int"),
+        F.col("fingerprint").bitwiseAND(F.bitwise_not("free")).alias("bucket"),
+    )
     sizes = entries.groupBy("layout", "bucket").agg(F.count("*").alias("size"))
     return lookup(entries, sizes.where(F.col("size") > 1), ["layout", "bucket"])
 
 
-def _verified(entries: DataFrame, layouts: DataFrame, max_distance: int) -> DataFrame:
-    left = entries.join(layouts, "layout").withColumnRenamed("fingerprint", "a")
-    right = entries.select("layout", "bucket", F.col("fingerprint").alias("b"))
+def _verified(entries: DataFrame, layouts: list[_Layout], max_distance: int) -> DataFrame:
+    left, right = (entries.withColumnRenamed("fingerprint", side) for side in "ab")
     differing = F.col("a").bitwiseXOR(F.col("b"))
-    reported = F.exists("earlier", lambda free: differing.bitwiseAND(free) == differing)
+    masks = F.lit(json.dumps([layout.earlier for layout in layouts]))
+    earlier = F.from_json(masks, "array<array<long>>")[F.col("layout")]
+    reported = F.exists(earlier, lambda free: differing.bitwiseAND(free) == differing)
     is_new_link = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_distance) & ~reported
     return left.join(right, ["layout", "bucket"]).where(is_new_link).select("a", "b")
