@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.llm.texts import each_text, int_lists, text_bytes
+from footfall.llm.texts import each_text, in_slices, int_lists, text_bytes
 
 # The pieces that are encoded separately: contractions, letters, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,7 +46,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_Tokenizer(self).encode, batches)
+            yield from map(_Tokenizer(self).encode, in_slices(batches))
 
         return encode(text_bytes(text))
 
@@ -58,7 +58,7 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_Tokenizer(self).decode, batches)
+            yield from map(_Tokenizer(self).decode, in_slices(batches))
 
         return decode(ids)
 
@@ -68,7 +68,7 @@ class BytePairCodec:
         @F.arrow_udf("ids array<int>, decoded binary")
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _Tokenizer(self)
-            for ids in map(tokenizer.encode, batches):
+            for ids in map(tokenizer.encode, in_slices(batches)):
                 yield pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "decoded"])
 
         return round_trip(text_bytes(text))

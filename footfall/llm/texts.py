@@ -1,7 +1,7 @@
 """Handing whole texts to tasks, and keeping a document's other columns out of the way."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # ``bytes.lower()`` folds A to Z only.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SLICE_BYTES = 2**20
+
 
 def text_or_empty(text: Column | str) -> Column:
     """Return the text, with null as the empty text."""
@@ -33,6 +35,15 @@ def each_text(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() for text in texts)
 
 
+def in_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Halve batches until they are small, for work whose output is larger than its input."""
+    for batch in batches:
+        if len(batch) > 1 and batch.nbytes > _SLICE_BYTES:
+            yield from in_slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        else:
+            yield batch
+
+
 def int_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     """Turn arrays of 32-bit integers into one Arrow column of lists."""
     offsets = np.cumsum([0, *map(len, arrays)])
