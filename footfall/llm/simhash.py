@@ -103,8 +103,8 @@ def drop_near_duplicates(
 
 
 def _row_key(row_id: Column, text_hash: Column) -> Column:
-    """Equal structs may hold nulls, so one shuffle serves both the join and dropping repeats."""
-    return F.struct(row_id.alias("id"), text_hash.alias("text_hash"))
+    """A key that is never null, so that one shuffle serves the join and dropping repeats."""
+    return F.concat_ws(" ", text_hash, row_id)
 
 
 def close_pairs(
