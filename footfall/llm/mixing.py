@@ -57,7 +57,7 @@ class Mix:
         )
 
     def documents(self, docs: DataFrame, shard_column: str | None = None) -> DataFrame:
-        """Return the planned rows of ``docs``, repeats included, shard by shard in shuffled order.
+        """Return the planned rows of ``docs``, repeats included, one shuffled partition per shard.
 
         The columns are those of ``docs``, and the shard's number if ``shard_column`` names it.
         """
@@ -65,7 +65,9 @@ class Mix:
         drawn = lookup(rows, self.draws, ["id", "source"])
         if shard_column:
             drawn = drawn.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
-        return drawn.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+        shards = (self.draws.agg(F.max("shard")).first()[0] or 0) + 1
+        placed = drawn.repartitionById(shards, F.col("shard").cast("int"))
+        return placed.sortWithinPartitions("position").select("row.*")
 
 
 def repeating_weights(
