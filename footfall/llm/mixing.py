@@ -62,7 +62,8 @@ class Mix:
         The columns are those of ``docs``, and the shard's number if ``shard_column`` names it.
         """
         rows = wrapped(docs, id=F.col(self.id_column), source=F.col(self.source_column))
-        drawn = lookup(rows, self.draws, ["id", "source"])
+        # Hashing the narrow draws spares the texts a sort, and is the same plan at every size.
+        drawn = lookup(rows, self.draws.hint("shuffle_hash"), ["id", "source"])
         if shard_column:
             drawn = drawn.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
         shards = (self.draws.agg(F.max("shard")).first()[0] or 0) + 1
