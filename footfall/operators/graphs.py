@@ -54,25 +54,24 @@ def solve_linear(constants: DataFrame, edges: DataFrame, tolerance: float) -> Da
             return tables.enter_context(stored_temporarily(rows))
 
         edges = keep(edges)
-        system = keep(_inner_system(constants, edges))
-        nodes, links = system.where("source IS NULL"), system.where("source IS NOT NULL")
-        start = nodes.selectExpr("node", "0D AS value", "weight AS residual")
-        gains = _iterate(start, links, tolerance, keep)
-        own_gains = gains.where("node.copy = 0").selectExpr("node.id", "value")
+        inner = keep(_inner_nodes(constants, edges))
+        start = inner.selectExpr("node", "0D AS value", "inflow AS residual")
+        gains = _iterate(start, keep(_inner_edges(inner, edges)), tolerance, keep)
+        own_gains = gains.join(inner.where("copy = 0"), "node").select("id", "value")
         senders = constants.select("node", "value").union(own_gains)
         inflows = _send(senders, edges).selectExpr("node", "weight * value")
         totals = constants.select("node", "value").union(inflows).groupBy("node")
         return stored(totals.agg(F.sum("value").alias("value")), "solution")
 
 
-def _inner_system(constants: DataFrame, edges: DataFrame) -> DataFrame:
-    """State the equations for what the inner nodes gain over their constants.
+def _inner_nodes(constants: DataFrame, edges: DataFrame) -> DataFrame:
+    """Number each inner ``id`` as ``node``, and give it its ``inflow`` from the constants.
 
-    A row without a ``source`` holds a node's inflow from the constants. A hub becomes several
-    copies that gain the same and share its ways out, so no task has to send along all of them.
+    A hub becomes several ``copies`` with consecutive numbers. They gain the same and share its
+    ways out, so that no task has to send along all of them.
     """
     ways_in, ways_out = (F.count_if(F.col("end") == end) for end in ("node", "source"))
-    inner = (
+    return (
         _send(constants, edges)
         .unpivot(["weight", "value"], ["source", "node"], "end", "id")
         .groupBy("id")
@@ -82,16 +81,18 @@ def _inner_system(constants: DataFrame, edges: DataFrame) -> DataFrame:
             ways_in.alias("ways_in"),
         )
         .where("copies > 0 AND ways_in > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    copies = inner.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    leaving = lookup(edges, inner.selectExpr("id AS source", "copies"), ["source"]).selectExpr(
-        "struct(source AS id, pmod(xxhash64(node), copies) AS copy) AS source",
-        "node AS id",
-        "weight",
+
+
+def _inner_edges(inner: DataFrame, edges: DataFrame) -> DataFrame:
+    """Restate the edges between inner nodes: from one copy of the source to all of the node."""
+    sources = inner.where("copy = 0").selectExpr("id AS source", "node AS first", "copies")
+    leaving = lookup(edges, sources, ["source"]).selectExpr(
+        "first + pmod(xxhash64(node), copies) AS source", "node AS id", "weight"
     )
-    own = "struct(id, copy) AS node"
-    links = lookup(leaving, copies, ["id"]).selectExpr("source", own, "weight")
-    return links.union(copies.selectExpr("NULL", own, "inflow"))
+    return lookup(leaving, inner, ["id"]).select("source", "node", "weight")
 
 
 def _iterate(state: DataFrame, edges: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
