@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import micros, shift, time_bucket, utc_date, week_start
+from footfall.functions.times import shift, utc_date, week_start
 from footfall.operators.cleaning import dedup_events, timed
+from footfall.operators.ordered import with_running, with_slice
 from footfall.operators.visits import VISIT_TIMEOUT, activity_spans, merge_spans
 
-SPANS_PER_SLICE = 10
-
 
 def event_type_counts(raw: DataFrame) -> DataFrame:
     """Count the events of each type as they were received, repeats and unknown types included."""
@@ -87,23 +86,28 @@ def burst_users(
 ) -> DataFrame:
     """Return the likely crawlers: users with at least ``min_events`` events within one ``span``.
 
-    The rate at an event is the difference of two running totals, up to it and up to ``span``
-    before it. They run per slice of time, and the events near the end of a slice are copied
-    into the next one, whose first rates they belong to.
+    The rate is a running total to which each event is added at its time, and from which it is
+    taken again ``span`` later.
     """
-    instants = timed(dedup_events(raw), "user_id").groupBy("user_id", "timestamp").count()
-    width = SPANS_PER_SLICE * span
-    own_slice = time_bucket("timestamp", width)
-    slices = F.sequence(own_slice, time_bucket(shift("timestamp", span), width))
-
-    def total_until(offset: int) -> Column:
-        in_order = Window.partitionBy("user_id", "slice").orderBy("micros")
-        return F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
-
+    enters = F.struct("timestamp", F.lit(1).alias("change"))
+    leaves = F.struct(shift("timestamp", span).alias("timestamp"), F.lit(-1).alias("change"))
+    changes = (
+        timed(dedup_events(raw), "user_id")
+        .select("user_id", F.inline(F.array(enters, leaves)))
+        .groupBy("user_id", "timestamp")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("count"))
+    )
+    rates = with_running(
+        with_slice(changes, "slice", ["user_id"]),
+        "rate",
+        F.sum,
+        F.col("change"),
+        keys=["user_id"],
+        slices=[F.col("slice")],
+        order=["timestamp"],
+    )
     return (
-        instants.withColumns({"micros": F.unix_micros("timestamp"), "slice": F.explode(slices)})
-        .withColumn("rate", total_until(0) - F.zeroifnull(total_until(-micros(span))))
-        .where(F.col("slice") == own_slice)
+        rates.where(F.col("count") > 0)
         .groupBy("user_id")
         .agg(
             F.max("rate").alias("peak_events"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.text import lower_label
 from footfall.operators.cleaning import of_type, timed
-from footfall.operators.ordered import time_slice
+from footfall.operators.ordered import with_slice
 from footfall.operators.sequences import in_order
 from footfall.schema import CART_EVENT, PAGE_VIEW, PRODUCT_VIEW
 
@@ -72,10 +72,10 @@ def _furthest_steps(events: DataFrame, conditions: Sequence[Column]) -> DataFram
     total = len(conditions)
     marks = events.select(
         "session_id",
-        time_slice("timestamp").alias("slice"),
         "timestamp",
         *(condition.alias(f"meets_{step}") for step, condition in enumerate(conditions)),
     ).distinct()
+    marks = with_slice(marks, "slice", ["session_id"])
 
     in_slice = Window.partitionBy("session_id", "slice")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
-from footfall.operators.ordered import time_slice, top_rows, with_running
+from footfall.operators.ordered import time_slice, top_rows, with_running, with_slice
 from footfall.operators.sequences import in_order
 
 # A session is long if it has more pages than this and more than a millionth of all pages. The
@@ -19,23 +19,22 @@ LONG_SESSION_PAGES = 10_000
 MAX_LONG_SESSIONS = 1_000_000
 
 
-def _slices(url: str) -> list[Column]:
+def _slices(by_time: Column, url: str) -> list[Column]:
     """Slice views by time, and those without one by the URL that orders them instead."""
-    return [
-        time_slice("timestamp").alias("slice"),
-        F.when(F.col("timestamp").isNull(), F.col(url)).alias("untimed_url"),
-    ]
+    untimed_url = F.when(F.col("timestamp").isNull(), F.col(url))
+    return [by_time.alias("slice"), untimed_url.alias("untimed_url")]
 
 
 def page_sequence(page_views: DataFrame) -> DataFrame:
     """Number each session's views from 1 in ``rn``, with the URL as ``page``."""
+    views = page_views.select("session_id", "timestamp", F.col("page_url").alias("page"))
     numbered = with_running(
-        page_views.select("session_id", "timestamp", F.col("page_url").alias("page")),
+        with_slice(views, "slice", ["session_id"]),
         "rn",
         F.sum,
         F.lit(1),
         keys=["session_id"],
-        slices=_slices("page"),
+        slices=_slices(F.col("slice"), "page"),
         order=["timestamp", "page"],
     )
     return numbered.select("session_id", F.col("rn").cast("int"), "timestamp", "page")
@@ -47,7 +46,8 @@ def session_paths(page_views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Slices are sorted in parallel, but the result holds a path in one row. Where sessions can
     outgrow a row, use :func:`page_sequence`, which gives the same order with one row per view.
     """
-    parts = page_views.groupBy("session_id", *_slices("page_url")).agg(_path(), *_smallest(by))
+    slices = _slices(time_slice("timestamp"), "page_url")
+    parts = page_views.groupBy("session_id", *slices).agg(_path(), *_smallest(by))
     whole = F.flatten(in_order("path", ["slice", "untimed_url"]))
     return parts.groupBy("session_id").agg(whole.alias("path"), *_smallest(by))
 

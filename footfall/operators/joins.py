@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import shift, time_bucket
-from footfall.operators.ordered import time_slice, with_running
+from footfall.operators.ordered import with_running, with_slice
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,15 +37,15 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], name: s
     # Rows without a time go before all others, scattered so that they form no hot slice.
     scatter = F.when(F.col("timestamp").isNull(), F.pmod(F.xxhash64(*rows.columns), F.lit(4096)))
     merged = with_running(
-        rows.unionByName(entries, allowMissingColumns=True),
+        with_slice(rows.unionByName(entries, allowMissingColumns=True), "_slice", keys),
         name,
         F.max,
         F.col("_entry"),
         keys=keys,
-        slices=[time_slice("timestamp"), scatter],
+        slices=[F.col("_slice"), scatter],
         order=["timestamp", F.col("_entry").isNull()],
     )
-    return merged.where(F.col("_entry").isNull()).drop("_entry")
+    return merged.where(F.col("_entry").isNull()).drop("_entry", "_slice")
 
 
 def followed_within(

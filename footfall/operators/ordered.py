@@ -3,7 +3,7 @@
 A window over a whole session or user sends all its rows to one task. These operators cut each
 group into slices that follow its order, work on the slices in parallel, and connect them
 through one or two rows per slice. A group's sequential work thus grows with the time it
-spans, not with the number of its rows.
+spans, not with the number of its rows. A burst within one period is cut more finely.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,16 +12,40 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import time_bucket
+from footfall.functions.times import micros, time_bucket
 
 SLICE_WIDTH = timedelta(minutes=10)
 
+# A key's period is a burst if it has more rows than this and more than a millionth of all rows.
+# The second condition means that there are fewer than a million, few enough to broadcast.
+BURST_ROWS = 100_000
+MAX_BURSTS = 1_000_000
+
 
 def time_slice(instant: Column | str) -> Column:
-    """Return the slice of rows that are ordered by time."""
+    """Number the periods in which rows are ordered by time."""
     return time_bucket(instant, SLICE_WIDTH)
 
 
+def with_slice(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Add a number that rises with ``timestamp`` and cuts each key into slices of limited size.
+
+    A slice is a period or, in a burst, an equal share of the time that the burst lasts. Rows of
+    one instant stay together, and those without a time get null.
+    """
+    instant, period = F.unix_micros("timestamp"), time_slice("timestamp")
+    placed = rows.withColumn("_period", F.struct(*keys, period))
+    periods = placed.groupBy("_period").agg(
+        F.count(instant).alias("rows"), (F.max(instant) - F.min(instant) + 1).alias("span")
+    )
+    limit = F.greatest(F.lit(BURST_ROWS), periods.agg(F.sum("rows") / MAX_BURSTS).scalar())
+    width = F.ceil(F.col("span") * BURST_ROWS / F.col("rows"))
+    bursts = periods.where(F.col("rows") > limit).select("_period", width.alias("_width"))
+    start = F.greatest(period * micros(SLICE_WIDTH), instant - F.pmod(instant, F.col("_width")))
+    marked = placed.join(F.broadcast(bursts), "_period", "left")
+    return marked.select(*rows.columns, start.alias(name))
+
+
 def with_running(
     rows: DataFrame,
     name: str,
@@ -82,7 +106,7 @@ def _with_neighbour(
     rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    placed = rows.withColumn("_slice", time_slice("timestamp")).withColumns(
+    placed = with_slice(rows, "_slice", keys).withColumns(
         {
             name: F.lag(value).over(in_slice),
             "_opens": F.lag(F.lit(False), default=True).over(in_slice),

@@ -9,8 +9,9 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.times import micros
 from footfall.operators.joins import lookup
-from footfall.operators.ordered import time_slice
+from footfall.operators.ordered import SLICE_WIDTH, with_slice
 from footfall.session import checkpointed, stored
 
 SLICES_PER_STRETCH = 128
@@ -99,9 +100,10 @@ def _condensed_sessions(steps: DataFrame, max_length: int) -> DataFrame:
         return lists.withColumn("items", condense(F.col("items"), max_length))
 
     joined = F.flatten(in_order("items", ["part"])).alias("items")
-    stretch = F.floor(F.col("part") / SLICES_PER_STRETCH)
+    stretch = F.floor(F.col("part") / micros(SLICES_PER_STRETCH * SLICE_WIDTH))
     return (
-        steps.groupBy("session_id", time_slice("timestamp").alias("part"))
+        with_slice(steps, "part", ["session_id"])
+        .groupBy("session_id", "part")
         .agg(in_order("item", ["timestamp"]).alias("items"))
         .transform(condensed)
         .groupBy("session_id", stretch)

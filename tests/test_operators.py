@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.analytics.paths import session_paths, top_paths
+from footfall.operators import ordered
 from footfall.operators.baskets import repeated_pairs
 from footfall.operators.cleaning import cast_events
 from footfall.operators.joins import as_of_join, followed_within
@@ -55,6 +56,18 @@ def test_running_total_equals_a_window_over_the_whole_key(spark):
     assert_same_rows(sliced, rows.withColumn("total", F.sum("value").over(whole)))
 
 
+def test_a_burst_within_one_period_is_ordered_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BURST_ROWS", 20)
+    burst = [(key, at(595 + n // 2 / 10), n % 3) for n in range(400) for key in ("hot", None)]
+    rows = timed_frame(spark, [*burst, ("hot", at(-5000), 1), ("a", at(600), 2)])
+    sizes = ordered.with_slice(rows, "slice", ["key"]).groupBy("key", "slice").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 20
+
+    whole = Window.partitionBy("key").orderBy("timestamp", "value")
+    expected = rows.withColumn("other", F.lag("value").over(whole))
+    assert_same_rows(with_previous(rows, "other", "value", ["key"], ties=["value"]), expected)
+
+
 def same_key(row, others):
     return [other for other in others if None not in (*row, *other) and other[0] == row[0]]
 
