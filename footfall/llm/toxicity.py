@@ -8,7 +8,7 @@ by the text's length. A lexicon is written by hand or learned from labelled text
 import math
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -42,16 +42,25 @@ HARMLESS_PHRASES = (
     "trash can",
 )
 
-# Cyrillic and Greek letters that look like Latin ones, and characters that do not show.
+# Cyrillic, Greek and phonetic letters that look like Latin ones, characters that do not show, and
+# marks that strike a letter through.
 _HOMOGLYPHS = (
     str.maketrans("авекмнорстухѕіјԁ", "abekmhopctyxsijd")
     | str.maketrans("αβεικνορτυχ", "abeikvoptux")
+    | str.maketrans("ɑɡ", "ag")
     | str.maketrans("", "", "\xad\u200b\u200c\u200d\u2060\ufeff")
+    | str.maketrans("", "", "\u0334\u0335\u0336\u0337\u0338")
 )
-# Digits and signs that stand in for letters. A 1 may also be an l, which the patterns allow for.
-_SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
+# Greek capitals that resemble other Latin letters than their small forms do. They are undone only
+# in words with a Latin letter, so that a Greek word folds alike in either case.
+_GREEK_CAPITALS = str.maketrans("ΖΗΜΝΥ", "ZHMNY")
+# Digits and signs that stand in for letters. A 1 may be an i or an l; a dotless i marks it.
+_I_OR_L = "ı"
+_SUBSTITUTES = str.maketrans("0134578@$!", f"o{_I_OR_L}eastbasi")
 
 _HOMOGLYPH = re.compile(f"[{''.join(map(chr, _HOMOGLYPHS))}]+")
+_GREEK_CAPITAL = re.compile(f"[{''.join(map(chr, _GREEK_CAPITALS))}]")
+_LATIN_LETTER = re.compile("[A-Za-z]")
 _SUBSTITUTE = re.compile(r"[0134578@$!]+")
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
@@ -71,7 +80,10 @@ def fold(text: str) -> list[str]:
 
     Digits count as letters only next to a letter, and ``!`` only between two. Accents stay.
     """
+    return _WORD.findall(_undisguised(text).replace(_I_OR_L, "i"))
 
+
+def _undisguised(text: str) -> str:
     def as_letters(run: re.Match) -> str:
         start, end = run.span()
         before, after = text[max(0, start - 1) : start].isalpha(), text[end : end + 1].isalpha()
@@ -79,39 +91,57 @@ def fold(text: str) -> list[str]:
             return run[0].translate(_SUBSTITUTES)
         return run[0].replace("!", " ").translate(_SUBSTITUTES) if before or after else run[0]
 
-    text = unicodedata.normalize("NFKC", text).lower()
+    def in_latin(word: regex.Match) -> str:
+        return word[0].translate(_GREEK_CAPITALS) if _LATIN_LETTER.search(word[0]) else word[0]
+
+    text = unicodedata.normalize("NFKC", text)
+    text = (_WORD.sub(in_latin, text) if _GREEK_CAPITAL.search(text) else text).lower()
     if not text.isascii():
         text = _HOMOGLYPH.sub(lambda run: run[0].translate(_HOMOGLYPHS), text)
-    return _WORD.findall(_SUBSTITUTE.sub(as_letters, text))
+    return _SUBSTITUTE.sub(as_letters, text)
+
+
+def _blurred(text: str) -> str:
+    return text.replace(_I_OR_L, "i").replace("l", "i")
+
+
+def _spells(seen: str, pattern: str) -> bool:
+    return seen == pattern or all(got in (wanted, _I_OR_L) for got, wanted in zip(seen, pattern))
 
 
 class _Matcher:
-    """One automaton for all terms and exception phrases."""
+    """One automaton for all terms and exception phrases.
+
+    It takes i and l for one letter. Each match is then checked, so that only a 1 stands for both.
+    """
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]):
-        self._automaton = ahocorasick.Automaton()
+        entries = defaultdict(list)
         for number, phrase in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
             words = " ".join(fold(phrase))
             for ending in _ENDINGS.get(phrase[-1], " ") if words else ():
                 pattern = f" {words}{ending}"
-                entry = (number, len(pattern), not ending)
-                if (with_ones := pattern.replace("l", "i")) not in self._automaton:
-                    self._automaton.add_word(with_ones, entry)
-                self._automaton.add_word(pattern, entry)
+                entries[_blurred(pattern)].append((number, pattern, not ending))
+        self._automaton = ahocorasick.Automaton()
+        for key, alike in entries.items():
+            self._automaton.add_word(key, alike)
         self._automaton.make_automaton()
 
     def hits(self, text: bytes) -> tuple[list[tuple[int, int]], int]:
         """Return the position and term number of each hit, and the number of words."""
-        words = fold(text.decode(errors="replace"))
+        words = _WORD.findall(_undisguised(text.decode(errors="replace")))
         spaced, hits, excused = f" {' '.join(words)} ", [], set()
-        matches = self._automaton.iter(spaced) if len(self._automaton) else ()
-        for end, (number, length, goes_on) in matches:
-            if goes_on and spaced[end + 1] == " ":
-                continue
-            if number is None:
-                excused.update(range(end + 1 - length, end))
-            else:
-                hits.append((end + 1 - length, number))
+        matches = self._automaton.iter(_blurred(spaced)) if len(self._automaton) else ()
+        for end, alike in matches:
+            for number, pattern, goes_on in alike:
+                start = end + 1 - len(pattern)
+                ends_too_soon = goes_on and spaced[end + 1] == " "
+                if ends_too_soon or not _spells(spaced[start : end + 1], pattern):
+                    continue
+                if number is None:
+                    excused.update(range(start, end))
+                else:
+                    hits.append((start, number))
         return [hit for hit in hits if hit[0] not in excused], len(words)
 
 
