@@ -24,6 +24,7 @@ from footfall.session import stored
 MAX_EPOCHS = 3
 BLOCK_WORDS = 8192
 SHARD_BLOCKS = 128
+MAX_PARTITIONS = 200_000
 
 # A prime above any number of blocks: multiplying by it permutes the residues of that number.
 _PRIME = 2**61 - 1
@@ -56,10 +57,14 @@ class Mix:
             (F.col("size") * F.zeroifnull("times")).alias("taken"),
         )
 
-    def documents(self, docs: DataFrame, shard_column: str | None = None) -> DataFrame:
+    def documents(
+        self, docs: DataFrame, shard_column: str | None = None, max_partitions: int = MAX_PARTITIONS
+    ) -> DataFrame:
         """Return the planned rows of ``docs``, repeats included, one shuffled partition per shard.
 
         The columns are those of ``docs``, and the shard's number if ``shard_column`` names it.
+        A large corpus has more shards than a shuffle can have partitions: beyond
+        ``max_partitions``, neighbouring shards share one. The order of the rows stays the same.
         """
         rows = wrapped(docs, id=F.col(self.id_column), source=F.col(self.source_column))
         # Hashing the narrow draws spares the texts a sort, and is the same plan at every size.
@@ -67,8 +72,10 @@ class Mix:
         if shard_column:
             drawn = drawn.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
         shards = (self.draws.agg(F.max("shard")).first()[0] or 0) + 1
-        placed = drawn.repartitionById(shards, F.col("shard").cast("int"))
-        return placed.sortWithinPartitions("position").select("row.*")
+        partitions = min(shards, max_partitions)
+        partition = F.floor(F.col("shard") * partitions / shards).cast("int")
+        placed = drawn.repartitionById(partitions, partition)
+        return placed.sortWithinPartitions("shard", "position").select("row.*")
 
 
 def repeating_weights(

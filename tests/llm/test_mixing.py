@@ -99,6 +99,15 @@ def test_shards_are_even_mixed_and_shuffled(mix, docs):
     assert sum(a != b for a, b in zip(sources, sources[1:])) > len(sources) / 2
 
 
+def test_shards_that_share_partitions_stay_whole_and_in_order(mix, docs):
+    apart = rows_of(mix.documents(docs, "part").select("part", "doc_id"))
+    packed = mix.documents(docs, "part", max_partitions=3)
+    rows = rows_of(packed.select("part", "doc_id", F.spark_partition_id()))
+    assert [row[:2] for row in rows] == apart
+    homes = {(shard, partition) for shard, _, partition in rows}
+    assert len(homes) == len(dict(homes)) > 3 and set(dict(homes).values()) == {0, 1, 2}
+
+
 def test_only_the_seed_changes_the_mix(mix, docs):
     def draws(seed: int) -> set:
         weights = repeating_weights(docs, (5, 2, 1))
