@@ -9,11 +9,12 @@ open, and a damaged package raises ``ValueError`` with its path rather than losi
 import gzip
 import io
 import json
+import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -33,6 +34,11 @@ _ARCHIVE_ENDINGS = (".warc", ".warc.gz")
 _INDEX_ENDINGS = (".cdxj", ".cdxj.gz", ".cdx", ".cdx.gz")
 _GZIP_MAGIC = b"\x1f\x8b"
 _ROWS_AT_ONCE = 256
+_PAYLOAD_BYTES_AT_ONCE = 8 * 2**20
+
+_END_OF_HEAD = re.compile(rb"\n\r?\n|\Z")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 _LOCATIONS = pa.schema(
     {"path": pa.string(), "offset": pa.int64(), "length": pa.int64(), "url": pa.string()}
@@ -70,7 +76,7 @@ def read_records(locations: DataFrame, span_bytes: int = SPAN_BYTES) -> DataFram
 
     The columns are ``path``, ``record_id``, ``record_type``, ``url``, ``date``, ``page_id`` and
     ``refers_to``, null where a record has no such header, and the ``payload``. That is the
-    record's content without its HTTP head, and so empty for a revisit.
+    record's content without its HTTP head and chunk sizes, and so empty for a revisit.
     """
 
     def fetch(ranges: Iterable[dict]) -> Iterator[dict]:
@@ -115,7 +121,15 @@ def _tasks(rows: DataFrame) -> int:
 
 
 def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while batch := list(islice(rows, _ROWS_AT_ONCE)):
+    """Bound a batch by its bytes too, since a run of videos may follow a run of small pages."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("payload", b""))
+        if len(batch) == _ROWS_AT_ONCE or size >= _PAYLOAD_BYTES_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, size = [], 0
+    if batch:
         yield pa.RecordBatch.from_pylist(batch, schema)
 
 
@@ -196,11 +210,28 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
         if len(block) != length:
             raise ValueError("A WARC record is cut short")
         if fields.get("content-type", "").startswith("application/http"):
-            block = block.partition(b"\r\n\r\n")[2]
+            block = _http_body(block)
         headers = {column: fields.get(name) for column, name in _HEADER_COLUMNS.items()}
         yield {**headers, "payload": block}
 
 
+def _http_body(message: bytes) -> bytes:
+    """Return what follows the head, with its chunks joined if it was sent in chunks.
+
+    Some crawlers join them but keep the header, so a body that is no whole run of chunks stays.
+    """
+    start = _END_OF_HEAD.search(message).end()
+    if _CHUNKED.search(message, 0, start):
+        chunks, at = [], start
+        while line := _CHUNK_SIZE.match(message, at):
+            size = int(line[1], 16)
+            if not size:
+                return b"".join(chunks)
+            at = line.end() + size
+            chunks.append(message[line.end() : at])
+    return message[start:]
+
+
 def _header_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):

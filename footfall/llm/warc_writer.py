@@ -8,7 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +22,8 @@ from footfall.storage import task_file_system
 
 REVISIT_MIN_BYTES = 1000
 PACKAGE_BYTES = 256 * 2**20
+# A package's index is sorted in memory, so many tiny records also begin a new package.
+PACKAGE_RECORDS = 100_000
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
@@ -36,6 +38,7 @@ def write_packages(
     captured_at: datetime = UNKNOWN_TIME,
     revisit_min_bytes: int = REVISIT_MIN_BYTES,
     package_bytes: int = PACKAGE_BYTES,
+    package_records: int = PACKAGE_RECORDS,
 ) -> DataFrame:
     """Write a record for each ``page_id``, ``url`` and ``html``; return the packages' ``path``.
 
@@ -67,7 +70,8 @@ def write_packages(
         remaining = (page for batch in batches for page in batch.to_pylist())
         for first in remaining:
             path = f"{folder}/packages/{uuid.uuid4().hex}.wacz"
-            count = _write_package(path, chain([first], remaining), captured_at, package_bytes)
+            own = islice(chain([first], remaining), package_records)
+            count = _write_package(path, own, captured_at, package_bytes)
             yield pa.record_batch({"path": [path], "records": [count]})
 
     records.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from footfall.llm import warc_reader
 from footfall.llm.warc_reader import locate_records, read_records, resolve_revisits
 from footfall.llm.warc_writer import write_packages, written_packages
 from footfall.llm.zip_directory import zip_members
@@ -26,8 +27,9 @@ def zipped(members: dict[str, bytes], deflated=(), comment=b"") -> bytes:
     return buffer.getvalue()
 
 
-def record(url: str, content: bytes) -> bytes:
+def record(url: str, content: bytes, kind: str = "text/plain") -> bytes:
     head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n {url}\r\n"
+    head += f"Content-Type: {kind}\r\n"
     return f"{head}Content-Length: {len(content)}\r\n\r\n".encode() + content + b"\r\n\r\n"
 
 
@@ -110,6 +112,36 @@ def test_only_indexed_ranges_and_unindexed_archives_are_read(spark, tmp_path, mo
     assert_same_rows(found, [("a", b"plain"), ("b", b"packed"), ("c", b""), ("d", b"\0")])
 
 
+def test_responses_are_read_as_servers_send_them(spark, tmp_path):
+    chunked, chunks = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n", b"1\r\na\r\n0\r\n"
+    payloads = {
+        chunked + b"3;x=y\r\n0\r\n\r\nA\r\n0123456789\r\n0\r\nEnd: 1\r\n\r\n": b"0\r\n0123456789",
+        chunked + b"<p>joined already</p>": b"<p>joined already</p>",
+        chunked + b"ff\r\ncut short": b"ff\r\ncut short",
+        b"HTTP/1.1 200 OK\r\n\r\n" + chunks: chunks,
+        b"HTTP/1.0 200 OK\nServer: old\n\nbare\r\n\r\nline ends": b"bare\r\n\r\nline ends",
+        b"HTTP/1.1 304 Not Modified\r\n": b"",
+    }
+    records = (record(str(n), sent, "application/http") for n, sent in enumerate(payloads))
+    found = read_package(spark, tmp_path / "p.wacz", zipped({"archive/a.warc": b"".join(records)}))
+    assert_same_rows(found, [(str(n), payload) for n, payload in enumerate(payloads.values())])
+
+
+def test_many_tiny_records_fill_several_packages(spark, tmp_path):
+    pages = frame(spark, PAGE, [(n,) for n in range(10)], partitions=1)
+    packages = write_packages(pages, str(tmp_path), package_records=4)
+    assert_same_rows(packages.select("records"), [(4,), (4,), (2,)])
+    found = read_records(locate_records(packages)).select("page_id")
+    assert_same_rows(found, [(str(n),) for n in range(10)])
+
+
+def test_large_payloads_end_a_batch_early(monkeypatch):
+    monkeypatch.setattr(warc_reader, "_PAYLOAD_BYTES_AT_ONCE", 10)
+    rows = ({"payload": b"x" * size} for size in (1, 2, 30, 10, 0, 4))
+    batches = warc_reader._in_batches(rows, pa.schema({"payload": pa.binary()}))
+    assert list(map(len, batches)) == [3, 1, 2]
+
+
 def test_a_cut_record_fails_with_the_name_of_its_package(spark, tmp_path):
     content = zipped({"archive/a.warc": record("a", b"0123456789")[:-9]})
     with pytest.raises(PythonException, match="cut.wacz: A WARC record is cut short"):
