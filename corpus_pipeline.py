@@ -1,6 +1,6 @@
 """From raw documents to a deduplicated, mixed and tokenised training corpus.
 
-    python corpus_pipeline.py <folder with documents.parquet> <new output folder>
+    python corpus_pipeline.py <folder with documents.parquet> <new output folder> [--work-dir DIR]
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before has kept. All but
 the last return rows of their input, with all its columns. What each does with nulls, repeated rows
@@ -8,15 +8,22 @@ and empty tables is said in the module of its operator.
 """
 
 import argparse
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import storage
 from footfall.llm import queries
 from footfall.llm.exact_dedup import drop_exact_duplicates
 from footfall.llm.language_id import keep_identified
 from footfall.llm.simhash import drop_near_duplicates
-from footfall.session import build_session, stored
+from footfall.session import build_session, scratch_folder
+
+log = logging.getLogger(__name__)
+
+FINISHED = "_FINISHED"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,18 +64,49 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet table that the last one wrote."""
+    return run_or_resume(spark, data_dir, scratch_folder(spark, "corpus"))
+
+
+def run_or_resume(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's table in ``work_dir`` and skip the finished stages.
+
+    Every attempt at a stage writes a new folder and then marks it, so a stop leaves nothing that
+    could be taken for a result. Changed input files start anew; after changing the stages, take
+    another ``work_dir``. It serves one run at a time.
+    """
     docs = queries.read_corpus_table(spark, data_dir)
+    folder = f"{work_dir}/input-{_signature_of_files(docs)}"
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+        if marks := storage.matching_paths(spark, f"{folder}/{name}/*/{FINISHED}"):
+            table = marks[0].removesuffix(f"/{FINISHED}")
+        else:
+            table = f"{folder}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, data_dir).write.parquet(table)
+            storage.touch(spark, f"{table}/{FINISHED}")
+        log.info("The result of %s is in %s", name, table)
+        docs = spark.read.parquet(table)
     return docs
 
 
+def _signature_of_files(table: DataFrame) -> str:
+    """Digest the names, sizes and times of a stored table's files, without reading a column."""
+    file = table.metadataColumn("_metadata")
+    digest = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    files = table.select(digest.alias("digest")).distinct()
+    return files.agg(F.hex(F.zeroifnull(F.bit_xor("digest")))).first()[0]
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the tokenised corpus")
+    parser.add_argument("--work-dir", help="shared folder from which a stopped run can resume")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
+    spark = build_session("corpus pipeline")
+    work_dir = arguments.work_dir or scratch_folder(spark, "corpus")
+    run_or_resume(spark, arguments.data_dir, work_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

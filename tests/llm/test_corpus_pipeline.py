@@ -2,6 +2,9 @@
 
 import hashlib
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from footfall.session import stored
 from tests.comparison import assert_same_rows, check_all, rows_of
@@ -40,3 +43,28 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, odd_corpus_dir, empty_
         assert result.where("n_tokens = 0 OR n_tokens != size(ids)").isEmpty()
 
     check_all(check, odd_corpus_dir, empty_corpus_dir)
+
+
+def test_a_stopped_run_resumes_unless_its_input_changed(spark, tmp_path, monkeypatch):
+    started, broken = [], {"b"}
+
+    def appending(letter):
+        def stage(spark, docs, data_dir):
+            started.append(letter)
+            ending = F.raise_error(F.lit("stopped")) if letter in broken else F.lit(letter)
+            return docs.withColumn("text", F.concat("text", ending))
+
+        return letter, stage
+
+    def texts():
+        result = corpus_pipeline.run_or_resume(spark, str(tmp_path), str(tmp_path / "work"))
+        return sorted(text for (text,) in rows_of(result.select("text")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending(letter) for letter in "abc"])
+    documents(spark, [(1, "x")]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        texts()
+    broken.clear()
+    assert texts() == texts() == ["xabc"] and "".join(started) == "abbc"
+    documents(spark, [(2, "y")]).write.parquet(f"{tmp_path}/documents.parquet", "append")
+    assert texts() == ["xabc", "yabc"]
