@@ -1,15 +1,18 @@
 """Who comes, how often and how fast: traffic, active users, retention, visits and bursts."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import shift, utc_date, week_start
+from footfall.functions.times import shift, time_bucket, utc_date, week_start
 from footfall.operators.cleaning import dedup_events, timed
+from footfall.operators.joins import lookup
 from footfall.operators.ordered import with_running, with_slice
 from footfall.operators.visits import VISIT_TIMEOUT, activity_spans, merge_spans
+from footfall.session import stored
 
 
 def event_type_counts(raw: DataFrame) -> DataFrame:
@@ -87,12 +90,14 @@ def burst_users(
     """Return the likely crawlers: users with at least ``min_events`` events within one ``span``.
 
     The rate is a running total to which each event is added at its time, and from which it is
-    taken again ``span`` later.
+    taken again ``span`` later. Only the events of users who could reach ``min_events`` are
+    deduplicated and ordered.
     """
+    suspects = stored(_possible_burst_users(raw, min_events, span), "suspects")
     enters = F.struct("timestamp", F.lit(1).alias("change"))
     leaves = F.struct(shift("timestamp", span).alias("timestamp"), F.lit(-1).alias("change"))
     changes = (
-        timed(dedup_events(raw), "user_id")
+        timed(dedup_events(lookup(raw, suspects, ["user_id"], "left_semi")), "user_id")
         .select("user_id", F.inline(F.array(enters, leaves)))
         .groupBy("user_id", "timestamp")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("count"))
@@ -116,3 +121,10 @@ def burst_users(
         )
         .where(F.col("peak_events") >= min_events)
     )
+
+
+def _possible_burst_users(raw: DataFrame, min_events: int, span: timedelta) -> DataFrame:
+    """Miss nobody: a burst touches at most two periods of ``span``, so one holds half of it."""
+    period = time_bucket("timestamp", timedelta(seconds=max(1, math.ceil(span.total_seconds()))))
+    counts = timed(raw, "user_id").groupBy("user_id", period).count()
+    return counts.where(2 * F.col("count") >= min_events).select("user_id").distinct()
