@@ -17,6 +17,7 @@ from footfall.queries import (
     engagement,
     entities,
     estimates,
+    feed,
     landing,
     models,
     navigation,
@@ -29,6 +30,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 TOPICS = (
     landing,
     validation,
+    feed,
     cleaning,
     engagement,
     navigation,

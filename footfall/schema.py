@@ -45,6 +45,10 @@ LANDED_FILE_SCHEMA = (
 
 TABLE_SCHEMAS = {
     "event_log": RAW_EVENT_SCHEMA,
+    "event_feed": (
+        "receipt_id bigint, received_at timestamp, event_type string, user_id string, "
+        "session_id string, timestamp string"
+    ),
     "landing_files": LANDED_FILE_SCHEMA,
     "arrival_notices": (
         "delivery_id bigint, received_at timestamp, records array<struct<s3: struct<"

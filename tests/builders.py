@@ -19,6 +19,11 @@ _LOCATION = pa.struct(
 )
 SCHEMAS = {
     "event_log": dict.fromkeys(EVENT_FIELDS, _TEXT),
+    "event_feed": {
+        "receipt_id": _NUMBER,
+        "received_at": _INSTANT,
+        **dict.fromkeys(("event_type", "user_id", "session_id", "timestamp"), _TEXT),
+    },
     "landing_files": {
         "object_key": _TEXT,
         "bucket": _TEXT,
@@ -132,7 +137,7 @@ def landed_files(spark: SparkSession, files: Mapping[str, bytes]) -> DataFrame:
 
 
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
-    """Write all six tables, leaving those empty that are not given."""
+    """Write all seven tables, leaving those empty that are not given."""
     for name in SCHEMAS:
         pq.write_table(table(name, rows.get(name, ())), folder / f"{name}.parquet")
     return str(folder)

@@ -85,6 +85,7 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
             for n in (*range(8), 99)
         ],
         "purchases": [_purchase(pick, n) for n in range(200)],
+        "event_feed": [_receipt(pick, n) for n in range(600)],
     }
 
 
@@ -183,3 +184,14 @@ def _purchase(pick: random.Random, number: int) -> dict:
         "timestamp": at(_seconds(pick)) if pick.random() < 0.95 else None,
         "status": pick.choice(("completed", "completed", " Completed", "refunded", None)),
     }
+
+
+def _receipt(pick: random.Random, number: int) -> dict:
+    seconds, delay = _seconds(pick), pick.choice(SECONDS) * pick.choice((1, 1, 2, -1))
+    is_readable = pick.random() < 0.9
+    return {
+        "receipt_id": number,
+        "received_at": at(seconds + delay) if pick.random() < 0.98 else None,
+        "session_id": pick.choice(SESSIONS),
+        "timestamp": _spelled(pick, seconds) if is_readable else pick.choice(UNREADABLE_TIMES),
+    }
