@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
-from footfall.session import checkpointed, stored, stored_temporarily
+from footfall.session import checkpointed, fixed_plan_session, stored, stored_temporarily
 
 # Stores a table for as long as the algorithm needs it.
 Keep = Callable[[DataFrame], DataFrame]
@@ -23,6 +23,7 @@ Keep = Callable[[DataFrame], DataFrame]
 SOLVER_STEPS_PER_PASS = 12
 SEARCH_STEPS_PER_PASS = 6
 EDGES_PER_COPY = 1_000_000
+EDGES_PER_TASK = 100_000
 
 # Slow progress points to long chains of nodes, which every further pass then halves: in the
 # solver when a pass leaves this share of the error, and in the search after this many passes.
@@ -96,13 +97,17 @@ def _inner_edges(inner: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _iterate(state: DataFrame, edges: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
-    """Run passes until the residual is small, releasing each table once the next is written."""
+    """Run passes until the residual is small, releasing each table once the next is written.
+
+    Hubs are split already, so all the steps of a pass are planned once and run as one job.
+    """
     nodes, best_error = state, math.inf
+    writer = fixed_plan_session(edges.sparkSession, math.ceil(edges.count() / EDGES_PER_TASK))
     with ExitStack() as last_pass:
         while True:
             with last_pass.pop_all():
                 steps = _spread_residual(state, _with_own_edges(edges, nodes))
-                spread = last_pass.enter_context(stored_temporarily(steps))
+                spread = last_pass.enter_context(stored_temporarily(steps, writer=writer))
             mix, error = _best_mix(_inner_products(spread), best_error)
             moves = [(f"{share!r}D", *steps) for share, steps in zip(mix, pairwise(_STEPS))]
             gained = " + ".join(f"{share} * {step}" for share, step, _ in moves)

@@ -73,22 +73,51 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def stored_temporarily(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+def stored_temporarily(
+    rows: DataFrame, *partition_by: str, writer: SparkSession | None = None
+) -> Iterator[DataFrame]:
     """Keep ``rows`` in a scratch table for the length of a ``with`` block.
 
     For many large readers this beats a cache: each reads only its own columns, equal shuffles
-    are shared within a query, and a lost executor takes nothing with it.
+    are shared within a query, and a lost executor takes nothing with it. With a ``writer``, the
+    rows are computed under that session's settings.
     """
     spark = rows.sparkSession
     with storage.temporary_folder(spark, shared_folder(spark)) as folder:
-        yield _write_and_read(rows, f"{folder}/table", partition_by)
+        yield _write_and_read(rows, f"{folder}/table", partition_by, writer)
 
 
-def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(path, partitionBy=list(partition_by))
+def _write_and_read(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), writer: SparkSession | None = None
+) -> DataFrame:
+    source = _in_session(rows, writer) if writer else rows
+    source.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    name = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
+def fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """Return a session like ``spark`` that plans a query once, with at most ``partitions``.
+
+    Adaptive execution starts a job and plans anew at every shuffle. That is wasted on a long chain
+    of shuffles that are known to be balanced. Other users of ``spark`` keep their settings.
+    """
+    session, width = spark.newSession(), "spark.sql.shuffle.partitions"
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(width, max(1, min(partitions, int(spark.conf.get(width)))))
+    return session
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each query in a ``with`` block as soon as it ends.

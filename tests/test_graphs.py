@@ -9,7 +9,7 @@ from footfall import storage
 from footfall.operators import graphs
 from footfall.operators.components import connected_components
 from footfall.queries import navigation
-from footfall.session import shared_folder
+from footfall.session import fixed_plan_session, shared_folder, stored_temporarily
 from tests.builders import visit, write_tables
 from tests.comparison import assert_same_rows, check_all, rows_of, run_sql
 
@@ -116,3 +116,19 @@ def test_split_hubs_give_the_same_ranks_and_only_the_result_stays(spark, odd_dir
     assert len(scratch_tables() - before) == 1
     monkeypatch.setattr(graphs, "EDGES_PER_COPY", 2)
     assert_same_rows(navigation.page_rank(spark, odd_dir), whole, 1e-6)
+
+
+def test_a_fixed_plan_is_one_job_and_leaves_the_callers_settings(spark):
+    caller, context = spark.newSession(), spark.sparkContext
+    caller.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    before = caller.conf.getAll
+    rows = caller.range(100)
+    for divisor in (50, 10, 2):
+        rows = rows.selectExpr(f"id % {divisor} AS id", "current_timezone() AS zone").distinct()
+
+    context.addJobTag("fixed-plan")
+    with stored_temporarily(rows, writer=fixed_plan_session(caller, 3)) as table:
+        context.removeJobTag("fixed-plan")
+        assert_same_rows(table, [(0, "Asia/Kathmandu"), (1, "Asia/Kathmandu")])
+    assert len(context._jsc.sc().statusTracker().getJobIdsForTag("fixed-plan")) == 1
+    assert table.sparkSession is caller and caller.conf.getAll == before
