@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +28,14 @@ from footfall.sources.events import (
     read_marked_jsonl,
     sound_events,
     stream_events,
+    stream_feed,
 )
 from footfall.sources.landing import LandingArea
 from footfall.sources.tables import read_table
 from footfall.streaming import live_tables
 from footfall.streaming.ingest import start_dwell_alerts, start_ingest
 from footfall.streaming.runner import StreamTarget, run_to_end
-from footfall.streaming.timeouts import start_session_timeouts
+from footfall.streaming.timeouts import start_feed_sessions, start_session_timeouts
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +61,7 @@ DESCRIPTIVE_MODELS = {"user-segments": run_user_segments, "unusual-sessions": ru
 
 ARGUMENTS = {
     "events": {"help": "folder of JSON-lines event files"},
+    "feed": {"help": "folder of Parquet files with the receipts of a collector"},
     "landing": {"help": "folder in which files land"},
     "notices": {"help": "Parquet table of arrival notices"},
     "messages": {"help": "folder of files with one JSON arrival message per line"},
@@ -97,6 +99,10 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+def _lateness(args: Namespace) -> dict[str, timedelta]:
+    return {} if args.late_hours is None else {"lateness": args.late_hours * HOUR}
+
+
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     marked = read_marked_jsonl(spark, args.events)
     if corrupt := corrupt_lines(marked).count():
@@ -235,8 +241,14 @@ def sample(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a stream of event files."""
     events = stream_events(spark, args.events, files_per_batch=args.files_per_batch)
-    options = {} if args.late_hours is None else {"lateness": args.late_hours * HOUR}
-    run_to_end(EVENT_STREAMS[args.stream](events, _target(args), **options))
+    run_to_end(EVENT_STREAMS[args.stream](events, _target(args), **_lateness(args)))
+
+
+@command("feed", "output", "progress", "--every", "--files-per-batch", "--late-hours")
+def stream_feed_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Close quiet sessions by the collector's clock, and set late and misdated events aside."""
+    feed = stream_feed(spark, args.feed, args.files_per_batch)
+    run_to_end(start_feed_sessions(feed, _target(args), **_lateness(args)))
 
 
 @command("landing", "output", "progress", "--packed", "--every", "--files-per-batch")

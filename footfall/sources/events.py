@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from footfall import storage
 from footfall.functions.binding import once
-from footfall.schema import RAW_EVENT_SCHEMA
+from footfall.schema import RAW_EVENT_SCHEMA, TABLE_SCHEMAS
 from footfall.sources.files import MARKER, list_files, with_content
 
 CORRUPT_LINE = "corrupt_line"
@@ -94,6 +94,12 @@ def stream_events(
     return sound_events(marked.observe("input", F.count(CORRUPT_LINE).alias("corrupt_lines")))
 
 
+def stream_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """Read the Parquet files in which a collector stores its receipts as a stream, oldest first."""
+    reader = file_stream_reader(spark, files_per_batch)
+    return reader.load(path, "parquet", TABLE_SCHEMAS["event_feed"])
+
+
 def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """Return a reader that takes every new file below a folder, in batches of limited size."""
     # By default Spark would silently skip a file that is moved in with a time over a week old.

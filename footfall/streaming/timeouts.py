@@ -2,8 +2,9 @@
 
 Spark's own watermark discards late rows without saying which. This job has to hand them on, so
 it keeps its watermark in a table. Senders' clocks can be wrong by years, so the stream's time is
-not that of the newest event but the latest that a quorum of sessions has reached. The watermark
-is that time less the allowed lateness, and no wall clock enters it.
+not that of the newest event. It is the latest receipt where a collector has stamped the events,
+and otherwise the latest time that a quorum of sessions has reached. The watermark is that time
+less the allowed lateness, and no wall clock enters it.
 
 * an event behind the watermark goes to ``set_aside``, as does one that is far ahead of the
   stream or cannot be placed at all;
@@ -32,6 +33,7 @@ from footfall.streaming.runner import StreamTarget, for_each_new_batch
 
 ALLOWED_LATENESS = 2 * HOUR
 ALLOWED_LEAD = DAY
+ALLOWED_LEAD_ON_RECEIPT = 2 * HOUR
 
 # The stream has reached a time when so many of the live sessions, and such a share of them, have.
 QUORUM = 3
@@ -50,27 +52,38 @@ def start_session_timeouts(
     """Close sessions after ``timeout`` without events, waiting ``lateness`` for stragglers."""
 
     def commit(store: BatchStore, batch: int, new: DataFrame) -> None:
-        events, live = new.withColumn("event_time", once(parsed("timestamp"))), open_sessions(store)
-        now, horizon = _stream_time(events, live)
-        clock = store.read("clock", "watermark timestamp", store.batches()[-1:]).drop("batch")
-        sorted_out = events.withColumn("reason", _reason_to_set_aside(clock.scalar(), horizon))
-        on_time = sorted_out.where(F.col("reason").isNull()).select(
-            "session_id", F.col("event_time").alias("timestamp")
-        )
-        advanced = clock.agg(F.greatest(F.max("watermark"), shift(now, -lateness)))
-        has_ended = (shift("end_time", timeout) < advanced.scalar()).eqNullSafe(True)
-        with persisted(_extend(live, on_time, timeout)) as sessions:
-            tables = {
-                "clock": advanced.toDF("watermark"),
-                "closed": sessions.where(has_ended),
-                "open": sessions.where(~has_ended),
-                "set_aside": sorted_out.dropna(subset="reason").drop("event_time"),
-            }
-            store.commit(batch, tables)
+        events = _with_event_time(new)
+        now, horizon = _stream_time(events, open_sessions(store))
+        _commit(store, batch, events, (_instant(None), horizon), shift(now, -lateness), timeout)
 
     return for_each_new_batch(raw, commit, target)
 
 
+def start_feed_sessions(
+    feed: DataFrame,
+    target: StreamTarget,
+    lateness: timedelta = ALLOWED_LATENESS,
+    timeout: timedelta = VISIT_TIMEOUT,
+    lead: timedelta = ALLOWED_LEAD_ON_RECEIPT,
+) -> StreamingQuery:
+    """Like :func:`start_session_timeouts`, for events stamped with ``received_at``.
+
+    An event counts if it is dated from ``lateness`` before its receipt to ``lead`` after it. No
+    number of wrong clocks can thus close a session, and as long as files land in the order of
+    receipt, the result is the same however they are batched. Every receipt counts, resent ones
+    too; one without a time of receipt is set aside as ``no_time``.
+    """
+    credible = shift("received_at", -lateness), shift("received_at", lead)
+
+    def commit(store: BatchStore, batch: int, new: DataFrame) -> None:
+        now = _instant(new.agg(F.unix_micros(F.max("received_at"))).first()[0])
+        stamped = F.when(F.col("received_at").isNotNull(), F.col("event_time"))
+        events = _with_event_time(new).withColumn("event_time", stamped)
+        _commit(store, batch, events, credible, shift(now, -lateness), timeout)
+
+    return for_each_new_batch(feed, commit, target)
+
+
 def closed_sessions(store: BatchStore) -> DataFrame:
     """Return the finished sessions. An id that comes back after a pause has several."""
     return store.read("closed", _SESSION_SCHEMA).drop("batch")
@@ -81,9 +94,12 @@ def open_sessions(store: BatchStore) -> DataFrame:
     return store.read("open", _SESSION_SCHEMA, store.batches()[-1:]).drop("batch")
 
 
-def set_aside_events(store: BatchStore) -> DataFrame:
-    """Return the events in no session, with the ``reason``: late, future, no_time or no_session."""
-    return store.read("set_aside", f"{RAW_EVENT_SCHEMA}, reason string").drop("batch")
+def set_aside_events(store: BatchStore, schema: str = RAW_EVENT_SCHEMA) -> DataFrame:
+    """Return the events in no session, with the ``reason``: late, future, no_time or no_session.
+
+    They are stored unchanged, in the ``schema`` of the stream's input.
+    """
+    return store.read("set_aside", f"{schema}, reason string").drop("batch")
 
 
 def session_ledger(store: BatchStore) -> DataFrame:
@@ -105,6 +121,42 @@ def session_ledger(store: BatchStore) -> DataFrame:
     )
 
 
+def _with_event_time(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_time", once(parsed("timestamp")))
+
+
+def _commit(
+    store: BatchStore,
+    batch: int,
+    events: DataFrame,
+    credible: tuple[Column, Column],
+    watermark: Column,
+    timeout: timedelta,
+) -> None:
+    """Add the events within the ``credible`` times, and close what the new ``watermark`` ends."""
+    clock = store.read("clock", "watermark timestamp", store.batches()[-1:]).drop("batch")
+    earliest, latest = credible
+    reason = _reason_to_set_aside(F.greatest(clock.scalar(), earliest), latest)
+    sorted_out = events.withColumn("reason", reason)
+    on_time = sorted_out.where(F.col("reason").isNull()).select(
+        "session_id", F.col("event_time").alias("timestamp")
+    )
+    advanced = clock.agg(F.greatest(F.max("watermark"), watermark))
+    has_ended = (shift("end_time", timeout) < advanced.scalar()).eqNullSafe(True)
+    with persisted(_extend(open_sessions(store), on_time, timeout)) as sessions:
+        tables = {
+            "clock": advanced.toDF("watermark"),
+            "closed": sessions.where(has_ended),
+            "open": sessions.where(~has_ended),
+            "set_aside": sorted_out.dropna(subset="reason").drop("event_time"),
+        }
+        store.commit(batch, tables)
+
+
+def _instant(unix_micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(unix_micros).cast("long"))
+
+
 def _stream_time(events: DataFrame, live: DataFrame) -> tuple[Column, Column]:
     """Return the minute that a quorum has reached, and the latest time that is credible then.
 
@@ -126,16 +178,16 @@ def _stream_time(events: DataFrame, live: DataFrame) -> tuple[Column, Column]:
 
     now, middle = reached_by(QUORUM_SHARE), reached_by(0.5)
     found = tallies.agg(now, now + (now - middle) + micros(ALLOWED_LEAD)).first()
-    return tuple(F.timestamp_micros(F.lit(time).cast("long")) for time in found)
+    return tuple(map(_instant, found))
 
 
-def _reason_to_set_aside(watermark: Column, horizon: Column) -> Column:
+def _reason_to_set_aside(earliest: Column, latest: Column) -> Column:
     time = F.col("event_time")
     return (
         F.when(F.col("session_id").isNull(), "no_session")
         .when(time.isNull(), "no_time")
-        .when(time < watermark, "late")
-        .when(time > horizon, "future")
+        .when(time < earliest, "late")
+        .when(time > latest, "future")
     )
 
 

@@ -105,6 +105,12 @@ def visit(
     ]
 
 
+def receipt(session_id: str | None, delay: float, received: float = 100, **fields) -> dict:
+    """An event that the collector took in ``delay`` seconds after its own time."""
+    sent = event("click", received - delay, session_id=session_id, **fields)
+    return sent | {"received_at": at(received)}
+
+
 def jsonl(*lines: dict | str) -> bytes:
     return "".join(f"{json.dumps(x) if isinstance(x, dict) else x}\n" for x in lines).encode()
 

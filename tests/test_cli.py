@@ -2,10 +2,21 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from footfall import cli
-from tests.builders import event, jsonl, landed, notice, record, write_files, write_tables
+from tests.builders import (
+    event,
+    jsonl,
+    landed,
+    notice,
+    receipt,
+    record,
+    table,
+    write_files,
+    write_tables,
+)
 
 EVENTS = jsonl(*(event(kind, time_on_page_seconds=5) for kind in ("page_view", "product_view")))
 
@@ -23,7 +34,9 @@ def inputs(spark, tmp_path_factory):
     )
     cli.main(["sweep", f"{tables}/landing_files.parquet", f"{folder}/swept", "--packed"])
     message = jsonl({"Records": [record("bad.json")]})
+    pq.write_to_dataset(table("event_feed", [receipt("s", 1)]), folder / "feed")
     return {
+        "feed": f"{folder}/feed",
         "events": write_files(folder / "events", {"events.json": EVENTS}),
         "landing": landing,
         "notices": f"{tables}/arrival_notices.parquet",

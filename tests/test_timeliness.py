@@ -3,15 +3,10 @@
 from datetime import date
 
 from footfall.queries import audience, feed
-from tests.builders import at, event, write_tables
+from tests.builders import at, event, receipt, write_tables
 from tests.comparison import assert_same_rows
 
 
-def receipt(session_id: str | None, delay: float, received: float = 100, **fields) -> dict:
-    sent = event("click", received - delay, session_id=session_id, **fields)
-    return sent | {"received_at": at(received)}
-
-
 def test_an_event_is_late_only_beyond_the_wait(spark, tmp_path):
     receipts = [receipt("s", delay) for delay in (-60.5, -60, 0, 60, 60.5, 900, 3601, 86401)]
     receipts += [receipt(None, 0, timestamp="n/a"), receipt("s", 1, received=86400)] * 2
