@@ -84,7 +84,7 @@ def clean_page_views(raw: DataFrame) -> DataFrame:
         .transform(impute_mean, DWELL, truncate=True)
         .transform(fill_categories, TYPED_DEFAULTS)
         .transform(normalize_text, lower=["page_type", "device_type"])
-        .transform(dedup_events)
+        .transform(dedup_events, floods=False)
         .transform(normalize_text, lower=["referrer"], upper=["country"])
         .select(*_WHO_AND_WHEN, *_PAGE)
         .transform(zscore, DWELL, "time_zscore")
@@ -98,7 +98,7 @@ def clean_product_views(raw: DataFrame) -> DataFrame:
         .transform(normalize_text, lower=["category"])
         .transform(cast_events)
         .transform(impute_mean, DWELL)
-        .transform(dedup_events)
+        .transform(dedup_events, floods=False)
         .select(*_WHO_AND_WHEN, *_PRODUCT, DWELL)
         .transform(minmax, "price", "price_norm")
     )
