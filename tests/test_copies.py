@@ -14,6 +14,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 QUERIES = (
     "clean_page_views",
     "clean_events",
+    "dedup_events",
 )
 
 
