@@ -15,6 +15,7 @@ QUERIES = (
     "clean_page_views",
     "clean_events",
     "dedup_events",
+    "dwell_anomalies",
 )
 
 
