@@ -16,6 +16,7 @@ QUERIES = (
     "clean_events",
     "dedup_events",
     "dwell_anomalies",
+    "sink_metrics",
 )
 
 
