@@ -15,8 +15,8 @@ from footfall.functions.binding import once
 from footfall.functions.parsing import parsed
 from footfall.functions.times import utc_date
 from footfall.operators.cleaning import dedup_events, parse_timestamps
+from footfall.operators.copies import drop_known
 from footfall.operators.ingest import accepted_events
-from footfall.operators.joins import lookup
 from footfall.operators.validation import validate_files
 from footfall.schema import EVENT_FIELDS, PAGE_VIEW, RAW_EVENT_SCHEMA
 from footfall.session import persisted, stored_temporarily
@@ -119,9 +119,11 @@ def refresh_daily_traffic(store: BatchStore, raw: DataFrame) -> WrittenTable:
     Distinct counts cannot be added up, so the store keeps the distinct events by date. A date is
     recounted whenever a load names it, which also completes a load that stopped half-way.
     """
-    with stored_temporarily(_distinct_dated(raw).dropna(subset="event_date")) as load:
+    with stored_temporarily(_dated(raw).dropna(subset="event_date")) as load:
         dates = _dates_of(load)
-        store.commit(store.next_batch(), {"events": _not_yet_stored(store, load, dates)})
+        # One shuffle both drops the repeats and lays the events out for their folders.
+        fresh = dedup_events(_not_yet_stored(store, load, dates), ranged_by="event_date")
+        store.commit(store.next_batch(), {"events": fresh}, rebalance=False)
     traffic = daily_traffic(_stored_events(store, dates))
     return write_table(traffic, f"{store.path}/traffic", ["event_date"], keep_other_partitions=True)
 
@@ -135,14 +137,14 @@ def _dates_of(events: DataFrame) -> list[date | None]:
 
 
 def _distinct_dated(raw: DataFrame) -> DataFrame:
-    """Drop repeats and add ``event_date``, leaving the 21 fields as the text they came in."""
-    events = dedup_events(raw.select(*EVENT_FIELDS))
-    return events.withColumn("event_date", once(utc_date(parsed("timestamp"))))
+    return _dated(dedup_events(raw.select(*EVENT_FIELDS)))
+
+
+def _dated(raw: DataFrame) -> DataFrame:
+    """Add ``event_date``, leaving the 21 fields as the text they came in."""
+    return raw.select(*EVENT_FIELDS, once(utc_date(parsed("timestamp"))).alias("event_date"))
 
 
 def _not_yet_stored(store: BatchStore, events: DataFrame, dates: list[date | None]) -> DataFrame:
     """Drop the stored events. A copy has its original's date, so only ``dates`` are read."""
-    candidates = _stored_events(store, dates)
-    content = F.array(*EVENT_FIELDS).alias("_content")
-    keyed = events.select("*", content)
-    return lookup(keyed, candidates.select(content), ["_content"], "left_anti").drop("_content")
+    return drop_known(events, _stored_events(store, dates).select(*EVENT_FIELDS))

@@ -44,12 +44,14 @@ class BatchStore:
         """Return the committed batches, which are numbered from 0 without gaps."""
         return range(self.next_batch())
 
-    def commit(self, batch: int, tables: Mapping[str, DataFrame]) -> dict[str, WrittenTable]:
+    def commit(
+        self, batch: int, tables: Mapping[str, DataFrame], rebalance: bool = True
+    ) -> dict[str, WrittenTable]:
         """Add rows to several tables at once. Rows with an ``event_date`` are partitioned by it."""
 
         def write(rows: DataFrame, path: str) -> WrittenTable:
             partition_by = ["event_date"] if "event_date" in rows.columns else []
-            return write_table(rows, f"{path}/batch={batch}", partition_by)
+            return write_table(rows, f"{path}/batch={batch}", partition_by, rebalance=rebalance)
 
         if self.has(batch):
             raise ValueError(f"Batch {batch} of {self.path} is committed already")

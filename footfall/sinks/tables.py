@@ -34,13 +34,15 @@ def write_table(
     mode: str = "overwrite",
     file_format: str = "parquet",
     keep_other_partitions: bool = False,
+    rebalance: bool = True,
 ) -> WrittenTable:
     """Write ``rows`` to ``path``, counting them on the way.
 
     Rows are rebalanced by their partition first. Small partitions get one file and large ones are
     split, so the number of files follows the size of the data and no task gets a whole busy day.
+    Turn ``rebalance`` off for rows that come in even ranges of their partition already.
     """
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    balanced = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
     observation = Observation()
     balanced.observe(observation, F.count("*").alias("rows")).write.save(
         path,
