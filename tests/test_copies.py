@@ -17,6 +17,7 @@ QUERIES = (
     "dedup_events",
     "dwell_anomalies",
     "sink_metrics",
+    "unusual_session_scores",
 )
 
 
