@@ -18,6 +18,7 @@ QUERIES = (
     "dwell_anomalies",
     "sink_metrics",
     "unusual_session_scores",
+    "user_segments",
 )
 
 
