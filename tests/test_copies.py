@@ -19,6 +19,7 @@ QUERIES = (
     "sink_metrics",
     "unusual_session_scores",
     "user_segments",
+    "inactivity_sessions",
 )
 
 
