@@ -21,7 +21,7 @@ from footfall.operators.cleaning import add_event_date, of_type
 from footfall.operators.joins import lookup
 from footfall.plans.metric_sets import daily_metrics, typed_metrics, wide_metrics
 from footfall.schema import EVENT_FIELDS, EVENT_TYPES, PAGE_VIEW
-from footfall.session import stored_temporarily
+from footfall.session import open_files_session, stored_temporarily
 from footfall.sinks.metrics import (
     event_dates,
     is_on,
@@ -70,7 +70,8 @@ def run_typed_metrics(
     """
     known_type = F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type"))
     marked = read_marked_jsonl(spark, input_path).withColumn("known_type", known_type)
-    with stored_temporarily(marked, "known_type") as by_type:
+    writer = open_files_session(spark, len(EVENT_TYPES) + 1)
+    with stored_temporarily(marked, "known_type", writer=writer) as by_type:
         raw = _set_corrupt_lines_aside(by_type, output_path)
         plans = {
             event_type: clean(raw.where(F.col("known_type") == event_type).drop("known_type"))
