@@ -1,10 +1,11 @@
 """Keeping the state of a stream balanced and, where lateness is limited, bounded."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from footfall.functions.parsing import parsed
 
@@ -32,9 +33,21 @@ def thin_out_copies(rows: DataFrame) -> DataFrame:
 
 
 def first_arrivals(raw: DataFrame, lateness: timedelta | None) -> DataFrame:
-    """Keep each distinct raw event the first time it comes."""
-    events = thin_out_copies(raw)
+    """Keep each distinct raw event the first time it comes. The state holds a short key of each."""
+    events = thin_out_copies(raw).withColumn("_key", _state_key(raw.columns))
     if lateness is None:
-        return events.distinct()
-    with_time = events.withColumn("_time", parsed("timestamp"))
-    return limit_lateness(with_time, "_time", lateness).distinct().drop("_time")
+        return events.dropDuplicates(["_key"]).drop("_key")
+    with_time = limit_lateness(events.withColumn("_time", parsed("timestamp")), "_time", lateness)
+    return with_time.dropDuplicates(["_key", "_time"]).drop("_key", "_time")
+
+
+def _state_key(fields: Sequence[str]) -> Column:
+    """Name an event by its minute, as it was sent, and the SHA-256 of all its ``fields``.
+
+    The lengths tell where each field ends, and null from empty. The minute puts events that
+    arrive together next to each other in the state store, which then rarely touches old files.
+    """
+    lengths = (F.coalesce(F.octet_length(field), F.lit(-1)) for field in fields)
+    digest = F.unhex(F.sha2(F.concat_ws(",", *lengths, *fields), 256))
+    minute = F.substring(F.concat_ws("", "timestamp"), 1, len("2024-01-05T12:30"))
+    return F.concat(minute.cast("binary"), digest)
