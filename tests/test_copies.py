@@ -20,6 +20,7 @@ QUERIES = (
     "unusual_session_scores",
     "user_segments",
     "inactivity_sessions",
+    "dwell_imputation_model",
 )
 
 
