@@ -21,6 +21,7 @@ QUERIES = (
     "user_segments",
     "inactivity_sessions",
     "dwell_imputation_model",
+    "dwell_outliers_by_page_type",
 )
 
 
