@@ -22,6 +22,7 @@ QUERIES = (
     "inactivity_sessions",
     "dwell_imputation_model",
     "dwell_outliers_by_page_type",
+    "frequent_page_sequences",
 )
 
 
