@@ -25,6 +25,7 @@ QUERIES = (
     "frequent_page_sequences",
     "session_paths",
     "device_country",
+    "hourly_traffic_forecast",
 )
 
 
