@@ -11,6 +11,7 @@ from tests.builders import write_tables
 
 QUERIES = (
     "dedup_events",
+    "dwell_anomalies",
 )
 
 SESSION_WIDTH = 600
