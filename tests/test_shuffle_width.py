@@ -12,6 +12,7 @@ from tests.builders import write_tables
 QUERIES = (
     "dedup_events",
     "dwell_anomalies",
+    "sink_metrics",
 )
 
 SESSION_WIDTH = 600
