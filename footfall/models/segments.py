@@ -30,7 +30,8 @@ def user_activity(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("event_type") == event_type).alias(column)
         for column, event_type in ACTIVITY_COUNTS.items()
     )
-    return dedup_events(drop_incomplete(raw, ["user_id"])).groupBy("user_id").agg(*counts)
+    events = dedup_events(drop_incomplete(raw, ["user_id"]), together="user_id")
+    return events.groupBy("user_id").agg(*counts)
 
 
 def _with_point(activity: DataFrame) -> DataFrame:

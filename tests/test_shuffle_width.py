@@ -14,6 +14,7 @@ QUERIES = (
     "dwell_anomalies",
     "sink_metrics",
     "unusual_session_scores",
+    "user_segments",
 )
 
 SESSION_WIDTH = 600
