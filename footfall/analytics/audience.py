@@ -80,7 +80,7 @@ def weekly_retention(raw: DataFrame) -> DataFrame:
 
 def inactivity_sessions(raw: DataFrame, timeout: timedelta = VISIT_TIMEOUT) -> DataFrame:
     """Cut each user's events into visits at pauses over ``timeout``, ignoring session ids."""
-    events = timed(dedup_events(raw), "user_id")
+    events = timed(dedup_events(raw, together="user_id"), "user_id")
     return merge_spans(activity_spans(events, ["user_id"], timeout), ["user_id"], timeout)
 
 

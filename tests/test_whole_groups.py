@@ -59,7 +59,7 @@ def test_large_groups_are_spread_and_every_different_event_stays_once(spark, tmp
     assert max(load["count"] for load in loads) < 1.5 * SHARE_ROWS
 
 
-@pytest.mark.parametrize("name", ["user_segments"])
+@pytest.mark.parametrize("name", ["user_segments", "inactivity_sessions"])
 def test_a_query_keeps_each_users_events_in_one_task(spark, tmp_path, name):
     with shuffles_of_events() as shuffled:
         catalog()[name](spark, write_tables(tmp_path, event_log=ORDINARY_VIEWS))
