@@ -95,7 +95,7 @@ def run_daily_metrics(
     """
     marked = read_marked_jsonl(spark, input_path)
     needed = marked if dates is None else rows_needed_for(marked, dates)
-    with stored_temporarily(fill_events(needed)) as filled:
+    with stored_temporarily(fill_events(needed, together="session_id")) as filled:
         events = _set_corrupt_lines_aside(filled, output_path)
         dates = event_dates(add_event_date(events)) if dates is None else dates
         log.info("Publishing %d dates", len(dates))

@@ -46,10 +46,14 @@ _PAGE = ("page_url", "page_type", DWELL, "referrer", "device_type", "country")
 _PRODUCT = ("product_id", "product_name", "category", "price")
 
 
-def fill_events(raw: DataFrame) -> DataFrame:
-    """First half of the wide profile: drop exact repeats, type the fields and fill the gaps."""
+def fill_events(raw: DataFrame, together: str | None = None) -> DataFrame:
+    """First half of the wide profile: drop exact repeats, type the fields and fill the gaps.
+
+    ``together`` names a column by which the result will be grouped, so that its groups are not
+    scattered when the repeats are dropped.
+    """
     return (
-        dedup_events(raw)
+        dedup_events(raw, together=together)
         .transform(parse_timestamps)
         .transform(cast_numerics)
         .transform(fill_categories, WIDE_DEFAULTS)
