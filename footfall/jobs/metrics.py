@@ -40,8 +40,9 @@ def run_wide_metrics(
     spark: SparkSession, input_path: str, output_path: str, run_date: date | None = None
 ) -> dict[str, WrittenTable]:
     """Clean JSON-lines events as one wide table and publish its seven metric tables."""
-    with stored_temporarily(fill_events(read_marked_jsonl(spark, input_path))) as marked:
-        events = _set_corrupt_lines_aside(marked, output_path)
+    marked = read_marked_jsonl(spark, input_path)
+    with stored_temporarily(fill_events(marked, together="session_id")) as filled:
+        events = _set_corrupt_lines_aside(filled, output_path)
         return sink_metrics(wide_metrics(events), output_path, run_date)
 
 
@@ -56,7 +57,7 @@ def publish_wide_metrics(
     raw: DataFrame, output_path: str, run_date: date | None = None
 ) -> dict[str, WrittenTable]:
     """Publish the seven wide metrics of ``raw``, which is read and cleaned once for all of them."""
-    with stored_temporarily(fill_events(raw)) as events:
+    with stored_temporarily(fill_events(raw, together="session_id")) as events:
         return sink_metrics(wide_metrics(events), output_path, run_date)
 
 
