@@ -19,6 +19,7 @@ QUERIES = (
     "dwell_imputation_model",
     "dwell_outliers_by_page_type",
     "frequent_page_sequences",
+    "session_paths",
 )
 
 SESSION_WIDTH = 600
