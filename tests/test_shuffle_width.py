@@ -20,6 +20,7 @@ QUERIES = (
     "dwell_outliers_by_page_type",
     "frequent_page_sequences",
     "session_paths",
+    "device_country",
 )
 
 SESSION_WIDTH = 600
